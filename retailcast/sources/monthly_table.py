@@ -1,0 +1,113 @@
+"""A Parquet table, partitioned by month, that takes upserts and survives a stop at any point."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from retailcast.columns import DATE, Keys
+from retailcast.functions.missing import or_zero
+from retailcast.runtime import checkpoint
+from retailcast.sources import files
+
+MONTH = "year_month"
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """Rows stored as plain Parquet under ``<path>/data``, by the month of their ``date`` column.
+
+    A merge reads and rewrites only the months that it touches. Replacing several partitions is
+    not atomic, so their new content is first completed under ``<path>/staged`` and marked as
+    pending. Until the mark is lifted, readers take those months from the staged copy, and the
+    next merge starts by publishing it. One job at a time may write to a table.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    date: str = DATE
+
+    def read(self, months: Sequence[int] | None = None) -> DataFrame:
+        """Read the table, or only the given months. A table never written is empty."""
+        rows = self._scan(self._data)
+        if pending := files.read_json(self.spark, self._pending_mark):
+            unaffected = rows.where(~F.col(MONTH).isin(pending["months"]))
+            rows = unaffected.unionByName(self._scan(self._staged))
+        if months is not None:
+            rows = rows.where(F.col(MONTH).isin(list(months)))
+        return rows.drop(MONTH)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table with ``rows``, which must not be read from it."""
+        self._publish_pending()
+        self._write(rows, self._data, "static")
+
+    def replace_months(self, rows: DataFrame) -> None:
+        """Replace the months that occur in ``rows``, which must not be read from this table.
+
+        Nothing is staged: such rows can be computed again after a stop.
+        """
+        self._publish_pending()
+        self._write(rows, self._data, "dynamic")
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> list[int]:
+        """Replace the months of ``changes`` with ``combine(their stored rows, changes)``.
+
+        Returns those months, for refreshing whatever is derived from them.
+        """
+        changes = checkpoint(changes)
+        self._publish_pending()
+        months = changes.agg(F.sort_array(F.collect_set(self._month))).first()[0]
+        if months:
+            self._write(combine(self.read(months), changes), self._staged, "static")
+            files.write_json(self.spark, self._pending_mark, {"months": months})
+            self._publish_pending()
+        return months
+
+    def upsert(self, changes: DataFrame, keys: Keys) -> list[int]:
+        """Add ``changes``, dropping stored rows with the same ``keys``, which include the date."""
+        return self.merge(
+            changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new)
+        )
+
+    @property
+    def _month(self) -> Column:
+        """A row's month as the number yyyymm; 0 if it has no date."""
+        return or_zero(F.year(self.date) * 100 + F.month(self.date))
+
+    @property
+    def _data(self) -> str:
+        return f"{self.path}/data"
+
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}/staged"
+
+    @property
+    def _pending_mark(self) -> str:
+        return f"{self._staged}/_PENDING"
+
+    def _publish_pending(self) -> None:
+        if files.exists(self.spark, self._pending_mark):
+            _save(self._scan(self._staged), self._data, "dynamic")
+            files.rename(self.spark, self._pending_mark, f"{self._staged}/_PUBLISHED")
+
+    def _scan(self, folder: str) -> DataFrame:
+        schema = StructType([*self.schema.fields, StructField(MONTH, IntegerType())])
+        folders = [folder] if files.exists(self.spark, folder) else []
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
+        by_month = rows.select(*self.schema.names, self._month.alias(MONTH))
+        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
+        _save(by_month.hint("rebalance", MONTH), folder, overwrite_mode)
+
+
+def _save(rows: DataFrame, folder: str, overwrite_mode: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    writer.partitionBy(MONTH).parquet(folder)
