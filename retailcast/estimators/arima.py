@@ -2,7 +2,8 @@
 
 The model is ``y = X b + u`` with ``ar(B) sar(B^s) (1 - B)^d (1 - B^s)^D u = ma(B) sma(B^s) e``
 (Box and Jenkins, 1970). Conditional on the first rows, the Gaussian likelihood is highest where
-the sum of squared ``e`` is lowest. Neither stationarity nor invertibility is imposed.
+the sum of squared ``e`` is lowest. Stationarity is not imposed. The moving average is kept in its
+invertible form, which every such model has and without which ``e`` would not be its innovations.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from retailcast.estimators.lag_filters import Recursion, lag_matrix, multiply
+from retailcast.estimators.lag_filters import Recursion, is_invertible, lag_matrix, multiply
 from retailcast.estimators.least_squares import TOLERANCE, varies
 
 _MAX_ITERATIONS = 100
@@ -73,8 +74,10 @@ class _SquaredErrors:
     def __init__(
         self, target: np.ndarray, regressors: np.ndarray, widths: np.ndarray, period: int, skip: int
     ):
-        self.target, self.regressors, self.skip = target, regressors, skip
-        self.ends = np.cumsum(widths)
+        n_ar_terms = 1 + widths[0] + widths[1] * period
+        self.lagged_target = lag_matrix(target, n_ar_terms)[..., skip:]
+        self.lagged_regressors = lag_matrix(regressors, n_ar_terms)[..., skip:]
+        self.slices = [slice(end - width, end) for width, end in zip(widths, np.cumsum(widths))]
         # For each factor, the polynomial that each of its coefficients multiplies.
         self.terms = [
             sign * np.eye(width * spacing + 1)[spacing::spacing]
@@ -83,32 +86,28 @@ class _SquaredErrors:
 
     def polynomials(self, parameters: np.ndarray) -> list[np.ndarray]:
         """The AR and the MA polynomial, each followed by its derivative per coefficient."""
-        blocks = np.split(parameters, self.ends, axis=1)
-        factors = [(block @ terms)[:, None] for block, terms in zip(blocks, self.terms)]
+        factors = [parameters[:, own] @ terms for own, terms in zip(self.slices, self.terms)]
         for factor in factors:
-            factor[..., 0] = 1
-        return [
-            np.concatenate(
-                [
-                    multiply(factors[plain], factors[plain + 1]),
-                    multiply(self.terms[plain], factors[plain + 1]),
-                    multiply(factors[plain], self.terms[plain + 1]),
-                ],
-                axis=1,
-            )
-            for plain in (0, 2)
-        ]
+            factor[:, 0] = 1
+        stacks = []
+        for plain, seasonal in ((0, 1), (2, 3)):
+            product = multiply(factors[plain][:, None], factors[seasonal])
+            by_plain = multiply(self.terms[plain], factors[seasonal])
+            by_seasonal = multiply(self.terms[seasonal], factors[plain])
+            stacks.append(np.concatenate([product, by_plain, by_seasonal], axis=1))
+        return stacks
 
     def errors_and_slopes(self, parameters: np.ndarray) -> np.ndarray:
         """Per candidate: the errors, followed by their derivative per parameter."""
         ar, ma = self.polynomials(parameters)
-        unexplained = self.target
-        if len(self.regressors):
-            unexplained = unexplained - parameters[:, self.ends[-1] :] @ self.regressors
-        filtered = [ar @ np.ascontiguousarray(lag_matrix(unexplained, ar.shape[-1]))]
-        filtered += [-ar[:, :1] @ lagged for lagged in lag_matrix(self.regressors, ar.shape[-1])]
+        filtered = ar @ self.lagged_target
+        if len(self.lagged_regressors):
+            effects = parameters[:, self.slices[-1].stop :]
+            filtered -= ar @ np.tensordot(effects, self.lagged_regressors, 1)
+            by_effect = -(ar[:, None, :1] @ self.lagged_regressors)[:, :, 0]
+            filtered = np.concatenate([filtered, by_effect], axis=1)
         recursion = Recursion(ma[:, 0])
-        solved = recursion.solve(np.concatenate(filtered, axis=1)[..., self.skip :])
+        solved = recursion.solve(filtered)
         twice = recursion.solve(solved[:, :1])[:, 0]
         by_ma = -ma[:, 1:] @ lag_matrix(twice, ma.shape[-1])
         return np.concatenate([solved[:, : ar.shape[1]], by_ma, solved[:, ar.shape[1] :]], axis=1)
@@ -123,7 +122,7 @@ class _SquaredErrors:
         best, gram = start.copy(), products(start)
         damping = np.full(len(start), 1e-2)
         identity = np.eye(start.shape[1])
-        min_drop = 2 * _MIN_GAIN / (len(self.target) - self.skip)
+        min_drop = 2 * _MIN_GAIN / self.lagged_target.shape[-1]
         active = np.flatnonzero(free.any(axis=1))
         for _ in range(_MAX_ITERATIONS):
             if not len(active):
@@ -136,6 +135,8 @@ class _SquaredErrors:
             trial_gram = products(trial)
             drop = 1 - trial_gram[:, 0, 0] / gram[active, 0, 0]
             better = (drop >= 0) & np.isfinite(trial_gram).all(axis=(1, 2))
+            for moving_average in self.slices[2:]:
+                better &= is_invertible(trial[:, moving_average])
             best[active[better]], gram[active[better]] = trial[better], trial_gram[better]
             damping[active] = np.maximum(damping[active] * np.where(better, 0.2, 10), 1e-9)
             active = active[np.where(better, drop > min_drop, damping[active] < 1e6)]
@@ -209,7 +210,7 @@ def fit_arima(
     past[:, :n] = values - explained[:, :n]
     shocks[:, lead_in:n] = errors.errors_and_slopes(parameters)[:, 0] * scale
     ar, ma = (polynomial[:, :1] for polynomial in errors.polynomials(parameters))
-    ar = multiply(differencing, ar)
+    ar = multiply(ar, differencing)
     known = ma @ lag_matrix(shocks, ma.shape[-1])[..., n:]
     known -= ar @ lag_matrix(past, ar.shape[-1])[..., n:]
     paths = explained[:, n:] + Recursion(ar[:, 0]).solve(known)[:, 0]

@@ -5,54 +5,70 @@ A polynomial is a row of coefficients from lag 0, and time runs along the last a
 
 import numpy as np
 
-_BLOCK = 32
+_BLOCK = 16
 
 
-def multiply(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Multiply polynomials row by row."""
-    rows = np.broadcast_shapes(left.shape[:-1], right.shape[:-1])
-    product = np.zeros((*rows, left.shape[-1] + right.shape[-1] - 1))
-    for lag in range(left.shape[-1]):
-        product[..., lag : lag + right.shape[-1]] += left[..., lag, None] * right
-    return product
-
-
-def lag_matrix(values: np.ndarray, n_terms: int) -> np.ndarray:
-    """Stack lags 0 to ``n_terms - 1`` of a series, taking 0 before its start.
+def lag_matrix(values: np.ndarray, n_terms: int, n_extra: int = 0) -> np.ndarray:
+    """Stack lags 0 to ``n_terms - 1`` of a series, run on for ``n_extra`` steps; 0 fills the gaps.
 
     ``polynomial @ lag_matrix(values, n_terms)`` applies the polynomial to the series.
     """
-    padded = np.concatenate([np.zeros((*values.shape[:-1], n_terms - 1)), values], axis=-1)
-    return np.lib.stride_tricks.sliding_window_view(padded, values.shape[-1], axis=-1)[..., ::-1, :]
+    *batch, length = values.shape
+    width = length + max(n_terms, n_extra)
+    rows = np.zeros((*batch, n_terms, width + 1))
+    rows[..., :length] = values[..., None, :]
+    # Reading equal rows back one element narrower shifts each by its own index.
+    shifted = rows.reshape(*batch, n_terms * (width + 1))[..., : n_terms * width]
+    return shifted.reshape(*batch, n_terms, width)[..., : length + n_extra]
+
+
+def multiply(polynomials: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """Multiply each of a model's ``polynomials`` by that model's ``factor``."""
+    n_terms = polynomials.shape[-1]
+    return polynomials @ lag_matrix(factor, n_terms, n_terms - 1)
+
+
+def is_invertible(coefficients: np.ndarray) -> np.ndarray:
+    """Tell, from the coefficients after a leading 1, whether all roots lie outside the unit circle."""
+    passed = np.ones(len(coefficients), dtype=bool)
+    while coefficients.size:
+        rest, last = coefficients[:, :-1], coefficients[:, -1:]
+        passed &= np.abs(last[:, 0]) < 1
+        coefficients = (rest - last * rest[:, ::-1]) / (1 - last**2)
+    return passed
 
 
 class Recursion:
     """Solves ``polynomial(B) output = input`` from a zero start, for polynomials that begin with 1.
 
-    Time is cut into blocks. One matrix product solves within all blocks, and a short loop carries
-    each block's tail into the next, which avoids a Python step per day.
+    Time is cut into blocks. One matrix product solves within all blocks, and a prefix scan carries
+    each block's tail into the later ones, which avoids a Python step per day.
     """
 
     def __init__(self, polynomials: np.ndarray):
         n_models, n_terms = polynomials.shape
-        self.degree = n_terms - 1
-        self.block = max(_BLOCK, n_terms)
+        self.degree, self.block = n_terms - 1, max(_BLOCK, n_terms)
         response = np.zeros((n_models, self.degree + self.block))
         response[:, self.degree] = 1
         feedback = -polynomials[:, :0:-1]
         for t in range(1, self.block):
             response[:, self.degree + t] = np.vecdot(feedback, response[:, t : self.degree + t])
-        self.within = np.ascontiguousarray(lag_matrix(response[:, self.degree :], self.block))
-        padded = np.concatenate([polynomials, np.zeros((n_models, self.block - 1))], axis=1)
-        self.carried = lag_matrix(padded, n_terms)[:, :-1, self.degree :] @ self.within
+        self.within = lag_matrix(response[:, self.degree :], self.block)
+        spill = lag_matrix(polynomials, n_terms, self.block - 1)[:, :-1, self.degree :]
+        self.carried = -spill @ self.within
 
     def solve(self, inputs: np.ndarray) -> np.ndarray:
         """Filter ``inputs`` of shape (models, any number of series, time)."""
         n_models, n_series, n_steps = inputs.shape
-        padded = np.zeros((n_models, n_series, n_steps + -n_steps % self.block))
+        n_blocks = -(-n_steps // self.block)
+        padded = np.zeros((n_models, n_series, n_blocks * self.block))
         padded[..., :n_steps] = inputs
-        outputs = (padded.reshape(n_models, -1, self.block) @ self.within).reshape(padded.shape)
-        for start in range(self.block, n_steps, self.block):
-            tail = outputs[..., start - self.degree : start]
-            outputs[..., start : start + self.block] -= tail @ self.carried
-        return outputs[..., :n_steps]
+        blocks = padded.reshape(n_models, n_series, n_blocks, self.block) @ self.within[:, None]
+
+        tail = slice(self.block - self.degree, None)
+        tails, carry, distance = blocks[..., tail].copy(), self.carried[:, None, :, tail], 1
+        while distance < n_blocks:
+            tails[:, :, distance:] += tails[:, :, :-distance] @ carry
+            carry, distance = carry @ carry, 2 * distance
+        blocks[:, :, 1:] += tails[:, :, :-1] @ self.carried[:, None]
+        return blocks.reshape(padded.shape)[..., :n_steps]

@@ -30,6 +30,11 @@ class Tree(NamedTuple):
             node = self.child[node] + (features[self.feature[node], rows] > self.threshold[node])
         return self.value[node]
 
+    def nodes(self) -> list[tuple]:
+        """Each node as (feature, threshold, left, right, value)."""
+        right = self.child + np.isfinite(self.threshold)
+        return list(zip(self.feature, self.threshold, self.child, right, self.value))
+
 
 def _grow(features: np.ndarray, order: np.ndarray, target: np.ndarray, depth: int | None) -> Tree:
     """Split every node of a level at once, each at the exact point that removes the most error.

@@ -20,6 +20,4 @@ def date_fields(date: Column | str) -> dict[str, Column]:
 
 def indicators(column: str, prefix: str, levels: Iterable[int]) -> dict[str, Column]:
     """One 0-or-1 column per level. A missing or unlisted value gives zeros throughout."""
-    return {
-        f"{prefix}_{level}": F.col(column).eqNullSafe(level).cast("double") for level in levels
-    }
+    return {f"{prefix}_{level}": F.expr(f"double({column} <=> {level})") for level in levels}

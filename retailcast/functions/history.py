@@ -9,9 +9,14 @@ from retailcast.columns import DATE
 from retailcast.settings import LAGS, MEAN_SPANS, STD_SPAN
 
 
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without recomputing ``value`` wherever a lambda inside ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def collect_in_date_order(*columns: str) -> Column:
     """Aggregate a series of one row per date into an array of structs, oldest first."""
-    return F.sort_array(F.collect_list(F.struct(DATE, *columns)))
+    return F.expr(f"sort_array(collect_list(struct({DATE}, {', '.join(columns)})))")
 
 
 def array_total(values: Column) -> Column:
@@ -31,12 +36,13 @@ def mean_of_last(history: Column, n: int) -> Column:
 
 def std_of_last(history: Column, n: int) -> Column:
     """The sample standard deviation of the last ``n`` values, or null if there are fewer."""
-    squares = F.zip_with(
-        F.slice(history, -n, n),
-        F.array_repeat(mean_of_last(history, n), n),
-        lambda value, mean: F.pow(value - mean, 2),
-    )
-    return F.sqrt(array_total(squares) / (n - 1))
+
+    def squares_around(mean: Column) -> Column:
+        recent = F.slice(history, -n, n)
+        return F.aggregate(recent, F.lit(0.0), lambda so_far, value: so_far + (value - mean) ** 2)
+
+    squares = evaluate_once(mean_of_last(history, n), squares_around)
+    return F.when(F.size(history) >= n, F.sqrt(squares / (n - 1)))
 
 
 def next_day_features(history: Column) -> dict[str, Column]:
@@ -48,10 +54,10 @@ def next_day_features(history: Column) -> dict[str, Column]:
     }
 
 
-def extend(history: Column, steps: int, rule: Callable[[Column, Column], Column]) -> Column:
-    """Append ``steps`` values, each made by ``rule(values so far, step number from 1)``."""
+def extend(history: Column, steps: Column | int, rule: Callable[[Column], Column]) -> Column:
+    """Append ``steps`` values, each made by ``rule`` from all the values before it."""
     return F.aggregate(
-        F.sequence(F.lit(1), F.lit(steps)),
+        F.array_repeat(F.lit(0), steps),
         history,
-        lambda so_far, step: F.concat(so_far, F.array(rule(so_far, step))),
+        lambda so_far, _: F.concat(so_far, F.array(rule(so_far))),
     )

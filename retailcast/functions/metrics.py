@@ -9,24 +9,24 @@ MAPE_EPSILON = 1e-9
 RANK_DECIMALS = 6
 
 
-def mae(actual: Column, forecast: Column) -> Column:
+def mae(actual: str, forecast: str) -> Column:
     """Mean absolute error."""
-    return F.avg(F.abs(actual - forecast))
+    return F.expr(f"avg(abs({actual} - {forecast}))")
 
 
-def rmse(actual: Column, forecast: Column) -> Column:
+def rmse(actual: str, forecast: str) -> Column:
     """Root mean squared error."""
-    return F.sqrt(F.avg(F.pow(actual - forecast, 2)))
+    return F.expr(f"sqrt(avg(pow({actual} - {forecast}, 2)))")
 
 
-def mape_pct(actual: Column, forecast: Column) -> Column:
+def mape_pct(actual: str, forecast: str) -> Column:
     """Mean absolute percentage error, in percent."""
-    return 100 * F.avg(F.abs(F.try_divide(actual - forecast, actual + MAPE_EPSILON)))
+    return F.expr(f"100 * avg(abs(try_divide({actual} - {forecast}, {actual} + {MAPE_EPSILON}D)))")
 
 
-def bias(actual: Column, forecast: Column) -> Column:
+def bias(actual: str, forecast: str) -> Column:
     """Mean error; positive when forecasts run high."""
-    return F.avg(forecast - actual)
+    return F.expr(f"avg({forecast} - {actual})")
 
 
 METRICS = {"mae": mae, "rmse": rmse, "mape_pct": mape_pct, "bias": bias}

@@ -1,28 +1,21 @@
 """The library's treatment of missing values."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def nan_to_null(value: Column | str) -> Column:
-    """Turn NaN into null, so that aggregates skip it instead of returning it."""
-    return F.nanvl(value, F.lit(None))
-
-
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 where it is missing."""
-    return F.coalesce(value, F.lit(0))
+def nan_to_null(column: str) -> Column:
+    """A numeric column as double, with NaN as null so that aggregates skip it."""
+    return F.expr(f"nanvl(double({column}), NULL)")
 
 
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when every value is missing."""
-    return or_zero(F.sum(value))
+    return F.zeroifnull(F.sum(value))
 
 
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null."""
-    return reduce(and_, (F.isnotnull(name) for name in columns), F.lit(True))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns) or "true")

@@ -1,0 +1,25 @@
+"""Evaluate boosted trees that are held as data, so that a model can be used inside an expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from retailcast.functions.history import evaluate_once
+
+# A list of trees, each a list of nodes with the root first. A leaf is its own left and right.
+TREES = "array<array<struct<feature: int, threshold: double, left: int, right: int, value: double>>>"
+
+
+def sum_of_trees(trees: Column, features: Column, depth: int) -> Column:
+    """Add up the leaves that an array of ``features`` reaches in ``trees`` up to ``depth`` deep."""
+
+    def predict(values: Column) -> Column:
+        def add_leaf(so_far: Column, nodes: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                goes_left = values[node["feature"]] <= node["threshold"]
+                return nodes[F.when(goes_left, node["left"]).otherwise(node["right"])]
+
+            return so_far + F.aggregate(F.lit(list(range(depth))), nodes[0], descend)["value"]
+
+        return F.aggregate(trees, F.lit(0.0), add_leaf)
+
+    return evaluate_once(features, predict)

@@ -5,28 +5,32 @@ partition at the length of the calendar, however many raw rows a series was roll
 All of them use one partitioning and one order, so any number costs one shuffle and one sort.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from retailcast.columns import DATE, Keys
 
+_WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def in_date_order(keys: Keys) -> WindowSpec:
     """Each series, oldest row first."""
     return Window.partitionBy(*keys).orderBy(DATE)
 
 
+def _over(keys: Keys, frame: str = "") -> str:
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"OVER ({partition} ORDER BY {DATE} {frame})"
+
+
 def position(keys: Keys) -> Column:
     """A row's place in its series, from 1."""
-    return F.row_number().over(in_date_order(keys))
+    return F.expr(f"row_number() {_over(keys)}")
 
 
 def series_length(keys: Keys) -> Column:
     """The number of rows in a row's series."""
-    whole = in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.count("*").over(whole)
+    return F.expr(f"count(*) {_over(keys, _WHOLE_SERIES)}")
 
 
 def rows_after(keys: Keys) -> Column:
@@ -34,18 +38,16 @@ def rows_after(keys: Keys) -> Column:
     return series_length(keys) - position(keys)
 
 
-def rows_back(value: Column | str, n: int, keys: Keys) -> Column:
+def rows_back(value: str, n: int, keys: Keys) -> Column:
     """The value ``n`` rows earlier."""
-    return F.lag(value, n).over(in_date_order(keys))
+    return F.expr(f"lag({value}, {n}) {_over(keys)}")
 
 
-def rolling(
-    statistic: Callable[[str], Column], value: str, span: int, keys: Keys, *, ending: int
-) -> Column:
-    """A statistic of ``span`` consecutive rows, or null unless all of their values exist.
+def rolling(statistic: str, value: str, span: int, keys: Keys, *, ending: int) -> Column:
+    """An SQL aggregate of ``span`` consecutive rows, or null unless all of their values exist.
 
     ``ending`` places the last of them relative to the current row: 0 includes the current row,
     as smoothing does, and -1 stops before it, as a feature must.
     """
-    frame = in_date_order(keys).rowsBetween(ending - span + 1, ending)
-    return F.when(F.count(value).over(frame) == span, statistic(value).over(frame))
+    over = _over(keys, f"ROWS BETWEEN {span - 1 - ending} PRECEDING AND {ending} FOLLOWING")
+    return F.expr(f"IF(count({value}) {over} = {span}, {statistic}({value}) {over}, NULL)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retailcast.columns import CHAIN, DATE, REPORTED_SALES, STORE, STORE_DAY
 from retailcast.functions.calendar import date_fields, day_name
-from retailcast.functions.missing import or_zero, total
+from retailcast.functions.missing import total
 from retailcast.functions.parsing import is_blank, parse_double
 from retailcast.functions.windows import position
 from retailcast.operators.calendar import with_holidays
@@ -160,7 +160,7 @@ def date_gaps(reports: DataFrame) -> DataFrame:
         .select(*STORE_DAY)
         .distinct()
         .join(known, DATE, "left")
-        .select(STORE, or_zero("day_no").alias("day_no"))
+        .select(STORE, F.zeroifnull("day_no").alias("day_no"))
     )
     day, by_day = F.col("day_no"), Window.partitionBy(STORE).orderBy("day_no")
     leading = F.struct(F.lit(1).alias("first"), (day - 1).alias("last"))
@@ -234,5 +234,5 @@ def coercion_report(text: DataFrame, columns: Sequence[str]) -> DataFrame:
         "n_parsed",
         (F.col("n_all") - F.col("n_empty") - F.col("n_parsed")).alias("n_failed"),
         F.try_divide("summed", "n_parsed").alias("mean_parsed"),
-        F.try_divide(or_zero("summed"), "n_all").alias("mean_filled"),
+        F.try_divide(F.zeroifnull("summed"), "n_all").alias("mean_filled"),
     )

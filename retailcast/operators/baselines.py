@@ -32,7 +32,7 @@ def with_simple_forecasts(series: DataFrame, keys: Keys, value: str = SALES) ->
             "actual": F.col(value),
             NAIVE: rows_back(value, 1, keys),
             SEASONAL_NAIVE: rows_back(value, SEASON, keys),
-            ROLLING_MEAN: rolling(F.avg, value, SEASON, keys, ending=-1),
+            ROLLING_MEAN: rolling("avg", value, SEASON, keys, ending=-1),
         }
     )
 
@@ -74,15 +74,15 @@ def simple_errors_by_size(
     A series' size is its mean before the holdout. Only series whose whole holdout can be scored
     take part, so each has the same weight in its band.
     """
-    rows = with_holdout(with_simple_forecasts(series, keys, value), keys, holdout, SEASON)
-    tested = F.when(F.col("is_test"), F.col("actual"))
+    split = with_holdout(with_simple_forecasts(series, keys, value), keys, holdout, SEASON)
+    rows = split.withColumn("tested", F.when(F.col("is_test"), F.col("actual")))
     errors = [
-        F.struct(F.lit(name).alias("model_name"), mae(tested, F.col(name)).alias("mae"))
+        F.struct(F.lit(name).alias("model_name"), mae("tested", name).alias("mae"))
         for name in SIMPLE_MODELS
     ]
     per_series = rows.groupBy(*keys).agg(
         F.round(F.avg(F.when(~F.col("is_test"), F.col("actual"))), RANK_DECIMALS).alias("size"),
-        F.avg(tested).alias("mean_actual"),
+        F.avg("tested").alias("mean_actual"),
         F.array(*errors).alias("errors"),
     )
     by_size = [F.asc(name) for name in ("size", *keys)]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from retailcast.columns import CHAIN, DATE, DRIVERS, PER_STORE, SALES, STORE_DAY, Keys
 from retailcast.functions.calendar import date_fields
-from retailcast.functions.missing import or_zero
 from retailcast.functions.windows import in_date_order
 from retailcast.operators.rollup import roll_up
 from retailcast.runtime import broadcast_if_small, checkpoint
@@ -73,7 +72,7 @@ def unbroken_store_series(reports: DataFrame) -> DataFrame:
         .select(
             *STORE_DAY,
             "is_added",
-            or_zero(SALES).alias(SALES),
+            F.zeroifnull(SALES).alias(SALES),
             *(
                 F.when(F.col("is_added"), F.col(f"chain.{name}")).otherwise(F.col(name)).alias(name)
                 for name in borrowed

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailcast.columns import SALES, Keys
-from retailcast.functions.history import array_total, collect_in_date_order
-from retailcast.functions.missing import or_zero
+from retailcast.functions.history import array_total, collect_in_date_order, evaluate_once
 
 MAX_LAG = 60
 # The 97.5th percentile of the standard normal distribution.
@@ -53,7 +52,7 @@ def autocorrelation(
         Window.partitionBy(*keys).orderBy("lag_rows").rowsBetween(Window.unboundedPreceding, -1)
     )
     squares = F.sum(F.when(F.col("lag_rows") > 0, F.pow("acf", 2))).over(shorter_lags)
-    half_width = Z_95 * F.sqrt((1 + 2 * or_zero(squares)) / F.col("n"))
+    half_width = Z_95 * F.sqrt((1 + 2 * F.zeroifnull(squares)) / F.col("n"))
     return _with_band(_correlations(series, keys, value, max_lag), keys, "acf", half_width)
 
 
@@ -77,8 +76,7 @@ def _durbin_levinson(correlations: Column) -> Column:
                 F.concat(state["partials"], F.array(last)).alias("partials"),
             )
 
-        # Passing the new value through a one-element array evaluates it once, not per weight.
-        return F.transform(F.array(partial), advance)[0]
+        return evaluate_once(partial, advance)
 
     start = F.struct(
         F.array().cast("array<double>").alias("weights"), F.array(F.lit(1.0)).alias("partials")

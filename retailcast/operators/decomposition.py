@@ -19,9 +19,9 @@ _RELATIVE_TOLERANCE = 1e-12
 
 def _with_trend(series: DataFrame, keys: Keys, value: str, period: int) -> DataFrame:
     half = period // 2
-    centred = rolling(F.avg, value, period, keys, ending=half)
+    centred = rolling("avg", value, period, keys, ending=half)
     if period % 2 == 0:
-        centred = (centred + rolling(F.avg, value, period, keys, ending=half - 1)) / 2
+        centred = (centred + rolling("avg", value, period, keys, ending=half - 1)) / 2
     trend = F.when(series_length(keys) >= 2 * period, centred)
     return series.withColumns({"trend": trend, "row_no": position(keys)})
 

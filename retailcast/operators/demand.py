@@ -23,7 +23,7 @@ from retailcast.columns import (
     Keys,
 )
 from retailcast.functions.calendar import date_fields
-from retailcast.functions.missing import all_present, or_zero, total
+from retailcast.functions.missing import all_present, total
 from retailcast.functions.windows import in_date_order, position
 from retailcast.operators.calendar import fill_calendar, latest_date
 from retailcast.operators.features import drop_incomplete, with_history_features
@@ -171,7 +171,7 @@ def stockout_spells(
     lately = by_day.rangeBetween(-usual_days, -1)
     days_lately = F.least(F.datediff(DATE, F.min(DATE).over(by_day)), F.lit(usual_days))
     usual = F.try_divide(
-        or_zero(F.sum(F.when(~is_out, F.col(UNITS))).over(lately)),
+        F.zeroifnull(F.sum(F.when(~is_out, F.col(UNITS))).over(lately)),
         days_lately - F.count_if(is_out).over(lately),
     )
     spells = (

@@ -18,7 +18,7 @@ def with_moving_averages(
 ) -> DataFrame:
     """Add ``sales_ma_<span>``: the mean of the last ``span`` rows, the current one included."""
     return series.withColumns(
-        {f"sales_ma_{span}": rolling(F.avg, value, span, keys, ending=0) for span in spans}
+        {f"sales_ma_{span}": rolling("avg", value, span, keys, ending=0) for span in spans}
     )
 
 
@@ -36,8 +36,8 @@ def with_history_features(series: DataFrame, keys: Keys, value: str = SALES) ->
     return series.withColumns(
         {
             **{f"lag_{n}": rows_back(value, n, keys).cast("double") for n in LAGS},
-            **{f"roll_mean_{n}": rolling(F.avg, value, n, keys, ending=-1) for n in MEAN_SPANS},
-            f"roll_std_{STD_SPAN}": rolling(F.stddev_samp, value, STD_SPAN, keys, ending=-1),
+            **{f"roll_mean_{n}": rolling("avg", value, n, keys, ending=-1) for n in MEAN_SPANS},
+            f"roll_std_{STD_SPAN}": rolling("stddev_samp", value, STD_SPAN, keys, ending=-1),
         }
     )
 
@@ -61,9 +61,7 @@ def as_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     types = dict(rows.dtypes)
     return rows.withColumns(
         {
-            name: parse_double(F.col(name))
-            if types[name] == "string"
-            else nan_to_null(F.col(name).cast("double"))
+            name: parse_double(F.col(name)) if types[name] == "string" else nan_to_null(name)
             for name in columns
         }
     )

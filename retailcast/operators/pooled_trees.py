@@ -1,7 +1,10 @@
 """One tree model shared by any number of series, trained across the cluster by MLlib."""
 
 import dataclasses
+import json
 import math
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailcast.columns import FEATURES, HISTORY_FEATURES, SALES
-from retailcast.functions.missing import all_present, or_zero
+from retailcast.functions.missing import all_present
+from retailcast.functions.trees import TREES, sum_of_trees
 from retailcast.runtime import checkpoint
 from retailcast.settings import Boosting, Forest
 
@@ -28,6 +32,7 @@ _MLLIB_MAX_DEPTH = 30
 # the second its rows get heavy to cache.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 40_000, 1_000_000
 _ENSEMBLE_TYPES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
+_LISTING_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|(Else)|Predict: (\S+)")
 _SAVED_FIELDS = (
     "features array<string>, target string, level string, non_negative boolean, ensemble string"
 )
@@ -48,24 +53,59 @@ class ModelInputs:
     level: str | None = "roll_mean_28"
     non_negative: bool = False
 
-    def scale(self) -> Column:
-        """What a row's target is divided by; at least 1."""
-        return F.greatest(F.abs(self.level), F.lit(1.0)) if self.level else F.lit(1.0)
+    def columns(self) -> dict[str, Column]:
+        """The features as columns of a DataFrame."""
+        return {name: F.col(name) for name in self.features}
 
-    def values(self) -> list[Column]:
-        """The features as the model sees them.
+    def scale(self, inputs: Mapping[str, Column]) -> Column:
+        """What the target is divided by; at least 1."""
+        return F.greatest(F.abs(inputs[self.level]), F.lit(1.0)) if self.level else F.lit(1.0)
+
+    def encode(self, inputs: Mapping[str, Column]) -> Column:
+        """The features as the array that the model sees.
 
         Single precision hides the last bits of a sum, which depend on the order of adding.
         """
-        scale, relative = self.scale(), set(HISTORY_FEATURES) - {self.level}
-        return [
-            or_zero(F.col(name) / scale if name in relative else name).cast("float").alias(name)
-            for name in self.features
-        ]
+        scale, relative = self.scale(inputs), set(HISTORY_FEATURES) - {self.level}
+        values = (inputs[name] / scale if name in relative else inputs[name] for name in self.features)
+        return F.array(*values).cast("array<float>")
+
+    def decode(self, prediction: Column, inputs: Mapping[str, Column]) -> Column:
+        """The model's prediction in the target's own units."""
+        forecast = prediction * self.scale(inputs)
+        return F.greatest(forecast, F.lit(0.0)) if self.non_negative else forecast
+
+    def examples(self, rows: DataFrame) -> DataFrame:
+        """Each row's encoded ``features``, its scaled target as ``label``, and its ``scale``."""
+        inputs = self.columns()
+        scale = self.scale(inputs)
+        return rows.select(
+            self.encode(inputs).alias("features"),
+            (F.col(self.target) / scale).cast("float").alias("label"),
+            scale.cast("float").alias("scale"),
+        )
+
+
+def _as_vectors(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.col("features")))
+
 
-    def label(self) -> Column:
-        """The target as the model sees it."""
-        return (F.col(self.target) / self.scale()).cast("float")
+def _tree_nodes(ensemble: GBTRegressionModel) -> list[list[dict]]:
+    """The weighted trees in the layout of ``TREES``, read from MLlib's depth-first listing."""
+    trees = []
+    for listing, weight in zip(re.split(r"Tree \d+", ensemble.toDebugString)[1:], ensemble.treeWeights):
+        nodes, unfinished = [], []
+        for feature, threshold, is_else, prediction in _LISTING_LINE.findall(listing):
+            here = len(nodes)
+            if is_else:
+                unfinished.pop()["right"] = here
+            elif prediction:
+                nodes.append({"left": here, "right": here, "value": weight * float(prediction)})
+            else:
+                nodes.append({"feature": int(feature), "threshold": float(threshold), "left": here + 1})
+                unfinished.append(nodes[here])
+        trees.append(nodes)
+    return trees
 
 
 @dataclass(frozen=True)
@@ -79,24 +119,30 @@ class PooledModel:
         """Add the forecast as column ``name``. It is null where a feature is missing."""
         if self.ensemble is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        vectors = rows.withColumn("features", array_to_vector(F.array(*self.inputs.values())))
-        forecast = F.col("prediction") * self.inputs.scale()
-        if self.inputs.non_negative:
-            forecast = F.greatest(forecast, F.lit(0.0))
-        forecast = F.when(all_present(self.inputs.features), forecast)
-        return self.ensemble.transform(vectors).withColumn(name, forecast).drop("features", "prediction")
+        filled = {feature: F.zeroifnull(feature) for feature in self.inputs.features}
+        vectors = _as_vectors(rows.withColumn("features", self.inputs.encode(filled)))
+        forecast = self.inputs.decode(F.col("prediction"), filled)
+        return (
+            self.ensemble.transform(vectors)
+            .withColumn(name, F.when(all_present(self.inputs.features), forecast))
+            .drop("features", "prediction")
+        )
+
+    def expression(self, inputs: Mapping[str, Column]) -> Column:
+        """A boosted model's forecast from feature expressions, for ``recursive_forecast``."""
+        if self.ensemble is None:
+            return F.lit(None).cast("double")
+        trees = F.from_json(F.lit(json.dumps(_tree_nodes(self.ensemble))), TREES)
+        prediction = sum_of_trees(trees, self.inputs.encode(inputs), self.ensemble.getMaxDepth())
+        return self.inputs.decode(prediction, inputs)
 
     def error_by_round(self, rows: DataFrame) -> list[float] | None:
         """A boosted model's mean absolute error on ``rows`` after each of its rounds."""
-        mean_scale = rows.agg(F.avg(self.inputs.scale())).first()[0]
+        examples = self.inputs.examples(rows).withColumnRenamed("scale", "weight")
+        mean_scale = examples.agg(F.avg("weight")).first()[0]
         if self.ensemble is None or mean_scale is None:
             return None
-        weighted = rows.select(
-            array_to_vector(F.array(*self.inputs.values())).alias("features"),
-            self.inputs.label().alias("label"),
-            self.inputs.scale().alias("weight"),
-        )
-        errors = self.ensemble.evaluateEachIteration(weighted, "absolute")
+        errors = self.ensemble.evaluateEachIteration(_as_vectors(examples), "absolute")
         return [error * mean_scale for error in errors]
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -143,14 +189,12 @@ def fit_pooled(
     train: DataFrame, inputs: ModelInputs = ModelInputs(), settings: Boosting | Forest = Boosting()
 ) -> PooledModel:
     """Train one model on all rows of ``train``, whose features must be complete."""
-    weight = F.pow(inputs.scale().cast("float"), 2)
-    examples = train.select(*inputs.values(), inputs.label().alias("label"), weight.alias("weight"))
+    examples = inputs.examples(train).selectExpr("features", "label", "pow(scale, 2) AS weight")
     if isinstance(settings, Boosting):
         # Under squared error, rows with equal features act as one row with their mean label and
         # summed weight. Sparse series repeat themselves a lot, and every pass gets that much cheaper.
-        examples = examples.groupBy(*inputs.features).agg(
-            (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("label"),
-            F.sum("weight").alias("weight"),
+        examples = examples.groupBy("features").agg(
+            F.expr("sum(label * weight) / sum(weight) AS label"), F.sum("weight").alias("weight")
         )
     examples = checkpoint(examples)
     n_rows = examples.count()
@@ -163,8 +207,6 @@ def fit_pooled(
     )
     # MLlib draws its samples by position. Laying rows out by value makes them, and so the model,
     # independent of how the input happened to be partitioned.
-    laid_out = examples.repartition(n_tasks, *examples.columns).sortWithinPartitions(*examples.columns)
-    vectors = laid_out.select(
-        array_to_vector(F.array(*inputs.features)).alias("features"), "label", "weight"
-    )
-    return PooledModel(inputs, _estimator(settings).fit(checkpoint(vectors)))
+    by_value = examples.columns
+    laid_out = examples.repartition(n_tasks, *by_value).sortWithinPartitions(*by_value)
+    return PooledModel(inputs, _estimator(settings).fit(checkpoint(_as_vectors(laid_out))))

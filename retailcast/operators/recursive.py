@@ -1,7 +1,7 @@
 """Multi-day forecasts in which each day's prediction feeds the features of the days after it.
 
-A series is reduced to one row holding its last four weeks. All steps then extend that row in
-place, so the horizon adds no shuffle and all series advance together.
+A series is reduced to one row holding its last four weeks. One expression then extends that row
+step by step, so the horizon adds neither shuffles nor stages, and all series advance together.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,25 +21,23 @@ from retailcast.functions.history import (
 from retailcast.functions.windows import rows_after, series_length
 from retailcast.operators.baselines import NAIVE, ROLLING_MEAN, SEASONAL_NAIVE
 from retailcast.operators.calendar import with_future_days
-from retailcast.runtime import checkpoint
 from retailcast.settings import HORIZON, SEASON, WARM_UP
 
-_STEPS_PER_CHECKPOINT = 10
+# A model, as an expression of its inputs by name.
+Predictor = Callable[[Mapping[str, Column]], Column]
 
 
 def series_tails(
     series: DataFrame, keys: Keys, columns: Sequence[str], length: int = WARM_UP
 ) -> DataFrame:
     """One row per series: ``n_rows``, ``last_date`` and each column's last values as an array."""
-    counted = series.withColumns({"n_rows": series_length(keys), "_after": rows_after(keys)})
-    recent = collect_in_date_order(*columns)
     return (
-        counted.where(F.col("_after") < length)
+        series.withColumns({"n_rows": series_length(keys), "_after": rows_after(keys)})
+        .where(F.col("_after") < length)
         .groupBy(*keys, "n_rows")
-        .agg(
-            F.max(DATE).alias("last_date"),
-            *(recent[name].cast("array<double>").alias(name) for name in columns),
-        )
+        .agg(F.max(DATE).alias("last_date"), collect_in_date_order(*columns).alias("recent"))
+        .withColumns({name: F.expr(f"CAST(recent.{name} AS array<double>)") for name in columns})
+        .drop("recent")
     )
 
 
@@ -47,15 +45,8 @@ def _weekly_mean(history: Column) -> Column:
     return mean_of_last(history, SEASON)
 
 
-def _continued(history: str, horizon: int, rule: Callable[[Column], Column]) -> Column:
-    """The ``horizon`` values that ``rule`` adds to an array, each seeing the ones before."""
-    extended = extend(F.col(history), horizon, lambda so_far, _: rule(so_far))
-    return F.slice(extended, -horizon, horizon)
-
-
-def _one_row_per_step(origins: DataFrame, paths: Mapping[str, Column], horizon: int) -> DataFrame:
-    days = with_future_days(origins.withColumns(dict(paths)), horizon)
-    return days.withColumns({name: F.element_at(name, F.col("step_no")) for name in paths})
+def _last_weeks(series: DataFrame, keys: Keys, columns: Sequence[str]) -> DataFrame:
+    return series_tails(series, keys, columns, SEASON).where(F.col("n_rows") >= SEASON)
 
 
 def recursive_baselines(
@@ -67,9 +58,29 @@ def recursive_baselines(
         SEASONAL_NAIVE: lambda history: from_end(history, SEASON),
         ROLLING_MEAN: _weekly_mean,
     }
-    tails = series_tails(series, keys, [value], SEASON).where(F.col("n_rows") >= SEASON)
-    paths = {name: _continued(value, horizon, rule) for name, rule in rules.items()}
-    return _one_row_per_step(tails, paths, horizon).select(*keys, "step_no", "forecast_date", *rules)
+    paths = _last_weeks(series, keys, [value]).withColumns(
+        {name: extend(F.col(value), horizon, rule) for name, rule in rules.items()}
+    )
+    forecasts = (f"element_at({name}, {SEASON} + step_no) AS {name}" for name in rules)
+    return with_future_days(paths, horizon).selectExpr(*keys, "step_no", "forecast_date", *forecasts)
+
+
+def _with_outlook(tails: DataFrame, drivers: Sequence[str], horizon: int) -> DataFrame:
+    """Replace the tails of ``drivers`` by ``outlook``: a struct of inputs for each future day."""
+
+    def day_ahead(step: Column) -> Column:
+        levels = F.transform("_paths", lambda path: F.element_at(path, step - horizon - 1))
+        fields = {name: levels[index] for index, name in enumerate(drivers)}
+        fields |= {"is_holiday": F.lit(0), **date_fields(F.date_add("last_date", step))}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    histories = F.array(*drivers).cast("array<array<double>>")
+    paths = F.transform(histories, lambda history: extend(history, horizon, _weekly_mean))
+    return (
+        tails.withColumn("_paths", paths)
+        .withColumn("outlook", F.transform(F.sequence(F.lit(1), F.lit(horizon)), day_ahead))
+        .drop("_paths", *drivers)
+    )
 
 
 def projected_drivers(series: DataFrame, keys: Keys, horizon: int = HORIZON) -> DataFrame:
@@ -77,12 +88,16 @@ def projected_drivers(series: DataFrame, keys: Keys, horizon: int = HORIZON) ->
 
     No future day is taken for a holiday.
     """
-    tails = series_tails(series, keys, DRIVERS, SEASON).where(F.col("n_rows") >= SEASON)
-    paths = {name: _continued(name, horizon, _weekly_mean) for name in DRIVERS}
-    days = _one_row_per_step(tails, paths, horizon).withColumn("is_holiday", F.lit(0))
+    days = _one_row_per_day(_with_outlook(_last_weeks(series, keys, DRIVERS), DRIVERS, horizon))
     return days.select(*keys, "step_no", "forecast_date", *DRIVERS, *CALENDAR_FIELDS)
 
 
+def _one_row_per_day(origins: DataFrame) -> DataFrame:
+    return origins.selectExpr("*", "posexplode_outer(outlook) AS (index, day)").selectExpr(
+        "*", "index + 1 AS step_no", "date_add(last_date, index + 1) AS forecast_date", "day.*"
+    )
+
+
 def forecast_origins(
     series: DataFrame,
     keys: Keys,
@@ -95,76 +110,27 @@ def forecast_origins(
     ``history`` holds the last values. ``outlook`` holds one struct per future day with the inputs
     that do not depend on predictions: ``drivers`` as in ``projected_drivers``, and the calendar.
     """
-
-    def day_ahead(step: Column) -> Column:
-        date = F.date_add("last_date", step)
-        fields = {name: F.element_at(name, step) for name in drivers}
-        fields |= {"is_holiday": F.lit(0), **date_fields(date)}
-        return F.struct(*(field.alias(name) for name, field in fields.items()))
-
-    return (
-        series_tails(series, keys, [value, *drivers])
-        .where(F.col("n_rows") >= WARM_UP)
-        .withColumns({name: _continued(name, horizon, _weekly_mean) for name in drivers})
-        .select(
-            *keys,
-            "last_date",
-            F.col(value).alias("history"),
-            F.transform(F.sequence(F.lit(1), F.lit(horizon)), day_ahead).alias("outlook"),
-        )
+    tails = series_tails(series, keys, [value, *drivers]).where(F.col("n_rows") >= WARM_UP)
+    return _with_outlook(tails, drivers, horizon).select(
+        *keys, "last_date", F.col(value).alias("history"), "outlook"
     )
 
 
-def _outlook_fields(origins: DataFrame) -> list[str]:
-    return origins.schema["outlook"].dataType.elementType.names
-
+def recursive_forecast(origins: DataFrame, keys: Keys, predict: Predictor) -> DataFrame:
+    """One row per day of each origin's outlook, with its ``forecast`` and the inputs behind it."""
+    known = origins.schema["outlook"].dataType.elementType.names
 
-def _step_inputs(origins: DataFrame, history: Column) -> dict[str, Column]:
-    """Every model input for the first day that ``history`` does not cover yet."""
-    day = F.get("outlook", F.size(history) - WARM_UP)
-    return next_day_features(history) | {name: day[name] for name in _outlook_fields(origins)}
+    def predict_next(history: Column) -> Column:
+        day = F.get("outlook", F.size(history) - WARM_UP)
+        return predict(next_day_features(history) | {name: day[name] for name in known})
 
-
-def _unrolled(finished: DataFrame, keys: Keys) -> DataFrame:
-    """One row per step, with its forecast and the inputs that it was made from."""
-    steps = finished.select(
-        *keys, "last_date", "history", F.posexplode("outlook").alias("index", "day")
-    )
-    step, n_known = F.col("index") + 1, F.col("index") + WARM_UP
-    features = next_day_features(F.slice("history", 1, n_known))
-    return steps.select(
+    paths = origins.withColumn("path", extend(F.col("history"), F.size("outlook"), predict_next))
+    days = _one_row_per_day(paths).selectExpr(
         *keys,
-        step.alias("step_no"),
-        F.date_add("last_date", step).alias("forecast_date"),
-        F.get("history", n_known).alias("forecast"),
-        *(feature.alias(name) for name, feature in features.items()),
-        "day.*",
+        "step_no",
+        "forecast_date",
+        f"element_at(path, {WARM_UP} + step_no) AS forecast",
+        f"slice(path, step_no, {WARM_UP}) AS before",
+        *known,
     )
-
-
-def forecast_by_expression(
-    origins: DataFrame,
-    keys: Keys,
-    predict: Callable[[Mapping[str, Column]], Column],
-    horizon: int = HORIZON,
-) -> DataFrame:
-    """Forecast from ``forecast_origins`` with a model that is an expression of its named inputs."""
-    path = extend(F.col("history"), horizon, lambda so_far, _: predict(_step_inputs(origins, so_far)))
-    return _unrolled(origins.withColumn("history", path), keys)
-
-
-def forecast_by_model(
-    origins: DataFrame,
-    keys: Keys,
-    predict: Callable[[DataFrame], DataFrame],
-    horizon: int = HORIZON,
-) -> DataFrame:
-    """Forecast from ``forecast_origins`` with a model that adds ``forecast`` to a DataFrame."""
-    inputs = _step_inputs(origins, F.col("history"))
-    extended = F.concat("history", F.array("forecast")).alias("history")
-    state = origins
-    for step in range(1, horizon + 1):
-        state = predict(state.withColumns(inputs)).select(*keys, "last_date", extended, "outlook")
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            state = checkpoint(state)
-    return _unrolled(state, keys)
+    return days.withColumns(next_day_features(F.col("before"))).drop("before")

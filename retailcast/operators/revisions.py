@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.columns import DATE, PER_STORE, REPORTED_SALES, SALES, STORE, STORE_DAY, Keys
-from retailcast.functions.missing import all_present, or_zero
+from retailcast.functions.missing import all_present
 from retailcast.functions.windows import in_date_order, rows_back
 from retailcast.operators.features import with_history_features
 from retailcast.runtime import checkpoint
@@ -54,7 +54,7 @@ def refreshed_features(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """
     grain = list(STORE_DAY)
     sales = stored.select(*grain, SALES)
-    reported = latest_messages(feed).select(*grain, or_zero(REPORTED_SALES).alias(SALES))
+    reported = latest_messages(feed).select(*grain, F.zeroifnull(REPORTED_SALES).alias(SALES))
     changes = checkpoint(reported.join(sales, [*grain, SALES], "left_anti"))
 
     unchanged = sales.join(changes.select(STORE).distinct(), STORE, "left_semi").join(

@@ -6,7 +6,7 @@ that holds a large share of them reaches later steps as one row per day, like an
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.columns import (
@@ -21,7 +21,7 @@ from retailcast.columns import (
     UNITS,
     Keys,
 )
-from retailcast.functions.missing import all_present, total
+from retailcast.functions.missing import all_present
 
 UNKNOWN_REGION = "unknown"
 
@@ -36,21 +36,14 @@ SUMMARY_MEASURES = (
     "is_holiday",
 )
 
-
-def _measure(name: str) -> Column:
-    if name == SALES:
-        return total(REPORTED_SALES)
-    if name == UNITS:
-        return total(REPORTED_UNITS)
-    if name == "n_stores":
-        return F.count_distinct(STORE)
-    if name == "is_holiday":
-        return F.max(name)
-    if name in DATE_FIELDS:
-        return F.min(name)
-    if name in DRIVERS:
-        return F.avg(name)
-    raise ValueError(f"Unknown daily measure: {name}")
+_AGGREGATES = {
+    SALES: f"coalesce(sum({REPORTED_SALES}), 0)",
+    UNITS: f"coalesce(sum({REPORTED_UNITS}), 0)",
+    "n_stores": f"count(DISTINCT {STORE})",
+    **{name: f"avg({name})" for name in DRIVERS},
+    "is_holiday": "max(is_holiday)",
+    **{name: f"min({name})" for name in DATE_FIELDS},
+}
 
 
 def roll_up(reports: DataFrame, keys: Keys, measures: Sequence[str]) -> DataFrame:
@@ -63,7 +56,7 @@ def roll_up(reports: DataFrame, keys: Keys, measures: Sequence[str]) -> DataFram
     return (
         reports.where(all_present(grain))
         .groupBy(*grain)
-        .agg(*(_measure(name).alias(name) for name in measures))
+        .agg(*(F.expr(f"{_AGGREGATES[name]} AS {name}") for name in measures))
     )
 
 

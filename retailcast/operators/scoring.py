@@ -18,7 +18,7 @@ def error_metrics(
     forecast: str, metrics: Sequence[str] = STANDARD_METRICS, prefix: str = ""
 ) -> list[Column]:
     """Named aggregates of the error of the column ``forecast`` against ``actual``."""
-    return [METRICS[name](F.col("actual"), F.col(forecast)).alias(prefix + name) for name in metrics]
+    return [METRICS[name]("actual", forecast).alias(prefix + name) for name in metrics]
 
 
 def attach_paths(
@@ -47,7 +47,7 @@ def score(
     scores = [
         F.struct(
             F.lit(name).alias("model_name"),
-            F.count(F.col("actual") - F.col(column)).alias("n_scored"),
+            F.expr(f"count(actual, {column}) AS n_scored"),
             *error_metrics(column, metrics),
         )
         for name, column in models.items()

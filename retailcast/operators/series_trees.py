@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from retailcast.columns import DATE, FEATURES, SALES, Keys
 from retailcast.estimators.trees import boosted_trees, forest_trees
+from retailcast.functions.trees import TREES, sum_of_trees
 from retailcast.operators.per_series import Record, SeriesArrays, fit_each, withhold
 from retailcast.operators.ranking import with_rank_in_series
 from retailcast.settings import Boosting, Forest
@@ -18,8 +19,6 @@ from retailcast.settings import Boosting, Forest
 TOP_FEATURES = 15
 TREES_PER_GROUP = 10
 
-_NODE = "struct<feature: int, threshold: double, child: int, value: double>"
-
 
 def _train_and_test(
     arrays: SeriesArrays, features: Sequence[str], target: str
@@ -66,13 +65,10 @@ def fit_boosters(
 
     def fit(arrays: SeriesArrays) -> Iterator[Record]:
         train, outcome, _ = _train_and_test(arrays, features, target)
-        trees = [
-            list(zip(tree.feature, tree.threshold, tree.child, tree.value))
-            for tree in boosted_trees(train, outcome, settings)
-        ]
+        trees = [tree.nodes() for tree in boosted_trees(train, outcome, settings)]
         yield {"last_date": arrays[DATE][-1].item(), "trees": trees}
 
-    inputs, returns = [*features, target, "is_test"], f"last_date date, trees array<array<{_NODE}>>"
+    inputs, returns = [*features, target, "is_test"], f"last_date date, trees {TREES}"
     return fit_each(rows.withColumn("is_test", F.lit(False)), keys, inputs, fit, returns)
 
 
@@ -80,21 +76,8 @@ def booster_prediction(
     inputs: Mapping[str, Column], features: Sequence[str] = FEATURES, settings: Boosting = Boosting()
 ) -> Column:
     """Apply the row's ``trees`` from ``fit_boosters`` to the feature expressions in ``inputs``."""
-
-    def predict(values: Column) -> Column:
-        def leaf_value(nodes: Column) -> Column:
-            def descend(node: Column, _: Column) -> Column:
-                goes_right = values[node["feature"]] > node["threshold"]
-                return nodes[node["child"] + goes_right.cast("int")]
-
-            levels = F.sequence(F.lit(1), F.lit(settings.max_depth))
-            return F.aggregate(levels, nodes[0], descend)["value"]
-
-        return F.aggregate("trees", F.lit(0.0), lambda so_far, nodes: so_far + leaf_value(nodes))
-
-    values = F.array(*(inputs[name].cast("float") for name in features))
-    # Passing the features through a one-element array evaluates them once, not at every node.
-    return F.transform(F.array(values), predict)[0]
+    values = F.array(*(inputs[name] for name in features)).cast("array<float>")
+    return sum_of_trees(F.col("trees"), values, settings.max_depth)
 
 
 def grow_forests(

@@ -9,7 +9,7 @@ from retailcast.columns import CHAIN, DATE, FEATURES, REGRESSORS
 from retailcast.operators import sarima, series_trees
 from retailcast.operators.baselines import SEASONAL_NAIVE, holdout_rows, with_baseline
 from retailcast.operators.features import feature_matrix, regressor_matrix
-from retailcast.operators.recursive import forecast_by_expression, forecast_origins
+from retailcast.operators.recursive import forecast_origins, recursive_forecast
 from retailcast.operators.rollup import daily_drivers, daily_sales
 from retailcast.operators.scoring import attach_paths
 from retailcast.operators.splits import expand_folds, with_holdout, with_test_fold
@@ -115,5 +115,5 @@ class ChainHistory:
         """The days after the history, forecast recursively by trees boosted on all of it."""
         booster = series_trees.fit_boosters(self.features, CHAIN)
         origin = forecast_origins(self.features, CHAIN).join(booster, "last_date")
-        forecasts = forecast_by_expression(origin, CHAIN, series_trees.booster_prediction)
+        forecasts = recursive_forecast(origin, CHAIN, series_trees.booster_prediction)
         return forecasts.select("step_no", "forecast_date", "forecast", *FEATURES)

@@ -31,7 +31,7 @@ def _begin_attempt(out: OutputFolder, input_path: str) -> int:
             files.write_json(out.spark, record_path, {"input_path": input_path})
             return attempt_no
         if earlier["input_path"] != input_path:
-            raise ValueError(f"{out.root} holds a run on another input: {earlier['input_path']}")
+            raise FileExistsError(f"{out.root} holds a run on another input: {earlier['input_path']}")
 
 
 def run_stages(

@@ -18,7 +18,7 @@ from retailcast.operators import demand
 from retailcast.operators.baselines import SEASONAL_NAIVE, simple_leaderboard
 from retailcast.operators.describe import describe_approximately
 from retailcast.operators.pooled_trees import ModelInputs, fit_pooled
-from retailcast.operators.recursive import forecast_by_model, forecast_origins
+from retailcast.operators.recursive import forecast_origins, recursive_forecast
 from retailcast.operators.scoring import SPARSE_METRICS, score
 from retailcast.runtime import checkpoint
 from retailcast.settings import HOLDOUT, SEASON, Boosting
@@ -106,6 +106,6 @@ def product_recursive_forecast(
     inputs = ModelInputs((*HISTORY_FEATURES, *DATE_FIELDS), UNITS, non_negative=True)
     model = fit_pooled(history, inputs, boosting)
     origins = forecast_origins(history, PER_PRODUCT, UNITS, drivers=())
-    return forecast_by_model(origins, PER_PRODUCT, model.predict).select(
+    return recursive_forecast(origins, PER_PRODUCT, model.expression).select(
         PRODUCT, "step_no", "forecast_date", "forecast", "lag_1", "lag_7", "roll_mean_28"
     )

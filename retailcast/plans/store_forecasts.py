@@ -10,7 +10,7 @@ from retailcast.operators.baselines import SEASONAL_NAIVE, with_baseline
 from retailcast.operators.calendar import latest_date
 from retailcast.operators.features import feature_matrix, with_history_features
 from retailcast.operators.pooled_trees import PooledModel, fit_pooled
-from retailcast.operators.recursive import forecast_by_model, forecast_origins, recursive_baselines
+from retailcast.operators.recursive import forecast_origins, recursive_baselines, recursive_forecast
 from retailcast.operators.revisions import latest_messages
 from retailcast.operators.rollup import daily_drivers, daily_sales
 from retailcast.operators.scoring import leaderboard
@@ -40,7 +40,7 @@ def store_recursive_forecast(
     """Forecast every store's next 30 days, and publish them to a table keyed by store and date."""
     history = checkpoint(store_features(spark, data_dir))
     model = fit_pooled(history, settings=boosting)
-    forecasts = forecast_by_model(forecast_origins(history, PER_STORE), PER_STORE, model.predict)
+    forecasts = recursive_forecast(forecast_origins(history, PER_STORE), PER_STORE, model.expression)
     published = forecasts.select(*_STEP, "forecast", *HISTORY_FEATURES)
     return _publish(published, OutputFolder.at(spark, output_dir), "forecast_date")
 
@@ -62,7 +62,7 @@ def recursive_forecast_backtest(
 
     model = fit_pooled(history, settings=boosting)
     origins = forecast_origins(history, PER_STORE).where(F.col("last_date") == origin)
-    forecasts = forecast_by_model(origins, PER_STORE, model.predict)
+    forecasts = recursive_forecast(origins, PER_STORE, model.expression)
     baselines = recursive_baselines(history, PER_STORE).withColumnRenamed(SEASONAL_NAIVE, "baseline")
     actuals = daily_sales(reports.where(F.col(DATE) > origin), PER_STORE).withColumnsRenamed(
         {DATE: "forecast_date", SALES: "actual"}

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from retailcast.columns import DATE, Keys
-from retailcast.functions.missing import or_zero
 from retailcast.runtime import checkpoint
 from retailcast.sources import files
 
@@ -78,7 +77,7 @@ class MonthlyTable:
     @property
     def _month(self) -> Column:
         """A row's month as the number yyyymm; 0 if it has no date."""
-        return or_zero(F.year(self.date) * 100 + F.month(self.date))
+        return F.zeroifnull(F.year(self.date) * 100 + F.month(self.date))
 
     @property
     def _data(self) -> str:

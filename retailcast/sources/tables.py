@@ -66,6 +66,8 @@ def read_raw_reports(spark: SparkSession, path: str, file_format: str | None = N
     headings = [heading.strip().lower() for heading in stored.columns]
     names = [table_names.get(heading, heading) for heading in headings]
     require_columns(names, REPORT_COLUMNS, path)
+    if tuple(stored.columns) == REPORT_COLUMNS:
+        return stored
     return stored.toDF(*names).select(*REPORT_COLUMNS)
 
 
@@ -91,7 +93,8 @@ def _conversions(raw: DataFrame) -> dict[str, Column]:
 
 def typed_reports(raw: DataFrame) -> DataFrame:
     """Give raw reports their declared types. A value that cannot be converted becomes null."""
-    return without_nan(raw.withColumns(_conversions(raw)))
+    conversions = _conversions(raw)
+    return without_nan(raw.withColumns(conversions) if conversions else raw)
 
 
 def unreadable_values(raw: DataFrame) -> DataFrame | None:

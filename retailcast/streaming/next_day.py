@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from retailcast.columns import DATE, HISTORY_FEATURES, PER_STORE, REPORTED_SALES, STORE, STORE_DAY
 from retailcast.functions.history import next_day_features
-from retailcast.functions.missing import all_present, or_zero
+from retailcast.functions.missing import all_present
 from retailcast.operators.revisions import latest_revisions
 from retailcast.settings import WARM_UP
 from retailcast.sources.outputs import OutputFolder
@@ -57,7 +57,7 @@ def feature_updates(feed: DataFrame) -> DataFrame:
         F.unix_date(DATE).alias("day"),
         F.timestamp_diff("MICROSECOND", epoch, "received_at").alias("received"),
         "message_id",
-        or_zero(REPORTED_SALES).alias("sales"),
+        F.zeroifnull(REPORTED_SALES).alias("sales"),
     )
     # Thinning before the shuffle keeps a store that floods the feed from flooding its task.
     tails = (
@@ -83,7 +83,11 @@ class NextDayFeatures:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of feed messages."""
-        return start_batches(feature_updates(feed), self.out, self.updates.append, interval)
+        return start_batches(feature_updates(feed), self.out, self.handle_batch, interval)
+
+    def handle_batch(self, updates: DataFrame, batch_id: int) -> None:
+        """Store the features that one batch changed."""
+        self.updates.append(updates, batch_id)
 
     def result(self) -> DataFrame:
         """Each store's current features."""

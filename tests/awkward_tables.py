@@ -186,6 +186,16 @@ def build(seed: int = 11) -> dict[str, list[dict]]:
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
+def with_sales_changed(since: datetime.date) -> dict[str, list[dict]]:
+    """The same tables in another row order, with different store sales from ``since`` on."""
+    tables = build()
+    tables["fact_store_daily"] = [
+        row | {"store_net_sales": 12345.0} if row["sale_date"] and row["sale_date"] >= since else row
+        for row in reversed(tables["fact_store_daily"])
+    ]
+    return tables
+
+
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write a data folder. Tables that are not given are written without rows."""
     folder.mkdir(exist_ok=True)

@@ -5,6 +5,7 @@ import datetime
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
 from retailcast.sources.schemas import TABLES
@@ -28,6 +29,17 @@ def store_series(spark, sales_by_store: dict, **columns) -> DataFrame:
     return spark.createDataFrame(rows, f"store_id bigint, sale_date date, net_sales double{extra}")
 
 
+def message(number: int, store: int | None, offset: int, sales: float | None) -> dict:
+    """A feed message about a store's day. A higher ``number`` is received later."""
+    return {
+        "message_id": number,
+        "received_at": datetime.datetime(2025, 1, 1) + datetime.timedelta(seconds=number),
+        "store_id": store,
+        "sale_date": day(offset),
+        "store_net_sales": sales,
+    }
+
+
 def table(rows: DataFrame, *order: str) -> pd.DataFrame:
     """Collect ``rows`` into pandas, sorted by ``order``."""
     frame = rows.toArrow().to_pandas()
@@ -65,3 +77,17 @@ def mean_error(frame: pd.DataFrame, forecast: str) -> float:
     """The mean absolute error of a forecast column, on the rows where nothing is missing."""
     complete = frame.dropna()
     return (complete[forecast] - complete.actual).abs().mean()
+
+
+def assert_features_follow(steps: pd.DataFrame, history) -> None:
+    """Check that each step's lag and rolling features cover the history and earlier forecasts."""
+    path = pd.Series([*history, *steps.forecast], dtype=float)
+    before = path.shift(1)
+    expected = {f"lag_{n}": path.shift(n) for n in (1, 7, 14, 28)} | {
+        "roll_mean_7": before.rolling(7).mean(),
+        "roll_mean_28": before.rolling(28).mean(),
+        "roll_std_7": before.rolling(7).apply(lambda week: week.std(ddof=1), raw=True),
+    }
+    assert list(steps.step_no) == list(range(1, 31))
+    for name in expected.keys() & set(steps):
+        assert list(steps[name]) == pytest.approx(list(expected[name][-30:]), abs=1e-6), name
