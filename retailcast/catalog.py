@@ -29,6 +29,12 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def with_shared_views(statement: str) -> str:
+    """Make a statement over the views of ``shared_views.sql`` self-contained."""
+    views = resources.files("retailcast.plans") / "sql" / "shared_views.sql"
+    return f"{views.read_text()}\nSELECT * FROM (\n{statement})"
+
+
 def sql_for(name: str) -> str | None:
     """DuckDB SQL over the input tables that returns the same rows as the query ``name``.
 
@@ -37,6 +43,5 @@ def sql_for(name: str) -> str | None:
     for package in _PACKAGES:
         statement = resources.files(package) / "sql" / f"{name}.sql"
         if statement.is_file():
-            shared = resources.files(_PACKAGES[0]) / "sql" / "shared_views.sql"
-            return f"{shared.read_text()}\nSELECT * FROM (\n{statement.read_text()})"
+            return with_shared_views(statement.read_text())
     return None

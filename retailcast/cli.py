@@ -13,7 +13,7 @@ from retailcast.plans.chain_stages import STAGES
 from retailcast.plans.full_run import run_stages
 from retailcast.plans.loading import ingest_exports
 from retailcast.sources.outputs import RESULT, OutputFolder
-from retailcast.sources.schemas import SchemaError
+from retailcast.sources.schemas import DAILY_REPORT, DAILY_REPORT_WITH_STORE_CODES, SchemaError
 from retailcast.sources.tables import read_table
 from retailcast.streaming.csv_ingest import ExportLoader
 from retailcast.streaming.current_reports import ChainTotals, CurrentReports, ForecastErrorMonitor
@@ -21,6 +21,10 @@ from retailcast.streaming.feed_audit import FeedAudit
 from retailcast.streaming.landing import export_stream, feed_stream
 from retailcast.streaming.next_day import NextDayFeatures
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 _STREAMING_JOBS = {
     "exports": ExportLoader,
     "reports": CurrentReports,
@@ -32,7 +36,8 @@ _STREAMING_JOBS = {
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_stages(spark, args.input, args.output, args.stages, args.format)
+    schema = DAILY_REPORT_WITH_STORE_CODES if args.store_codes else DAILY_REPORT
+    return run_stages(spark, args.input, args.output, args.stages, args.format, schema)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -75,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder for the stages' tables")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, metavar="STAGE")
     run.add_argument("--format", choices=("csv", "parquet"), help="default: by file extension")
+    run.add_argument("--store-codes", action="store_true", help="store ids are text, not numbers")
     run.set_defaults(action=_run)
 
     ingest = commands.add_parser("ingest", parents=[shared], help="load a folder of CSV exports")
@@ -109,7 +115,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("retailcast").setLevel(logging.INFO)
-    settings = {"spark.ui.enabled": "false"} | dict(pair.split("=", 1) for pair in args.conf)
+    settings = _DEFAULT_SETTINGS | dict(pair.split("=", 1) for pair in args.conf)
     builder = SparkSession.builder.appName("retailcast").config(map=settings)
     try:
         args.action(builder.getOrCreate(), args).show(args.rows, truncate=False)

@@ -29,7 +29,7 @@ def multiply(polynomials: np.ndarray, factor: np.ndarray) -> np.ndarray:
 
 
 def is_invertible(coefficients: np.ndarray) -> np.ndarray:
-    """Tell, from the coefficients after a leading 1, whether all roots lie outside the unit circle."""
+    """Tell from the coefficients after the leading 1 if all roots lie outside the unit circle."""
     passed = np.ones(len(coefficients), dtype=bool)
     while coefficients.size:
         rest, last = coefficients[:, :-1], coefficients[:, -1:]

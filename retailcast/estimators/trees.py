@@ -104,7 +104,8 @@ def forest_trees(
     """Some trees of a forest (Breiman, 2001). A tree's bootstrap depends only on its number."""
     order = np.argsort(features, axis=1, kind="stable")
     for tree_no in tree_numbers:
-        draws = np.random.default_rng([settings.seed, tree_no]).integers(0, len(target), len(target))
+        rng = np.random.default_rng([settings.seed, tree_no])
+        draws = rng.integers(0, len(target), len(target))
         copies = np.bincount(draws, minlength=len(target))
         resampled = np.repeat(order, copies[order].ravel()).reshape(order.shape)
         yield _grow(features, resampled, target, settings.max_depth)

@@ -1,12 +1,14 @@
 """Expressions over a series held in one array, oldest value first."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from retailcast.columns import DATE
-from retailcast.settings import LAGS, MEAN_SPANS, STD_SPAN
+from retailcast.settings import LAGS, MEAN_SPANS, STD_SPAN, WARM_UP
 
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,24 +36,24 @@ def mean_of_last(history: Column, n: int) -> Column:
     return F.when(F.size(history) >= n, array_total(F.slice(history, -n, n)) / n)
 
 
-def std_of_last(history: Column, n: int) -> Column:
-    """The sample standard deviation of the last ``n`` values, or null if there are fewer."""
+def history_features(value_back: Callable[[int], Column]) -> dict[str, Column]:
+    """A day's lag and rolling features, given its series' value ``n`` rows back, or null.
 
-    def squares_around(mean: Column) -> Column:
-        recent = F.slice(history, -n, n)
-        return F.aggregate(recent, F.lit(0.0), lambda so_far, value: so_far + (value - mean) ** 2)
-
-    squares = evaluate_once(mean_of_last(history, n), squares_around)
-    return F.when(F.size(history) >= n, F.sqrt(squares / (n - 1)))
+    The sums are spelled out term by term, which lets Spark compile them into straight-line code.
+    """
+    earlier = [value_back(n) for n in range(1, WARM_UP + 1)]
+    means = {n: reduce(add, earlier[:n]) / n for n in {*MEAN_SPANS, STD_SPAN}}
+    squares = reduce(add, ((value - means[STD_SPAN]) ** 2 for value in earlier[:STD_SPAN]))
+    return {
+        **{f"lag_{n}": earlier[n - 1] for n in LAGS},
+        **{f"roll_mean_{n}": means[n] for n in MEAN_SPANS},
+        f"roll_std_{STD_SPAN}": F.sqrt(squares / (STD_SPAN - 1)),
+    }
 
 
 def next_day_features(history: Column) -> dict[str, Column]:
     """The lag and rolling features of the day that follows ``history``."""
-    return {
-        **{f"lag_{n}": from_end(history, n) for n in LAGS},
-        **{f"roll_mean_{n}": mean_of_last(history, n) for n in MEAN_SPANS},
-        f"roll_std_{STD_SPAN}": std_of_last(history, STD_SPAN),
-    }
+    return history_features(lambda n: from_end(history, n))
 
 
 def extend(history: Column, steps: Column | int, rule: Callable[[Column], Column]) -> Column:

@@ -16,7 +16,7 @@ _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def _matching(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(rf"\A *{pattern} *\z"), F.trim(text))
+    return F.when(text.rlike(rf"\A *{pattern} *\z"), text)
 
 
 def parse_double(text: Column) -> Column:

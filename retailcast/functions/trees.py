@@ -1,4 +1,4 @@
-"""Evaluate boosted trees that are held as data, so that a model can be used inside an expression."""
+"""Evaluate boosted trees held as data, so that a model can be used inside an expression."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from retailcast.functions.history import evaluate_once
 
 # A list of trees, each a list of nodes with the root first. A leaf is its own left and right.
-TREES = "array<array<struct<feature: int, threshold: double, left: int, right: int, value: double>>>"
+TREES = "array<array<struct<feature int, threshold double, left int, right int, value double>>>"
 
 
 def sum_of_trees(trees: Column, features: Column, depth: int) -> Column:

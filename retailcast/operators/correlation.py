@@ -25,8 +25,9 @@ def _correlations(series: DataFrame, keys: Keys, value: str, max_lag: int) -> Da
     )
     # The products stream from the array into the sum inside one stage; none of them is shuffled.
     lag, last, deviations = F.col("lag_rows"), F.col("n") - 1, F.col("deviations")
+    lags = F.sequence(F.lit(0), F.least(last, F.lit(max_lag)))
     sums = (
-        centred.withColumn("lag_rows", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(max_lag)))))
+        centred.withColumn("lag_rows", F.explode(lags))
         .withColumn("t", F.explode(F.sequence(lag, last)))
         .groupBy(*keys, "n", "lag_rows")
         .agg(F.sum(deviations[F.col("t")] * deviations[F.col("t") - lag]).alias("products"))
@@ -88,12 +89,12 @@ def partial_autocorrelation(
     series: DataFrame, keys: Keys, value: str = SALES, max_lag: int = MAX_LAG
 ) -> DataFrame:
     """Yule-Walker ``pacf`` at lags 0 to ``max_lag``, staying below half the series' length."""
-    by_lag = F.sort_array(F.collect_list(F.when(F.col("lag_rows") > 0, F.struct("lag_rows", "acf"))))
+    lagged = F.when(F.col("lag_rows") > 0, F.struct("lag_rows", "acf"))
     partials = (
         _correlations(series, keys, value, max_lag)
         .where(F.col("lag_rows") < F.floor(F.col("n") / 2))
         .groupBy(*keys, "n")
-        .agg(by_lag["acf"].alias("acf"))
+        .agg(F.sort_array(F.collect_list(lagged))["acf"].alias("acf"))
         .select(*keys, "n", F.posexplode(_durbin_levinson(F.col("acf"))).alias("lag_rows", "pacf"))
     )
     return _with_band(partials, keys, "pacf", Z_95 / F.sqrt("n"))

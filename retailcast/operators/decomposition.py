@@ -47,8 +47,8 @@ def additive_decomposition(
     detrended = F.col(value) - F.col("trend")
     rows = _with_phase_means(_with_trend(series, keys, value, period), keys, detrended, period)
     seasonal = F.col("phase_mean") - F.col("cycle_mean")
-    resid = detrended - seasonal
-    return rows.select(*keys, DATE, value, "trend", seasonal.alias("seasonal"), resid.alias("resid"))
+    resid = (detrended - seasonal).alias("resid")
+    return rows.select(*keys, DATE, value, "trend", seasonal.alias("seasonal"), resid)
 
 
 def multiplicative_decomposition(

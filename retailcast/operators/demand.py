@@ -23,10 +23,11 @@ from retailcast.columns import (
     Keys,
 )
 from retailcast.functions.calendar import date_fields
+from retailcast.functions.history import collect_in_date_order, history_features
 from retailcast.functions.missing import all_present, total
 from retailcast.functions.windows import in_date_order, position
 from retailcast.operators.calendar import fill_calendar, latest_date
-from retailcast.operators.features import drop_incomplete, with_history_features
+from retailcast.settings import WARM_UP
 
 FLAGS = ("is_promo", "is_stockout")
 DEMAND_FEATURES = (*HISTORY_FEATURES, *FLAGS, *DATE_FIELDS)
@@ -57,27 +58,44 @@ def active_days(trade: DataFrame, keys: Keys = PER_PAIR) -> DataFrame:
     return _keyed(trade, keys).groupBy(*keys, DATE).agg(total(UNITS).alias(UNITS), *_any_flags())
 
 
-def every_day(trade: DataFrame, keys: Keys, end: datetime.date | None) -> DataFrame:
-    """``active_days`` with the absent days up to ``end`` filled in as zeros."""
-    filled = fill_calendar(active_days(trade, keys), keys, end)
-    return filled.drop("is_added").fillna(0, [UNITS, *FLAGS])
-
-
 def last_days(trade: DataFrame, keys: Keys, end: datetime.date | None, n_days: int) -> DataFrame:
-    """The last ``n_days`` of ``every_day``, without shuffling or filling the history before them.
+    """Each series' units on the ``n_days`` up to ``end``, without shuffling the history before.
 
     Older rows collapse onto the preceding day, where they only show that the series had begun.
     """
     day_before = F.date_sub(_date(end), n_days)
     collapsed = _keyed(trade, keys).withColumn(DATE, F.greatest(DATE, day_before))
-    return every_day(collapsed, keys, end).where(F.col(DATE) > day_before)
+    filled = fill_calendar(active_days(collapsed, keys).drop(*FLAGS), keys, end)
+    return filled.where(F.col(DATE) > day_before).select(*keys, DATE, UNITS).fillna(0, [UNITS])
 
 
 def demand_features(trade: DataFrame, keys: Keys, end: datetime.date | None) -> DataFrame:
-    """Units with lag, rolling, flag and calendar features, from each series' fifth week on."""
-    days = with_history_features(every_day(trade, keys, end), keys, UNITS)
-    complete = drop_incomplete(days, keys, required=()).withColumns(date_fields(DATE))
-    return complete.select(*keys, DATE, UNITS, *DEMAND_FEATURES)
+    """Units with lag, rolling, flag and calendar features, from each series' fifth week to ``end``.
+
+    Only active days are shuffled and sorted. The idle ones, which are most, appear when a series'
+    array is unpacked, and read their features straight from it.
+    """
+    idle = F.struct(*(F.lit(0).alias(name) for name in (UNITS, *FLAGS)))
+
+    def with_idle_days_after(day: Column, index: Column) -> Column:
+        next_date = F.coalesce(F.get("active", index + 1)[DATE], F.date_add(_date(end), 1))
+        n_idle = F.datediff(next_date, day[DATE]) - 1
+        return F.concat(F.array(day.dropFields(DATE)), F.array_repeat(idle, n_idle))
+
+    series = (
+        active_days(trade, keys)
+        .groupBy(*keys)
+        .agg(F.min(DATE).alias("first_date"), collect_in_date_order(UNITS, *FLAGS).alias("active"))
+        .withColumn("days", F.flatten(F.transform("active", with_idle_days_after)))
+        .withColumn("history", F.col(f"days.{UNITS}").cast("array<double>"))
+    )
+    days = (
+        series.select("*", F.posexplode_outer("days").alias("index", "day"))
+        .where(F.col("index") >= WARM_UP)
+        .select("*", "day.*", F.date_add("first_date", "index").alias(DATE))
+    )
+    features = history_features(lambda n: F.expr(f"get(history, index - {n})")) | date_fields(DATE)
+    return days.withColumns(features).select(*keys, DATE, UNITS, *DEMAND_FEATURES)
 
 
 def store_days(trade: DataFrame) -> DataFrame:

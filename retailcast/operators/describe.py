@@ -1,5 +1,6 @@
 """Summary statistics with exact quartiles, for groups of any size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from retailcast.columns import Keys
 from retailcast.operators.ranking import with_running_count
-from retailcast.runtime import broadcast_if_small
+from retailcast.runtime import broadcast_if_small, checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 # Spark's exact percentile holds a group's values in one task; this many take about 100 MB.
 MAX_VALUES_PER_TASK = 1_000_000
+# A sketched quantile's rank is off by at most one part in this many.
+_SKETCH_ACCURACY = 10_000
 
 
 def _moments(value: str) -> list[Column]:
@@ -44,16 +47,42 @@ def _interpolated(share: float) -> Column:
     return below + (above - below) * F.max(place - F.floor(place))
 
 
-def _describe_large(values: DataFrame, keys: Keys) -> DataFrame:
-    distinct = values.where(F.isnotnull("value")).groupBy(*keys, "value").count()
+def _bracket_edges(min_size: int) -> Column:
+    """From a sketch, a low and a high value around each quartile that are sure to enclose it."""
+    margin = 2 / _SKETCH_ACCURACY + 2 / min_size
+    shares = [min(max(q + side * margin, 0.0), 1.0) for q in QUARTILES.values() for side in (-1, 1)]
+    return F.percentile_approx("value", shares, _SKETCH_ACCURACY)
+
+
+def _collapsed(value: Column, edges: Column) -> Column:
+    """Move a value outside all brackets down to the nearest edge. Order is preserved."""
+    capped = [
+        F.when(value >= edges[low], F.least(value, edges[low + 1]))
+        for low in range(0, 2 * len(QUARTILES), 2)
+    ]
+    return F.greatest(F.lit(-math.inf), *capped)
+
+
+def _describe_large(values: DataFrame, keys: Keys, n_groups: int, min_size: int) -> DataFrame:
+    """Sort only the values near a quartile, across the cluster; the rest are just counted."""
+    summary = checkpoint(
+        values.groupBy(*keys).agg(*_moments("value"), _bracket_edges(min_size).alias("edges"))
+    )
+    present = values.where(F.isnotnull("value"))
+    if keys:
+        edges = summary.select(F.struct(*keys).alias("_of"), "edges")
+        present = present.join(broadcast_if_small(edges, n_groups), F.struct(*keys) == F.col("_of"))
+    else:
+        present = present.withColumn("edges", summary.select("edges").scalar())
+    collapsed = present.withColumn("value", _collapsed(F.col("value"), F.col("edges")))
+    counts = collapsed.groupBy(*keys, "value").count()
     quartiles = (
-        with_running_count(distinct, keys, [F.col("value")], F.col("count"))
+        with_running_count(counts, keys, [F.col("value")], F.col("count"))
         .groupBy(*keys)
         .agg(*(_interpolated(share).alias(name) for name, share in QUARTILES.items()))
     )
-    halves = values.groupBy(*keys).agg(*_moments("value"))
     return (
-        halves.unionByName(quartiles, allowMissingColumns=True)
+        summary.unionByName(quartiles, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(*(F.max(name).alias(name) for name in STATISTICS))
     )
@@ -64,22 +93,23 @@ def describe(
 ) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of ``value`` per group.
 
-    Groups are counted first. Those too large for one task are sorted across the cluster instead,
-    with the same result.
+    Groups are counted first. Those too large for one task take a distributed route to the same
+    exact result.
     """
     values = rows.select(*keys, F.col(value).cast("double").alias("value"))
     sizes = values.groupBy(*keys).agg(F.count("value").alias("n_values"))
     large = sizes.where(F.col("n_values") > max_values_per_task)
-    n_large = large.count()
+    n_large, min_size = large.count(), max_values_per_task + 1
     if n_large == 0:
         described = _describe_small(values, keys)
     elif not keys:
-        described = _describe_large(values, keys)
+        described = _describe_large(values, keys, n_large, min_size)
     else:
-        listed = broadcast_if_small(large.select(F.struct(*keys).alias("_group")), n_large)
-        is_listed = F.struct(*keys) == F.col("_group")
+        group = F.struct(*keys)
+        listed = broadcast_if_small(checkpoint(large.select(group.alias("_group"))), n_large)
+        is_listed = group == F.col("_group")
         described = _describe_small(values.join(listed, is_listed, "left_anti"), keys).unionByName(
-            _describe_large(values.join(listed, is_listed, "left_semi"), keys)
+            _describe_large(values.join(listed, is_listed, "left_semi"), keys, n_large, min_size)
         )
     return described.select(*keys, *STATISTICS)
 

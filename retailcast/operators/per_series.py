@@ -56,5 +56,5 @@ def fit_each(
         records = fit({name: ordered[name].to_numpy() for name in ordered.column_names})
         return pa.Table.from_pylist([identity | record for record in records], arrow_schema)
 
-    grouped = spread(rows.select(*keys, DATE, *inputs), keys).groupBy(*keys)
-    return grouped.applyInArrow(fit_group, schema)
+    needed = rows.select(*dict.fromkeys([*keys, DATE, *inputs]))
+    return spread(needed, keys).groupBy(*keys).applyInArrow(fit_group, schema)

@@ -22,27 +22,31 @@ def _usual_levels(reports: DataFrame) -> DataFrame:
         }
     )
     return recent.groupBy(STORE).agg(
-        F.max(DATE).alias("last_date"),
-        *(F.avg(name).alias(f"usual_{name}") for name in PLANNED_DRIVERS),
+        F.max(DATE).alias("last_date"), *(F.avg(name).alias(name) for name in PLANNED_DRIVERS)
     )
 
 
-def planned_drivers(
-    reports: DataFrame, plans: DataFrame, holidays: DataFrame, horizon: int = HORIZON
-) -> DataFrame:
-    """Each store's coming days, with the latest plan's drivers and the real holidays.
+def apply_plans(days: DataFrame, plans: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Overlay future store-days with the real holidays and with their latest plan's drivers.
 
-    Where that plan is silent, the store's recent level stands in; superseded plans never do.
+    Where that plan is silent, a day keeps its own value; superseded plans never stand in.
     """
-    latest = latest_revisions(plans, [STORE, "plan_date"], ["issued_at", "plan_id"])
-    days = with_future_days(_usual_levels(reports), horizon).join(
-        latest.withColumnRenamed("plan_date", "forecast_date"), [STORE, "forecast_date"], "left"
-    )
-    return with_holidays(days, holidays, "forecast_date").select(
+    latest = latest_revisions(plans, [STORE, "plan_date"], ["issued_at", "plan_id"]).select(
         STORE,
-        "step_no",
-        "forecast_date",
+        F.col("plan_date").alias("forecast_date"),
         "plan_id",
-        *(F.coalesce(name, f"usual_{name}").alias(name) for name in PLANNED_DRIVERS),
-        *CALENDAR_FIELDS,
+        F.struct(*PLANNED_DRIVERS).alias("plan"),
+    )
+    planned = days.join(latest, [STORE, "forecast_date"], "left").withColumns(
+        {name: F.coalesce(f"plan.{name}", name) for name in PLANNED_DRIVERS}
     )
+    return with_holidays(planned.drop("plan"), holidays, "forecast_date")
+
+
+def planned_drivers(
+    reports: DataFrame, plans: DataFrame, holidays: DataFrame, horizon: int = HORIZON
+) -> DataFrame:
+    """Each store's coming days under the plan, with its recent levels where nothing is planned."""
+    days = apply_plans(with_future_days(_usual_levels(reports), horizon), plans, holidays)
+    columns = ("step_no", "forecast_date", "plan_id", *PLANNED_DRIVERS, *CALENDAR_FIELDS)
+    return days.select(STORE, *columns)

@@ -4,7 +4,7 @@ import dataclasses
 import json
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -22,35 +22,35 @@ from retailcast.functions.missing import all_present
 from retailcast.functions.trees import TREES, sum_of_trees
 from retailcast.runtime import checkpoint
 from retailcast.settings import Boosting, Forest
+from retailcast.sources import files
 
 MAX_BINS = 32
 # MLlib exchanges a histogram for every open node, so each further level doubles a forest's cost.
 POOLED_FOREST = Forest(max_depth=6)
 
 _MLLIB_MAX_DEPTH = 30
+# The histograms that a task fills at once: few enough to stay in the processor's cache.
+_HISTOGRAM_MB = 16
 # Training runs hundreds of short stages. Below the first size a task is mostly overhead; above
 # the second its rows get heavy to cache.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 40_000, 1_000_000
-_ENSEMBLE_TYPES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
+_ENSEMBLES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
 _LISTING_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|(Else)|Predict: (\S+)")
-_SAVED_FIELDS = (
-    "features array<string>, target string, level string, non_negative boolean, ensemble string"
-)
 
 
 @dataclass(frozen=True)
 class ModelInputs:
     """What a pooled model predicts from what, and how series of different size are aligned.
 
-    With ``level``, the target and the other lag and rolling features are divided by that feature,
-    so that small and large series share their splits. The level comes from a series' own past: it
-    cannot leak, and it exists for series that training never saw. Rows are weighted by its square,
-    which keeps the loss the squared error in the target's own units.
+    With ``level``, the target and the ``relative`` features are divided by that feature, so that
+    small and large series share their splits. The level comes from a series' own past: it cannot
+    leak, and it exists for series that training never saw.
     """
 
-    features: tuple[str, ...] = FEATURES
+    features: Sequence[str] = FEATURES
     target: str = SALES
     level: str | None = "roll_mean_28"
+    relative: Sequence[str] = HISTORY_FEATURES
     non_negative: bool = False
 
     def columns(self) -> dict[str, Column]:
@@ -66,8 +66,8 @@ class ModelInputs:
 
         Single precision hides the last bits of a sum, which depend on the order of adding.
         """
-        scale, relative = self.scale(inputs), set(HISTORY_FEATURES) - {self.level}
-        values = (inputs[name] / scale if name in relative else inputs[name] for name in self.features)
+        scale, divided = self.scale(inputs), set(self.relative) - {self.level}
+        values = (inputs[n] / scale if n in divided else inputs[n] for n in self.features)
         return F.array(*values).cast("array<float>")
 
     def decode(self, prediction: Column, inputs: Mapping[str, Column]) -> Column:
@@ -90,22 +90,19 @@ def _as_vectors(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector(F.col("features")))
 
 
-def _tree_nodes(ensemble: GBTRegressionModel) -> list[list[dict]]:
-    """The weighted trees in the layout of ``TREES``, read from MLlib's depth-first listing."""
-    trees = []
-    for listing, weight in zip(re.split(r"Tree \d+", ensemble.toDebugString)[1:], ensemble.treeWeights):
-        nodes, unfinished = [], []
-        for feature, threshold, is_else, prediction in _LISTING_LINE.findall(listing):
-            here = len(nodes)
-            if is_else:
-                unfinished.pop()["right"] = here
-            elif prediction:
-                nodes.append({"left": here, "right": here, "value": weight * float(prediction)})
-            else:
-                nodes.append({"feature": int(feature), "threshold": float(threshold), "left": here + 1})
-                unfinished.append(nodes[here])
-        trees.append(nodes)
-    return trees
+def _tree_nodes(listing: str, weight: float) -> list[dict]:
+    """One weighted tree in the layout of ``TREES``, from MLlib's depth-first listing of it."""
+    nodes, unfinished = [], []
+    for feature, threshold, is_else, prediction in _LISTING_LINE.findall(listing):
+        here = len(nodes)
+        if is_else:
+            unfinished.pop()["right"] = here
+        elif prediction:
+            nodes.append({"left": here, "right": here, "value": weight * float(prediction)})
+        else:
+            nodes.append({"feature": int(feature), "threshold": float(threshold), "left": here + 1})
+            unfinished.append(nodes[here])
+    return nodes
 
 
 @dataclass(frozen=True)
@@ -132,12 +129,14 @@ class PooledModel:
         """A boosted model's forecast from feature expressions, for ``recursive_forecast``."""
         if self.ensemble is None:
             return F.lit(None).cast("double")
-        trees = F.from_json(F.lit(json.dumps(_tree_nodes(self.ensemble))), TREES)
+        listings = re.split(r"Tree \d+", self.ensemble.toDebugString)[1:]
+        nodes = list(map(_tree_nodes, listings, self.ensemble.treeWeights))
+        trees = F.from_json(F.lit(json.dumps(nodes)), TREES)
         prediction = sum_of_trees(trees, self.inputs.encode(inputs), self.ensemble.getMaxDepth())
         return self.inputs.decode(prediction, inputs)
 
     def error_by_round(self, rows: DataFrame) -> list[float] | None:
-        """A boosted model's mean absolute error on ``rows`` after each of its rounds."""
+        """A boosted model's mean absolute error on ``rows`` after each boosting round."""
         examples = self.inputs.examples(rows).withColumnRenamed("scale", "weight")
         mean_scale = examples.agg(F.avg("weight")).first()[0]
         if self.ensemble is None or mean_scale is None:
@@ -147,21 +146,23 @@ class PooledModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the ensemble with its feature list and scaling in the new folder ``path``."""
-        kind = None
+        record = {"inputs": dataclasses.asdict(self.inputs)}
         if self.ensemble is not None:
-            kind = type(self.ensemble).__name__
             self.ensemble.write().session(spark).save(f"{path}/ensemble")
-        record = (*dataclasses.astuple(self.inputs), kind)
-        spark.createDataFrame([record], _SAVED_FIELDS).repartition(1).write.json(f"{path}/inputs")
+            record["ensemble"] = type(self.ensemble).__name__
+        files.write_json(spark, f"{path}/model.json", record)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PooledModel":
         """Restore a model from the files that ``save`` wrote."""
-        saved = spark.read.schema(_SAVED_FIELDS).json(f"{path}/inputs").first()
-        inputs = ModelInputs(tuple(saved.features), saved.target, saved.level, saved.non_negative)
-        if saved.ensemble is None:
+        record = files.read_json(spark, f"{path}/model.json")
+        if record is None:
+            raise FileNotFoundError(f"{path} holds no completely saved model")
+        lists = {name: tuple(record["inputs"][name]) for name in ("features", "relative")}
+        inputs = ModelInputs(**record["inputs"] | lists)
+        if "ensemble" not in record:
             return cls(inputs, None)
-        reader = _ENSEMBLE_TYPES[saved.ensemble].read().session(spark)
+        reader = _ENSEMBLES[record["ensemble"]].read().session(spark)
         return cls(inputs, reader.load(f"{path}/ensemble"))
 
 
@@ -173,8 +174,12 @@ def _estimator(settings: Boosting | Forest) -> GBTRegressor | RandomForestRegres
         "seed": settings.seed,
     }
     if isinstance(settings, Forest):
-        depth = settings.max_depth or _MLLIB_MAX_DEPTH
-        return RandomForestRegressor(numTrees=settings.n_trees, maxDepth=depth, **shared)
+        return RandomForestRegressor(
+            numTrees=settings.n_trees,
+            maxDepth=settings.max_depth or _MLLIB_MAX_DEPTH,
+            maxMemoryInMB=_HISTOGRAM_MB,
+            **shared,
+        )
     # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
     return GBTRegressor(
         maxIter=settings.n_rounds,
@@ -185,17 +190,37 @@ def _estimator(settings: Boosting | Forest) -> GBTRegressor | RandomForestRegres
     )
 
 
+def _weighted_examples(train: DataFrame, inputs: ModelInputs) -> DataFrame:
+    """Weight rows alike, but for those below the typical level, which count by their size.
+
+    A series near zero has wild ratios, and a huge one huge errors. This way neither can take over.
+    """
+    examples, weight = inputs.examples(train), F.lit(1.0)
+    if inputs.level:
+        typical = examples.agg(F.exp(F.avg(F.log("scale"))).cast("float")).scalar()
+        weight = F.pow(F.least(F.col("scale") / typical, weight), 2)
+    return examples.select("features", "label", weight.alias("weight"))
+
+
+def _merge_equal_features(examples: DataFrame) -> DataFrame:
+    """Under squared error, such rows act as one with their mean label and their summed weight.
+
+    Sparse series repeat themselves a lot, and every training pass gets that much cheaper.
+    """
+    return examples.groupBy("features").agg(
+        F.expr("float(sum(label * weight) / sum(weight)) AS label"),
+        F.expr("float(sum(weight)) AS weight"),
+    )
+
+
 def fit_pooled(
     train: DataFrame, inputs: ModelInputs = ModelInputs(), settings: Boosting | Forest = Boosting()
 ) -> PooledModel:
     """Train one model on all rows of ``train``, whose features must be complete."""
-    examples = inputs.examples(train).selectExpr("features", "label", "pow(scale, 2) AS weight")
+    examples = _weighted_examples(train, inputs)
+    # A forest resamples single rows, so only boosting may merge them.
     if isinstance(settings, Boosting):
-        # Under squared error, rows with equal features act as one row with their mean label and
-        # summed weight. Sparse series repeat themselves a lot, and every pass gets that much cheaper.
-        examples = examples.groupBy("features").agg(
-            F.expr("sum(label * weight) / sum(weight) AS label"), F.sum("weight").alias("weight")
-        )
+        examples = _merge_equal_features(examples)
     examples = checkpoint(examples)
     n_rows = examples.count()
     if n_rows == 0:

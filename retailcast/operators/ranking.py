@@ -47,13 +47,17 @@ def with_overall_rank(rows: DataFrame, order: Sequence[Column], name: str) -> Da
     return counted.select(*rows.columns, (F.col("n_before") + 1).alias(name))
 
 
-def with_equal_bands(rows: DataFrame, order: Sequence[Column], n_bands: int, name: str) -> DataFrame:
+def with_equal_bands(
+    rows: DataFrame, order: Sequence[Column], n_bands: int, name: str
+) -> DataFrame:
     """Deal all rows, in ``order``, into bands 1 to ``n_bands`` of nearly equal size."""
     counted = with_running_count(rows, (), order, F.lit(1))
     band = F.floor(F.col("n_before") * n_bands / F.col("n_total")) + 1
     return counted.select(*rows.columns, band.cast("int").alias(name))
 
 
-def with_rank_in_series(rows: DataFrame, keys: Keys, order: Sequence[Column], name: str) -> DataFrame:
+def with_rank_in_series(
+    rows: DataFrame, keys: Keys, order: Sequence[Column], name: str
+) -> DataFrame:
     """Number the few rows that each series has, such as its models or features, from 1."""
     return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

@@ -62,7 +62,8 @@ def recursive_baselines(
         {name: extend(F.col(value), horizon, rule) for name, rule in rules.items()}
     )
     forecasts = (f"element_at({name}, {SEASON} + step_no) AS {name}" for name in rules)
-    return with_future_days(paths, horizon).selectExpr(*keys, "step_no", "forecast_date", *forecasts)
+    days = with_future_days(paths, horizon)
+    return days.selectExpr(*keys, "step_no", "forecast_date", *forecasts)
 
 
 def _with_outlook(tails: DataFrame, drivers: Sequence[str], horizon: int) -> DataFrame:
@@ -116,9 +117,29 @@ def forecast_origins(
     )
 
 
+def _outlook_fields(origins: DataFrame) -> list[str]:
+    return origins.schema["outlook"].dataType.elementType.names
+
+
+def revise_outlook(
+    origins: DataFrame, keys: Keys, revise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace assumptions about the future, such as no holidays, by what is known about it.
+
+    ``revise`` gets one row per series and ``forecast_date`` with the assumed inputs as columns,
+    and returns the same rows with any of those changed.
+    """
+    days = revise(_one_row_per_day(origins).drop("outlook"))
+    day = F.struct("step_no", F.struct(*_outlook_fields(origins)).alias("inputs"))
+    return days.groupBy(*keys, "last_date").agg(
+        F.any_value("history").alias("history"),
+        F.sort_array(F.collect_list(day))["inputs"].alias("outlook"),
+    )
+
+
 def recursive_forecast(origins: DataFrame, keys: Keys, predict: Predictor) -> DataFrame:
     """One row per day of each origin's outlook, with its ``forecast`` and the inputs behind it."""
-    known = origins.schema["outlook"].dataType.elementType.names
+    known = _outlook_fields(origins)
 
     def predict_next(history: Column) -> Column:
         day = F.get("outlook", F.size(history) - WARM_UP)

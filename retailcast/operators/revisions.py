@@ -38,10 +38,18 @@ def unkeyed_messages(feed: DataFrame) -> DataFrame:
     return feed.where(~all_present(STORE_DAY))
 
 
+def keep_newest(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add ``messages`` to the stored ones. Where both have a store-day, the newer one stays."""
+    grain = list(STORE_DAY)
+    contested = stored.join(messages, grain, "left_semi").unionByName(messages)
+    return stored.join(messages, grain, "left_anti").unionByName(latest_messages(contested))
+
+
 def apply_reports(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """Let each of ``reports`` replace all stored rows of its store-day, noting its ``row_action``."""
+    """Let each of ``reports`` replace the stored rows of its store-day, noting ``row_action``."""
     grain = list(STORE_DAY)
-    known = stored.select(*grain, F.lit("replaced").alias("row_action")).distinct()
+    replaced = stored.join(reports, grain, "left_semi")
+    known = replaced.select(*grain, F.lit("replaced").alias("row_action")).distinct()
     applied = reports.join(known, grain, "left").fillna({"row_action": "inserted"})
     return stored.join(reports, grain, "left_anti").unionByName(applied.select(*stored.columns))
 

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -41,12 +42,13 @@ def fit_orders(
     has nulls there and stops nothing. All orders are scored on the same rows.
     """
     lead_in = max(order.lead_in for order in orders)
-    families: dict[str, list[Order]] = {}
+    by_differencing = defaultdict(list)
     for order in orders:
-        families.setdefault(f"{order.d},{order.seasonal_d},{order.period}", []).append(order)
+        by_differencing[order.d, order.seasonal_d, order.period].append(order)
+    families = list(by_differencing.values())
 
     def fit_family(arrays: SeriesArrays) -> Iterator[Record]:
-        family, is_test = families[arrays["differencing"][0]], arrays["is_test"]
+        family, is_test = families[arrays["family"][0]], arrays["is_test"]
         known = np.array([arrays[name] for name in regressors]).reshape(-1, len(is_test))
         for order, fit in zip(family, fit_arima(arrays[value][~is_test], known, family, lead_in)):
             names = [*order.term_names, *regressors]
@@ -56,13 +58,13 @@ def fit_orders(
                 record |= fit._asdict() | {"parameters": list(zip(names, fit.coefficients))}
             yield record
 
-    # Orders with the same differencing share most of their work, so they make up one group.
-    candidates = withhold(split, value).withColumn("differencing", F.explode(F.lit(list(families))))
-    fits = fit_each(
-        candidates, [*keys, "differencing"], [value, "is_test", *regressors], fit_family, _FIT_FIELDS
-    )
+    # Orders with the same differencing share most of their work, so each such family of a series
+    # is one group. A single family can stay in the partition that its series is already in.
+    rows = withhold(split, value).withColumn("family", F.explode(F.lit([*range(len(families))])))
+    group = [*keys, "family"] if len(families) > 1 else keys
+    fits = fit_each(rows, group, ["family", value, "is_test", *regressors], fit_family, _FIT_FIELDS)
     log_likelihood = -F.col("n_used") * (F.log(2 * math.pi * F.col("sigma2")) + 1) / 2
-    return fits.drop("differencing").withColumns(
+    return fits.drop("family").withColumns(
         {"log_likelihood": log_likelihood, "aic": 2 * F.col("n_params") - 2 * log_likelihood}
     )
 

@@ -73,7 +73,9 @@ def fit_boosters(
 
 
 def booster_prediction(
-    inputs: Mapping[str, Column], features: Sequence[str] = FEATURES, settings: Boosting = Boosting()
+    inputs: Mapping[str, Column],
+    features: Sequence[str] = FEATURES,
+    settings: Boosting = Boosting(),
 ) -> Column:
     """Apply the row's ``trees`` from ``fit_boosters`` to the feature expressions in ``inputs``."""
     values = F.array(*(inputs[name] for name in features)).cast("array<float>")

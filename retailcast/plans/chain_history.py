@@ -4,18 +4,26 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retailcast.columns import CHAIN, DATE, FEATURES, REGRESSORS
 from retailcast.operators import sarima, series_trees
 from retailcast.operators.baselines import SEASONAL_NAIVE, holdout_rows, with_baseline
+from retailcast.operators.calendar import with_holidays
 from retailcast.operators.features import feature_matrix, regressor_matrix
-from retailcast.operators.recursive import forecast_origins, recursive_forecast
+from retailcast.operators.recursive import forecast_origins, recursive_forecast, revise_outlook
 from retailcast.operators.rollup import daily_drivers, daily_sales
 from retailcast.operators.scoring import attach_paths
 from retailcast.operators.splits import expand_folds, with_holdout, with_test_fold
 from retailcast.operators.stationarity import stationarity_tests
 from retailcast.runtime import checkpoint
-from retailcast.sources.tables import read_raw_reports, reports_path, typed_reports
+from retailcast.sources.schemas import DAILY_REPORT
+from retailcast.sources.tables import (
+    read_raw_reports,
+    reports_path,
+    typed_reports,
+    unreadable_values,
+)
 
 # For each comparison, the models' names and the columns that hold their forecasts.
 SARIMA_MODELS = {"sarima": "forecast", SEASONAL_NAIVE: "baseline"}
@@ -34,9 +42,9 @@ class ChainHistory:
     result is checkpointed and shared by every job that is given the same instance.
     """
 
-    def __init__(self, raw_reports: DataFrame):
-        self.raw_reports = raw_reports
-        self.reports = typed_reports(raw_reports)
+    def __init__(self, raw_reports: DataFrame, schema: StructType = DAILY_REPORT):
+        self.reports = typed_reports(raw_reports, schema)
+        self.unreadable_values = unreadable_values(raw_reports, schema)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "ChainHistory":
@@ -111,9 +119,16 @@ class ChainHistory:
         tested = rows.where(F.isnotnull("fold_no")).select(DATE, "fold_no", "actual", "baseline")
         return tested.join(forecasts, [DATE, "fold_no"], "left")
 
-    def future_forecasts(self) -> DataFrame:
-        """The days after the history, forecast recursively by trees boosted on all of it."""
-        booster = series_trees.fit_boosters(self.features, CHAIN)
-        origin = forecast_origins(self.features, CHAIN).join(booster, "last_date")
+    def future_forecasts(self, holidays: DataFrame | None = None) -> DataFrame:
+        """The days after the history, forecast recursively by trees boosted on all of it.
+
+        Without a calendar of ``holidays``, none of these days is taken for one.
+        """
+        origin = forecast_origins(self.features, CHAIN)
+        if holidays is not None:
+            origin = revise_outlook(
+                origin, CHAIN, lambda days: with_holidays(days, holidays, "forecast_date")
+            )
+        origin = origin.join(series_trees.fit_boosters(self.features, CHAIN), "last_date")
         forecasts = recursive_forecast(origin, CHAIN, series_trees.booster_prediction)
         return forecasts.select("step_no", "forecast_date", "forecast", *FEATURES)

@@ -1,5 +1,7 @@
 """Look inside the chain's models, and compare them with each other."""
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from retailcast.operators.baselines import SEASONAL_NAIVE, SIMPLE_MODELS, simple
 from retailcast.operators.scoring import STANDARD_METRICS, leaderboard, rank_by_mae, score
 from retailcast.operators.series_trees import forest_importances
 from retailcast.plans.chain_history import SARIMA_MODELS, SARIMAX_MODELS, TREE_MODELS, ChainHistory
+from retailcast.runtime import in_parallel
+from retailcast.sources.tables import read_table
 
 # These forecast the whole holdout from its eve. All others see each previous day's real sales.
 MULTI_STEP_MODELS = ("sarima", "sarimax")
@@ -56,14 +60,23 @@ def walk_forward_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.average_over_folds(walk_forward_backtest(spark, data_dir), CHAIN)
 
 
+def chain_holiday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the chain's next 30 days knowing which of them are holidays."""
+    holidays = read_table(spark, data_dir, "holiday_calendar")
+    return ChainHistory.load(spark, data_dir).future_forecasts(holidays)
+
+
 def all_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all seven chain methods on the same holdout days, telling one-step from multi-step."""
     chain = ChainHistory.load(spark, data_dir)
+    simple = simple_holdout_forecasts(chain.drivers, CHAIN)
+    trees, searched, driven = in_parallel(
+        spark, call, [chain.tree_forecasts, chain.sarima_forecasts, chain.sarimax_forecasts]
+    )
     forecasts = (
-        simple_holdout_forecasts(chain.drivers, CHAIN)
-        .join(chain.tree_forecasts().drop("actual", "baseline"), DATE)
-        .join(chain.sarima_forecasts().select(DATE, F.col("forecast").alias("sarima")), DATE)
-        .join(chain.sarimax_forecasts().select(DATE, F.col("forecast").alias("sarimax")), DATE)
+        simple.join(trees.drop("actual", "baseline"), DATE)
+        .join(searched.select(DATE, F.col("forecast").alias("sarima")), DATE)
+        .join(driven.select(DATE, F.col("forecast").alias("sarimax")), DATE)
     )
     models = TREE_MODELS | {name: name for name in (*SIMPLE_MODELS, *MULTI_STEP_MODELS)}
     model = F.col("model_name")

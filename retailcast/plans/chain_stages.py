@@ -15,13 +15,12 @@ from retailcast.operators.correlation import autocorrelation, partial_autocorrel
 from retailcast.operators.decomposition import additive_decomposition
 from retailcast.operators.describe import describe_measures
 from retailcast.operators.features import with_differences, with_moving_averages
-from retailcast.operators.rollup import daily_sales, daily_summary
+from retailcast.operators.rollup import daily_summary
 from retailcast.operators.scoring import leaderboard
 from retailcast.operators.series_trees import forest_importances
 from retailcast.plans.chain_history import SARIMA_MODELS, SARIMAX_MODELS, TREE_MODELS, ChainHistory
 from retailcast.runtime import checkpoint
 from retailcast.sources.outputs import RESULT, OutputFolder
-from retailcast.sources.tables import unreadable_values
 
 DESCRIBED_MEASURES = (SALES, UNITS, "avg_discount_pct")
 
@@ -31,8 +30,8 @@ Stage = Callable[[ChainHistory, OutputFolder], DataFrame]
 def write_audit(chain: ChainHistory, out: OutputFolder) -> DataFrame:
     """The audit report and, for input that needed converting, the values that failed to."""
     tables = {RESULT: audit.audit_report(chain.reports)}
-    if (unreadable := unreadable_values(chain.raw_reports)) is not None:
-        tables["unreadable_values"] = unreadable
+    if chain.unreadable_values is not None:
+        tables["unreadable_values"] = chain.unreadable_values
     return out.write_all(**tables)[RESULT]
 
 
@@ -65,7 +64,7 @@ def write_diagnostics(chain: ChainHistory, out: OutputFolder) -> DataFrame:
 
 def write_baseline_leaderboard(chain: ChainHistory, out: OutputFolder) -> DataFrame:
     """The three simple forecasts, ranked on the holdout."""
-    return out.write(RESULT, simple_leaderboard(daily_sales(chain.reports, CHAIN), CHAIN))
+    return out.write(RESULT, simple_leaderboard(chain.sales, CHAIN))
 
 
 def write_sarima_search(chain: ChainHistory, out: OutputFolder) -> DataFrame:

@@ -8,11 +8,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retailcast.plans.chain_history import ChainHistory
 from retailcast.plans.chain_stages import STAGES
 from retailcast.sources import files
 from retailcast.sources.outputs import RESULT, OutputFolder
+from retailcast.sources.schemas import DAILY_REPORT
 from retailcast.sources.tables import read_raw_reports, reports_path
 
 log = logging.getLogger(__name__)
@@ -30,8 +32,8 @@ def _begin_attempt(out: OutputFolder, input_path: str) -> int:
         if earlier is None:
             files.write_json(out.spark, record_path, {"input_path": input_path})
             return attempt_no
-        if earlier["input_path"] != input_path:
-            raise FileExistsError(f"{out.root} holds a run on another input: {earlier['input_path']}")
+        if (other := earlier["input_path"]) != input_path:
+            raise FileExistsError(f"{out.root} holds a run on another input: {other}")
 
 
 def run_stages(
@@ -40,6 +42,7 @@ def run_stages(
     output_dir: str,
     stages: Iterable[str] = tuple(STAGES),
     file_format: str | None = None,
+    schema: StructType = DAILY_REPORT,
     check: Callable[[str, DataFrame], None] | None = None,
 ) -> DataFrame:
     """Run ``stages`` in workflow order on the reports at ``input_path``, each into its own folder.
@@ -52,7 +55,7 @@ def run_stages(
     wanted = set(stages)
     if not wanted or not wanted <= STAGES.keys():
         raise ValueError(f"Choose stages from {', '.join(STAGES)}; got {sorted(wanted)}")
-    chain = ChainHistory(read_raw_reports(spark, input_path, file_format))
+    chain = ChainHistory(read_raw_reports(spark, input_path, file_format), schema)
     out = OutputFolder(spark, output_dir)
     attempt_no = _begin_attempt(out, input_path)
 

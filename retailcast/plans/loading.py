@@ -35,7 +35,8 @@ def ingest_exports(export_dir: str, out: OutputFolder) -> DataFrame:
     if n_files := stored["headers"].where(~F.col("header_ok")).count():
         log.warning("%d files lack the expected header; see %s", n_files, out.path("headers"))
     accepted = stored["reports"].select(F.lit("ok").alias("line_status"), "*")
-    return accepted.unionByName(stored["quarantine"].select("line_status"), allowMissingColumns=True)
+    rejected = stored["quarantine"].select("line_status")
+    return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
 def csv_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,8 +81,9 @@ def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every store's lag and rolling features, then update only what the feed affects."""
+    out = OutputFolder.at(spark, output_dir)
     features = with_history_features(store_sales(spark, data_dir), PER_STORE)
-    table = MonthlyTable(spark, OutputFolder.at(spark, output_dir).path("features"), features.schema)
+    table = MonthlyTable(spark, out.path("features"), features.schema)
     table.overwrite(features)
     refresh_features(table, read_table(spark, data_dir, "store_daily_feed"))
     return table.read()

@@ -20,7 +20,7 @@ def store_baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_error_by_store_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors of the simple forecasts by quarter of store size, to see if small stores are harder."""
+    """Errors of the simple forecasts in four bands of store size: are small stores harder?"""
     errors = baselines.simple_errors_by_size(store_sales(spark, data_dir), PER_STORE)
     return errors.withColumnRenamed("n_series", "n_stores")
 

@@ -1,4 +1,4 @@
-"""Put the shared boosted model to work: publish forecasts, and score new days from a saved model."""
+"""Put the shared boosted model to work: publish forecasts, backtest them and score new days."""
 
 import uuid
 
@@ -9,8 +9,14 @@ from retailcast.columns import DATE, HISTORY_FEATURES, PER_STORE, SALES, STORE,
 from retailcast.operators.baselines import SEASONAL_NAIVE, with_baseline
 from retailcast.operators.calendar import latest_date
 from retailcast.operators.features import feature_matrix, with_history_features
+from retailcast.operators.planning import apply_plans
 from retailcast.operators.pooled_trees import PooledModel, fit_pooled
-from retailcast.operators.recursive import forecast_origins, recursive_baselines, recursive_forecast
+from retailcast.operators.recursive import (
+    forecast_origins,
+    recursive_baselines,
+    recursive_forecast,
+    revise_outlook,
+)
 from retailcast.operators.revisions import latest_messages
 from retailcast.operators.rollup import daily_drivers, daily_sales
 from retailcast.operators.scoring import leaderboard
@@ -40,11 +46,24 @@ def store_recursive_forecast(
     """Forecast every store's next 30 days, and publish them to a table keyed by store and date."""
     history = checkpoint(store_features(spark, data_dir))
     model = fit_pooled(history, settings=boosting)
-    forecasts = recursive_forecast(forecast_origins(history, PER_STORE), PER_STORE, model.expression)
+    origins = forecast_origins(history, PER_STORE)
+    forecasts = recursive_forecast(origins, PER_STORE, model.expression)
     published = forecasts.select(*_STEP, "forecast", *HISTORY_FEATURES)
     return _publish(published, OutputFolder.at(spark, output_dir), "forecast_date")
 
 
+def store_planned_forecast(
+    spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()
+) -> DataFrame:
+    """Forecast every store's next 30 days under its promotion plan and the real holidays."""
+    plans = read_table(spark, data_dir, "driver_plan")
+    holidays = read_table(spark, data_dir, "holiday_calendar")
+    history = checkpoint(store_features(spark, data_dir))
+    assumed = forecast_origins(history, PER_STORE)
+    origins = revise_outlook(assumed, PER_STORE, lambda days: apply_plans(days, plans, holidays))
+    return recursive_forecast(origins, PER_STORE, fit_pooled(history, settings=boosting).expression)
+
+
 def recursive_forecast_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -63,12 +82,13 @@ def recursive_forecast_backtest(
     model = fit_pooled(history, settings=boosting)
     origins = forecast_origins(history, PER_STORE).where(F.col("last_date") == origin)
     forecasts = recursive_forecast(origins, PER_STORE, model.expression)
-    baselines = recursive_baselines(history, PER_STORE).withColumnRenamed(SEASONAL_NAIVE, "baseline")
+    baselines = recursive_baselines(history, PER_STORE)
     actuals = daily_sales(reports.where(F.col(DATE) > origin), PER_STORE).withColumnsRenamed(
         {DATE: "forecast_date", SALES: "actual"}
     )
     paired = forecasts.join(baselines, list(_STEP)).join(actuals, [STORE, "forecast_date"], "left")
-    result = out.write(RESULT, paired.select(*_STEP, "actual", "baseline", "forecast"))
+    baseline = F.col(SEASONAL_NAIVE).alias("baseline")
+    result = out.write(RESULT, paired.select(*_STEP, "actual", baseline, "forecast"))
     models = {"gradient_boosting": "forecast", SEASONAL_NAIVE: "baseline"}
     out.write("scores", leaderboard(result, ["step_no"], models))
     return result

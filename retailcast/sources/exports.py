@@ -23,7 +23,7 @@ _CSV_OPTIONS = {
 }
 # A field is quoted, with inner quotes doubled, or runs to the next comma. The quantifiers are
 # possessive, so matching stays linear on very long lines.
-_FIELD = r'[\x00-\x20]*+(?:"[^"]*+(?:""[^"]*+)*+" *+|(?!")[^,]*+)'
+_FIELD = r' *+(?:"[^"]*+(?:""[^"]*+)*+" *+|(?!")[^,]*+)'
 _WELL_SHAPED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EXPORT_HEADINGS) - 1}}}\z"
 
 
@@ -65,9 +65,11 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Drop headers and empty lines. Add ``is_well_shaped`` and, where it is, the text ``fields``."""
+    """Drop headers and empty lines. Add ``is_well_shaped`` and such lines' text ``fields``."""
     text = F.col("line_text")
-    fields = F.from_csv(F.when(F.col("is_well_shaped"), text), _TEXT_FIELDS, _CSV_OPTIONS)
+    # The CSV parser would trim control characters along with spaces, and hide a corrupted value.
+    visible = F.regexp_replace(text, r"\p{Cntrl}", "?")
+    fields = F.from_csv(F.when(F.col("is_well_shaped"), visible), _TEXT_FIELDS, _CSV_OPTIONS)
     return (
         lines.where((text != "") & ~_is_header())
         .withColumn("is_well_shaped", text.rlike(_WELL_SHAPED))

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from retailcast.columns import DATE, Keys
 from retailcast.runtime import checkpoint
 from retailcast.sources import files
+from retailcast.sources.outputs import read_or_empty
 
 MONTH = "year_month"
 
@@ -42,7 +43,7 @@ class MonthlyTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``, which must not be read from it."""
         self._publish_pending()
-        self._write(rows, self._data, "static")
+        self._store(self._by_month(rows), "static")
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows``, which must not be read from this table.
@@ -50,7 +51,7 @@ class MonthlyTable:
         Nothing is staged: such rows can be computed again after a stop.
         """
         self._publish_pending()
-        self._write(rows, self._data, "dynamic")
+        self._store(self._by_month(rows), "dynamic")
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -63,7 +64,8 @@ class MonthlyTable:
         self._publish_pending()
         months = changes.agg(F.sort_array(F.collect_set(self._month))).first()[0]
         if months:
-            self._write(combine(self.read(months), changes), self._staged, "static")
+            merged = combine(self.read(months), changes)
+            self._by_month(merged).write.parquet(self._staged, mode="overwrite")
             files.write_json(self.spark, self._pending_mark, {"months": months})
             self._publish_pending()
         return months
@@ -93,20 +95,17 @@ class MonthlyTable:
 
     def _publish_pending(self) -> None:
         if files.exists(self.spark, self._pending_mark):
-            _save(self._scan(self._staged), self._data, "dynamic")
+            self._store(self._scan(self._staged), "dynamic")
             files.rename(self.spark, self._pending_mark, f"{self._staged}/_PUBLISHED")
 
     def _scan(self, folder: str) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(MONTH, IntegerType())])
-        folders = [folder] if files.exists(self.spark, folder) else []
-        return self.spark.read.schema(schema).parquet(*folders)
+        return read_or_empty(self.spark, folder, schema)
 
-    def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
-        by_month = rows.select(*self.schema.names, self._month.alias(MONTH))
-        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        _save(by_month.hint("rebalance", MONTH), folder, overwrite_mode)
+    def _by_month(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gathers a small month in one task and splits a large one over many.
+        return rows.select(*self.schema.names, self._month.alias(MONTH)).hint("rebalance", MONTH)
 
-
-def _save(rows: DataFrame, folder: str, overwrite_mode: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(MONTH).parquet(folder)
+    def _store(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(MONTH).parquet(self._data)

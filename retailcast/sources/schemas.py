@@ -38,6 +38,8 @@ DAILY_REPORT = StructType(
     )
 )
 REPORT_COLUMNS = tuple(DAILY_REPORT.names)
+# For chains whose stores have codes, such as S001, rather than numbers.
+DAILY_REPORT_WITH_STORE_CODES = StructType(_fields(store_id=StringType()) + DAILY_REPORT.fields[1:])
 
 # The heading that each column of the daily report has in a CSV export.
 EXPORT_HEADINGS = {

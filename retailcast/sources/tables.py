@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField, StructType
 
 from retailcast.functions.missing import nan_to_null
 from retailcast.functions.parsing import is_blank, parse_as
@@ -82,22 +82,22 @@ def _converted(field: StructField, stored_type: DataType) -> Column:
     return parse_as(value, field.dataType)
 
 
-def _conversions(raw: DataFrame) -> dict[str, Column]:
+def _conversions(raw: DataFrame, schema: StructType) -> dict[str, Column]:
     stored_types = {field.name: field.dataType for field in raw.schema}
     return {
         field.name: _converted(field, stored_types[field.name])
-        for field in DAILY_REPORT
+        for field in schema
         if stored_types[field.name] != field.dataType
     }
 
 
-def typed_reports(raw: DataFrame) -> DataFrame:
+def typed_reports(raw: DataFrame, schema: StructType = DAILY_REPORT) -> DataFrame:
     """Give raw reports their declared types. A value that cannot be converted becomes null."""
-    conversions = _conversions(raw)
+    conversions = _conversions(raw, schema)
     return without_nan(raw.withColumns(conversions) if conversions else raw)
 
 
-def unreadable_values(raw: DataFrame) -> DataFrame | None:
+def unreadable_values(raw: DataFrame, schema: StructType = DAILY_REPORT) -> DataFrame | None:
     """Count per column the values that ``typed_reports`` cannot convert.
 
     Returns None, without reading anything, if every column already has its declared type.
@@ -107,7 +107,7 @@ def unreadable_values(raw: DataFrame) -> DataFrame | None:
             F.lit(name).alias("column_name"),
             F.count_if(value.isNull() & ~is_blank(F.col(name).cast("string"))).alias("n_values"),
         )
-        for name, value in _conversions(raw).items()
+        for name, value in _conversions(raw, schema).items()
     ]
     return raw.select(F.inline(F.array(*counts))) if counts else None
 

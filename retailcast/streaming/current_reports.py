@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from retailcast.columns import CHAIN, DATE, DRIVERS, REPORTED_SALES, SALES, STORE_DAY, UNITS
 from retailcast.operators.issued import standing_forecasts
-from retailcast.operators.revisions import latest_messages, unkeyed_messages
+from retailcast.operators.revisions import keep_newest, latest_messages, unkeyed_messages
 from retailcast.operators.rollup import roll_up
 from retailcast.operators.scoring import error_metrics
 from retailcast.sources.monthly_table import MonthlyTable
@@ -37,10 +37,7 @@ class CurrentReports:
     def handle_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Apply one batch. Stored rows compete with it, so an older message never wins."""
         self.quarantine.append(unkeyed_messages(messages), batch_id)
-        months = self.reports.merge(
-            latest_messages(messages), lambda stored, new: latest_messages(stored.unionByName(new))
-        )
-        if months:
+        if months := self.reports.merge(latest_messages(messages), keep_newest):
             self.refresh(months)
 
     def refresh(self, months: list[int]) -> None:
@@ -83,7 +80,7 @@ class ForecastErrorMonitor(CurrentReports):
         self.scores = MonthlyTable(out.spark, out.path("scores"), self._scores_of([]).schema)
 
     def _scores_of(self, months: list[int]) -> DataFrame:
-        actuals = self.reports.read(months).select(*STORE_DAY, F.col(REPORTED_SALES).alias("actual"))
+        actuals = self.reports.read(months).withColumnRenamed(REPORTED_SALES, "actual")
         # Reports without sales stay in, so that withdrawing a day's last actual still replaces
         # the score that it had.
         return (

@@ -18,6 +18,8 @@ def feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return without_nan(_reader(spark, files_per_batch).schema(FEED_MESSAGE).parquet(folder))
 
 
-def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def export_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The lines of the CSV exports that land in ``folder``."""
     return exports.read_lines(_reader(spark, files_per_batch), folder)

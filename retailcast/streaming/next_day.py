@@ -26,27 +26,27 @@ _FEATURE_FIELDS = f"{STORE} bigint, next_date date, " + ", ".join(
 )
 
 
-def _recent_days(days: pd.DataFrame) -> pd.DataFrame:
-    """The newest message for each of a store's last days. An older day can never matter again."""
-    ordered = days.sort_values(["day", "received", "message_id"])
-    return ordered.drop_duplicates([STORE, "day"], keep="last").groupby(STORE).tail(WARM_UP)
-
-
 def _thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return map(_recent_days, chunks)
+    """Keep, of each chunk, the newest message for each of a store's last days."""
+    for chunk in chunks:
+        ordered = chunk.sort_values(["day", "received", "message_id"])
+        yield ordered.drop_duplicates([STORE, "day"], keep="last").groupby(STORE).tail(WARM_UP)
 
 
 def _update_store(
     key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    before = dict(zip(_DAY_TYPES, map(list, state.get))) if state.exists else {}
-    days = pd.DataFrame({STORE: key[0], **before}) if before else None
+    """Merge messages into a store's last days. A day that drops out can never matter again."""
+    kept = list(zip(*state.get)) if state.exists else []
+    before = {day: sales for day, *_, sales in kept}
     for chunk in chunks:
-        days = _recent_days(pd.concat([days, chunk]))
-    after = {name: days[name].tolist() for name in _DAY_TYPES}
-    state.update(tuple(after.values()))
-    if any(after[name] != before.get(name) for name in ("day", "sales")):
-        yield pd.DataFrame([{STORE: key[0], "last_day": after["day"][-1], "sales": after["sales"]}])
+        arrived = zip(*(chunk[name].tolist() for name in _DAY_TYPES))
+        newest = {entry[0]: entry for entry in sorted([*kept, *arrived])}
+        kept = list(newest.values())[-WARM_UP:]
+    state.update(tuple(map(list, zip(*kept))))
+    after = {day: sales for day, *_, sales in kept}
+    if after != before:
+        yield pd.DataFrame({STORE: key, "last_day": [max(after)], "sales": [list(after.values())]})
 
 
 def feature_updates(feed: DataFrame) -> DataFrame:

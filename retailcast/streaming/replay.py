@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from retailcast.runtime import new_scratch_folder, task_count
+from retailcast.runtime import new_scratch_folder
 from retailcast.sources import exports, files
 from retailcast.sources.outputs import OutputFolder
 from retailcast.sources.tables import read_table
@@ -57,9 +57,9 @@ def _deliver(
 
 
 def replay_feed(job: StreamingJob, feed: DataFrame) -> DataFrame:
-    """Run ``job`` over archived messages, in no particular order, and return its result."""
+    """Run ``job`` over archived messages, in the order stored, and return its result."""
     outbox = new_scratch_folder(feed.sparkSession, "outbox")
-    feed.repartition(max(N_BATCHES, task_count(feed.sparkSession))).write.parquet(outbox)
+    feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / N_BATCHES)).parquet(outbox)
     return _deliver(job, outbox, "parquet", feed_stream)
 
 

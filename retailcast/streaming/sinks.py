@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from retailcast.sources import files
-from retailcast.sources.outputs import OutputFolder
+from retailcast.sources.outputs import OutputFolder, read_or_empty
 
 BATCH = "batch_id"
 
@@ -51,5 +50,4 @@ class BatchLog:
     def read(self) -> DataFrame:
         """All rows so far, each with its ``batch_id``."""
         schema = StructType([*self.schema.fields, StructField(BATCH, IntegerType())])
-        folders = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.schema(schema).parquet(*folders)
+        return read_or_empty(self.spark, self.path, schema)

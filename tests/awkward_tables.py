@@ -88,7 +88,8 @@ def _trade(rng: random.Random) -> list[dict]:
                 row |= {"is_promo": int(is_promo), "is_stockout": int(is_out)}
                 rows.append(_damaged(rng, row, 0.02))
     never_in_stock = {"store_id": 1, "product_id": 9, "units": 0, "is_stockout": 1}
-    return rows + rng.sample(rows, 30) + [never_in_stock | {"sale_date": day(t)} for t in (198, 199)]
+    rows += rng.sample(rows, 30)
+    return rows + [never_in_stock | {"sale_date": day(t)} for t in (198, 199)]
 
 
 def _at(t: int, hour: int) -> datetime.datetime:
@@ -113,7 +114,8 @@ def _feed(rng: random.Random) -> list[dict]:
 
 def _export_lines(rng: random.Random) -> list[dict]:
     # Deliberately corrupted values and lines, made up for the tests.
-    bad = ["", " ", "n/a", "NaN", "1d", "0x1A", '"12,5"', "１２", "1e", "-", ".", "2024-02-30", "1e999"]
+    bad = ["", " ", "n/a", "NaN", "1d", "0x1A", '"12,5"', "１２", "1e", "-", ".", "\t5"]
+    bad += ["2024-02-30", "1e999"]
     unusual = [" 7 ", '"8"', '" 9 "', "+3", "-0", "1.", ".5", "2.5E+02", "3000000000", "9" * 20]
     remarks = ["", "plain", '"a, b"', '"said ""x,"" twice"', '"' + "long, " * 5000 + '"']
     rows = []
@@ -190,7 +192,7 @@ def with_sales_changed(since: datetime.date) -> dict[str, list[dict]]:
     """The same tables in another row order, with different store sales from ``since`` on."""
     tables = build()
     tables["fact_store_daily"] = [
-        row | {"store_net_sales": 12345.0} if row["sale_date"] and row["sale_date"] >= since else row
+        row | {"store_net_sales": 12345.0} if (row["sale_date"] or day(0)) >= since else row
         for row in reversed(tables["fact_store_daily"])
     ]
     return tables

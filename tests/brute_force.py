@@ -10,9 +10,7 @@ def dickey_fuller(x: np.ndarray) -> tuple[float, int, int]:
     n, changes = len(x), np.diff(x)
 
     def regress(n_lags: int, first: int) -> tuple[float, float]:
-        design = np.array(
-            [[1, x[t], *(changes[t - k] for k in range(1, n_lags + 1))] for t in range(first, n - 1)]
-        )
+        design = np.array([[1, x[t], *changes[t - n_lags : t]] for t in range(first, n - 1)])
         inverse = np.linalg.pinv(design)
         weights = inverse @ changes[first:]
         squares = ((changes[first:] - design @ weights) ** 2).sum()
@@ -47,12 +45,13 @@ def arima(values, order, coefficients, lead_in: int, horizon: int = 0) -> tuple[
         polynomial[::spacing] = [1, *weights]
         return polynomial
 
+    sides = ((-1, order.p, order.seasonal_p), (1, order.q, order.seasonal_q))
     ar, ma = (
         np.convolve(
             factor([sign * next(terms) for _ in range(plain)], 1),
             factor([sign * next(terms) for _ in range(seasonal)], order.period),
         )
-        for sign, plain, seasonal in ((-1, order.p, order.seasonal_p), (1, order.q, order.seasonal_q))
+        for sign, plain, seasonal in sides
     )
     for spacing in [1] * order.d + [order.period] * order.seasonal_d:
         ar = np.convolve(ar, factor([-1], spacing))

@@ -36,7 +36,8 @@ def written(spark, run_dir, summary):
 
 @pytest.fixture(scope="module")
 def sales(spark, sample_dir) -> np.ndarray:
-    return table(chain_series.chain_daily_sales(spark, sample_dir), "sale_date").net_sales.to_numpy()
+    series = table(chain_series.chain_daily_sales(spark, sample_dir), "sale_date")
+    return series.net_sales.to_numpy()
 
 
 @pytest.fixture(scope="module")
@@ -137,7 +138,8 @@ def test_driver_model_reports_sensible_signs(spark, sample_dir, written):
 
 
 def test_tree_forecasts_come_from_the_rows_before_the_holdout(written, features):
-    rows, train, test = written("tree_models_job/result", "sale_date"), features[:-90], features[-90:]
+    rows = written("tree_models_job/result", "sale_date")
+    train, test = features[:-90], features[-90:]
     assert list(rows.sale_date) == list(test.sale_date)
     assert list(rows.baseline) == pytest.approx(list(features.net_sales[-97:-7]))
     assert rows.boosting_forecast.to_numpy() == pytest.approx(boosted(train, test))
@@ -152,7 +154,8 @@ def test_forest_relies_on_the_weekly_cycle(spark, sample_dir, written):
     top = table(chain_models.forest_feature_importance(spark, sample_dir), "importance_rank")
     assert list(top.importance_rank) == list(range(1, 16))
     assert top.importance.is_monotonic_decreasing and 15 / 17 <= top.importance.sum() <= 1
-    assert top[top.feature_name.isin(["lag_7", "lag_14", "lag_28", "day_of_week"])].importance.sum() > 0.4
+    weekly = top[top.feature_name.isin(["lag_7", "lag_14", "lag_28", "day_of_week"])]
+    assert weekly.importance.sum() > 0.4
     assert_same_rows(written("tree_models_job/feature_importance"), top)
 
 
@@ -180,6 +183,18 @@ def test_future_forecast_feeds_its_predictions_back(spark, sample_dir, written,
     assert rows.forecast.mean() == pytest.approx(rows.roll_mean_28[0], rel=0.25)
 
 
+def test_known_holidays_enter_the_future_forecast(spark, sample_dir, written, features):
+    rows = table(chain_models.chain_holiday_forecast(spark, sample_dir), "step_no")
+    listed = pd.read_parquet(f"{sample_dir}/holiday_calendar.parquet").holiday_date
+    assert list(rows.is_holiday) == list(rows.forecast_date.isin(listed))
+    assert_features_follow(rows, features.net_sales)
+    assert rows.forecast.to_numpy() == pytest.approx(boosted(features, rows))
+    unaware = written("future_forecast_job/result", "step_no")
+    first_holiday = rows.is_holiday.argmax()
+    assert_same_rows(rows[:first_holiday], unaware[:first_holiday])
+    assert rows.forecast[first_holiday] > unaware.forecast[first_holiday]
+
+
 @pytest.mark.parametrize(
     "query, report",
     [
@@ -220,6 +235,8 @@ def test_leaderboard_scores_all_models_on_the_same_days(spark, awkward_dir):
 def test_no_forecast_sees_the_sales_that_it_predicts(spark, awkward_dir, tmp_path, job, n_changed):
     reports = awkward_tables.with_sales_changed(since=day(N_DAYS - n_changed))
     changed_dir = awkward_tables.write(tmp_path, reports)
-    before, after = (table(job(spark, folder), "sale_date") for folder in (awkward_dir, changed_dir))
+    before, after = (
+        table(job(spark, folder), "sale_date") for folder in (awkward_dir, changed_dir)
+    )
     assert before.actual.iloc[-1] != after.actual.iloc[-1]
     assert_same_rows(*(rows.drop(columns=["actual", "baseline"]) for rows in (before, after)))

@@ -8,6 +8,7 @@ import pytest
 from retailcast import catalog
 from retailcast.cli import main
 from retailcast.runtime import new_scratch_folder, shared_folder
+from retailcast.sources.exports import EXPECTED_HEADER
 
 
 def test_list_describes_every_query(capsys):
@@ -23,6 +24,17 @@ def test_run_does_only_the_chosen_stages(spark, awkward_dir, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == {"_progress", "baseline_leaderboard_job"}
 
 
+def test_run_accepts_a_csv_file_with_store_codes(spark, tmp_path):
+    lines = [f"{key},10" + "," * 12 for key in ("S1,2024-01-01", "S1,2024-01-02", "S2,2024-01-02")]
+    (tmp_path / "reports.csv").write_text("\n".join([EXPECTED_HEADER, *lines]))
+    paths = ["--input", str(tmp_path / "reports.csv"), "--output", str(tmp_path)]
+    assert main(["run", *paths, "--store-codes", "--stages", "data_audit_job"]) == 0
+    report = spark.read.parquet(str(tmp_path / "data_audit_job" / "result"))
+    assert report.where("check_name = 'missing_dates'").collect() == [
+        ("missing_dates", "S2", 1, None)
+    ]
+
+
 def test_query_prints_and_stores_its_result(spark, awkward_dir, tmp_path, capsys):
     assert main(["query", "weekday_profile", "--data", awkward_dir, "--output", str(tmp_path)]) == 0
     assert "Saturday" in capsys.readouterr().out

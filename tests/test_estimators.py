@@ -16,6 +16,8 @@ from retailcast.operators.sarima import DRIVER_MODEL_ORDER, ORDER_GRID
 from retailcast.settings import Boosting, Forest
 from tests import brute_force
 
+ONE_WEEK = [1.0, 2, 3, 4, 5, 6, 9]
+
 examples = settings(max_examples=60, deadline=None, derandomize=True, database=None)
 
 
@@ -98,7 +100,7 @@ def test_erased_and_redundant_regressors_are_not_estimated():
 
 @pytest.mark.parametrize(
     "sales",
-    [np.full(100, 7.7), np.resize([1.0, 2, 3, 4, 5, 6, 9], 100), weekly_sales(20), np.empty(0)]
+    [np.full(100, 7.7), np.resize(ONE_WEEK, 100), weekly_sales(20), np.empty(0)]
     + [np.r_[weekly_sales(99), np.inf]],
     ids=["constant", "perfectly periodic", "short", "empty", "infinite"],
 )
@@ -134,7 +136,7 @@ def test_dickey_fuller_matches_separate_regressions_at_any_scale(series):
 
 @pytest.mark.parametrize(
     "series",
-    [weekly_sales(29), np.full(90, 0.1), 0.1 * np.arange(90), np.resize([1.0, 2, 3, 4, 5, 6, 9], 90)],
+    [weekly_sales(29), np.full(90, 0.1), 0.1 * np.arange(90), np.resize(ONE_WEEK, 90)],
     ids=["short", "constant", "straight line", "perfectly periodic"],
 )
 def test_dickey_fuller_declines_degenerate_series(series):

@@ -42,7 +42,9 @@ def test_simple_forecasts_of_a_ramp(spark):
 
 def test_features_stop_before_their_day_and_count_rows(spark):
     series = store_series(spark, {1: RAMP, 2: [0] * 120}).where(F.col("sale_date") != day(50))
-    rows = table(features.with_history_features(series, PER_STORE).where("store_id = 1"), "sale_date")
+    rows = table(
+        features.with_history_features(series, PER_STORE).where("store_id = 1"), "sale_date"
+    )
     first_complete = rows.dropna().iloc[0]
     assert first_complete.net_sales == 29
     expected = [28, 22, 15, 1, 25, 14.5, 2.160247]
@@ -88,8 +90,12 @@ def test_ranks_and_bands_run_on_across_partitions(spark, many_partitions):
 
 
 def test_copies_of_one_row_are_made_by_several_tasks(spark):
-    counts = spark.createDataFrame([("a", 0), ("b", 1), ("c", 10), ("d", 95)], "key string, n bigint")
-    copies = table(repeat_rows(counts, "n", chunk_size=10).withColumn("task", F.spark_partition_id()))
+    counts = spark.createDataFrame(
+        [("a", 0), ("b", 1), ("c", 10), ("d", 95)], "key string, n bigint"
+    )
+    copies = table(
+        repeat_rows(counts, "n", chunk_size=10).withColumn("task", F.spark_partition_id())
+    )
     assert copies.key.value_counts().to_dict() == {"b": 1, "c": 10, "d": 95}
     assert copies[copies.key == "d"].task.nunique() > 4
 
@@ -153,7 +159,8 @@ def test_sketched_quartiles_are_within_their_rank_error(spark, request, folder):
 
 def test_sketched_counts_are_close_and_ignore_repeats(spark, tmp_path):
     trade = [
-        {"store_id": n // 40, "product_id": n % 997, "sale_date": day(n % 31)} for n in range(90_000)
+        {"store_id": n // 40, "product_id": n % 997, "sale_date": day(n % 31)}
+        for n in range(90_000)
     ]
     once, repeated = (
         products.approx_series_counts(

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from retailcast.columns import CALENDAR_FIELDS, DRIVERS, PER_STORE
+from retailcast.columns import PER_STORE
 from retailcast.operators.pooled_trees import ModelInputs, PooledModel, fit_pooled
 from retailcast.operators.recursive import projected_drivers
 from retailcast.plans import products, store_forecasts, store_trees
@@ -52,7 +52,9 @@ def forecast_from(history, usable, n_later_dates: int, settings=BRIEF) -> pd.Dat
 
 
 def test_boosting_moves_by_its_learning_rate_and_counts_repeated_rows(spark):
-    rows = [(a, b, 100.0 * a + 10 * b + noise) for a in (0, 1) for b in (0, 1) for noise in (-2, 1, 1)]
+    rows = [
+        (a, b, 100.0 * a + 10 * b + noise) for a in (0, 1) for b in (0, 1) for noise in (-2, 1, 1)
+    ]
     train = spark.createDataFrame(rows, "a int, b int, y double")
     fitted = fit_pooled(train, ModelInputs(("a", "b"), "y", level=None), Boosting(2, max_depth=1))
     forecasts = table(fitted.predict(train.select("a", "b").distinct()), "a", "b").forecast
@@ -76,13 +78,16 @@ def test_expression_and_reloaded_model_predict_like_the_model(spark, history, mo
 
 
 def test_holdout_covers_the_last_dates_of_all_stores(spark, awkward_dir, history, usable, tmp_path):
-    found = store_trees.global_tree_forecasts(spark, awkward_dir, str(tmp_path), BRIEF, SMALL_FOREST)
+    found = store_trees.global_tree_forecasts(
+        spark, awkward_dir, str(tmp_path), BRIEF, SMALL_FOREST
+    )
     expected = forecast_from(history, usable, 90).rename(columns={"forecast": "boosting_forecast"})
     expected["forest_forecast"] = forecast_from(history, usable, 90, SMALL_FOREST).forecast
     expected = expected[expected.dates_after < 90][found.columns]
     assert_same_rows(table(found), expected)
     assert expected[expected.store_id == NEW_STORE].forest_forecast.gt(0).sum() > 20
-    assert OutputFolder(spark, str(tmp_path)).read("scores").count() == 3 * expected.store_id.nunique()
+    scores = OutputFolder(spark, str(tmp_path)).read("scores")
+    assert scores.count() == 3 * expected.store_id.nunique()
 
 
 def test_only_stores_with_enough_history_get_their_own_model(spark, awkward_dir, usable, tmp_path):
@@ -92,7 +97,9 @@ def test_only_stores_with_enough_history_get_their_own_model(spark, awkward_dir,
     assert list(rows.local_forecast.isna()) == list(rows.n_train < 60)
     assert rows.local_forecast.isna().any() and rows.global_forecast.notna().all()
     compared = table(OutputFolder(spark, str(tmp_path)).read("comparison"))
-    assert list(compared.better_approach == "per_store") == list(compared.local_mae < compared.global_mae)
+    assert list(compared.better_approach == "per_store") == list(
+        compared.local_mae < compared.global_mae
+    )
 
 
 def test_each_fold_trains_on_all_earlier_dates(spark, awkward_dir, history, usable, tmp_path):
@@ -113,21 +120,29 @@ def test_champion_is_chosen_on_validation_and_scored_on_test(spark, awkward_dir,
     assert set(rows.store_id) == set(validation.store_id)
     assert set(rows.champion) == {"gradient_boosting", "seasonal_naive_7"}
     for row in rows.itertuples():
-        own_validation, own_test = (days[days.store_id == row.store_id] for days in (validation, test))
+        own_validation, own_test = (
+            days[days.store_id == row.store_id] for days in (validation, test)
+        )
         errors = {name: mean_error(own_validation, name) for name in ("baseline", "forecast")}
         assert row.n_validation == len(own_validation)
-        assert [row.baseline_validation_mae, row.model_validation_mae] == pytest.approx([*errors.values()])
+        assert [row.baseline_validation_mae, row.model_validation_mae] == pytest.approx(
+            [*errors.values()]
+        )
         chosen = min(errors, key=errors.get)
         assert row.champion_test_mae == pytest.approx(mean_error(own_test, chosen), nan_ok=True)
 
 
 def test_tuning_matches_training_each_candidate_alone(spark, awkward_dir, history, usable):
-    trials = table(store_trees.boosting_tuning(spark, awkward_dir, (1, 4), (2, 4)), "validation_mae")
+    trials = table(
+        store_trees.boosting_tuning(spark, awkward_dir, (1, 4), (2, 4)), "validation_mae"
+    )
     assert list(trials.is_best) == [True, False, False, False]
     for trial in trials.itertuples():
         scored = forecast_from(history, usable, 180, Boosting(trial.n_rounds, trial.max_depth))
         scored = scored.drop(columns="baseline")
-        train, validation = scored[scored.dates_after >= 180], scored[scored.dates_after.between(90, 179)]
+        train, validation = scored[scored.dates_after >= 180], scored[
+            scored.dates_after.between(90, 179)
+        ]
         assert (trial.n_train, trial.n_validation) == (len(train), len(validation))
         assert trial.train_mae == pytest.approx(mean_error(train, "forecast"))
         assert trial.validation_mae == pytest.approx(mean_error(validation, "forecast"))
@@ -137,7 +152,9 @@ def test_tuning_matches_training_each_candidate_alone(spark, awkward_dir, histor
 def test_recursive_forecast_applies_the_model_and_publishes_once(
     spark, awkward_dir, history, usable, model, tmp_path
 ):
-    first = table(store_forecasts.store_recursive_forecast(spark, awkward_dir, str(tmp_path), BRIEF))
+    first = table(
+        store_forecasts.store_recursive_forecast(spark, awkward_dir, str(tmp_path), BRIEF)
+    )
     again = store_forecasts.store_recursive_forecast(spark, awkward_dir, str(tmp_path), BRIEF)
     assert_same_rows(table(again), first)
 
@@ -145,12 +162,36 @@ def test_recursive_forecast_applies_the_model_and_publishes_once(
     assert set(first.store_id) == set(sizes[sizes >= 28].index) != set(sizes.index)
     for store, steps in first.sort_values("step_no").groupby("store_id"):
         assert_features_follow(steps, usable[usable.store_id == store].net_sales)
-    inputs = again.join(projected_drivers(history, PER_STORE), ["store_id", "step_no", "forecast_date"])
+    inputs = again.join(
+        projected_drivers(history, PER_STORE), ["store_id", "step_no", "forecast_date"]
+    )
     checked = table(model.predict(inputs, "expected"))
     assert len(checked) == len(first)
     assert list(checked.forecast) == pytest.approx(list(checked.expected))
 
 
+def test_planned_forecast_prefers_the_plan_to_projections(
+    spark, awkward_dir, history, usable, model
+):
+    found = store_forecasts.store_planned_forecast(spark, awkward_dir, BRIEF)
+    rows = table(model.predict(found, "expected"), "step_no")
+    assert list(rows.forecast) == pytest.approx(list(rows.expected))
+    assert_features_follow(rows[rows.store_id == 1], usable[usable.store_id == 1].net_sales)
+
+    store_day = ["store_id", "forecast_date"]
+    plans = pd.DataFrame(awkward_tables.build()["driver_plan"]).sort_values(
+        ["issued_at", "plan_id"]
+    )
+    plans = plans.rename(columns={"plan_date": "forecast_date"}).drop_duplicates(
+        store_day, keep="last"
+    )
+    expected = table(projected_drivers(history, PER_STORE)).set_index(store_day)
+    expected.update(plans.set_index(store_day))
+    expected = expected.reset_index().merge(rows[store_day])
+    expected.loc[expected.forecast_date.isin(map(day, awkward_tables.HOLIDAYS)), "is_holiday"] = 1
+    assert_same_rows(rows[expected.columns], expected)
+
+
 def test_backtest_starts_thirty_days_before_the_end(spark, awkward_dir, usable, tmp_path):
     found = store_forecasts.recursive_forecast_backtest(spark, awkward_dir, str(tmp_path), BRIEF)
     rows, origin = table(found, "step_no"), N_DAYS - 31
@@ -160,7 +201,9 @@ def test_backtest_starts_thirty_days_before_the_end(spark, awkward_dir, usable,
     sales = table(store_sales(spark, awkward_dir)).set_index(list(GRAIN)).net_sales
     for store, steps in rows.groupby("store_id"):
         assert list(steps.forecast_date) == [day(origin + step) for step in range(1, 31)]
-        assert list(steps.baseline) == pytest.approx(np.resize(known.get_group(store).net_sales[-7:], 30))
+        assert list(steps.baseline) == pytest.approx(
+            np.resize(known.get_group(store).net_sales[-7:], 30)
+        )
         actuals = sales[store].reindex(steps.forecast_date)
         assert list(steps.actual) == pytest.approx(list(actuals), nan_ok=True)
     assert OutputFolder(spark, str(tmp_path)).read("scores").count() == 60
@@ -184,7 +227,9 @@ def test_no_forecast_sees_the_sales_that_it_predicts(spark, awkward_dir, tmp_pat
     assert_same_rows(table(before.drop("actual")), table(after.drop("actual")))
 
 
-def test_saved_model_scores_new_days_as_if_they_had_been_loaded(spark, awkward_dir, model, tmp_path):
+def test_saved_model_scores_new_days_as_if_they_had_been_loaded(
+    spark, awkward_dir, model, tmp_path
+):
     tables = awkward_tables.build()
     newest = {
         (message["store_id"], message["sale_date"]): message
@@ -201,13 +246,17 @@ def test_saved_model_scores_new_days_as_if_they_had_been_loaded(spark, awkward_d
     expected = expected[expected.sale_date >= day(N_DAYS)].merge(forecasts, how="left")
     assert 0 < expected.forecast.count() < len(expected) == len(newest)
     for _ in range(2):
-        scored = store_forecasts.saved_model_scoring_job(spark, awkward_dir, str(tmp_path / "out"), BRIEF)
+        scored = store_forecasts.saved_model_scoring_job(
+            spark, awkward_dir, str(tmp_path / "out"), BRIEF
+        )
         assert_same_rows(table(scored), expected)
 
 
 def test_product_holdout_is_the_last_ninety_calendar_days(spark, awkward_dir):
     found = table(products.product_demand_forecast(spark, awkward_dir, boosting=BRIEF))
-    expected = products.product_feature_matrix(spark, awkward_dir).where(F.col("sale_date") >= day(110))
+    expected = products.product_feature_matrix(spark, awkward_dir).where(
+        F.col("sale_date") >= day(110)
+    )
     expected = expected.selectExpr(
         "store_id", "product_id", "sale_date", "units AS actual", "bigint(lag_7) AS baseline"
     )

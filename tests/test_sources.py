@@ -21,7 +21,9 @@ def test_csv_is_read_by_column_name(spark, sample_dir, tmp_path):
     stored = pd.read_parquet(f"{sample_dir}/fact_store_daily.parquet")
     exported = stored.rename(columns=EXPORT_HEADINGS).assign(Region='a "quoted", name')
     exported[sorted(exported)].to_csv(tmp_path / "fact_store_daily.csv", index=False)
-    assert_same_rows(table(daily_reports(spark, str(tmp_path))), table(daily_reports(spark, sample_dir)))
+    assert_same_rows(
+        table(daily_reports(spark, str(tmp_path))), table(daily_reports(spark, sample_dir))
+    )
 
 
 def test_parquet_columns_are_converted_to_their_declared_types(spark, tmp_path):
@@ -29,7 +31,9 @@ def test_parquet_columns_are_converted_to_their_declared_types(spark, tmp_path):
     values |= {"Date": [pd.Timestamp("2024-01-01 23:30").as_unit("us")], "TempC": ["warm"]}
     pd.DataFrame(values).to_parquet(tmp_path / "reports", coerce_timestamps="us")
     (row,) = read_reports(spark, str(tmp_path / "reports")).collect()
-    assert (row.sale_date, row.store_net_sales, row.temp_c) == (datetime.date(2024, 1, 1), 1.0, None)
+    assert (row.sale_date, row.store_net_sales, row.temp_c) == (
+        datetime.date(2024, 1, 1), 1.0, None
+    )
 
 
 def test_audit_reports_unreadable_values_and_goes_on(spark, tmp_path):

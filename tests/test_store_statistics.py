@@ -36,7 +36,7 @@ def grid(spark, awkward_dir) -> pd.DataFrame:
 
 def check_adf(row, series: np.ndarray) -> None:
     if len(series) < 30 or row.store_id in (*FLAT_STORES, PERIODIC_STORE):
-        assert (row.adf_stat, row.p_value, row.used_lags, row.n_obs, row.is_stationary) == (None,) * 5
+        assert {row.adf_stat, row.p_value, row.used_lags, row.n_obs, row.is_stationary} == {None}
     else:
         expected = brute_force.dickey_fuller(series)
         assert (row.adf_stat, row.used_lags, row.n_obs) == pytest.approx(expected)
@@ -49,7 +49,9 @@ def test_adf_gives_every_store_a_row(spark, awkward_dir, sales):
     for row in rows:
         check_adf(row, sales[row.store_id])
     busy = next(row for row in rows if row.store_id == 1)
-    assert (busy.crit_1, busy.crit_5, busy.crit_10) == pytest.approx((-3.45, -2.87, -2.57), abs=0.005)
+    assert (busy.crit_1, busy.crit_5, busy.crit_10) == pytest.approx(
+        (-3.45, -2.87, -2.57), abs=0.005
+    )
 
 
 def test_adf_on_differences_gives_every_store_two_rows(spark, awkward_dir, sales):
@@ -72,10 +74,10 @@ def test_p_value_agrees_with_the_tabulated_percentiles(statistic, chance):
 
 def test_driver_regression_matches_least_squares(spark, awkward_dir):
     found = table(store_diagnostics.store_driver_regression(spark, awkward_dir))
-    rows = table(regressor_matrix(store_drivers(spark, awkward_dir), PER_STORE)).assign(intercept=1.0)
+    rows = table(regressor_matrix(store_drivers(spark, awkward_dir), PER_STORE))
     assert set(found.store_id) == {1, 2, 3, -4, 7, 8, 12, 13, HUGE_STORE}
     for store, terms in found.groupby("store_id"):
-        days = rows[rows.store_id == store]
+        days = rows[rows.store_id == store].assign(intercept=1.0)
         used = ["intercept", *(name for name in REGRESSORS if days[name].round(9).nunique() > 1)]
         weights = np.linalg.lstsq(days[used], days.net_sales)[0]
         coefficients = terms.set_index("term_name").coefficient
@@ -102,7 +104,9 @@ def test_holt_winters_forecasts_follow_from_the_reported_weights(spark, awkward_
 
 
 def test_grid_lists_every_order_and_marks_the_lowest_aic(grid, long_sales):
-    assert grid.groupby("store_id").model_order.nunique().to_dict() == dict.fromkeys(long_sales, 144)
+    assert grid.groupby("store_id").model_order.nunique().to_dict() == dict.fromkeys(
+        long_sales, 144
+    )
     for store, fits in grid.groupby("store_id"):
         if store in FLAT_STORES:
             assert fits[["n_used", "sigma2", "log_likelihood", "aic"]].isna().all(axis=None)
@@ -126,7 +130,9 @@ def test_grid_likelihoods_are_gaussian(grid, long_sales):
 
 
 def test_each_store_is_forecast_with_its_best_order(spark, awkward_dir, grid, long_sales, tmp_path):
-    rows = table(store_statistical.store_sarima_forecast(spark, awkward_dir, str(tmp_path)), "sale_date")
+    rows = table(
+        store_statistical.store_sarima_forecast(spark, awkward_dir, str(tmp_path)), "sale_date"
+    )
     check_holdout(rows, long_sales)
     winners = grid[grid.is_best].set_index("store_id").model_order.to_dict()
     assert rows.dropna().groupby("store_id").best_order.first().to_dict() == winners
@@ -135,7 +141,9 @@ def test_each_store_is_forecast_with_its_best_order(spark, awkward_dir, grid, lo
 
 
 def test_driver_model_finds_the_promotion_effect(spark, awkward_dir, long_sales, tmp_path):
-    rows = table(store_statistical.store_sarimax_forecast(spark, awkward_dir, str(tmp_path)), "sale_date")
+    rows = table(
+        store_statistical.store_sarimax_forecast(spark, awkward_dir, str(tmp_path)), "sale_date"
+    )
     check_holdout(rows, long_sales)
     assert set(rows[rows.forecast.isna()].store_id) == {*FLAT_STORES, PERIODIC_STORE}
     unbroken = rows[rows.store_id == 8]
@@ -147,7 +155,9 @@ def test_driver_model_finds_the_promotion_effect(spark, awkward_dir, long_sales,
     assert parameters.promo_sku_share == pytest.approx(4000 * 7.6 / 7, rel=0.2)
     assert parameters[["humidity_pct", "dow_1", "dow_6"]].isna().all()
 
-    top = table(store_statistical.store_sarimax_top_coefficients(spark, awkward_dir), "magnitude_rank")
+    top = table(
+        store_statistical.store_sarimax_top_coefficients(spark, awkward_dir), "magnitude_rank"
+    )
     assert top.groupby("store_id").size().max() == 15
     by_magnitude = parameters.dropna().sort_values(key=abs, ascending=False)
     assert list(top[top.store_id == 8].term_name) == list(by_magnitude.index)

@@ -82,7 +82,9 @@ def test_a_withdrawn_actual_takes_its_score_with_it(spark, out, deliver):
 
 def test_features_are_emitted_when_the_last_four_weeks_change(out, deliver):
     job = NextDayFeatures(out)
-    deliver(job, *(message(100 * s + t, s, t, float(t)) for s in (1, 2) for t in range(40) if t != 38))
+    deliver(
+        job, *(message(100 * s + t, s, t, float(t)) for s in (1, 2) for t in range(40) if t != 38)
+    )
     assert column(job.result(), "lag_7", "store_id") == [32, 32]
     deliver(job, message(900, 1, 38, 38.0), message(901, 2, 0, -1.0), message(0, 2, 39, -1.0))
     assert column(job.result(), "lag_7", "store_id") == [33, 32]

@@ -1,6 +1,5 @@
 """Merges into stored tables: they touch little, repeat safely and survive a stop."""
 
-import shutil
 from pathlib import Path
 
 import pytest
@@ -10,7 +9,7 @@ from retailcast.columns import PER_STORE, STORE_DAY
 from retailcast.operators.features import with_history_features
 from retailcast.operators.revisions import refreshed_features
 from retailcast.plans import loading
-from retailcast.sources import monthly_table
+from retailcast.sources import files
 from retailcast.sources.monthly_table import MonthlyTable
 from retailcast.sources.schemas import FEED_MESSAGE
 from retailcast.sources.tables import read_table
@@ -37,30 +36,35 @@ def test_upsert_rewrites_only_the_months_that_it_touches(spark, quarter, tmp_pat
     assert sorted(table(quarter.read()).net_sales) == [1] * 90 + [5, 7]
 
 
-@pytest.mark.parametrize("folder, visible", [("staged", 91), ("data", 95)])
+@pytest.mark.parametrize(
+    "owner, step, damaged, visible_sales",
+    [
+        (files, "write_json", "staged/*.parquet", 91),
+        (MonthlyTable, "_store", "data/*01/*.parquet", 95),
+    ],
+    ids=["while staging", "while publishing"],
+)
 def test_merge_that_stops_midway_loses_and_doubles_nothing(
-    spark, quarter, tmp_path, monkeypatch, folder, visible
+    spark, quarter, tmp_path, monkeypatch, owner, step, damaged, visible_sales
 ):
-    save = monthly_table._save
-
-    def save_partly(rows, path, mode):
-        save(rows, path, mode)
-        if path.endswith(folder):
-            shutil.rmtree(tmp_path / folder / "year_month=202401")
-            raise OSError("stopped")
+    def lose_a_file_and_stop(*_):
+        next(tmp_path.glob(damaged)).unlink()
+        raise OSError("stopped")
 
     changes = store_series(spark, {1: [5]})
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(monthly_table, "_save", save_partly)
+        patch.setattr(owner, step, lose_a_file_and_stop)
         quarter.upsert(changes, STORE_DAY)
-    assert table(quarter.read()).net_sales.sum() == visible
+    assert table(quarter.read()).net_sales.sum() == visible_sales
     quarter.upsert(changes, STORE_DAY)
     assert column(quarter.read(), "net_sales") == [5] + [1] * 90
 
 
 def test_merging_the_feed_again_changes_no_report(spark, awkward_dir, tmp_path):
     merged = loading.fact_upsert_job(spark, awkward_dir, str(tmp_path))
-    first, feed = table(merged.drop("row_action")), read_table(spark, awkward_dir, "store_daily_feed")
+    first, feed = table(merged.drop("row_action")), read_table(
+        spark, awkward_dir, "store_daily_feed"
+    )
     reports = MonthlyTable(spark, str(tmp_path / "reports"), merged.schema)
     loading.merge_feed(reports, feed)
     assert_same_rows(table(reports.read().drop("row_action")), first)
