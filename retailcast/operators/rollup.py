@@ -6,7 +6,7 @@ that holds a large share of them reaches later steps as one row per day, like an
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.columns import (
@@ -46,6 +46,10 @@ _AGGREGATES = {
 }
 
 
+def _aggregates(measures: Sequence[str]) -> list[Column]:
+    return [F.expr(f"{_AGGREGATES[name]} AS {name}") for name in measures]
+
+
 def roll_up(reports: DataFrame, keys: Keys, measures: Sequence[str]) -> DataFrame:
     """One row per series and date, leaving out reports whose key or date is null.
 
@@ -53,11 +57,7 @@ def roll_up(reports: DataFrame, keys: Keys, measures: Sequence[str]) -> DataFram
     report says so, and weekday and month are the lowest reported. Missing values are skipped.
     """
     grain = (*keys, DATE)
-    return (
-        reports.where(all_present(grain))
-        .groupBy(*grain)
-        .agg(*(F.expr(f"{_AGGREGATES[name]} AS {name}") for name in measures))
-    )
+    return reports.where(all_present(grain)).groupBy(*grain).agg(*_aggregates(measures))
 
 
 def daily_sales(reports: DataFrame, keys: Keys) -> DataFrame:
@@ -75,7 +75,27 @@ def daily_drivers(reports: DataFrame, keys: Keys) -> DataFrame:
     return roll_up(reports, keys, [SALES, *DRIVERS, *CALENDAR_FIELDS])
 
 
-def with_region(reports: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add each report's ``region_name``, which is 'unknown' if the store list does not tell."""
-    regions = stores.select(STORE, "region_name")
-    return reports.join(regions, STORE, "left").fillna({"region_name": UNKNOWN_REGION})
+def region_days(reports: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per ``region_name`` and date, with its number of stores and every daily measure.
+
+    Reports that the store list cannot place count towards the region 'unknown'. That list grows
+    with the chain, so it is joined to store-days, which are evenly spread, not to raw reports.
+    """
+    totals = [F.expr(f"struct(sum({name}) total, count({name}) n) AS {name}") for name in DRIVERS]
+    means = [F.expr(f"try_divide(sum({name}.total), sum({name}.n)) AS {name}") for name in DRIVERS]
+    store_days = (
+        reports.where(F.isnotnull(DATE))
+        .groupBy(STORE, DATE)
+        .agg(*_aggregates([SALES, UNITS, *CALENDAR_FIELDS]), *totals)
+    )
+    return (
+        store_days.join(stores.select(STORE, "region_name"), STORE, "left")
+        .fillna({"region_name": UNKNOWN_REGION})
+        .groupBy("region_name", DATE)
+        .agg(
+            F.count(STORE).alias("n_stores"),
+            *(F.sum(name).alias(name) for name in (SALES, UNITS)),
+            *means,
+            *_aggregates(CALENDAR_FIELDS),
+        )
+    )

@@ -65,7 +65,7 @@ def fact_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     out, feed = OutputFolder.at(spark, output_dir), read_table(spark, data_dir, "store_daily_feed")
     loaded = daily_reports(spark, data_dir).withColumn("row_action", F.lit("kept"))
-    table = MonthlyTable(spark, out.path("reports"), loaded.schema)
+    table = MonthlyTable(spark, out.claim("reports"), loaded.schema)
     table.overwrite(loaded)
     out.write("quarantine", revisions.unkeyed_messages(feed))
     merge_feed(table, feed)
@@ -83,7 +83,7 @@ def incremental_feature_refresh(
     """Store every store's lag and rolling features, then update only what the feed affects."""
     out = OutputFolder.at(spark, output_dir)
     features = with_history_features(store_sales(spark, data_dir), PER_STORE)
-    table = MonthlyTable(spark, out.path("features"), features.schema)
+    table = MonthlyTable(spark, out.claim("features"), features.schema)
     table.overwrite(features)
     refresh_features(table, read_table(spark, data_dir, "store_daily_feed"))
     return table.read()

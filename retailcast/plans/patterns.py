@@ -3,18 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcast.columns import (
-    CALENDAR_FIELDS,
-    DRIVERS,
-    PER_STORE,
-    REPORTED_SALES,
-    SALES,
-    STORE,
-    UNITS,
-)
+from retailcast.columns import PER_STORE, REPORTED_SALES, STORE
 from retailcast.operators import profiles
 from retailcast.operators.describe import describe
-from retailcast.operators.rollup import roll_up, with_region
+from retailcast.operators.rollup import region_days
 from retailcast.plans.inputs import daily_reports
 from retailcast.sources.tables import read_table
 
@@ -57,5 +49,4 @@ def store_sales_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_daily_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales and drivers per region. On every date the regions add up to the chain."""
-    reports = with_region(daily_reports(spark, data_dir), read_table(spark, data_dir, "dim_store"))
-    return roll_up(reports, ["region_name"], ["n_stores", SALES, UNITS, *DRIVERS, *CALENDAR_FIELDS])
+    return region_days(daily_reports(spark, data_dir), read_table(spark, data_dir, "dim_store"))

@@ -32,7 +32,7 @@ _STEP = (STORE, "step_no", "forecast_date")
 
 def _publish(forecasts: DataFrame, out: OutputFolder, date: str) -> DataFrame:
     """Upsert ``forecasts`` into the table ``forecasts``, by store and date, and read it back."""
-    table = MonthlyTable(out.spark, out.path("forecasts"), forecasts.schema, date)
+    table = MonthlyTable(out.spark, out.claim("forecasts"), forecasts.schema, date)
     table.upsert(forecasts, [STORE, date])
     return table.read()
 

@@ -55,12 +55,17 @@ def _is_header() -> Column:
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Tell for each source file whether it has a header, and only the expected one."""
-    headings = F.translate("line_text", ' "', "")
-    unexpected = F.min(F.when(_is_header() & (headings != EXPECTED_HEADER), F.col("line_text")))
-    return lines.groupBy("source_file").agg(
-        F.count("*").alias("n_lines"),
-        (F.bool_or(_is_header()) & unexpected.isNull()).alias("header_ok"),
-        unexpected.alias("unexpected_header"),
+    header = F.when(_is_header(), F.translate("line_text", ' "', "")).alias("header")
+    unexpected = F.min(F.nullif("header", F.lit(EXPECTED_HEADER)))
+    return (
+        lines.groupBy("source_file", header)
+        .count()
+        .groupBy("source_file")
+        .agg(
+            F.sum("count").alias("n_lines"),
+            ((F.count("header") > 0) & unexpected.isNull()).alias("header_ok"),
+            unexpected.alias("unexpected_header"),
+        )
     )
 
 
@@ -77,10 +82,15 @@ def split_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_accepted() -> Column:
+    return F.col("line_status") == "ok"
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed report columns and ``line_status``: ``bad_shape``, ``bad_key`` or ``ok``.
+    """Each line's typed report columns and ``line_status``: ``bad_shape``, ``bad_key`` or ``ok``.
 
-    Only the store and the date can reject a line; an unreadable measure becomes null.
+    Only the store and the date can reject a line; an unreadable measure becomes null. The file
+    and the text are kept for rejected lines alone.
     """
     typed = split_fields(lines).withColumns(
         {
@@ -93,15 +103,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~all_present(STORE_DAY), "bad_key")
         .otherwise("ok")
     )
-    return typed.withColumn("line_status", status).drop("is_well_shaped", "fields")
+    evidence = (F.when(~_is_accepted(), F.col(name)).alias(name) for name in lines.columns)
+    return typed.withColumn("line_status", status).select("line_status", *REPORT_COLUMNS, *evidence)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The typed reports among parsed lines."""
-    return parsed.where(F.col("line_status") == "ok").select(*REPORT_COLUMNS)
+    return parsed.where(_is_accepted()).select(*REPORT_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The file, text and reason of every rejected line."""
-    rejected = parsed.where(F.col("line_status") != "ok")
-    return rejected.select("source_file", "line_text", "line_status")
+    return parsed.where(~_is_accepted()).select("source_file", "line_text", "line_status")

@@ -34,6 +34,18 @@ class OutputFolder:
         """The place of a table or subfolder."""
         return f"{self.root.rstrip('/')}/{name}"
 
+    def claim(self, name: str) -> str:
+        """Reserve a name for a table that later runs may replace, and return its place.
+
+        Raises ``FileExistsError`` if something that no job wrote is already there.
+        """
+        path, mark = self.path(name), self.path(f"_tables/{name}")
+        if not files.exists(self.spark, mark):
+            if files.exists(self.spark, path):
+                raise FileExistsError(f"{path} was not written by a job, so it is left as it is")
+            files.make_folder(self.spark, mark)
+        return path
+
     def read(self, name: str) -> DataFrame:
         """Read a table written earlier."""
         return self.spark.read.parquet(self.path(name))
@@ -41,7 +53,7 @@ class OutputFolder:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as stored, so that later steps do not recompute it."""
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path(name), partitionBy=list(partition_by)
+            self.claim(name), partitionBy=list(partition_by)
         )
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from retailcast.columns import DATE, REPORTED_SALES, SALES
 from retailcast.functions.missing import total
@@ -22,11 +21,9 @@ class ExportLoader:
 
     def __init__(self, out: OutputFolder):
         self.out = out
-        self.reports = BatchLog(out.spark, out.path("reports"), DAILY_REPORT)
-        self.quarantine = BatchLog(
-            out.spark, out.path("quarantine"), StructType.fromDDL(_REJECTED_FIELDS)
-        )
-        self.totals = BatchLog(out.spark, out.path("totals"), StructType.fromDDL(_TOTAL_FIELDS))
+        self.reports = BatchLog(out, "reports", DAILY_REPORT)
+        self.quarantine = BatchLog(out, "quarantine", _REJECTED_FIELDS)
+        self.totals = BatchLog(out, "totals", _TOTAL_FIELDS)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of ``exports.read_lines``."""

@@ -27,8 +27,8 @@ class CurrentReports:
     def __init__(self, out: OutputFolder):
         self.out = out
         stored = StructType([field for field in FEED_MESSAGE if field.name != "remark"])
-        self.reports = MonthlyTable(out.spark, out.path("reports"), stored)
-        self.quarantine = BatchLog(out.spark, out.path("quarantine"), FEED_MESSAGE)
+        self.reports = MonthlyTable(out.spark, out.claim("reports"), stored)
+        self.quarantine = BatchLog(out, "quarantine", FEED_MESSAGE)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of feed messages."""
@@ -54,7 +54,7 @@ class ChainTotals(CurrentReports):
 
     def __init__(self, out: OutputFolder):
         super().__init__(out)
-        self.totals = MonthlyTable(out.spark, out.path("totals"), self._totals_of([]).schema)
+        self.totals = MonthlyTable(out.spark, out.claim("totals"), self._totals_of([]).schema)
 
     def _totals_of(self, months: list[int]) -> DataFrame:
         measures = ["n_stores", SALES, UNITS, *DRIVERS, "is_holiday"]
@@ -74,10 +74,14 @@ class ForecastErrorMonitor(CurrentReports):
 
     def __init__(self, out: OutputFolder, issued: DataFrame):
         super().__init__(out)
-        standing = standing_forecasts(issued)
-        self.forecasts = MonthlyTable(out.spark, out.path("forecasts"), standing.schema)
-        self.forecasts.overwrite(standing)
-        self.scores = MonthlyTable(out.spark, out.path("scores"), self._scores_of([]).schema)
+        self.standing = standing_forecasts(issued)
+        self.forecasts = MonthlyTable(out.spark, out.claim("forecasts"), self.standing.schema)
+        self.scores = MonthlyTable(out.spark, out.claim("scores"), self._scores_of([]).schema)
+
+    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Store the standing forecasts once, by month, and then follow the feed."""
+        self.forecasts.overwrite(self.standing)
+        return super().start(feed, interval)
 
     def _scores_of(self, months: list[int]) -> DataFrame:
         actuals = self.reports.read(months).withColumnRenamed(REPORTED_SALES, "actual")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from retailcast.columns import DATE, REPORTED_SALES, STORE_DAY
 from retailcast.functions.missing import all_present
@@ -26,8 +25,8 @@ class FeedAudit:
 
     def __init__(self, out: OutputFolder):
         self.out = out
-        self.ledger = BatchLog(out.spark, out.path("ledger"), StructType.fromDDL(_LEDGER_FIELDS))
-        self.counts = BatchLog(out.spark, out.path("counts"), StructType.fromDDL(_COUNT_FIELDS))
+        self.ledger = BatchLog(out, "ledger", _LEDGER_FIELDS)
+        self.counts = BatchLog(out, "counts", _COUNT_FIELDS)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of feed messages."""

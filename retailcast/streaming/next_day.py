@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from retailcast.columns import DATE, HISTORY_FEATURES, PER_STORE, REPORTED_SALES, STORE, STORE_DAY
 from retailcast.functions.history import next_day_features
@@ -79,7 +78,7 @@ class NextDayFeatures:
 
     def __init__(self, out: OutputFolder):
         self.out = out
-        self.updates = BatchLog(out.spark, out.path("updates"), StructType.fromDDL(_FEATURE_FIELDS))
+        self.updates = BatchLog(out, "updates", _FEATURE_FIELDS)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of feed messages."""

@@ -1,9 +1,8 @@
 """Start streams, and store their batches so that a repeated batch does no harm."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -33,13 +32,12 @@ def start_batches(
     )
 
 
-@dataclass(frozen=True)
 class BatchLog:
     """A Parquet table that grows by one partition per batch. A retry replaces its own partition."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    def __init__(self, out: OutputFolder, name: str, schema: StructType | str):
+        self.spark, self.path = out.spark, out.claim(name)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""

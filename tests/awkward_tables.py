@@ -188,6 +188,17 @@ def build(seed: int = 11) -> dict[str, list[dict]]:
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
+def forty_days() -> dict[str, list[dict]]:
+    """Forty days of one store and one product."""
+    rng = random.Random(0)
+    return {
+        "fact_store_daily": [report(rng, 1, t) for t in range(40)],
+        "fact_store_product_daily": [
+            {"store_id": 1, "product_id": 1, "sale_date": day(t), "units": 2} for t in (0, 39)
+        ],
+    }
+
+
 def with_sales_changed(since: datetime.date) -> dict[str, list[dict]]:
     """The same tables in another row order, with different store sales from ``since`` on."""
     tables = build()

@@ -1,12 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from retailcast import catalog
 from tests import awkward_tables
+from tests.support import table
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +44,38 @@ def awkward_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.build())
 
 
+@pytest.fixture(scope="session")
+def forty_days_dir(tmp_path_factory):
+    """One store and one product, with too little history to train on."""
+    return awkward_tables.write(tmp_path_factory.mktemp("forty_days"), awkward_tables.forty_days())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Every table, without rows."""
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module")
+def started_queries(spark, request):
+    """Starts, side by side, the query of each selected test that has a ``folder`` and ``name``."""
+    queries = catalog.queries()
+    cases = [
+        (item.callspec.params["folder"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    ]
+    paths = {folder: request.getfixturevalue(folder) for folder, _ in cases}
+
+    def run(folder, name):
+        return table(queries[name](spark, paths[folder]))
+
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, folder, name):
+    """What the query ``name`` returns for the data folder that the fixture ``folder`` gives."""
+    return started_queries[folder, name].result()

@@ -60,7 +60,7 @@ def run_sql(data_dir: str, statement: str) -> pd.DataFrame:
 
 
 def _in_canonical_order(frame: pd.DataFrame) -> pd.DataFrame:
-    scalars = [name for name in frame if not frame[name].map(np.ndim).any()]
+    scalars = [name for name in frame if not frame[name].dropna().head(1).map(np.ndim).any()]
     return frame.loc[frame[scalars].round(5).sort_values(scalars).index].reset_index(drop=True)
 
 

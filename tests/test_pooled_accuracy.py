@@ -2,43 +2,39 @@
 
 import pytest
 
-from retailcast.plans import products, store_forecasts, store_trees
-from tests.support import mean_error, table
+from tests.support import mean_error
 
-pytestmark = pytest.mark.slow
+pytestmark = [pytest.mark.slow, pytest.mark.parametrize("folder", ["sample_dir"])]
 
 
 @pytest.mark.parametrize(
-    "job",
+    "name",
     [
-        store_trees.global_tree_forecasts,
-        store_trees.global_vs_per_store_models,
-        store_trees.feature_variant_comparison,
-        store_trees.store_walk_forward_backtest,
-        store_forecasts.saved_model_scoring_job,
-        store_forecasts.recursive_forecast_backtest,
-        products.product_demand_forecast,
+        "global_tree_forecasts",
+        "global_vs_per_store_models",
+        "feature_variant_comparison",
+        "store_walk_forward_backtest",
+        "saved_model_scoring_job",
+        "recursive_forecast_backtest",
+        "product_demand_forecast",
     ],
 )
-def test_every_model_beats_seasonal_naive(spark, sample_dir, job):
-    rows = table(job(spark, sample_dir))
-    errors = [mean_error(rows, name) for name in rows if name.endswith("forecast")]
-    assert max(errors) < mean_error(rows, "baseline")
+def test_every_model_beats_seasonal_naive(result):
+    errors = [mean_error(result, column) for column in result if column.endswith("forecast")]
+    assert max(errors) < mean_error(result, "baseline")
     assert len(set(errors)) == len(errors)
 
 
-@pytest.mark.parametrize(
-    "job", [store_forecasts.store_recursive_forecast, products.product_recursive_forecast]
-)
-def test_recursive_forecasts_stay_near_the_recent_level(spark, sample_dir, job):
-    rows = table(job(spark, sample_dir))
-    recent_level = rows[rows.step_no == 1].roll_mean_28.mean()
-    assert rows.forecast.mean() == pytest.approx(recent_level, rel=0.25)
-    assert rows.groupby("step_no").forecast.mean().nunique() == 30
+@pytest.mark.parametrize("name", ["store_recursive_forecast", "product_recursive_forecast"])
+def test_recursive_forecasts_stay_near_the_recent_level(result):
+    recent_level = result[result.step_no == 1].roll_mean_28.mean()
+    assert result.forecast.mean() == pytest.approx(recent_level, rel=0.25)
+    assert result.groupby("step_no").forecast.mean().nunique() == 30
 
 
-def test_tuning_finds_a_model_that_beats_seasonal_naive(spark, sample_dir):
-    trials = table(store_trees.boosting_tuning(spark, sample_dir), "max_depth", "n_rounds")
+@pytest.mark.parametrize("name", ["boosting_tuning"])
+def test_tuning_finds_a_model_that_beats_seasonal_naive(result):
+    trials = result.sort_values(["max_depth", "n_rounds"])
     (best,) = trials[trials.is_best].itertuples()
     assert len(trials) == 6 and best.validation_mae < best.baseline_mae
     assert trials.train_mae.iloc[-1] < trials.train_mae.iloc[0]

@@ -1,36 +1,19 @@
 """Queries that fit models must cope with too little history, or none."""
 
-import random
-
 import pytest
 
 from retailcast import catalog
-from tests import awkward_tables
-from tests.support import day, table
-
-QUERIES = catalog.queries()
-MODEL_QUERIES = sorted(name for name in QUERIES if not catalog.sql_for(name))
-
 
-@pytest.fixture(scope="module")
-def forty_days_dir(tmp_path_factory):
-    rng = random.Random(0)
-    tables = {
-        "fact_store_daily": [awkward_tables.report(rng, 1, t) for t in range(40)],
-        "fact_store_product_daily": [
-            {"store_id": 1, "product_id": 1, "sale_date": day(t), "units": 2} for t in (0, 39)
-        ],
-    }
-    return awkward_tables.write(tmp_path_factory.mktemp("forty_days"), tables)
+MODEL_QUERIES = sorted(name for name in catalog.queries() if not catalog.sql_for(name))
 
 
+@pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", MODEL_QUERIES)
-def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    estimates = [column for column, kind in result.dtypes if kind == "double"]
-    assert table(result)[estimates].isna().all(axis=None)
+def test_nothing_is_estimated_from_empty_tables(result):
+    assert result.select_dtypes("float").isna().all(axis=None)
 
 
+@pytest.mark.parametrize("folder", ["forty_days_dir"])
 @pytest.mark.parametrize(
     "name, n_rows",
     {
@@ -48,7 +31,6 @@ def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
         "product_demand_forecast": 12,
     }.items(),
 )
-def test_days_without_training_rows_keep_null_forecasts(spark, forty_days_dir, name, n_rows):
-    rows = table(QUERIES[name](spark, forty_days_dir))
-    assert len(rows) == n_rows
-    assert rows.filter(regex="forecast$").isna().all(axis=None)
+def test_days_without_training_rows_keep_null_forecasts(result, n_rows):
+    assert len(result) == n_rows
+    assert result.filter(regex="forecast$").isna().all(axis=None)

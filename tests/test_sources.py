@@ -94,6 +94,14 @@ def test_gate_keeps_every_row_and_passes_one_per_store_day(spark, awkward_dir, t
     assert "clean" not in set(table(quarantined).verdict)
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, awkward_dir, tmp_path):
+    (tmp_path / "reports").mkdir()
+    (tmp_path / "reports" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="not written by a job"):
+        quality.fact_validation_gate(spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / "reports" / "notes.txt").read_text() == "keep me"
+
+
 def test_gate_rejects_a_wrong_type(spark, awkward_dir, tmp_path):
     reports = daily_reports(spark, awkward_dir)
     retyped = reports.withColumn("temp_c", reports.temp_c.cast("string"))

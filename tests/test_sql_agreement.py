@@ -3,16 +3,15 @@
 import pytest
 
 from retailcast import catalog
-from tests.support import assert_same_rows, run_sql, table
+from tests.support import assert_same_rows, run_sql
 
-QUERIES = catalog.queries()
-STATED_IN_SQL = sorted(name for name in QUERIES if catalog.sql_for(name))
+STATED_IN_SQL = sorted(name for name in catalog.queries() if catalog.sql_for(name))
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, folder, name):
+def test_query_matches_its_sql(request, folder, name, result):
     data_dir = request.getfixturevalue(folder)
     expected = run_sql(data_dir, catalog.sql_for(name))
     assert folder == "empty_dir" or len(expected) > 0
-    assert_same_rows(table(QUERIES[name](spark, data_dir)), expected)
+    assert_same_rows(result, expected)
