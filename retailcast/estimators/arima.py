@@ -7,6 +7,7 @@ invertible form, which every such model has and without which ``e`` would not be
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +51,12 @@ class Order(NamedTuple):
             for k in range(1, count + 1)
         ]
 
+    @property
+    def differencing(self) -> np.ndarray:
+        """The lag polynomial that takes all of the order's differences."""
+        lags = [1] * self.d + [self.period] * self.seasonal_d
+        return reduce(np.convolve, (np.r_[1, np.zeros(lag - 1), -1] for lag in lags), np.ones(1))
+
     @property
     def lead_in(self) -> int:
         """The rows that differencing and autoregression use up before the first error."""
@@ -143,19 +150,19 @@ class _SquaredErrors:
         return best, gram[:, 0, 0]
 
 
-def _minimise_nested(errors: _SquaredErrors, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit small models first, and start each larger one from the best model nested in it.
+def _minimise_nested(model: _SquaredErrors, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fit every candidate from zero, and restart any that is beaten by a model nested in it.
 
-    A model then never fits worse than one that it contains, so their AICs can be compared.
+    A candidate then never fits worse than one that it contains, so their AICs can be compared.
     """
-    parameters, squares = np.zeros(free.shape), np.full(len(free), np.inf)
-    contains = (free[:, None] >= free[None, :]).all(axis=2)
-    sizes = free.sum(axis=1)
+    parameters, squares = model.minimise(np.zeros(free.shape), free)
+    contains, sizes = (free[:, None] >= free[None, :]).all(axis=2), free.sum(axis=1)
     for size in np.unique(sizes):
-        wave = np.flatnonzero(sizes == size)
-        nested = np.where(contains[wave], squares, np.inf)
-        start = parameters[nested.argmin(axis=1)] * np.isfinite(nested.min(axis=1))[:, None]
-        parameters[wave], squares[wave] = errors.minimise(start, free[wave])
+        best_nested = np.where(contains, squares, np.inf).argmin(axis=1)
+        beaten = (sizes == size) & (squares[best_nested] < squares)
+        if beaten.any():
+            start = parameters[best_nested[beaten]]
+            parameters[beaten], squares[beaten] = model.minimise(start, free[beaten])
     return parameters, squares
 
 
@@ -170,6 +177,19 @@ def _independent_rows(rows: np.ndarray, floors: np.ndarray) -> list[int]:
     return kept
 
 
+def _run_on(
+    past: np.ndarray, shocks: np.ndarray, ar: np.ndarray, ma: np.ndarray, horizon: int
+) -> np.ndarray:
+    """Continue ``ar(B) past = ma(B) shocks`` for each candidate, with future shocks at 0."""
+
+    def spill(polynomial: np.ndarray, values: np.ndarray) -> np.ndarray:
+        n_terms = polynomial.shape[-1]
+        recent = values[:, -n_terms:]
+        return polynomial @ lag_matrix(recent, n_terms, horizon)[..., recent.shape[1] :]
+
+    return Recursion(ar[:, 0]).solve(spill(ma, shocks) - spill(ar, past))[:, 0]
+
+
 def fit_arima(
     values: np.ndarray, regressors: np.ndarray, orders: Sequence[Order], lead_in: int
 ) -> list[ArimaFit | None]:
@@ -179,50 +199,42 @@ def fit_arima(
     the steps to forecast. Errors are summed from row ``lead_in``. A regressor that differencing
     erases, or that the others already explain, gets a coefficient of None.
     """
-    n, n_used = len(values), len(values) - lead_in
-    counts = np.array([order.term_counts for order in orders])
-    widths, period = counts.max(axis=0), orders[0].period
+    n, n_used, differencing = len(values), len(values) - lead_in, orders[0].differencing
     if n_used < 2 or not varies(values) or not np.isfinite(regressors).all():
         return [None] * len(orders)
 
-    differencing = np.ones(1)
-    for lag in [1] * orders[0].d + [period] * orders[0].seasonal_d:
-        differencing = np.convolve(differencing, np.r_[1, np.zeros(lag - 1), -1])
+    # Difference everything and scale it to about 1, which keeps the search well conditioned.
     lost = len(differencing) - 1
     changes = differencing @ lag_matrix(regressors[:, :n], lost + 1)
-    used = _independent_rows(
-        changes[:, lead_in:], TOLERANCE * np.linalg.norm(regressors[:, :n], axis=1)
-    )
+    noise_floors = TOLERANCE * np.linalg.norm(regressors[:, :n], axis=1)
+    used = _independent_rows(changes[:, lead_in:], noise_floors)
     scale, units = values.std(), np.abs(changes[used, lost:]).max(axis=1, keepdims=True)
     target = np.convolve(values, differencing, "valid") / scale
-    errors = _SquaredErrors(target, changes[used, lost:] / units, widths, period, lead_in - lost)
-    free = np.hstack(
-        [np.arange(width) < counts[:, [factor]] for factor, width in enumerate(widths)]
-        + [np.ones((len(orders), len(used)), dtype=bool)]
-    )
+    inputs = changes[used, lost:] / units
+
+    # All orders share one parameter layout, in which each leaves the terms that it lacks at 0.
+    counts = np.array([order.term_counts for order in orders])
+    widths = counts.max(axis=0)
+    has_term = np.hstack([np.arange(width) < counts[:, [k]] for k, width in enumerate(widths)])
+    free = np.pad(has_term, [(0, 0), (0, len(used))], constant_values=True)
+    model = _SquaredErrors(target, inputs, widths, orders[0].period, lead_in - lost)
     with np.errstate(all="ignore"):
-        parameters, squares = _minimise_nested(errors, free)
+        parameters, squares = _minimise_nested(model, free)
+    terms, effects = parameters[:, : widths.sum()], parameters[:, widths.sum() :] * scale / units.T
 
-    # Run the model on past the end of the series, with future errors at their mean of 0.
-    effects = parameters[:, widths.sum() :] * scale / units.T
     explained = effects @ regressors[used]
-    past, shocks = np.zeros_like(explained), np.zeros_like(explained)
-    past[:, :n] = values - explained[:, :n]
-    shocks[:, lead_in:n] = errors.errors_and_slopes(parameters)[:, 0] * scale
-    ar, ma = (polynomial[:, :1] for polynomial in errors.polynomials(parameters))
-    ar = multiply(ar, differencing)
-    known = ma @ lag_matrix(shocks, ma.shape[-1])[..., n:]
-    known -= ar @ lag_matrix(past, ar.shape[-1])[..., n:]
-    paths = explained[:, n:] + Recursion(ar[:, 0]).solve(known)[:, 0]
-
-    fits = []
-    for row, own, square, effect, path in zip(parameters, free, squares, effects, paths):
-        variance = square / n_used
-        if n_used > own.sum() + 1 and TOLERANCE**2 < variance < np.inf and np.isfinite(path).all():
-            by_regressor = dict(zip(used, effect))
-            coefficients = [*row[: widths.sum()][own[: widths.sum()]]]
-            coefficients += [by_regressor.get(index) for index in range(len(regressors))]
-            fits.append(ArimaFit(n_used, variance * scale**2, coefficients, path))
-        else:
-            fits.append(None)
-    return fits
+    shocks = model.errors_and_slopes(parameters)[:, 0] * scale
+    ar, ma = (stack[:, :1] for stack in model.polynomials(parameters))
+    paths = explained[:, n:] + _run_on(
+        values - explained[:, :n], shocks, multiply(ar, differencing), ma, regressors.shape[1] - n
+    )
+
+    def result(k: int) -> ArimaFit | None:
+        variance, by_regressor = squares[k] / n_used, dict(zip(used, effects[k]))
+        is_degenerate = n_used <= free[k].sum() + 1 or not TOLERANCE**2 < variance < np.inf
+        if is_degenerate or not np.isfinite(paths[k]).all():
+            return None
+        coefficients = [*terms[k, has_term[k]], *map(by_regressor.get, range(len(regressors)))]
+        return ArimaFit(n_used, variance * scale**2, coefficients, paths[k])
+
+    return [result(k) for k in range(len(orders))]

@@ -27,8 +27,9 @@ class DickeyFuller(NamedTuple):
 
 def varies(values: np.ndarray) -> np.ndarray:
     """Tell, per column, whether the values are finite and not all the same."""
-    with np.errstate(invalid="ignore"):
-        return np.ptp(values, axis=0) > TOLERANCE * np.abs(values).max(axis=0)
+    with np.errstate(invalid="ignore", over="ignore"):
+        deviation = values.std(axis=0)
+    return np.isfinite(deviation) & (deviation > TOLERANCE * np.abs(values).max(axis=0))
 
 
 def standardised(values: np.ndarray) -> np.ndarray:

@@ -76,14 +76,17 @@ class ModelInputs:
         return F.greatest(forecast, F.lit(0.0)) if self.non_negative else forecast
 
     def examples(self, rows: DataFrame) -> DataFrame:
-        """Each row's encoded ``features``, its scaled target as ``label``, and its ``scale``."""
+        """Each row's encoded ``features``, its scaled target as ``label``, and its ``scale``.
+
+        A row with an infinite value is left out, because MLlib would reject all rows for it.
+        """
         inputs = self.columns()
         scale = self.scale(inputs)
         return rows.select(
             self.encode(inputs).alias("features"),
             (F.col(self.target) / scale).cast("float").alias("label"),
             scale.cast("float").alias("scale"),
-        )
+        ).where("greatest(array_max(features), -array_min(features), abs(label)) < float('inf')")
 
 
 def _as_vectors(examples: DataFrame) -> DataFrame:

@@ -25,10 +25,11 @@ def _train_and_test(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Training features, training target and test features.
 
-    Values are rounded to single precision. Otherwise the last bit of a daily total, which depends
-    on the order of summing, could decide between equally good splits.
+    Values are rounded to finite single precision. Otherwise the last bit of a daily total, which
+    depends on the order of summing, could decide between equally good splits.
     """
-    matrix = np.array([arrays[name] for name in (*features, target)], np.float32).astype(float)
+    rounded = np.array([arrays[name] for name in (*features, target)], np.float32)
+    matrix = np.nan_to_num(rounded).astype(float)
     train, test = matrix[:, ~arrays["is_test"]], matrix[:, arrays["is_test"]]
     return np.ascontiguousarray(train[:-1]), train[-1], test[:-1]
 

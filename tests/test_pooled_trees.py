@@ -102,6 +102,18 @@ def test_only_stores_with_enough_history_get_their_own_model(spark, awkward_dir,
     )
 
 
+def test_infinite_reports_spoil_no_other_store(spark, tmp_path):
+    tables = awkward_tables.build()
+    tables["fact_store_daily"] += [
+        {"store_id": 2, "sale_date": day(100), "store_net_sales": np.inf},
+        {"store_id": 2, "sale_date": day(150), "temp_c": -np.inf, "rain_mm": 1e300},
+    ]
+    data_dir = awkward_tables.write(tmp_path, tables)
+    rows = table(store_trees.global_vs_per_store_models(spark, data_dir, boosting=BRIEF))
+    others = rows[rows.store_id == 1]
+    assert np.isfinite(others[["global_forecast", "local_forecast"]]).all(axis=None)
+
+
 def test_each_fold_trains_on_all_earlier_dates(spark, awkward_dir, history, usable, tmp_path):
     found = store_trees.store_walk_forward_backtest(spark, awkward_dir, str(tmp_path), BRIEF)
     expected = forecast_from(history, usable, 120)
