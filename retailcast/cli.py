@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from retailcast import catalog
@@ -23,6 +24,7 @@ from retailcast.streaming.next_day import NextDayFeatures
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.log.level": "ERROR",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 _STREAMING_JOBS = {
@@ -65,6 +67,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return OutputFolder(spark, args.output).write(RESULT, result) if args.output else result
 
 
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    out = OutputFolder(spark, args.folder)
+    for name in out.table_names():
+        rows = out.read(name)
+        ranks = [column for column in rows.columns if column.endswith("_rank")]
+        print(name)
+        rows.orderBy(*ranks, *rows.columns).show(args.rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--rows", type=int, default=30, help="rows of the result to print")
@@ -83,6 +94,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--store-codes", action="store_true", help="store ids are text, not numbers")
     run.set_defaults(action=_run)
 
+    show = commands.add_parser("show", parents=[shared], help="print the tables of one stage")
+    show.add_argument("folder", help="a stage's folder, such as out/tree_models_job")
+    show.set_defaults(action=_show)
+
     ingest = commands.add_parser("ingest", parents=[shared], help="load a folder of CSV exports")
     ingest.add_argument("--input", required=True, help="folder of CSV exports")
     ingest.add_argument("--output", required=True, help="folder for the loaded tables")
@@ -118,8 +133,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = _DEFAULT_SETTINGS | dict(pair.split("=", 1) for pair in args.conf)
     builder = SparkSession.builder.appName("retailcast").config(map=settings)
     try:
-        args.action(builder.getOrCreate(), args).show(args.rows, truncate=False)
-    except (SchemaError, FileNotFoundError, FileExistsError) as error:
+        if (result := args.action(builder.getOrCreate(), args)) is not None:
+            result.show(args.rows, truncate=False)
+    except (AnalysisException, SchemaError, FileNotFoundError, FileExistsError) as error:
         print(f"retailcast: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1 +1,4 @@
-"""Column expressions, built only from Spark's own functions."""
+"""Column expressions, built only from Spark's own functions.
+
+Several are written as SQL text, so the column names given to them must be plain identifiers.
+"""

@@ -13,7 +13,7 @@ from retailcast.functions.parsing import is_blank, parse_double
 from retailcast.functions.windows import position
 from retailcast.operators.calendar import with_holidays
 from retailcast.operators.describe import describe
-from retailcast.runtime import broadcast_if_small, checkpoint, in_parallel
+from retailcast.runtime import broadcast_if_small, checkpoint, side_by_side
 
 # How the audit report names the statistics of sales.
 _SUMMARY_SUBJECTS = {
@@ -96,13 +96,11 @@ def _findings(source: DataFrame, *findings: Column) -> DataFrame:
 
 def audit_report(reports: DataFrame) -> DataFrame:
     """Every check in one long table of ``check_name``, ``subject`` and a number or a date."""
-    passes = (
-        lambda: table_profile(reports),
-        lambda: store_coverage(reports),
-        lambda: describe(reports, REPORTED_SALES),
-    )
-    profile, coverage, sales = in_parallel(
-        reports.sparkSession, lambda measure: checkpoint(measure()), passes
+    profile, coverage, sales = side_by_side(
+        reports.sparkSession,
+        lambda: checkpoint(table_profile(reports)),
+        lambda: checkpoint(store_coverage(reports)),
+        lambda: checkpoint(describe(reports, REPORTED_SALES)),
     )
     sections = [
         _findings(

@@ -138,8 +138,8 @@ class PooledModel:
         prediction = sum_of_trees(trees, self.inputs.encode(inputs), self.ensemble.getMaxDepth())
         return self.inputs.decode(prediction, inputs)
 
-    def error_by_round(self, rows: DataFrame) -> list[float] | None:
-        """A boosted model's mean absolute error on ``rows`` after each boosting round."""
+    def learning_curve(self, rows: DataFrame) -> list[float] | None:
+        """A boosted model's mean absolute error on ``rows`` after each of its trees."""
         examples = self.inputs.examples(rows).withColumnRenamed("scale", "weight")
         mean_scale = examples.agg(F.avg("weight")).first()[0]
         if self.ensemble is None or mean_scale is None:

@@ -19,7 +19,8 @@ from retailcast.settings import SEASON
 ORDER_GRID = tuple(
     Order(*orders, SEASON) for orders in itertools.product(*map(range, (3, 2, 3, 2, 2, 2)))
 )
-DRIVER_MODEL_ORDER = Order(2, 0, 2, 1, 1, 1, SEASON)
+# The errors of the regression on drivers, known as SARIMAX.
+SARIMAX_ORDER = Order(2, 0, 2, 1, 1, 1, SEASON)
 TOP_PARAMETERS = 15
 
 _FIT_FIELDS = (

@@ -1,6 +1,6 @@
 """Enforce one usable report per store and day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.columns import REPORTED_SALES, STORE, STORE_DAY
@@ -8,27 +8,37 @@ from retailcast.functions.missing import all_present, total
 from retailcast.runtime import task_count
 
 CLEAN = "clean"
+_COPY = "exact_copy"
 _COPIES_PER_CHUNK = 1_000_000
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk_size: int = _COPIES_PER_CHUNK) -> DataFrame:
-    """Repeat each row as often as its column ``times`` says, sharing large counts among tasks."""
-    remaining = F.explode(F.sequence(times, F.lit(1), F.lit(-chunk_size)))
-    chunks = rows.where(F.col(times) > 0).withColumn(times, remaining)
-    copies = F.explode(F.sequence(F.lit(1), F.least(times, F.lit(chunk_size))))
-    return chunks.repartition(task_count(rows.sparkSession)).withColumn(times, copies).drop(times)
+def _copy_numbers(chunk_size: int) -> Column:
+    return F.explode(F.sequence(F.lit(1), F.least("count", F.lit(chunk_size))))
 
 
-def with_verdicts(reports: DataFrame) -> DataFrame:
+def _copies_beyond_first_chunk(versions: DataFrame, chunk_size: int) -> DataFrame:
+    """Repeat a much repeated row chunk by chunk, with the chunks shared out among tasks."""
+    remaining = F.sequence(F.col("count") - chunk_size, F.lit(1), F.lit(-chunk_size))
+    return (
+        versions.where(F.col("count") > chunk_size)
+        .withColumn("count", F.explode(remaining))
+        .repartition(task_count(versions.sparkSession))
+        .withColumn("count", _copy_numbers(chunk_size))
+        .drop("count")
+    )
+
+
+def with_verdicts(reports: DataFrame, chunk_size: int = _COPIES_PER_CHUNK) -> DataFrame:
     """Keep every report and add the first ``verdict`` that applies to it.
 
     - ``null_key``: it has no store or no date.
     - ``missing_sales``: it has no sales.
-    - ``exact_copy``: it is one of all but one of several identical rows.
+    - ``exact_copy``: it repeats another row in every column. One of them is not marked.
     - ``key_conflict``: a different remaining report has the same store and date.
     - ``clean``: none of these.
 
-    Copies are counted rather than numbered, so a heavily repeated row is never sorted in one task.
+    Identical rows are counted and then generated again, at most ``chunk_size`` in one place, so a
+    heavily repeated row never has to pass through a single task.
     """
     has_key = all_present(STORE_DAY)
     is_usable = has_key & F.isnotnull(REPORTED_SALES)
@@ -36,27 +46,29 @@ def with_verdicts(reports: DataFrame) -> DataFrame:
         "verdict", F.when(has_key, "missing_sales").otherwise("null_key")
     )
 
-    versions = (
-        reports.where(is_usable)
-        .groupBy(*reports.columns)
-        .agg((F.count("*") - 1).alias("n_copies"))
-    )
-    copies = repeat_rows(versions, "n_copies").withColumn("verdict", F.lit("exact_copy"))
-    # Reading n_copies keeps this branch's shuffle identical to the others, so Spark runs it once.
-    conflicts = (
+    versions = reports.where(is_usable).groupBy(*reports.columns).count()
+    contested = (
         versions.groupBy(*STORE_DAY)
-        .agg(F.count_if(F.col("n_copies") >= 0).alias("n_versions"))
-        .where(F.col("n_versions") > 1)
-        .select(*STORE_DAY, F.lit("key_conflict").alias("verdict"))
+        .agg((F.sum("count") > F.max("count")).alias("has_other_version"))
+        .where("has_other_version")
+    )
+    verdict = (
+        F.when(F.col("copy_no") > 1, _COPY)
+        .when(F.col("has_other_version"), "key_conflict")
+        .otherwise(CLEAN)
+    )
+    usable = (
+        versions.join(contested, list(STORE_DAY), "left")
+        .withColumn("copy_no", _copy_numbers(chunk_size))
+        .select(*reports.columns, verdict.alias("verdict"))
     )
-    originals = versions.where(F.col("n_copies") >= 0).join(conflicts, list(STORE_DAY), "left")
-    originals = originals.fillna({"verdict": CLEAN}).select(*reports.columns, "verdict")
-    return originals.unionByName(copies).unionByName(unusable)
+    overflow = _copies_beyond_first_chunk(versions, chunk_size).withColumn("verdict", F.lit(_COPY))
+    return usable.unionByName(overflow).unionByName(unusable)
 
 
-def verdict_totals(judged: DataFrame) -> DataFrame:
+def verdict_totals(rows: DataFrame) -> DataFrame:
     """Rows, stores and sales per verdict."""
-    return judged.groupBy("verdict").agg(
+    return rows.groupBy("verdict").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(STORE).alias("n_stores"),
         total(REPORTED_SALES).alias("net_sales"),

@@ -75,7 +75,7 @@ class ChainHistory:
     def sarimax_fit(self) -> DataFrame:
         """The regression on drivers with seasonal ARIMA errors, fitted before the holdout."""
         split = with_holdout(regressor_matrix(self.drivers, CHAIN), CHAIN)
-        return checkpoint(sarima.fit_orders(split, CHAIN, [sarima.DRIVER_MODEL_ORDER], REGRESSORS))
+        return checkpoint(sarima.fit_orders(split, CHAIN, [sarima.SARIMAX_ORDER], REGRESSORS))
 
     @cached_property
     def forest(self) -> DataFrame:

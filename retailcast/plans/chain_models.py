@@ -1,7 +1,5 @@
 """Look inside the chain's models, and compare them with each other."""
 
-from operator import call
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from retailcast.operators.baselines import SEASONAL_NAIVE, SIMPLE_MODELS, simple
 from retailcast.operators.scoring import STANDARD_METRICS, leaderboard, rank_by_mae, score
 from retailcast.operators.series_trees import forest_importances
 from retailcast.plans.chain_history import SARIMA_MODELS, SARIMAX_MODELS, TREE_MODELS, ChainHistory
-from retailcast.runtime import in_parallel
+from retailcast.runtime import side_by_side
 from retailcast.sources.tables import read_table
 
 # These forecast the whole holdout from its eve. All others see each previous day's real sales.
@@ -24,7 +22,7 @@ def sarima_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sarimax_top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 largest parameters of the chain's driver model, to see what moves sales."""
+    """The 15 largest parameters of the chain's SARIMAX model, to see what moves sales."""
     return sarima.largest_parameters(ChainHistory.load(spark, data_dir).sarimax_fit, CHAIN)
 
 
@@ -39,7 +37,7 @@ def sarima_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sarimax_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout errors of the driver model and of seasonal naive."""
+    """Holdout errors of the SARIMAX model and of seasonal naive."""
     forecasts = ChainHistory.load(spark, data_dir).sarimax_forecasts()
     return leaderboard(forecasts, CHAIN, SARIMAX_MODELS)
 
@@ -70,8 +68,8 @@ def all_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all seven chain methods on the same holdout days, telling one-step from multi-step."""
     chain = ChainHistory.load(spark, data_dir)
     simple = simple_holdout_forecasts(chain.drivers, CHAIN)
-    trees, searched, driven = in_parallel(
-        spark, call, [chain.tree_forecasts, chain.sarima_forecasts, chain.sarimax_forecasts]
+    trees, searched, driven = side_by_side(
+        spark, chain.tree_forecasts, chain.sarima_forecasts, chain.sarimax_forecasts
     )
     forecasts = (
         simple.join(trees.drop("actual", "baseline"), DATE)

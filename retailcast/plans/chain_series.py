@@ -35,7 +35,7 @@ def chain_summary_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_exog_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily chain sales with the 14 numeric regressors of the driver model."""
+    """Daily chain sales with the 14 numeric regressors of the SARIMAX model."""
     return features.regressor_matrix(chain_daily_drivers(spark, data_dir), CHAIN)
 
 

@@ -78,7 +78,7 @@ def write_sarima_search(chain: ChainHistory, out: OutputFolder) -> DataFrame:
 
 
 def write_sarimax_forecast(chain: ChainHistory, out: OutputFolder) -> DataFrame:
-    """The driver model's holdout forecast, its errors and its largest parameters."""
+    """The SARIMAX model's holdout forecast, its errors and its largest parameters."""
     forecasts = chain.sarimax_forecasts()
     return out.write_all(
         result=forecasts,

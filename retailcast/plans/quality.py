@@ -67,9 +67,9 @@ def validate_reports(reports: DataFrame, out: OutputFolder) -> DataFrame:
     write makes both, so a rerun replaces them together.
     """
     require_schema(reports, DAILY_REPORT, "The daily report table")
-    judged = with_verdicts(without_nan(reports.select(*DAILY_REPORT.names)))
+    checked = with_verdicts(without_nan(reports.select(*DAILY_REPORT.names)))
     route = F.when(F.col("verdict") == CLEAN, CLEAN).otherwise("quarantine")
-    return verdict_totals(out.write("reports", judged.withColumn("route", route), ["route"]))
+    return verdict_totals(out.write("reports", checked.withColumn("route", route), ["route"]))
 
 
 def fact_validation_gate(

@@ -24,10 +24,10 @@ def _split(series: DataFrame) -> DataFrame:
     return with_holdout(spread(series, PER_STORE), PER_STORE, min_train=MIN_TRAIN)
 
 
-def _driver_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _fit_sarimax(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Every store's split rows, and its regression on drivers with seasonal ARIMA errors."""
     split = _split(regressor_matrix(store_drivers(spark, data_dir), PER_STORE))
-    return split, sarima.fit_orders(split, PER_STORE, [sarima.DRIVER_MODEL_ORDER], REGRESSORS)
+    return split, sarima.fit_orders(split, PER_STORE, [sarima.SARIMAX_ORDER], REGRESSORS)
 
 
 def store_holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def store_sarimax_forecast(
 ) -> DataFrame:
     """Forecast every store's holdout from its own drivers, and write parameters and errors."""
     out = OutputFolder.at(spark, output_dir)
-    split, fits = _driver_models(spark, data_dir)
+    split, fits = _fit_sarimax(spark, data_dir)
     fits = checkpoint(fits)
     forecasts = attach_paths(holdout_rows(split, PER_STORE), fits, PER_STORE, ["aic"])
     forecasts = out.write(RESULT, forecasts)
@@ -72,6 +72,6 @@ def store_sarimax_forecast(
 
 
 def store_sarimax_top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 largest parameters of every store's driver model, signs kept."""
-    _, fits = _driver_models(spark, data_dir)
+    """The 15 largest parameters of every store's SARIMAX model, signs kept."""
+    _, fits = _fit_sarimax(spark, data_dir)
     return sarima.largest_parameters(fits, PER_STORE)

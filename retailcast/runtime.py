@@ -80,3 +80,8 @@ def in_parallel(
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different, independent Spark actions at the same time, and return their results."""
+    return in_parallel(spark, lambda action: action(), actions)

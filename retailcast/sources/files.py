@@ -19,6 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, in alphabetical order."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{folder} does not exist")
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from retailcast.columns import DATE, Keys
-from retailcast.runtime import checkpoint
+from retailcast.runtime import checkpoint, task_count
 from retailcast.sources import files
 from retailcast.sources.outputs import read_or_empty
 
@@ -45,13 +45,14 @@ class MonthlyTable:
         self._publish_pending()
         self._store(self._by_month(rows), "static")
 
-    def replace_months(self, rows: DataFrame) -> None:
-        """Replace the months that occur in ``rows``, which must not be read from this table.
+    def replace_months(self, summary: DataFrame) -> None:
+        """Replace the months that occur in ``summary``, a few rows per day from another table.
 
-        Nothing is staged: such rows can be computed again after a stop.
+        Nothing is staged, because such rows can be computed again after a stop.
         """
         self._publish_pending()
-        self._store(self._by_month(rows), "dynamic")
+        by_month = summary.withColumn(MONTH, self._month)
+        self._store(by_month.repartition(task_count(self.spark), MONTH), "dynamic")
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]

@@ -11,6 +11,7 @@ from retailcast.sources import files
 
 # The name of a job's main table. Supporting reports lie beside it.
 RESULT = "result"
+_CLAIMS = "_tables"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,13 +40,17 @@ class OutputFolder:
 
         Raises ``FileExistsError`` if something that no job wrote is already there.
         """
-        path, mark = self.path(name), self.path(f"_tables/{name}")
+        path, mark = self.path(name), self.path(f"{_CLAIMS}/{name}")
         if not files.exists(self.spark, mark):
             if files.exists(self.spark, path):
                 raise FileExistsError(f"{path} was not written by a job, so it is left as it is")
             files.make_folder(self.spark, mark)
         return path
 
+    def table_names(self) -> list[str]:
+        """The names claimed so far."""
+        return files.list_names(self.spark, self.path(_CLAIMS))
+
     def read(self, name: str) -> DataFrame:
         """Read a table written earlier."""
         return self.spark.read.parquet(self.path(name))

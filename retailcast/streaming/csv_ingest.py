@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailcast.columns import DATE, REPORTED_SALES, SALES
 from retailcast.functions.missing import total
-from retailcast.runtime import cached, in_parallel
+from retailcast.runtime import cached, side_by_side
 from retailcast.sources import exports
 from retailcast.sources.outputs import OutputFolder
 from retailcast.sources.schemas import DAILY_REPORT
@@ -38,12 +38,12 @@ class ExportLoader:
                 F.count_if(F.isnull(REPORTED_SALES)).alias("n_missing_sales"),
                 total(REPORTED_SALES).alias(SALES),
             )
-            writes = [
-                (self.reports, accepted),
-                (self.quarantine, exports.rejected_lines(parsed)),
-                (self.totals, totals),
-            ]
-            in_parallel(self.out.spark, lambda write: write[0].append(write[1], batch_id), writes)
+            side_by_side(
+                self.out.spark,
+                lambda: self.reports.append(accepted, batch_id),
+                lambda: self.quarantine.append(exports.rejected_lines(parsed), batch_id),
+                lambda: self.totals.append(totals, batch_id),
+            )
 
     def result(self) -> DataFrame:
         """The control totals of everything loaded so far, per date."""

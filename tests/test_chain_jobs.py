@@ -129,7 +129,7 @@ def test_search_reports_the_lowest_aic_of_the_grid(spark, sample_dir, written):
     assert_same_rows(written("sarima_search_job/best_order"), grid[["model_order", "aic"]][:1])
 
 
-def test_driver_model_reports_sensible_signs(spark, sample_dir, written):
+def test_sarimax_reports_sensible_signs(spark, sample_dir, written):
     top = written("sarimax_drivers_job/top_parameters", "magnitude_rank")
     assert len(top) == 15 and top.coefficient.abs().is_monotonic_decreasing
     effects = top.set_index("term_name").coefficient

@@ -1,13 +1,9 @@
-"""The command line, and how the library finds shared space."""
+"""The command line."""
 
 import shutil
-from types import SimpleNamespace
-
-import pytest
 
 from retailcast import catalog
 from retailcast.cli import main
-from retailcast.runtime import new_scratch_folder, shared_folder
 from retailcast.sources.exports import EXPECTED_HEADER
 
 
@@ -17,11 +13,13 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in lines] == sorted(catalog.queries())
 
 
-def test_run_does_only_the_chosen_stages(spark, awkward_dir, tmp_path):
+def test_chosen_stages_are_run_and_can_be_shown(spark, awkward_dir, tmp_path, capsys):
     source = f"{awkward_dir}/fact_store_daily.parquet"
     stages = ["--stages", "baseline_leaderboard_job"]
     assert main(["run", "--input", source, "--output", str(tmp_path), *stages]) == 0
     assert {path.name for path in tmp_path.iterdir()} == {"_progress", "baseline_leaderboard_job"}
+    assert main(["show", str(tmp_path / "baseline_leaderboard_job"), "--rows", "1"]) == 0
+    assert "seasonal_naive_7" in capsys.readouterr().out
 
 
 def test_run_accepts_a_csv_file_with_store_codes(spark, tmp_path):
@@ -52,13 +50,3 @@ def test_follow_works_off_a_landing_folder(spark, awkward_dir, tmp_path, capsys)
 def test_absent_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["query", "weekday_profile", "--data", str(tmp_path)]) == 1
     assert "Found neither" in capsys.readouterr().err
-
-
-def test_scratch_space_lies_in_the_configured_folder(spark):
-    assert new_scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

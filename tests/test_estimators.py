@@ -12,7 +12,7 @@ from retailcast.estimators.lag_filters import Recursion, is_invertible
 from retailcast.estimators.least_squares import dickey_fuller, linear_fit
 from retailcast.estimators.smoothing import holt_winters
 from retailcast.estimators.trees import boosted_trees, forest_trees
-from retailcast.operators.sarima import DRIVER_MODEL_ORDER, ORDER_GRID
+from retailcast.operators.sarima import SARIMAX_ORDER, ORDER_GRID
 from retailcast.settings import Boosting, Forest
 from tests import brute_force
 
@@ -94,7 +94,7 @@ def test_erased_and_redundant_regressors_are_not_estimated():
     saturday = np.arange(310) % 7 == 5
     regressors = np.array([saturday, driver, 2 * driver, np.zeros(310)])
     sales = weekly_sales(300) + 40 * driver[:300]
-    (fit,) = fit_arima(sales, regressors, [DRIVER_MODEL_ORDER], DRIVER_MODEL_ORDER.lead_in)
+    (fit,) = fit_arima(sales, regressors, [SARIMAX_ORDER], SARIMAX_ORDER.lead_in)
     assert fit.coefficients[6:] == [None, pytest.approx(40, abs=5), None, None]
 
 
@@ -105,7 +105,7 @@ def test_erased_and_redundant_regressors_are_not_estimated():
     ids=["constant", "perfectly periodic", "short", "empty", "infinite"],
 )
 def test_arima_fails_quietly_on_degenerate_series(sales):
-    assert fit_arima(sales, no_regressors(len(sales) + 5), [DRIVER_MODEL_ORDER], 16) == [None]
+    assert fit_arima(sales, no_regressors(len(sales) + 5), [SARIMAX_ORDER], 16) == [None]
 
 
 @pytest.mark.parametrize("n, seed", [(60, 1), (61, 2), (365, 3), (1000, 4)])

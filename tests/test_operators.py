@@ -12,7 +12,7 @@ from retailcast.operators.correlation import autocorrelation, partial_autocorrel
 from retailcast.operators.describe import describe
 from retailcast.operators.ranking import with_equal_bands, with_overall_rank
 from retailcast.operators.scoring import score
-from retailcast.operators.validation import repeat_rows
+from retailcast.operators.validation import with_verdicts
 from retailcast.plans import products
 from retailcast.plans.inputs import daily_reports
 from tests import awkward_tables
@@ -89,15 +89,14 @@ def test_ranks_and_bands_run_on_across_partitions(spark, many_partitions):
     assert bands == [4 * index // 1001 + 1 for index in range(1001)]
 
 
-def test_copies_of_one_row_are_made_by_several_tasks(spark):
-    counts = spark.createDataFrame(
-        [("a", 0), ("b", 1), ("c", 10), ("d", 95)], "key string, n bigint"
-    )
-    copies = table(
-        repeat_rows(counts, "n", chunk_size=10).withColumn("task", F.spark_partition_id())
+@pytest.mark.parametrize("chunk_size", [1, 7, 10])
+def test_copies_of_one_row_are_shared_among_tasks(spark, awkward_dir, chunk_size):
+    reports = daily_reports(spark, awkward_dir)
+    rows = table(
+        with_verdicts(reports, chunk_size).checkpoint().withColumn("task", F.spark_partition_id())
     )
-    assert copies.key.value_counts().to_dict() == {"b": 1, "c": 10, "d": 95}
-    assert copies[copies.key == "d"].task.nunique() > 4
+    assert_same_rows(rows.drop(columns="task"), table(with_verdicts(reports)))
+    assert rows[rows.store_net_sales == -3.5].task.nunique() > 3
 
 
 @pytest.mark.parametrize("pattern", [[-3, -2, -1, 0, 1, 2, 3], [5, -1, -6, 2]])

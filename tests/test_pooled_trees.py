@@ -16,7 +16,7 @@ from tests import awkward_tables
 from tests.awkward_tables import N_DAYS, NEW_STORE
 from tests.support import assert_features_follow, assert_same_rows, day, mean_error, table
 
-# These tests are about which rows go where, so a few rounds do. Accuracy with the default
+# These tests are about which rows go where, so a few trees do. Accuracy with the default
 # settings is tested in test_pooled_accuracy.
 BRIEF = Boosting(n_rounds=3)
 SMALL_FOREST = Forest(n_trees=4, max_depth=4)

@@ -140,7 +140,7 @@ def test_each_store_is_forecast_with_its_best_order(spark, awkward_dir, grid, lo
     assert OutputFolder(spark, str(tmp_path)).read("scores").count() == 2 * len(long_sales)
 
 
-def test_driver_model_finds_the_promotion_effect(spark, awkward_dir, long_sales, tmp_path):
+def test_sarimax_finds_the_promotion_effect(spark, awkward_dir, long_sales, tmp_path):
     rows = table(
         store_statistical.store_sarimax_forecast(spark, awkward_dir, str(tmp_path)), "sale_date"
     )
