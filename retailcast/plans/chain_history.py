@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from retailcast.columns import CHAIN, DATE, FEATURES, REGRESSORS
 from retailcast.operators import sarima, series_trees
-from retailcast.operators.baselines import SEASONAL_NAIVE, holdout_rows, with_baseline
+from retailcast.operators.baselines import holdout_rows, with_baseline
 from retailcast.operators.calendar import with_holidays
 from retailcast.operators.features import feature_matrix, regressor_matrix
 from retailcast.operators.recursive import forecast_origins, recursive_forecast, revise_outlook
@@ -25,15 +25,6 @@ from retailcast.sources.tables import (
     unreadable_values,
 )
 
-# For each comparison, the models' names and the columns that hold their forecasts.
-SARIMA_MODELS = {"sarima": "forecast", SEASONAL_NAIVE: "baseline"}
-SARIMAX_MODELS = {"sarimax": "forecast", SEASONAL_NAIVE: "baseline"}
-TREE_MODELS = {
-    "random_forest": "forest_forecast",
-    "gradient_boosting": "boosting_forecast",
-    SEASONAL_NAIVE: "baseline",
-}
-
 
 class ChainHistory:
     """Daily reports and what derives from them for the chain as a whole.

@@ -8,7 +8,8 @@ from retailcast.operators import backtest, sarima
 from retailcast.operators.baselines import SEASONAL_NAIVE, SIMPLE_MODELS, simple_holdout_forecasts
 from retailcast.operators.scoring import STANDARD_METRICS, leaderboard, rank_by_mae, score
 from retailcast.operators.series_trees import forest_importances
-from retailcast.plans.chain_history import SARIMA_MODELS, SARIMAX_MODELS, TREE_MODELS, ChainHistory
+from retailcast.plans.chain_history import ChainHistory
+from retailcast.plans.comparisons import SARIMA_MODELS, SARIMAX_MODELS, TREE_MODELS
 from retailcast.runtime import side_by_side
 from retailcast.sources.tables import read_table
 

@@ -18,7 +18,8 @@ from retailcast.operators.features import with_differences, with_moving_averages
 from retailcast.operators.rollup import daily_summary
 from retailcast.operators.scoring import leaderboard
 from retailcast.operators.series_trees import forest_importances
-from retailcast.plans.chain_history import SARIMA_MODELS, SARIMAX_MODELS, TREE_MODELS, ChainHistory
+from retailcast.plans.chain_history import ChainHistory
+from retailcast.plans.comparisons import SARIMA_MODELS, SARIMAX_MODELS, TREE_MODELS
 from retailcast.runtime import checkpoint
 from retailcast.sources.outputs import RESULT, OutputFolder
 

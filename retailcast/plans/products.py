@@ -15,11 +15,12 @@ from retailcast.columns import (
 )
 from retailcast.functions.missing import all_present
 from retailcast.operators import demand
-from retailcast.operators.baselines import SEASONAL_NAIVE, simple_leaderboard
+from retailcast.operators.baselines import simple_leaderboard
 from retailcast.operators.describe import describe_approximately
 from retailcast.operators.pooled_trees import ModelInputs, fit_pooled
 from retailcast.operators.recursive import forecast_origins, recursive_forecast
 from retailcast.operators.scoring import SPARSE_METRICS, score
+from retailcast.plans.comparisons import BOOSTING_MODELS
 from retailcast.runtime import checkpoint
 from retailcast.settings import HOLDOUT, SEASON, Boosting
 from retailcast.sources.outputs import RESULT, OutputFolder
@@ -91,8 +92,7 @@ def product_demand_forecast(
     forecasts = fit_pooled(rows.where(~is_test), inputs, boosting).predict(rows.where(is_test))
     actual, baseline = F.col(UNITS).alias("actual"), F.col("lag_7").cast("bigint").alias("baseline")
     result = out.write(RESULT, forecasts.select(*PER_PAIR, DATE, actual, baseline, "forecast"))
-    models = {"gradient_boosting": "forecast", SEASONAL_NAIVE: "baseline"}
-    out.write("scores", score(result, PER_PRODUCT, models, SPARSE_METRICS))
+    out.write("scores", score(result, PER_PRODUCT, BOOSTING_MODELS, SPARSE_METRICS))
     return result
 
 

@@ -20,6 +20,7 @@ from retailcast.operators.recursive import (
 from retailcast.operators.revisions import latest_messages
 from retailcast.operators.rollup import daily_drivers, daily_sales
 from retailcast.operators.scoring import leaderboard
+from retailcast.plans.comparisons import BOOSTING_MODELS
 from retailcast.plans.inputs import daily_reports, store_features
 from retailcast.runtime import checkpoint
 from retailcast.settings import HORIZON, Boosting
@@ -89,8 +90,7 @@ def recursive_forecast_backtest(
     paired = forecasts.join(baselines, list(_STEP)).join(actuals, [STORE, "forecast_date"], "left")
     baseline = F.col(SEASONAL_NAIVE).alias("baseline")
     result = out.write(RESULT, paired.select(*_STEP, "actual", baseline, "forecast"))
-    models = {"gradient_boosting": "forecast", SEASONAL_NAIVE: "baseline"}
-    out.write("scores", leaderboard(result, ["step_no"], models))
+    out.write("scores", leaderboard(result, ["step_no"], BOOSTING_MODELS))
     return result
 
 

@@ -13,7 +13,7 @@ from retailcast.operators.holt_winters import SMOOTHING_WEIGHTS, fit_holt_winter
 from retailcast.operators.per_series import spread
 from retailcast.operators.scoring import attach_paths, leaderboard
 from retailcast.operators.splits import with_holdout
-from retailcast.plans.chain_history import SARIMA_MODELS, SARIMAX_MODELS
+from retailcast.plans.comparisons import SARIMA_MODELS, SARIMAX_MODELS
 from retailcast.plans.inputs import store_drivers, store_sales
 from retailcast.runtime import checkpoint
 from retailcast.settings import MIN_TRAIN

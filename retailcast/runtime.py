@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARALLEL_ACTIONS_SETTING = "spark.retailcast.parallelActions"
 MAX_BROADCAST_ROWS = 200_000
-MAX_PARALLEL_ACTIONS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -77,7 +77,7 @@ def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run an independent Spark action for each item, side by side, and keep the items' order."""
-    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(PARALLEL_ACTIONS_SETTING, "8"))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 

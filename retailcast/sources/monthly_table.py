@@ -1,4 +1,4 @@
-"""A Parquet table, partitioned by month, that takes upserts and survives a stop at any point."""
+"""A Parquet table, partitioned by month, whose upserts can stop at any point and be rerun."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,7 +10,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from retailcast.columns import DATE, Keys
 from retailcast.runtime import checkpoint, task_count
 from retailcast.sources import files
-from retailcast.sources.outputs import read_or_empty
 
 MONTH = "year_month"
 
@@ -32,13 +31,18 @@ class MonthlyTable:
 
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
         """Read the table, or only the given months. A table never written is empty."""
-        rows = self._scan(self._data)
-        if pending := files.read_json(self.spark, self._pending_mark):
-            unaffected = rows.where(~F.col(MONTH).isin(pending["months"]))
-            rows = unaffected.unionByName(self._scan(self._staged))
+        pending = files.read_json(self.spark, self._pending_mark)
+        staged = set(pending["months"] if pending else ())
+        published = self._published_months() - staged
         if months is not None:
-            rows = rows.where(F.col(MONTH).isin(list(months)))
-        return rows.drop(MONTH)
+            staged, published = staged.intersection(months), published.intersection(months)
+        # Naming the months' folders spares Spark from listing the files of all the others.
+        folders = [f"{self._data}/{MONTH}={month}" for month in sorted(published)]
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        if staged:
+            newer = self._read_staged().where(F.col(MONTH).isin(staged))
+            rows = rows.unionByName(newer.drop(MONTH))
+        return rows
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``, which must not be read from it."""
@@ -96,12 +100,18 @@ class MonthlyTable:
 
     def _publish_pending(self) -> None:
         if files.exists(self.spark, self._pending_mark):
-            self._store(self._scan(self._staged), "dynamic")
+            self._store(self._read_staged(), "dynamic")
             files.rename(self.spark, self._pending_mark, f"{self._staged}/_PUBLISHED")
 
-    def _scan(self, folder: str) -> DataFrame:
+    def _published_months(self) -> set[int]:
+        if not files.exists(self.spark, self._data):
+            return set()
+        names = (name.partition("=") for name in files.list_names(self.spark, self._data))
+        return {int(month) for column, _, month in names if column == MONTH}
+
+    def _read_staged(self) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(MONTH, IntegerType())])
-        return read_or_empty(self.spark, folder, schema)
+        return self.spark.read.schema(schema).parquet(self._staged)
 
     def _by_month(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a small month in one task and splits a large one over many.

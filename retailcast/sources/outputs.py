@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from retailcast.runtime import in_parallel, new_scratch_folder
 from retailcast.sources import files
@@ -14,11 +13,6 @@ RESULT = "result"
 _CLAIMS = "_tables"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table, taking one that has not been written yet as empty."""
-    return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
-
-
 @dataclass(frozen=True)
 class OutputFolder:
     """A folder with one Parquet table per name. Writing a name again replaces that table."""
