@@ -51,6 +51,9 @@ def with_verdicts(reports: DataFrame, chunk_size: int = _COPIES_PER_CHUNK) -> Da
         versions.groupBy(*STORE_DAY)
         .agg((F.sum("count") > F.max("count")).alias("has_other_version"))
         .where("has_other_version")
+        # Only in a stage of its own can Spark measure this side, and then either broadcast it or
+        # split a hot store-day in the join below.
+        .hint("rebalance")
     )
     verdict = (
         F.when(F.col("copy_no") > 1, _COPY)
