@@ -3,19 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailcast.llm.class_model import fit_class_model, score_texts
+from retailcast.llm.html_text import extract_text
 from retailcast.llm.line_dedup import build_line_index, drop_repeated_lines
 from retailcast.llm.lsh_forest import LshForest, group_near_duplicates
 from retailcast.llm.packing import pack_pieces
 from retailcast.llm.pareto_mix import cycling_weights, mix_sources
+from retailcast.llm.pii import find_personal_data, fit_span_model
+from retailcast.llm.pii_rules import KINDS
 from retailcast.llm.quality import STATISTICS, apply_quality_rules
-from retailcast.llm.tables import read_documents
+from retailcast.llm.spans import format_spans
+from retailcast.llm.tables import read_documents, read_pages
 from retailcast.llm.tokenizing import tokenize_into_pieces
+from retailcast.llm.warc_reader import read_warc
+from retailcast.llm.warc_writer import write_warc
+from retailcast.runtime import new_scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and all visible text of each web page, with its layout."""
+    return extract_text(read_pages(spark, data_dir)).select("page_id", "url", "title", "text")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality statistics, its loss to its source's boilerplate, and its verdict."""
     return apply_quality_rules(read_documents(spark, data_dir)).select(
@@ -29,6 +42,29 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class model learnt from six in seven of them.
+
+    A document is held out if the CRC-32 of its id leaves 2 when divided by 7; one without an id
+    is not.
+    """
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 7
+    docs = read_documents(spark, data_dir).select(
+        "doc_id", "text", remainder.eqNullSafe(2).alias("held_out")
+    )
+    model = fit_class_model(docs.where(~F.col("held_out")))
+    return score_texts(docs, model, keep=("doc_id", "held_out")).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources are weighted 1, 2, 3 in turn."""
     mixed = mix_sources(read_documents(spark, data_dir), cycling_weights(SOURCE_WEIGHTS))
@@ -59,3 +95,32 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of all documents in training sequences of 1,024 tokens."""
     return sequence_layout(read_documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    docs = read_documents(spark, data_dir)
+    certain = F.filter("spans", lambda span: span.is_certain)
+    counts = {
+        f"n_{kind.name}": F.size("spans") - F.size(F.array_remove("spans.kind", kind.name))
+        for kind in KINDS
+        if kind.is_certain
+    }
+    return find_personal_data(docs, fit_span_model(docs)).select(
+        "doc_id",
+        *(count.cast("long").alias(name) for name, count in counts.items()),
+        F.sha2(format_spans(certain), 256).alias("base_sha256"),
+        format_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC, and list what reading the archives back finds for each.
+
+    The archives go to ``output_dir``, by default a new folder in the cluster's shared space.
+    """
+    folder = output_dir or new_scratch_folder(spark, "warc")
+    write_warc(read_pages(spark, data_dir), folder)
+    return read_warc(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
