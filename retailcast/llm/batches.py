@@ -6,8 +6,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -18,6 +20,16 @@ class Words(NamedTuple):
     distinct: pa.Array
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one slice at a time, unless the session sets its own size.
+
+    Spark's default suits narrow rows. A batch of whole documents reaches it, and is then held
+    several times over, outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES * 3 // 4)
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut a batch into runs of whole texts of a few megabytes each, with null as an empty text.
 

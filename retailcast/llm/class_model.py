@@ -19,7 +19,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailcast.llm.batches import Words, offsets, run_sums, slices, split_words
+from retailcast.llm.batches import (
+    Words,
+    offsets,
+    prefer_small_batches,
+    run_sums,
+    slices,
+    split_words,
+)
 from retailcast.llm.exchange import cluster_units
 from retailcast.llm.frames import lookup, set_aside, stored, with_results
 from retailcast.llm.perfect_hash import mix
@@ -96,12 +103,9 @@ def _with_ends(units: np.ndarray, words: Words) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counted = [pa.table({"word": [_END], "n": [len(batch)]})]
+        yield pa.record_batch({"word": [_END], "n": [len(batch)]})
         for words in map(split_words, slices(batch["text"])):
-            spellings = words.distinct.cast(pa.string())
-            counted.append(pa.table({"word": spellings, "n": np.bincount(words.positions)}))
-        by_word = pa.concat_tables(counted).group_by("word", use_threads=False)
-        yield from by_word.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
+            yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.positions)})
 
 
 def _unit_totals(vocabulary: DataFrame, frequent: Broadcast) -> tuple[np.ndarray, np.ndarray]:
@@ -136,6 +140,7 @@ def fit_class_model(
     """
     if not 2 <= n_classes <= 1024:
         raise ValueError("There must be 2 to 1024 classes, the end token's included")
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select("text")
     counts = texts.mapInArrow(_count_words, "word string, n long")
     vocabulary = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailcast.llm.batches import slices
+from retailcast.llm.batches import prefer_small_batches, slices
 from retailcast.llm.frames import set_aside, with_results
 from retailcast.llm.html_tree import (
     BLOCKS,
@@ -172,6 +172,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     A null or empty page gives an empty text and a null title. Pages are read whole, however long,
     deep or malformed, and each row is rendered on its own, whatever its other columns hold.
     """
+    prefer_small_batches(pages.sparkSession)
     rendered = pa.struct([("title", pa.string()), ("text", pa.string())])
 
     def render_all(batch: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailcast.llm.batches import slices
+from retailcast.llm.batches import prefer_small_batches, slices
 from retailcast.llm.frames import lookup, set_aside, stored, with_results
 from retailcast.llm.perfect_hash import PerfectHash
 from retailcast.runtime import broadcast_if_small
@@ -113,6 +113,7 @@ def build_line_index(
     A line's key is the line without ASCII white space at its ends, with A to Z in lower case.
     Repeated rows count once, and rows without an id do not count.
     """
+    prefer_small_batches(docs.sparkSession)
     known = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     repeated = stored(
         _line_table(known, min_chars)

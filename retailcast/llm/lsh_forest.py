@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailcast.llm.batches import prefer_small_batches
 from retailcast.llm.components import connected_components, with_component
 from retailcast.llm.frames import lookup, set_aside, stored, with_results
 from retailcast.llm.perfect_hash import mix
@@ -263,6 +264,7 @@ def group_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> D
     kept with a null component. Rows that share an id are one document, linked through any of their
     texts; each gets its row.
     """
+    prefer_small_batches(docs.sparkSession)
     work = set_aside(
         docs, node=F.col("doc_id").cast("long"), text=F.col("text"), version=F.xxhash64("text")
     )

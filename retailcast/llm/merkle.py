@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from retailcast.llm.batches import slices
+from retailcast.llm.batches import prefer_small_batches, slices
 from retailcast.llm.frames import set_aside, with_results
 
 _MEAN_SECTION_PARAGRAPHS = 4
@@ -142,6 +142,7 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty. No other column matters, so repeated rows get equal results.
     """
+    prefer_small_batches(docs.sparkSession)
     work = set_aside(docs, tree=merkle_tree("text"))
     return with_results(work, docs, fingerprint=F.col("tree.root"), tree=F.col("tree"))
 

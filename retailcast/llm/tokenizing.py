@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from retailcast.llm.batches import offsets, slices
+from retailcast.llm.batches import offsets, prefer_small_batches, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
@@ -140,6 +140,7 @@ def tokenize_into_pieces(
     A null or empty text is the end id alone, and the spelling of a special token is ordinary text.
     Every row is cut on its own, whether its id is null or repeated. Other columns are left out.
     """
+    prefer_small_batches(docs.sparkSession)
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     text = Path(path).read_text(encoding="utf-8")
     by_word = _is_plain_byte_level(json.loads(text))

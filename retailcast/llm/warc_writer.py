@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailcast.llm.batches import prefer_small_batches
 from retailcast.llm.expressions import or_empty
 from retailcast.llm.frames import lookup, stored
 from retailcast.llm.warc_records import (
@@ -110,6 +111,7 @@ def write_warc(
     all responses. Spaces and control characters in a URL are percent-encoded.
     """
     spark = pages.sparkSession
+    prefer_small_batches(spark)
     if files.exists(spark, folder) and files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty, so it is left as it is")
     files.make_folder(spark, folder)
