@@ -107,11 +107,12 @@ class _TreeBuilder:
         return bool(depth)
 
     def _attach(self, node: Element | str, is_table_part: bool = False) -> None:
-        stray = not is_table_part and self.open[-1].tag in _TABLE_FRAME
-        if stray and (table := self._find({"table"}, ())):
-            self.open[table - 1].children.insert(-1, node)
-        else:
+        """Add a node to the open element. What strays between a table's cells goes before it."""
+        if is_table_part or self.open[-1].tag not in _TABLE_FRAME:
             self.open[-1].children.append(node)
+        else:
+            outside = next(outer for outer in reversed(self.open) if outer.tag not in _TABLE_FRAME)
+            outside.children.insert(-1, node)
 
     def text(self, text: str) -> None:
         parent = self.open[-1]
@@ -125,8 +126,12 @@ class _TreeBuilder:
             pass
         if tag in BLOCKS:
             self._close({"p"}, _SCOPES)
-        if tag in CELLS and self._find({"table"}, {"tr"}):
-            self.start("tr")
+        if tag == "table" and self.open[-1].tag in _TABLE_FRAME:
+            self._close({"table"}, ())
+        if tag in _TABLE_PARTS and (frame := self._find(_TABLE_FRAME, {"template"})):
+            del self.open[frame + 1 :]
+            if tag in CELLS and self.open[-1].tag != "tr":
+                self.start("tr")
         element = _new_element(tag, source, self.open[-1])
         if len(self.open) > MAX_DEPTH and self.open[-1].displayed:
             self.open.pop()
