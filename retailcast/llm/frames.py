@@ -20,11 +20,13 @@ def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
 def with_results(work: DataFrame, original: DataFrame, **results: Column) -> DataFrame:
     """Undo ``set_aside(original)``: return the caller's columns, followed by ``results``."""
     kept = [
-        F.col(placeholder).alias(name)
-        for placeholder, name in zip(_placeholders(original), original.columns)
+        (name, F.col(placeholder))
+        for name, placeholder in zip(original.columns, _placeholders(original))
         if name.lower() not in results
     ]
-    return work.select(*kept, *(value.alias(name) for name, value in results.items()))
+    names, values = zip(*kept, *results.items())
+    # Names come last, or a result could take one of them for the working column of that name.
+    return work.select(*(value.alias("_result") for value in values)).toDF(*names)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
