@@ -212,8 +212,9 @@ def _probe_at_shards(work: DataFrame, index: LineIndex, min_documents: int) -> D
         return places.filter(_probe(shard.to_pylist()[0], asked, min_documents))
 
     dropped = (
-        asking.groupBy("shard", "lane")
-        .cogroup(answering.groupBy("shard", "lane"))
+        asking.drop("serial", "n_lanes")
+        .groupBy("shard", "lane")
+        .cogroup(answering.drop("n_lanes").groupBy("shard", "lane"))
         .applyInArrow(answer, "doc_id long, version long, line_no int")
         .groupBy("doc_id", "version")
         .agg(F.collect_set("line_no").alias("dropped"))
