@@ -23,6 +23,9 @@ from retailcast.llm.weak_supervision import estimate_accuracies, fit_logistic, l
 FEATURES = (*(kind.name for kind in KINDS), *(labeler.name for labeler in LABELERS), *TRAITS)
 # The chance that a candidate on which no labeler votes is personal data.
 _UNVOTED_CHANCE = 0.1
+# By vote. A labeler that votes against has recognised a particular harmless thing, which is surer
+# than a general likeness to personal data.
+_PRESUMED_ACCURACY = {1: 0.8, -1: 0.95}
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,7 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
 
     A labeler sees only its own kinds, so the distinct rows of evidence that reach the session
     number a few tens of thousands at the very most. Repeated rows count each time. Without any
-    candidates, the model trusts all labelers equally.
+    candidates, the labelers keep their presumed accuracies.
     """
     bits = F.transform(_candidates(or_empty("text")), _evidence)
     tally = docs.select(F.explode_outer(bits).alias("bits")).groupBy("bits").count().collect()
@@ -85,7 +88,8 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
     voters = slice(len(KINDS), len(KINDS) + len(LABELERS))
     directions = np.array([labeler.vote for labeler in LABELERS])
     votes = features[:, voters] * directions
-    accuracies = estimate_accuracies(votes, counts)
+    presumed = np.array([_PRESUMED_ACCURACY[vote] for vote in directions])
+    accuracies = estimate_accuracies(votes, counts, presumed)
     chances = np.where(votes.any(axis=1), sigmoid(votes @ logit(accuracies)), _UNVOTED_CHANCE)
 
     # Where the corpus offers no examples, the classifier follows a lone vote as the labels would.

@@ -6,8 +6,7 @@ candidates. There are few such rows however large the corpus is.
 
 import numpy as np
 
-# Until shown otherwise, a labeler counts as having been this accurate on this many votes.
-PRIOR_ACCURACY = 0.8
+# A labeler's presumed accuracy weighs as much as this many observed votes.
 _PRIOR_VOTES = 20
 _ACCURACY_RANGE = (0.5, 0.995)
 _RIDGE = 1.0
@@ -24,7 +23,7 @@ def logit(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, presumed: np.ndarray) -> np.ndarray:
     """Estimate, by expectation-maximisation, how often each labeler is right when it votes.
 
     ``votes`` has a column of 1, -1 and 0 (no vote) per labeler. Labelers are taken to err
@@ -33,11 +32,11 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     contested = np.count_nonzero(votes, axis=1) > 1
     votes, counts = votes[contested], counts[contested]
-    accuracies = np.full(votes.shape[1], PRIOR_ACCURACY)
+    accuracies = presumed
     while True:
         chance_of_yes = sigmoid(votes @ logit(accuracies))[:, None]
         n_right = counts @ ((votes > 0) * chance_of_yes + (votes < 0) * (1 - chance_of_yes))
-        updated = (n_right + PRIOR_ACCURACY * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
+        updated = (n_right + presumed * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
         updated = np.clip(updated, *_ACCURACY_RANGE)
         if np.abs(updated - accuracies).max() < _TOLERANCE:
             return updated
