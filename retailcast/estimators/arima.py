@@ -15,9 +15,9 @@ import numpy as np
 from retailcast.estimators.lag_filters import Recursion, is_invertible, lag_matrix, multiply
 from retailcast.estimators.least_squares import TOLERANCE, varies
 
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 200
 # A fit has converged once a step gains less than this much log-likelihood.
-_MIN_GAIN = 1e-3
+_MIN_GAIN = 1e-5
 
 
 class Order(NamedTuple):
@@ -64,12 +64,16 @@ class Order(NamedTuple):
 
 
 class ArimaFit(NamedTuple):
-    """A fitted model. ``coefficients`` follow ``Order.term_names``, then the regressors."""
+    """A fitted model. ``coefficients`` follow ``Order.term_names``, then the regressors.
+
+    Unless it has ``converged``, the search was still improving it at its last step.
+    """
 
     n_used: int
     sigma2: float
     coefficients: list[float | None]
     path: np.ndarray
+    converged: bool
 
 
 class _SquaredErrors:
@@ -119,8 +123,11 @@ class _SquaredErrors:
         by_ma = -ma[:, 1:] @ lag_matrix(twice, ma.shape[-1])
         return np.concatenate([solved[:, : ar.shape[1]], by_ma, solved[:, ar.shape[1] :]], axis=1)
 
-    def minimise(self, start: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Marquardt's (1963) method on the ``free`` parameters. Returns them and their squares."""
+    def minimise(self, start: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Marquardt's (1963) method on the ``free`` parameters.
+
+        Returns, per candidate, the parameters, their squared errors and whether they converged.
+        """
 
         def products(parameters: np.ndarray) -> np.ndarray:
             rows = self.errors_and_slopes(parameters)
@@ -147,23 +154,23 @@ class _SquaredErrors:
             best[active[better]], gram[active[better]] = trial[better], trial_gram[better]
             damping[active] = np.maximum(damping[active] * np.where(better, 0.2, 10), 1e-9)
             active = active[np.where(better, drop > min_drop, damping[active] < 1e6)]
-        return best, gram[:, 0, 0]
+        return best, gram[:, 0, 0], ~np.isin(np.arange(len(start)), active)
 
 
-def _minimise_nested(model: _SquaredErrors, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _minimise_nested(model: _SquaredErrors, free: np.ndarray) -> tuple[np.ndarray, ...]:
     """Fit every candidate from zero, and restart any that is beaten by a model nested in it.
 
     A candidate then never fits worse than one that it contains, so their AICs can be compared.
     """
-    parameters, squares = model.minimise(np.zeros(free.shape), free)
+    parameters, squares, converged = model.minimise(np.zeros(free.shape), free)
     contains, sizes = (free[:, None] >= free[None, :]).all(axis=2), free.sum(axis=1)
     for size in np.unique(sizes):
         best_nested = np.where(contains, squares, np.inf).argmin(axis=1)
         beaten = (sizes == size) & (squares[best_nested] < squares)
         if beaten.any():
-            start = parameters[best_nested[beaten]]
-            parameters[beaten], squares[beaten] = model.minimise(start, free[beaten])
-    return parameters, squares
+            refitted = model.minimise(parameters[best_nested[beaten]], free[beaten])
+            parameters[beaten], squares[beaten], converged[beaten] = refitted
+    return parameters, squares, converged
 
 
 def _independent_rows(rows: np.ndarray, floors: np.ndarray) -> list[int]:
@@ -219,7 +226,7 @@ def fit_arima(
     free = np.pad(has_term, [(0, 0), (0, len(used))], constant_values=True)
     model = _SquaredErrors(target, inputs, widths, orders[0].period, lead_in - lost)
     with np.errstate(all="ignore"):
-        parameters, squares = _minimise_nested(model, free)
+        parameters, squares, converged = _minimise_nested(model, free)
     terms, effects = parameters[:, : widths.sum()], parameters[:, widths.sum() :] * scale / units.T
 
     explained = effects @ regressors[used]
@@ -235,6 +242,6 @@ def fit_arima(
         if is_degenerate or not np.isfinite(paths[k]).all():
             return None
         coefficients = [*terms[k, has_term[k]], *map(by_regressor.get, range(len(regressors)))]
-        return ArimaFit(n_used, variance * scale**2, coefficients, paths[k])
+        return ArimaFit(n_used, variance * scale**2, coefficients, paths[k], bool(converged[k]))
 
     return [result(k) for k in range(len(orders))]

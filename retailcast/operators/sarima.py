@@ -22,9 +22,10 @@ ORDER_GRID = tuple(
 # The errors of the regression on drivers, known as SARIMAX.
 SARIMAX_ORDER = Order(2, 0, 2, 1, 1, 1, SEASON)
 TOP_PARAMETERS = 15
+FIT_SUMMARY = ("model_order", "aic", "converged")
 
 _FIT_FIELDS = (
-    "model_order string, n_params int, n_used bigint, sigma2 double, "
+    "model_order string, n_params int, n_used bigint, sigma2 double, converged boolean, "
     "parameters array<struct<term_name: string, coefficient: double>>, path array<double>"
 )
 
@@ -40,7 +41,8 @@ def fit_orders(
 
     Returns one row per series and ``model_order`` with its likelihood, ``aic``, ``parameters``
     and ``path``, the forecast of the ``is_test`` rows from their regressors alone. A failed fit
-    has nulls there and stops nothing. All orders are scored on the same rows.
+    has nulls there and stops nothing, and one that ran out of steps is not ``converged``. All
+    orders are scored on the same rows.
     """
     lead_in = max(order.lead_in for order in orders)
     by_differencing = defaultdict(list)

@@ -46,12 +46,15 @@ def store_sarima_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_sarima_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast every store's holdout with its own best order, and write the errors."""
+    """Forecast every store's holdout with its own best order, and write orders and errors."""
     out, split = OutputFolder.at(spark, output_dir), _split(store_sales(spark, data_dir))
-    best = sarima.best_fits(sarima.fit_orders(split, PER_STORE), PER_STORE)
+    best = checkpoint(sarima.best_fits(sarima.fit_orders(split, PER_STORE), PER_STORE))
     forecasts = attach_paths(holdout_rows(split, PER_STORE), best, PER_STORE, ["model_order"])
     forecasts = out.write(RESULT, forecasts.withColumnRenamed("model_order", "best_order"))
-    out.write("scores", leaderboard(forecasts, PER_STORE, SARIMA_MODELS))
+    out.write_all(
+        best_orders=best.select(*PER_STORE, *sarima.FIT_SUMMARY),
+        scores=leaderboard(forecasts, PER_STORE, SARIMA_MODELS),
+    )
     return forecasts
 
 
@@ -65,6 +68,7 @@ def store_sarimax_forecast(
     forecasts = attach_paths(holdout_rows(split, PER_STORE), fits, PER_STORE, ["aic"])
     forecasts = out.write(RESULT, forecasts)
     out.write_all(
+        fits=fits.select(*PER_STORE, *sarima.FIT_SUMMARY),
         parameters=sarima.fitted_parameters(fits, PER_STORE),
         scores=leaderboard(forecasts, PER_STORE, SARIMAX_MODELS),
     )
