@@ -13,9 +13,10 @@ from retailcast import catalog
 from retailcast.plans.chain_stages import STAGES
 from retailcast.plans.full_run import run_stages
 from retailcast.plans.loading import ingest_exports
+from retailcast.settings import ChainSettings
 from retailcast.sources.outputs import RESULT, OutputFolder
-from retailcast.sources.schemas import DAILY_REPORT, DAILY_REPORT_WITH_STORE_CODES, SchemaError
-from retailcast.sources.tables import read_table
+from retailcast.sources.schemas import SchemaError
+from retailcast.sources.tables import STORE_CODES_SETTING, read_table
 from retailcast.streaming.csv_ingest import ExportLoader
 from retailcast.streaming.current_reports import ChainTotals, CurrentReports, ForecastErrorMonitor
 from retailcast.streaming.feed_audit import FeedAudit
@@ -35,15 +36,28 @@ _STREAMING_JOBS = {
     "forecast-errors": ForecastErrorMonitor,
     "feed-audit": FeedAudit,
 }
+# The options that set a field of ``ChainSettings``.
+_PERIOD_OPTIONS = {
+    "holdout": ("--holdout", "days on which models are compared"),
+    "horizon": ("--horizon", "days to forecast"),
+    "n_folds": ("--windows", "number of backtest windows"),
+    "fold_size": ("--window-days", "days in a backtest window"),
+}
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of at least 1")
+    return int(text)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    schema = DAILY_REPORT_WITH_STORE_CODES if args.store_codes else DAILY_REPORT
-    return run_stages(spark, args.input, args.output, args.stages, args.format, schema)
+    settings = ChainSettings(**{field: getattr(args, field) for field in _PERIOD_OPTIONS})
+    return run_stages(spark, args.input, args.output, args.stages, args.format, settings=settings)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lines = ingest_exports(args.input, OutputFolder(spark, args.output))
+    lines = ingest_exports(args.input, OutputFolder(spark, args.output), args.strict_headers)
     return lines.groupBy("line_status").count()
 
 
@@ -91,7 +105,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder for the stages' tables")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, metavar="STAGE")
     run.add_argument("--format", choices=("csv", "parquet"), help="default: by file extension")
-    run.add_argument("--store-codes", action="store_true", help="store ids are text, not numbers")
+    for field, (option, meaning) in _PERIOD_OPTIONS.items():
+        default = getattr(ChainSettings, field)
+        run.add_argument(
+            option, dest=field, type=_positive, default=default, help=f"{meaning} ({default})"
+        )
     run.set_defaults(action=_run)
 
     show = commands.add_parser("show", parents=[shared], help="print the tables of one stage")
@@ -101,6 +119,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", parents=[shared], help="load a folder of CSV exports")
     ingest.add_argument("--input", required=True, help="folder of CSV exports")
     ingest.add_argument("--output", required=True, help="folder for the loaded tables")
+    ingest.add_argument(
+        "--strict-headers", action="store_true", help="quarantine files with an unexpected header"
+    )
     ingest.set_defaults(action=_ingest)
 
     follow = commands.add_parser("follow", parents=[shared], help="run or resume a streaming job")
@@ -117,6 +138,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="data folder")
     query.add_argument("--output", help="folder for the result and any supporting tables")
     query.set_defaults(action=_query)
+
+    for command in (run, query):
+        command.add_argument(
+            "--store-codes",
+            action="append_const",
+            dest="conf",
+            const=f"{STORE_CODES_SETTING}=true",
+            help="store ids are text in every table, even those that look like numbers",
+        )
     return parser
 
 

@@ -1,26 +1,24 @@
 """Regression trees for one series. MLlib trains one model per call, not one per group."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from retailcast.settings import Boosting, Forest
+from retailcast.settings import Boosting
 
 
 class Tree(NamedTuple):
     """Nodes in parallel arrays, root first.
 
     A row moves to node ``child``, or to the one after it if its ``feature`` exceeds
-    ``threshold``. A leaf is its own child and has an infinite threshold. ``gain`` is the squared
-    error that a node's split removes.
+    ``threshold``. A leaf is its own child and has an infinite threshold.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     child: np.ndarray
     value: np.ndarray
-    gain: np.ndarray
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The leaf value for each column of ``features``."""
@@ -30,13 +28,8 @@ class Tree(NamedTuple):
             node = self.child[node] + (features[self.feature[node], rows] > self.threshold[node])
         return self.value[node]
 
-    def nodes(self) -> list[tuple]:
-        """Each node as (feature, threshold, left, right, value)."""
-        right = self.child + np.isfinite(self.threshold)
-        return list(zip(self.feature, self.threshold, self.child, right, self.value))
 
-
-def _grow(features: np.ndarray, order: np.ndarray, target: np.ndarray, depth: int | None) -> Tree:
+def _grow(features: np.ndarray, order: np.ndarray, target: np.ndarray, depth: int) -> Tree:
     """Split every node of a level at once, each at the exact point that removes the most error.
 
     ``order`` lists, per feature, the rows to learn from by ascending value. It is regrouped by
@@ -50,7 +43,7 @@ def _grow(features: np.ndarray, order: np.ndarray, target: np.ndarray, depth: in
         starts = np.cumsum(sizes) - sizes
         means = np.add.reduceat(target[order[0]], starts) / sizes
         if len(levels) == depth:
-            levels.append((0 * ids, np.full(len(ids), np.inf), ids, means, 0.0 * ids))
+            levels.append((0 * ids, np.full(len(ids), np.inf), ids, means))
             break
         node = np.repeat(np.arange(len(sizes)), sizes)
         n_left = np.arange(len(node)) - starts[node] + 1
@@ -69,7 +62,7 @@ def _grow(features: np.ndarray, order: np.ndarray, target: np.ndarray, depth: in
         slot = 2 * (np.cumsum(splits) - splits)
         first_id += len(sizes)
         child = np.where(splits, first_id + slot, ids)
-        levels.append((feature, threshold, child, means, gain * splits))
+        levels.append((feature, threshold, child, means))
 
         order, node = order[:, splits[node]], node[splits[node]]
         rows = order[0]
@@ -96,16 +89,3 @@ def boosted_trees(features: np.ndarray, target: np.ndarray, settings: Boosting)
         residuals = residuals - settings.learning_rate * tree.predict(features)
         yield tree._replace(value=offset + settings.learning_rate * tree.value)
         offset = 0.0
-
-
-def forest_trees(
-    features: np.ndarray, target: np.ndarray, settings: Forest, tree_numbers: Iterable[int]
-) -> Iterator[Tree]:
-    """Some trees of a forest (Breiman, 2001). A tree's bootstrap depends only on its number."""
-    order = np.argsort(features, axis=1, kind="stable")
-    for tree_no in tree_numbers:
-        rng = np.random.default_rng([settings.seed, tree_no])
-        draws = rng.integers(0, len(target), len(target))
-        copies = np.bincount(draws, minlength=len(target))
-        resampled = np.repeat(order, copies[order].ravel()).reshape(order.shape)
-        yield _grow(features, resampled, target, settings.max_depth)

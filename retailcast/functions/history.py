@@ -52,8 +52,20 @@ def history_features(value_back: Callable[[int], Column]) -> dict[str, Column]:
 
 
 def next_day_features(history: Column) -> dict[str, Column]:
-    """The lag and rolling features of the day that follows ``history``."""
-    return history_features(lambda n: from_end(history, n))
+    """The lag and rolling features of the day that follows ``history``.
+
+    These run once per series and step, so they are kept short rather than spelled out.
+    """
+
+    def deviation(mean: Column) -> Column:
+        squares = F.transform(F.slice(history, -STD_SPAN, STD_SPAN), lambda day: (day - mean) ** 2)
+        return F.when(mean.isNotNull(), F.sqrt(array_total(squares) / (STD_SPAN - 1)))
+
+    return {
+        **{f"lag_{n}": from_end(history, n) for n in LAGS},
+        **{f"roll_mean_{n}": mean_of_last(history, n) for n in MEAN_SPANS},
+        f"roll_std_{STD_SPAN}": evaluate_once(mean_of_last(history, STD_SPAN), deviation),
+    }
 
 
 def extend(history: Column, steps: Column | int, rule: Callable[[Column], Column]) -> Column:

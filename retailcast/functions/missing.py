@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(column: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def nan_to_null(column: str) -> Column:
     """A numeric column as double, with NaN as null so that aggregates skip it."""
-    return F.expr(f"nanvl(double({column}), NULL)")
+    return F.expr(f"nanvl(double({quoted(column)}), NULL)")
 
 
 def total(value: Column | str) -> Column:
@@ -19,3 +24,8 @@ def total(value: Column | str) -> Column:
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns) or "true")
+
+
+def all_finite(columns: Iterable[str]) -> Column:
+    """True where every column holds a number that is finite in single precision."""
+    return F.expr(" AND ".join(f"abs(float({name})) < float('inf')" for name in columns))

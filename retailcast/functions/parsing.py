@@ -19,19 +19,22 @@ def _matching(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A *{pattern} *\z"), text)
 
 
-def parse_double(text: Column) -> Column:
-    """ASCII digits with an optional sign, decimal point and exponent, if they fit a double."""
+def parse_double(text: Column, allow_overflow: bool = False) -> Column:
+    """ASCII digits with an optional sign, decimal point and exponent, if they fit a double.
+
+    With ``allow_overflow``, a number that does not fit is infinite instead of null.
+    """
     number = _matching(text, _DECIMAL).try_cast("double")
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    return number if allow_overflow else F.when(F.abs(number) <= sys.float_info.max, number)
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
+def parse_as(text: Column, data_type: DataType, allow_overflow: bool = False) -> Column:
     """Parse text as a ``yyyy-MM-dd`` date, an integer that fits ``data_type``, or a double."""
     if isinstance(data_type, DateType):
         return _matching(text, _ISO_DATE).try_cast(data_type)
     if isinstance(data_type, IntegralType):
         return _matching(text, _INTEGER).try_cast(data_type)
-    return parse_double(text)
+    return parse_double(text, allow_overflow)
 
 
 def is_blank(text: Column) -> Column:

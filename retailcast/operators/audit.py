@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retailcast.columns import CHAIN, DATE, REPORTED_SALES, STORE, STORE_DAY
 from retailcast.functions.calendar import date_fields, day_name
-from retailcast.functions.missing import total
+from retailcast.functions.missing import quoted, total
 from retailcast.functions.parsing import is_blank, parse_double
 from retailcast.functions.windows import position
 from retailcast.operators.calendar import with_holidays
@@ -28,13 +28,22 @@ _SUMMARY_SUBJECTS = {
 }
 
 
-def table_profile(rows: DataFrame) -> DataFrame:
-    """One row with a table's shape, its date range and a map of ``null_counts`` by column."""
-    null_counts = [F.struct(F.lit(name), F.count_if(F.isnull(name))) for name in rows.columns]
-    return rows.agg(
+def shape_of(rows: DataFrame) -> list[Column]:
+    """Aggregates that give a table's ``row_count``, ``column_count`` and ``column_names``."""
+    return [
         F.count("*").alias("row_count"),
         F.lit(len(rows.columns)).alias("column_count"),
         F.lit(",".join(rows.columns)).alias("column_names"),
+    ]
+
+
+def table_profile(rows: DataFrame) -> DataFrame:
+    """One row with a table's shape, its date range and a map of ``null_counts`` by column."""
+    null_counts = [
+        F.struct(F.lit(name), F.count_if(F.isnull(quoted(name)))) for name in rows.columns
+    ]
+    return rows.agg(
+        *shape_of(rows),
         F.min(DATE).alias("first_date"),
         F.max(DATE).alias("last_date"),
         F.count_distinct(DATE).alias("distinct_dates"),

@@ -1,6 +1,7 @@
-"""Describe and score walk-forward backtests."""
+"""Lay out, run and score walk-forward backtests."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from retailcast.columns import DATE, Keys
 from retailcast.functions.windows import in_date_order, rows_back
 from retailcast.operators.baselines import with_baseline
-from retailcast.operators.scoring import error_metrics
+from retailcast.operators.pooled_trees import TrainingSet
+from retailcast.operators.scoring import error_metrics, on_shared_rows
 from retailcast.operators.splits import with_test_fold
-from retailcast.settings import FOLD_SIZE, N_FOLDS, SEASON
+from retailcast.runtime import in_parallel
+from retailcast.settings import FOLD_SIZE, N_FOLDS, SEASON, Boosting
 
 MODEL_AND_BASELINE = {"model_": "forecast", "baseline_": "baseline"}
 
@@ -35,15 +38,31 @@ def fold_layout(
     )
 
 
+def walk_forward(
+    rows: DataFrame, training: TrainingSet, n_folds: int, boosting: Boosting
+) -> DataFrame:
+    """Forecast the rows of each ``fold_no`` by trees boosted afresh on the periods before it.
+
+    The folds share one encoded copy of the rows, and are fitted side by side.
+    """
+
+    def forecast_fold(fold_no: int) -> DataFrame:
+        model = training.fit(boosting, before=fold_no)
+        return model.predict(rows.where(F.col("fold_no") == fold_no))
+
+    folds = in_parallel(rows.sparkSession, forecast_fold, range(1, n_folds + 1))
+    return reduce(DataFrame.unionByName, folds)
+
+
 def fold_scores(tested: DataFrame, keys: Keys, forecasts: Mapping[str, str]) -> DataFrame:
     """Errors per series and fold. ``forecasts`` maps a prefix for the metrics to each column."""
-    return tested.groupBy(*keys, "fold_no").agg(
-        F.format_string("Window_%d", "fold_no").alias("window_name"),
-        *(
-            metric
-            for prefix, column in forecasts.items()
-            for metric in error_metrics(column, prefix=prefix)
-        ),
+    errors = [
+        metric
+        for prefix, column in forecasts.items()
+        for metric in error_metrics(column, prefix=prefix)
+    ]
+    return on_shared_rows(tested, [*keys, "fold_no"], forecasts.values(), F.struct(*errors)).select(
+        *keys, "fold_no", F.format_string("Window_%d", "fold_no").alias("window_name"), "errors.*"
     )
 
 

@@ -1,5 +1,6 @@
 """Smoothing, differences and model inputs. No feature of a day uses that day's own sales."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,10 @@ from retailcast.functions.parsing import parse_double
 from retailcast.functions.windows import position, rolling, rows_back
 from retailcast.settings import LAGS, MEAN_SPANS, SEASON, STD_SPAN, WARM_UP
 
+IS_FINITE = "is_finite"
+
+log = logging.getLogger(__name__)
+
 
 def with_moving_averages(
     series: DataFrame, keys: Keys, value: str = SALES, spans: Sequence[int] = MEAN_SPANS
@@ -56,6 +61,16 @@ def feature_matrix(daily: DataFrame, keys: Keys) -> DataFrame:
     return usable.select(*keys, DATE, SALES, *FEATURES)
 
 
+def trainable_rows(rows: DataFrame) -> DataFrame:
+    """Keep the rows flagged ``IS_FINITE``, and warn of how many others there are.
+
+    No tree can learn from infinite sales or features, and one such report must not stop all series.
+    """
+    if n_left_out := rows.where(~F.col(IS_FINITE)).count():
+        log.warning("%d rows with an infinite value are left out of training", n_left_out)
+    return rows.where(IS_FINITE).drop(IS_FINITE)
+
+
 def as_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make ``columns`` doubles. Text that is not a number becomes null, and so does NaN."""
     types = dict(rows.dtypes)

@@ -1,10 +1,7 @@
-"""One tree model shared by any number of series, trained across the cluster by MLlib."""
+"""One tree model for any number of series, or for the chain alone, trained by MLlib."""
 
 import dataclasses
-import json
-import math
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -17,139 +14,136 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcast.columns import FEATURES, HISTORY_FEATURES, SALES
-from retailcast.functions.missing import all_present
-from retailcast.functions.trees import TREES, sum_of_trees
-from retailcast.runtime import checkpoint
+from retailcast.columns import FEATURES, HISTORY_FEATURES, PER_STORE, SALES, Keys
+from retailcast.functions.missing import all_finite, all_present
+from retailcast.operators.features import IS_FINITE, trainable_rows
+from retailcast.runtime import broadcast_if_small, checkpoint
 from retailcast.settings import Boosting, Forest
 from retailcast.sources import files
 
-MAX_BINS = 32
-# MLlib exchanges a histogram for every open node, so each further level doubles a forest's cost.
-POOLED_FOREST = Forest(max_depth=6)
+# MLlib samples its split points and bootstraps per partition, so their number is part of the model.
+PARTITIONS_SETTING = "spark.retailcast.trainingPartitions"
+DEFAULT_PARTITIONS = 4
+TOP_FEATURES = 15
+SCALE = "series_scale"
 
-_MLLIB_MAX_DEPTH = 30
-# The histograms that a task fills at once: few enough to stay in the processor's cache.
-_HISTOGRAM_MB = 16
-# Training runs hundreds of short stages. Below the first size a task is mostly overhead; above
-# the second its rows get heavy to cache.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 40_000, 1_000_000
+_LEVEL = "roll_mean_28"
+# The memory for the histograms that a task fills in one pass over its rows.
+_HISTOGRAM_MB = 64
 _ENSEMBLES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
-_LISTING_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|(Else)|Predict: (\S+)")
+
+
+def _at_least_one(level: Column) -> Column:
+    """Single precision hides the last bits of a sum, which depend on the order of adding."""
+    return F.greatest(F.abs(level), F.lit(1.0)).cast("float")
 
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """What a pooled model predicts from what, and how series of different size are aligned.
+    """What a model predicts from what, and how series of different size are aligned.
 
-    With ``level``, the target and the ``relative`` features are divided by that feature, so that
-    small and large series share their splits. The level comes from a series' own past: it cannot
-    leak, and it exists for series that training never saw.
+    With ``scaled_by``, each series' target and ``relative`` features are divided by the mean size
+    of its training targets, so that small and large series share their splits. A series that
+    training never saw is scaled by its mean over the previous four weeks instead.
     """
 
     features: Sequence[str] = FEATURES
     target: str = SALES
-    level: str | None = "roll_mean_28"
+    scaled_by: Keys = PER_STORE
     relative: Sequence[str] = HISTORY_FEATURES
     non_negative: bool = False
 
-    def columns(self) -> dict[str, Column]:
-        """The features as columns of a DataFrame."""
-        return {name: F.col(name) for name in self.features}
+    def scales(self, train: DataFrame) -> DataFrame | None:
+        """One ``SCALE`` per series of ``train``; None if nothing is scaled."""
+        if not self.scaled_by:
+            return None
+        size = F.avg(F.when(all_finite([self.target]), F.abs(self.target)))
+        scales = checkpoint(train.groupBy(*self.scaled_by).agg(_at_least_one(size).alias(SCALE)))
+        return broadcast_if_small(scales, scales.count())
 
-    def scale(self, inputs: Mapping[str, Column]) -> Column:
-        """What the target is divided by; at least 1."""
-        return F.greatest(F.abs(inputs[self.level]), F.lit(1.0)) if self.level else F.lit(1.0)
+    def with_scale(self, rows: DataFrame, scales: DataFrame | None) -> DataFrame:
+        """Add each row's ``SCALE``, null for an unseen series, unless the rows already have it."""
+        if scales is None or SCALE in rows.columns:
+            return rows
+        return rows.join(scales, list(self.scaled_by), "left").select(*rows.columns, SCALE)
 
-    def encode(self, inputs: Mapping[str, Column]) -> Column:
-        """The features as the array that the model sees.
+    @property
+    def divisor(self) -> Column:
+        """What the target of a row from ``with_scale`` is divided by."""
+        return F.coalesce(SCALE, _at_least_one(F.col(_LEVEL))) if self.scaled_by else F.lit(1.0)
 
-        Single precision hides the last bits of a sum, which depend on the order of adding.
-        """
-        scale, divided = self.scale(inputs), set(self.relative) - {self.level}
-        values = (inputs[n] / scale if n in divided else inputs[n] for n in self.features)
-        return F.array(*values).cast("array<float>")
+    def vector(self) -> Column:
+        """The features of such a row as the model sees them, with 0 for a missing one."""
+        divisor = self.divisor
+        values = (F.col(n) / divisor if n in self.relative else F.col(n) for n in self.features)
+        return array_to_vector(F.array(*map(F.zeroifnull, values)).cast("array<float>"))
 
-    def decode(self, prediction: Column, inputs: Mapping[str, Column]) -> Column:
-        """The model's prediction in the target's own units."""
-        forecast = prediction * self.scale(inputs)
-        return F.greatest(forecast, F.lit(0.0)) if self.non_negative else forecast
+    def label(self) -> Column:
+        """The target of such a row as the model sees it."""
+        return (F.col(self.target) / self.divisor).cast("float")
 
-    def examples(self, rows: DataFrame) -> DataFrame:
-        """Each row's encoded ``features``, its scaled target as ``label``, and its ``scale``.
-
-        A row with an infinite value is left out, because MLlib would reject all rows for it.
-        """
-        inputs = self.columns()
-        scale = self.scale(inputs)
-        return rows.select(
-            self.encode(inputs).alias("features"),
-            (F.col(self.target) / scale).cast("float").alias("label"),
-            scale.cast("float").alias("scale"),
-        ).where("greatest(array_max(features), -array_min(features), abs(label)) < float('inf')")
-
-
-def _as_vectors(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("features")))
-
-
-def _tree_nodes(listing: str, weight: float) -> list[dict]:
-    """One weighted tree in the layout of ``TREES``, from MLlib's depth-first listing of it."""
-    nodes, unfinished = [], []
-    for feature, threshold, is_else, prediction in _LISTING_LINE.findall(listing):
-        here = len(nodes)
-        if is_else:
-            unfinished.pop()["right"] = here
-        elif prediction:
-            nodes.append({"left": here, "right": here, "value": weight * float(prediction)})
-        else:
-            nodes.append({"feature": int(feature), "threshold": float(threshold), "left": here + 1})
-            unfinished.append(nodes[here])
-    return nodes
+    def is_finite(self) -> Column:
+        """Whether a row can be trained on."""
+        return all_finite([*self.features, self.target]).alias(IS_FINITE)
 
 
 @dataclass(frozen=True)
 class PooledModel:
-    """A trained ensemble and its inputs. ``ensemble`` is None if there was nothing to train on."""
+    """A trained ensemble with all that applying or reproducing it takes.
+
+    ``ensemble`` is None if there was nothing to train on.
+    """
 
     inputs: ModelInputs
+    scales: DataFrame | None
+    n_partitions: int
     ensemble: GBTRegressionModel | RandomForestRegressionModel | None
 
+    def with_scale(self, rows: DataFrame) -> DataFrame:
+        """Look the series' scales up once, for rows that will be predicted again and again."""
+        return self.inputs.with_scale(rows, self.scales)
+
     def predict(self, rows: DataFrame, name: str = "forecast") -> DataFrame:
         """Add the forecast as column ``name``. It is null where a feature is missing."""
         if self.ensemble is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        filled = {feature: F.zeroifnull(feature) for feature in self.inputs.features}
-        vectors = _as_vectors(rows.withColumn("features", self.inputs.encode(filled)))
-        forecast = self.inputs.decode(F.col("prediction"), filled)
-        return (
-            self.ensemble.transform(vectors)
-            .withColumn(name, F.when(all_present(self.inputs.features), forecast))
-            .drop("features", "prediction")
+        vectors = self.with_scale(rows).withColumn("features", self.inputs.vector())
+        forecast = F.col("prediction") * self.inputs.divisor
+        if self.inputs.non_negative:
+            forecast = F.greatest(forecast, F.lit(0.0))
+        return self.ensemble.transform(vectors).select(
+            *rows.columns, F.when(all_present(self.inputs.features), forecast).alias(name)
         )
 
-    def expression(self, inputs: Mapping[str, Column]) -> Column:
-        """A boosted model's forecast from feature expressions, for ``recursive_forecast``."""
-        if self.ensemble is None:
-            return F.lit(None).cast("double")
-        listings = re.split(r"Tree \d+", self.ensemble.toDebugString)[1:]
-        nodes = list(map(_tree_nodes, listings, self.ensemble.treeWeights))
-        trees = F.from_json(F.lit(json.dumps(nodes)), TREES)
-        prediction = sum_of_trees(trees, self.inputs.encode(inputs), self.ensemble.getMaxDepth())
-        return self.inputs.decode(prediction, inputs)
-
     def learning_curve(self, rows: DataFrame) -> list[float] | None:
         """A boosted model's mean absolute error on ``rows`` after each of its trees."""
-        examples = self.inputs.examples(rows).withColumnRenamed("scale", "weight")
+        examples = self.with_scale(rows).select(
+            self.inputs.vector().alias("features"),
+            self.inputs.label().alias("label"),
+            self.inputs.divisor.alias("weight"),
+            self.inputs.is_finite(),
+        )
+        examples = trainable_rows(examples)
         mean_scale = examples.agg(F.avg("weight")).first()[0]
         if self.ensemble is None or mean_scale is None:
             return None
-        errors = self.ensemble.evaluateEachIteration(_as_vectors(examples), "absolute")
+        errors = self.ensemble.evaluateEachIteration(examples, "absolute")
         return [error * mean_scale for error in errors]
 
+    def importances(self, spark: SparkSession, n: int = TOP_FEATURES) -> DataFrame:
+        """The ``n`` features with the largest share of error reduction; none if no tree splits."""
+        shares = self.ensemble.featureImportances.toArray().tolist() if self.ensemble else []
+        ranked = sorted(zip(self.inputs.features, shares), key=lambda pair: (-pair[1], pair[0]))
+        rows = [(rank, *pair) for rank, pair in enumerate(ranked[:n], start=1) if any(shares)]
+        return spark.createDataFrame(
+            rows, "importance_rank int, feature_name string, importance double"
+        )
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the ensemble with its feature list and scaling in the new folder ``path``."""
-        record = {"inputs": dataclasses.asdict(self.inputs)}
+        record = {"inputs": dataclasses.asdict(self.inputs), "n_partitions": self.n_partitions}
+        if self.scales is not None:
+            self.scales.write.parquet(f"{path}/scales")
         if self.ensemble is not None:
             self.ensemble.write().session(spark).save(f"{path}/ensemble")
             record["ensemble"] = type(self.ensemble).__name__
@@ -161,80 +155,95 @@ class PooledModel:
         record = files.read_json(spark, f"{path}/model.json")
         if record is None:
             raise FileNotFoundError(f"{path} holds no completely saved model")
-        lists = {name: tuple(record["inputs"][name]) for name in ("features", "relative")}
-        inputs = ModelInputs(**record["inputs"] | lists)
-        if "ensemble" not in record:
-            return cls(inputs, None)
-        reader = _ENSEMBLES[record["ensemble"]].read().session(spark)
-        return cls(inputs, reader.load(f"{path}/ensemble"))
+        lists = {n: tuple(record["inputs"][n]) for n in ("features", "scaled_by", "relative")}
+        inputs, scales, ensemble = ModelInputs(**record["inputs"] | lists), None, None
+        if inputs.scaled_by:
+            scales = spark.read.parquet(f"{path}/scales")
+            scales = broadcast_if_small(scales, scales.count())
+        if "ensemble" in record:
+            ensemble = _ENSEMBLES[record["ensemble"]].read().session(spark).load(f"{path}/ensemble")
+        return cls(inputs, scales, record["n_partitions"], ensemble)
 
 
 def _estimator(settings: Boosting | Forest) -> GBTRegressor | RandomForestRegressor:
     shared = {
         "weightCol": "weight",
         "featureSubsetStrategy": "all",
-        "maxBins": MAX_BINS,
+        "maxBins": settings.max_bins,
+        "maxDepth": settings.max_depth,
         "seed": settings.seed,
     }
     if isinstance(settings, Forest):
         return RandomForestRegressor(
-            numTrees=settings.n_trees,
-            maxDepth=settings.max_depth or _MLLIB_MAX_DEPTH,
-            maxMemoryInMB=_HISTOGRAM_MB,
-            **shared,
+            numTrees=settings.n_trees, maxMemoryInMB=_HISTOGRAM_MB, **shared
         )
     # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
     return GBTRegressor(
-        maxIter=settings.n_rounds,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate / 2,
-        lossType="squared",
-        **shared,
+        maxIter=settings.n_rounds, stepSize=settings.learning_rate / 2, lossType="squared", **shared
     )
 
 
-def _weighted_examples(train: DataFrame, inputs: ModelInputs) -> DataFrame:
-    """Weight rows alike, but for those below the typical level, which count by their size.
-
-    A series near zero has wild ratios, and a huge one huge errors. This way neither can take over.
-    """
-    examples, weight = inputs.examples(train), F.lit(1.0)
-    if inputs.level:
-        typical = examples.agg(F.exp(F.avg(F.log("scale"))).cast("float")).scalar()
-        weight = F.pow(F.least(F.col("scale") / typical, weight), 2)
-    return examples.select("features", "label", weight.alias("weight"))
+@dataclass(frozen=True)
+class TrainingSet:
+    """Rows that are encoded and laid out once, for any number of fits."""
 
+    inputs: ModelInputs
+    scales: DataFrame | None
+    n_partitions: int
+    examples: DataFrame
 
-def _merge_equal_features(examples: DataFrame) -> DataFrame:
-    """Under squared error, such rows act as one with their mean label and their summed weight.
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        inputs: ModelInputs = ModelInputs(),
+        period: Column | None = None,
+        merge_equal: bool = False,
+        n_partitions: int | None = None,
+    ) -> "TrainingSet":
+        """Encode ``rows``, whose features must be complete. All rows weigh the same.
+
+        ``period`` numbers the rows in time from 0, for fits that stop before some period. Scales
+        come from period 0 alone, so that they are known to every fit.
+
+        With ``merge_equal``, rows with equal features become one with their mean target and their
+        number as its weight. Under squared error that is equivalent for boosting, and much cheaper
+        on sparse series. It does not suit a forest, which resamples single rows.
+
+        ``n_partitions`` defaults to the session's ``PARTITIONS_SETTING``. Rows are laid out by
+        value, so a model depends on that number, but not on cores or on the input's partitioning.
+        """
+        n_partitions = n_partitions or int(
+            rows.sparkSession.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS))
+        )
+        period = F.lit(0) if period is None else period
+        scales = inputs.scales(rows.where(period == 0))
+        examples = inputs.with_scale(rows, scales).select(
+            inputs.vector().alias("features"),
+            inputs.label().alias("label"),
+            F.lit(1.0).alias("weight"),
+            period.alias("period"),
+            inputs.is_finite(),
+        )
+        if merge_equal:
+            examples = examples.groupBy("features", "period", IS_FINITE).agg(
+                F.avg("label").cast("float").alias("label"), F.sum("weight").alias("weight")
+            )
+        by_value = ("features", "label")
+        laid_out = examples.repartition(n_partitions, *by_value).sortWithinPartitions(
+            F.xxhash64(*by_value), *by_value
+        )
+        return cls(inputs, scales, n_partitions, trainable_rows(checkpoint(laid_out)))
 
-    Sparse series repeat themselves a lot, and every training pass gets that much cheaper.
-    """
-    return examples.groupBy("features").agg(
-        F.expr("float(sum(label * weight) / sum(weight)) AS label"),
-        F.expr("float(sum(weight)) AS weight"),
-    )
+    def fit(self, settings: Boosting | Forest = Boosting(), before: int = 1) -> PooledModel:
+        """Train a model on the rows of the periods ``before`` the given one."""
+        examples = self.examples.where(F.col("period") < before)
+        ensemble = None if examples.isEmpty() else _estimator(settings).fit(examples)
+        return PooledModel(self.inputs, self.scales, self.n_partitions, ensemble)
 
 
 def fit_pooled(
     train: DataFrame, inputs: ModelInputs = ModelInputs(), settings: Boosting | Forest = Boosting()
 ) -> PooledModel:
     """Train one model on all rows of ``train``, whose features must be complete."""
-    examples = _weighted_examples(train, inputs)
-    # A forest resamples single rows, so only boosting may merge them.
-    if isinstance(settings, Boosting):
-        examples = _merge_equal_features(examples)
-    examples = checkpoint(examples)
-    n_rows = examples.count()
-    if n_rows == 0:
-        return PooledModel(inputs, None)
-
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
-    )
-    # MLlib draws its samples by position. Laying rows out by value makes them, and so the model,
-    # independent of how the input happened to be partitioned.
-    by_value = examples.columns
-    laid_out = examples.repartition(n_tasks, *by_value).sortWithinPartitions(*by_value)
-    return PooledModel(inputs, _estimator(settings).fit(checkpoint(_as_vectors(laid_out))))
+    return TrainingSet.of(train, inputs).fit(settings)

@@ -1,10 +1,10 @@
 """Multi-day forecasts in which each day's prediction feeds the features of the days after it.
 
-A series is reduced to one row holding its last four weeks. One expression then extends that row
-step by step, so the horizon adds neither shuffles nor stages, and all series advance together.
+A series is reduced to one row holding its last four weeks. The model then extends that row step by
+step, so the horizon adds no shuffles, and all series advance together.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +21,13 @@ from retailcast.functions.history import (
 from retailcast.functions.windows import rows_after, series_length
 from retailcast.operators.baselines import NAIVE, ROLLING_MEAN, SEASONAL_NAIVE
 from retailcast.operators.calendar import with_future_days
+from retailcast.runtime import checkpoint
 from retailcast.settings import HORIZON, SEASON, WARM_UP
 
-# A model, as an expression of its inputs by name.
-Predictor = Callable[[Mapping[str, Column]], Column]
+# A model: it adds the column ``forecast`` to rows that hold its inputs.
+Predictor = Callable[[DataFrame], DataFrame]
+
+_STEPS_PER_CHECKPOINT = 5
 
 
 def series_tails(
@@ -140,18 +143,24 @@ def revise_outlook(
 def recursive_forecast(origins: DataFrame, keys: Keys, predict: Predictor) -> DataFrame:
     """One row per day of each origin's outlook, with its ``forecast`` and the inputs behind it."""
     known = _outlook_fields(origins)
-
-    def predict_next(history: Column) -> Column:
-        day = F.get("outlook", F.size(history) - WARM_UP)
-        return predict(next_day_features(history) | {name: day[name] for name in known})
-
-    paths = origins.withColumn("path", extend(F.col("history"), F.size("outlook"), predict_next))
+    features = next_day_features(F.col("history"))
+    day = F.get("outlook", F.size("history") - WARM_UP)
+    inputs = features | {name: day[name] for name in known}
+    extended = F.concat("history", F.array("forecast")).alias("history")
+    unchanged = origins.drop("history").columns
+
+    paths = checkpoint(origins)
+    horizon = paths.agg(F.max(F.size("outlook"))).first()[0] or 0
+    for step_no in range(1, horizon + 1):
+        paths = predict(paths.withColumns(inputs)).select(*unchanged, extended)
+        if step_no % _STEPS_PER_CHECKPOINT == 0:
+            paths = checkpoint(paths)
     days = _one_row_per_day(paths).selectExpr(
         *keys,
         "step_no",
         "forecast_date",
-        f"element_at(path, {WARM_UP} + step_no) AS forecast",
-        f"slice(path, step_no, {WARM_UP}) AS before",
+        f"element_at(history, {WARM_UP} + step_no) AS forecast",
+        f"slice(history, step_no, {WARM_UP}) AS history",
         *known,
     )
-    return days.withColumns(next_day_features(F.col("before"))).drop("before")
+    return days.withColumns(features).drop("history")

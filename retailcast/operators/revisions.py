@@ -38,19 +38,19 @@ def unkeyed_messages(feed: DataFrame) -> DataFrame:
     return feed.where(~all_present(STORE_DAY))
 
 
-def keep_newest(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """Add ``messages`` to the stored ones. Where both have a store-day, the newer one stays."""
-    grain = list(STORE_DAY)
-    contested = stored.join(messages, grain, "left_semi").unionByName(messages)
-    return stored.join(messages, grain, "left_anti").unionByName(latest_messages(contested))
-
-
-def apply_reports(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """Let each of ``reports`` replace the stored rows of its store-day, noting ``row_action``."""
-    grain = list(STORE_DAY)
-    known = stored.select(*grain, F.lit("replaced").alias("row_action")).distinct()
-    applied = reports.join(known, grain, "left").fillna({"row_action": "inserted"})
-    return stored.join(reports, grain, "left_anti").unionByName(applied.select(*stored.columns))
+def newer_messages(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Those of ``messages`` that are newer than the stored message of their store-day, if any."""
+    place = F.struct(*MESSAGE_ORDER)
+    rivals = stored.select(*STORE_DAY, place.alias("rival"))
+    contested = messages.join(rivals, list(STORE_DAY), "left")
+    return contested.where(F.isnull("rival") | (place > F.col("rival"))).drop("rival")
+
+
+def with_row_action(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """Give ``reports`` the stored columns, noting whether each is 'replaced' or 'inserted'."""
+    known = stored.select(*STORE_DAY, F.lit("replaced").alias("row_action")).distinct()
+    applied = reports.join(known, list(STORE_DAY), "left").fillna({"row_action": "inserted"})
+    return applied.select(*stored.columns)
 
 
 def refreshed_features(stored: DataFrame, feed: DataFrame) -> DataFrame:

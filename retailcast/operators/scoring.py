@@ -1,12 +1,13 @@
 """Pair forecasts with actuals, measure their errors and rank the methods."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.columns import Keys
 from retailcast.functions.metrics import METRICS, RANK_DECIMALS
+from retailcast.functions.missing import all_present
 from retailcast.operators.ranking import with_rank_in_series
 
 STANDARD_METRICS = ("mae", "rmse", "mape_pct")
@@ -34,13 +35,30 @@ def attach_paths(
     return holdout.join(steps, [*keys, "step_no"], "left").drop("step_no")
 
 
+def on_shared_rows(
+    forecasts: DataFrame, keys: Keys, columns: Iterable[str], errors: Column
+) -> DataFrame:
+    """Aggregate ``errors`` per group, over the rows that all the forecast ``columns`` cover.
+
+    Errors on different days cannot be compared. A model that failed for a whole group does not
+    keep the others from being scored.
+    """
+    covered = F.array(*(all_present(["actual", column]) for column in columns)).alias("covered")
+    fullest = F.struct(F.size(F.array_remove("covered", False)), "covered")
+    by_coverage = forecasts.groupBy(*keys, covered).agg(errors.alias("errors"))
+    if not keys:
+        nothing = forecasts.limit(0).agg(F.array().alias("covered"), errors.alias("errors"))
+        by_coverage = by_coverage.union(nothing)
+    return by_coverage.groupBy(*keys).agg(F.max_by("errors", fullest).alias("errors"))
+
+
 def score(
     forecasts: DataFrame,
     keys: Keys,
     models: Mapping[str, str],
     metrics: Sequence[str] = STANDARD_METRICS,
 ) -> DataFrame:
-    """One row of errors per group and ``model_name``, in a single pass.
+    """One row of errors per group and ``model_name``, all on the same rows, in a single pass.
 
     ``models`` maps each model's name to the column that holds its forecast of ``actual``.
     """
@@ -52,7 +70,8 @@ def score(
         )
         for name, column in models.items()
     ]
-    return forecasts.groupBy(*keys).agg(F.inline(F.array(*scores)))
+    shared = on_shared_rows(forecasts, keys, models.values(), F.array(*scores))
+    return shared.select(*keys, F.inline("errors"))
 
 
 def rank_by_mae(

@@ -1,37 +1,20 @@
-"""Tree models that each belong to one series, such as the chain, a store or one fold of either.
+"""A separate boosted model for each of many series, which MLlib does not offer.
 
-For one model shared by many series, see ``pooled_trees``.
+For one model, shared by many series or of the chain alone, see ``pooled_trees``.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.columns import DATE, FEATURES, SALES, Keys
-from retailcast.estimators.trees import boosted_trees, forest_trees
-from retailcast.functions.trees import TREES, sum_of_trees
+from retailcast.estimators.trees import boosted_trees
+from retailcast.functions.missing import all_finite
+from retailcast.operators.features import IS_FINITE, trainable_rows
 from retailcast.operators.per_series import Record, SeriesArrays, fit_each, withhold
-from retailcast.operators.ranking import with_rank_in_series
-from retailcast.settings import Boosting, Forest
-
-TOP_FEATURES = 15
-TREES_PER_GROUP = 10
-
-
-def _train_and_test(
-    arrays: SeriesArrays, features: Sequence[str], target: str
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Training features, training target and test features.
-
-    Values are rounded to finite single precision. Otherwise the last bit of a daily total, which
-    depends on the order of summing, could decide between equally good splits.
-    """
-    rounded = np.array([arrays[name] for name in (*features, target)], np.float32)
-    matrix = np.nan_to_num(rounded).astype(float)
-    train, test = matrix[:, ~arrays["is_test"]], matrix[:, arrays["is_test"]]
-    return np.ascontiguousarray(train[:-1]), train[-1], test[:-1]
+from retailcast.settings import Boosting
 
 
 def boosting_forecasts(
@@ -45,99 +28,17 @@ def boosting_forecasts(
     """Boost trees on each series' training rows, and give the ``forecast`` of its test dates."""
 
     def fit_and_predict(arrays: SeriesArrays) -> Iterator[Record]:
-        train, outcome, test = _train_and_test(arrays, features, target)
-        if len(outcome) >= min_train and test.size:
-            forecasts = sum(tree.predict(test) for tree in boosted_trees(train, outcome, settings))
+        # In single precision, the last bit of a daily total, which depends on the order of
+        # summing, cannot decide between equally good splits.
+        matrix = np.array([arrays[name] for name in (*features, target)], np.float32).astype(float)
+        train, test = matrix[:, ~arrays["is_test"]], matrix[:-1, arrays["is_test"]]
+        if train.shape[1] >= min_train and test.size:
+            trees = boosted_trees(np.ascontiguousarray(train[:-1]), train[-1], settings)
+            forecasts = sum(tree.predict(test) for tree in trees)
             for date, forecast in zip(arrays[DATE][arrays["is_test"]].tolist(), forecasts):
                 yield {DATE: date, "forecast": forecast}
 
+    flagged = split.withColumn(IS_FINITE, F.col("is_test") | all_finite([*features, target]))
+    rows = withhold(trainable_rows(flagged), target)
     inputs, returns = [*features, target, "is_test"], f"{DATE} date, forecast double"
-    return fit_each(withhold(split, target), keys, inputs, fit_and_predict, returns)
-
-
-def fit_boosters(
-    rows: DataFrame,
-    keys: Keys,
-    features: Sequence[str] = FEATURES,
-    target: str = SALES,
-    settings: Boosting = Boosting(),
-) -> DataFrame:
-    """Boost trees on all rows of each series. Returns its ``last_date`` and the ``trees``."""
-
-    def fit(arrays: SeriesArrays) -> Iterator[Record]:
-        train, outcome, _ = _train_and_test(arrays, features, target)
-        trees = [tree.nodes() for tree in boosted_trees(train, outcome, settings)]
-        yield {"last_date": arrays[DATE][-1].item(), "trees": trees}
-
-    inputs, returns = [*features, target, "is_test"], f"last_date date, trees {TREES}"
-    return fit_each(rows.withColumn("is_test", F.lit(False)), keys, inputs, fit, returns)
-
-
-def booster_prediction(
-    inputs: Mapping[str, Column],
-    features: Sequence[str] = FEATURES,
-    settings: Boosting = Boosting(),
-) -> Column:
-    """Apply the row's ``trees`` from ``fit_boosters`` to the feature expressions in ``inputs``."""
-    values = F.array(*(inputs[name] for name in features)).cast("array<float>")
-    return sum_of_trees(F.col("trees"), values, settings.max_depth)
-
-
-def grow_forests(
-    split: DataFrame,
-    keys: Keys,
-    features: Sequence[str] = FEATURES,
-    target: str = SALES,
-    settings: Forest = Forest(),
-) -> DataFrame:
-    """Grow a forest on each series' training rows, in groups of trees that run as separate tasks.
-
-    Returns one row per group, for ``forest_forecasts`` and ``forest_importances`` to combine.
-    """
-
-    def grow(arrays: SeriesArrays) -> Iterator[Record]:
-        train, outcome, test = _train_and_test(arrays, features, target)
-        if not len(outcome):
-            return
-        numbers = range(settings.n_trees)[arrays["first_tree"][0] :][:TREES_PER_GROUP]
-        forecasts, shares = np.zeros(test.shape[1]), np.zeros(len(features))
-        for tree in forest_trees(train, outcome, settings, numbers):
-            forecasts += tree.predict(test) / settings.n_trees
-            if tree.gain.any():
-                shares += np.bincount(tree.feature, tree.gain, len(features)) / tree.gain.sum()
-        dates = arrays[DATE][arrays["is_test"]].tolist()
-        yield {"forecasts": list(zip(dates, forecasts)), "shares": list(zip(features, shares))}
-
-    first_trees = F.lit(list(range(0, settings.n_trees, TREES_PER_GROUP)))
-    return fit_each(
-        withhold(split, target).withColumn("first_tree", F.explode(first_trees)),
-        [*keys, "first_tree"],
-        [*features, target, "is_test"],
-        grow,
-        f"forecasts array<struct<{DATE}: date, part: double>>, "
-        "shares array<struct<feature_name: string, part: double>>",
-    )
-
-
-def forest_forecasts(forests: DataFrame, keys: Keys) -> DataFrame:
-    """The ``forecast`` of each test date: the mean over the series' trees."""
-    parts = forests.select(*keys, F.inline("forecasts"))
-    return parts.groupBy(*keys, DATE).agg(F.sum("part").alias("forecast"))
-
-
-def forest_importances(forests: DataFrame, keys: Keys, n: int = TOP_FEATURES) -> DataFrame:
-    """Each forest's ``n`` features with the largest mean share of a tree's error reduction."""
-    shares = (
-        forests.select(*keys, F.inline("shares"))
-        .groupBy(*keys, "feature_name")
-        .agg(F.sum("part").alias("summed"))
-        .withColumn(
-            "importance", F.try_divide("summed", F.sum("summed").over(Window.partitionBy(*keys)))
-        )
-        .where(F.isnotnull("importance"))
-    )
-    order = [F.desc("importance"), F.asc("feature_name")]
-    ranked = with_rank_in_series(shares, keys, order, "importance_rank")
-    return ranked.where(F.col("importance_rank") <= n).select(
-        *keys, "importance_rank", "feature_name", "importance"
-    )
+    return fit_each(rows, keys, inputs, fit_and_predict, returns)

@@ -49,17 +49,6 @@ def with_test_fold(
     ).drop("_after", "_length")
 
 
-def expand_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
-    """Repeat each row of ``with_test_fold`` for every fold that uses it, flagging ``is_test``."""
-    first_use = F.coalesce("_tested_in", F.lit(1))
-    return (
-        rows.withColumnRenamed("fold_no", "_tested_in")
-        .withColumn("fold_no", F.explode(F.sequence(first_use, F.lit(n_folds))))
-        .withColumn("is_test", F.col("fold_no").eqNullSafe(F.col("_tested_in")))
-        .drop("_tested_in", "n_train")
-    )
-
-
 def trailing_period(rows: DataFrame, n_periods: int, period_size: int) -> Column:
     """An expression that cuts the latest distinct dates of ``rows`` into periods shared by all.
 

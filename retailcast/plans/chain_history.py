@@ -2,29 +2,39 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from retailcast.columns import CHAIN, DATE, FEATURES, REGRESSORS
-from retailcast.operators import sarima, series_trees
+from retailcast.operators import sarima
+from retailcast.operators.backtest import walk_forward
 from retailcast.operators.baselines import holdout_rows, with_baseline
 from retailcast.operators.calendar import with_holidays
 from retailcast.operators.features import feature_matrix, regressor_matrix
+from retailcast.operators.pooled_trees import ModelInputs, PooledModel, TrainingSet
 from retailcast.operators.recursive import forecast_origins, recursive_forecast, revise_outlook
 from retailcast.operators.rollup import daily_drivers, daily_sales
 from retailcast.operators.scoring import attach_paths
-from retailcast.operators.splits import expand_folds, with_holdout, with_test_fold
+from retailcast.operators.splits import with_holdout, with_test_fold
 from retailcast.operators.stationarity import stationarity_tests
-from retailcast.runtime import checkpoint
-from retailcast.sources.schemas import DAILY_REPORT
+from retailcast.runtime import checkpoint, side_by_side
+from retailcast.settings import ChainSettings
 from retailcast.sources.tables import (
     read_raw_reports,
+    report_schema,
     reports_path,
     typed_reports,
     unreadable_values,
 )
 
+CHAIN_INPUTS = ModelInputs(scaled_by=CHAIN)
+# The chain has one row per day however many stores there are, so its layout need never grow.
+CHAIN_PARTITIONS = 2
+
+
+def _training_set(rows: DataFrame, period: Column | None = None) -> TrainingSet:
+    return TrainingSet.of(rows, CHAIN_INPUTS, period, n_partitions=CHAIN_PARTITIONS)
+
 
 class ChainHistory:
     """Daily reports and what derives from them for the chain as a whole.
@@ -33,14 +43,22 @@ class ChainHistory:
     result is checkpointed and shared by every job that is given the same instance.
     """
 
-    def __init__(self, raw_reports: DataFrame, schema: StructType = DAILY_REPORT):
-        self.reports = typed_reports(raw_reports, schema)
+    def __init__(self, raw_reports: DataFrame, settings: ChainSettings = ChainSettings()):
+        self.spark, self.settings = raw_reports.sparkSession, settings
+        schema = report_schema(raw_reports)
+        self.all_columns = typed_reports(raw_reports, schema)
+        self.reports = self.all_columns.select(*schema.names)
         self.unreadable_values = unreadable_values(raw_reports, schema)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "ChainHistory":
+    def load(
+        cls, spark: SparkSession, data_dir: str, settings: ChainSettings = ChainSettings()
+    ) -> "ChainHistory":
         """Open the daily reports of a data folder."""
-        return cls(read_raw_reports(spark, reports_path(spark, data_dir)))
+        return cls(read_raw_reports(spark, reports_path(spark, data_dir)), settings)
+
+    def _split(self, series: DataFrame) -> DataFrame:
+        return with_holdout(series, CHAIN, self.settings.holdout)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -60,18 +78,22 @@ class ChainHistory:
     @cached_property
     def sarima_fits(self) -> DataFrame:
         """Every candidate seasonal ARIMA order, fitted to the days before the holdout."""
-        return checkpoint(sarima.fit_orders(with_holdout(self.sales, CHAIN), CHAIN))
+        return checkpoint(sarima.fit_orders(self._split(self.sales), CHAIN))
 
     @cached_property
     def sarimax_fit(self) -> DataFrame:
         """The regression on drivers with seasonal ARIMA errors, fitted before the holdout."""
-        split = with_holdout(regressor_matrix(self.drivers, CHAIN), CHAIN)
+        split = self._split(regressor_matrix(self.drivers, CHAIN))
         return checkpoint(sarima.fit_orders(split, CHAIN, [sarima.SARIMAX_ORDER], REGRESSORS))
 
     @cached_property
-    def forest(self) -> DataFrame:
+    def _before_holdout(self) -> TrainingSet:
+        return _training_set(self._split(self.features).where(~F.col("is_test")))
+
+    @cached_property
+    def forest(self) -> PooledModel:
         """The random forest, grown on the usable days before the holdout."""
-        return checkpoint(series_trees.grow_forests(with_holdout(self.features, CHAIN), CHAIN))
+        return self._before_holdout.fit(self.settings.forest)
 
     def stationarity(self) -> DataFrame:
         """Unit-root tests of sales, by ``series_form``: 'level' or 'first_difference'."""
@@ -82,44 +104,43 @@ class ChainHistory:
     def sarima_forecasts(self) -> DataFrame:
         """The holdout, forecast from its eve by the order with the lowest AIC."""
         best = sarima.best_fits(self.sarima_fits, CHAIN)
-        holdout = holdout_rows(with_holdout(self.sales, CHAIN), CHAIN)
+        holdout = holdout_rows(self._split(self.sales), CHAIN)
         forecasts = attach_paths(holdout, best, CHAIN, ["model_order", "aic"])
         return forecasts.withColumnRenamed("model_order", "best_order")
 
     def sarimax_forecasts(self) -> DataFrame:
         """The holdout, forecast from its eve with its real drivers but none of its sales."""
-        holdout = holdout_rows(with_holdout(self.drivers, CHAIN), CHAIN)
+        holdout = holdout_rows(self._split(self.drivers), CHAIN)
         return attach_paths(holdout, self.sarimax_fit, CHAIN, ["aic"])
 
     def tree_forecasts(self) -> DataFrame:
         """The holdout, forecast one day ahead by the forest and by boosted trees."""
-        split = with_holdout(self.features, CHAIN)
-        forest = series_trees.forest_forecasts(self.forest, CHAIN)
-        boosting = series_trees.boosting_forecasts(split, CHAIN)
-        return (
-            holdout_rows(split, CHAIN)
-            .drop("step_no")
-            .join(forest.withColumnRenamed("forecast", "forest_forecast"), DATE, "left")
-            .join(boosting.withColumnRenamed("forecast", "boosting_forecast"), DATE, "left")
+        training = self._before_holdout
+        forest, boosting = side_by_side(
+            self.spark, lambda: self.forest, lambda: training.fit(self.settings.boosting)
         )
+        holdout = with_baseline(self._split(self.features), CHAIN).where("is_test")
+        both = boosting.predict(forest.predict(holdout, "forest_forecast"), "boosting_forecast")
+        return both.select(DATE, "actual", "baseline", "forest_forecast", "boosting_forecast")
 
     def walk_forward_forecasts(self) -> DataFrame:
         """Each walk-forward window, forecast by trees boosted afresh on everything before it."""
-        rows = with_test_fold(with_baseline(self.features, CHAIN), CHAIN)
-        forecasts = series_trees.boosting_forecasts(expand_folds(rows), ["fold_no"])
-        tested = rows.where(F.isnotnull("fold_no")).select(DATE, "fold_no", "actual", "baseline")
-        return tested.join(forecasts, [DATE, "fold_no"], "left")
+        n_folds, fold_size = self.settings.n_folds, self.settings.fold_size
+        rows = with_test_fold(with_baseline(self.features, CHAIN), CHAIN, n_folds, fold_size)
+        training = _training_set(rows, F.zeroifnull("fold_no"))
+        forecasts = walk_forward(rows, training, n_folds, self.settings.boosting)
+        return forecasts.select(DATE, "fold_no", "actual", "baseline", "forecast")
 
     def future_forecasts(self, holidays: DataFrame | None = None) -> DataFrame:
         """The days after the history, forecast recursively by trees boosted on all of it.
 
         Without a calendar of ``holidays``, none of these days is taken for one.
         """
-        origin = forecast_origins(self.features, CHAIN)
+        origin = forecast_origins(self.features, CHAIN, horizon=self.settings.horizon)
         if holidays is not None:
             origin = revise_outlook(
                 origin, CHAIN, lambda days: with_holidays(days, holidays, "forecast_date")
             )
-        origin = origin.join(series_trees.fit_boosters(self.features, CHAIN), "last_date")
-        forecasts = recursive_forecast(origin, CHAIN, series_trees.booster_prediction)
+        model = _training_set(self.features).fit(self.settings.boosting)
+        forecasts = recursive_forecast(origin, CHAIN, model.predict)
         return forecasts.select("step_no", "forecast_date", "forecast", *FEATURES)

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailcast.plans import chain_stages
 from retailcast.plans.chain_history import ChainHistory
+from retailcast.settings import ChainSettings
 from retailcast.sources.outputs import OutputFolder
 
 
 def _run(
-    stage: chain_stages.Stage, spark: SparkSession, data_dir: str, output_dir: str | None
+    stage: chain_stages.Stage,
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    settings: ChainSettings = ChainSettings(),
 ) -> DataFrame:
-    return stage(ChainHistory.load(spark, data_dir), OutputFolder.at(spark, output_dir))
+    return stage(ChainHistory.load(spark, data_dir, settings), OutputFolder.at(spark, output_dir))
 
 
 def data_audit_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,40 +38,60 @@ def series_diagnostics_job(
 
 
 def baseline_leaderboard_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ChainSettings = ChainSettings(),
 ) -> DataFrame:
     """Rank three simple forecasts of chain sales, to set the bar for every model."""
-    return _run(chain_stages.write_baseline_leaderboard, spark, data_dir, output_dir)
+    return _run(chain_stages.write_baseline_leaderboard, spark, data_dir, output_dir, settings)
 
 
 def sarima_search_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ChainSettings = ChainSettings(),
 ) -> DataFrame:
     """Pick the best of 144 seasonal ARIMA orders for chain sales and forecast the holdout."""
-    return _run(chain_stages.write_sarima_search, spark, data_dir, output_dir)
+    return _run(chain_stages.write_sarima_search, spark, data_dir, output_dir, settings)
 
 
 def sarimax_drivers_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ChainSettings = ChainSettings(),
 ) -> DataFrame:
     """Forecast the chain's holdout from promotions, weather and holidays with ARIMA errors."""
-    return _run(chain_stages.write_sarimax_forecast, spark, data_dir, output_dir)
+    return _run(chain_stages.write_sarimax_forecast, spark, data_dir, output_dir, settings)
 
 
-def tree_models_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tree_models_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ChainSettings = ChainSettings(),
+) -> DataFrame:
     """Forecast the chain's holdout one day ahead with a random forest and with boosted trees."""
-    return _run(chain_stages.write_tree_forecasts, spark, data_dir, output_dir)
+    return _run(chain_stages.write_tree_forecasts, spark, data_dir, output_dir, settings)
 
 
 def walk_forward_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ChainSettings = ChainSettings(),
 ) -> DataFrame:
     """Check over six successive windows that boosted trees keep beating the baseline."""
-    return _run(chain_stages.write_walk_forward, spark, data_dir, output_dir)
+    return _run(chain_stages.write_walk_forward, spark, data_dir, output_dir, settings)
 
 
 def future_forecast_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ChainSettings = ChainSettings(),
 ) -> DataFrame:
     """Forecast the chain's next 30 days, feeding each prediction into the days after it."""
-    return _run(chain_stages.write_future_forecast, spark, data_dir, output_dir)
+    return _run(chain_stages.write_future_forecast, spark, data_dir, output_dir, settings)

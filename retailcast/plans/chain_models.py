@@ -7,7 +7,6 @@ from retailcast.columns import CHAIN, DATE
 from retailcast.operators import backtest, sarima
 from retailcast.operators.baselines import SEASONAL_NAIVE, SIMPLE_MODELS, simple_holdout_forecasts
 from retailcast.operators.scoring import STANDARD_METRICS, leaderboard, rank_by_mae, score
-from retailcast.operators.series_trees import forest_importances
 from retailcast.plans.chain_history import ChainHistory
 from retailcast.plans.comparisons import SARIMA_MODELS, SARIMAX_MODELS, TREE_MODELS
 from retailcast.runtime import side_by_side
@@ -29,7 +28,7 @@ def sarimax_top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features that the chain's random forest relies on most."""
-    return forest_importances(ChainHistory.load(spark, data_dir).forest, CHAIN)
+    return ChainHistory.load(spark, data_dir).forest.importances(spark)
 
 
 def sarima_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from retailcast.operators.describe import describe_measures
 from retailcast.operators.features import with_differences, with_moving_averages
 from retailcast.operators.rollup import daily_summary
 from retailcast.operators.scoring import leaderboard
-from retailcast.operators.series_trees import forest_importances
 from retailcast.plans.chain_history import ChainHistory
 from retailcast.plans.comparisons import SARIMA_MODELS, SARIMAX_MODELS, TREE_MODELS
 from retailcast.runtime import checkpoint
@@ -30,7 +29,7 @@ Stage = Callable[[ChainHistory, OutputFolder], DataFrame]
 
 def write_audit(chain: ChainHistory, out: OutputFolder) -> DataFrame:
     """The audit report and, for input that needed converting, the values that failed to."""
-    tables = {RESULT: audit.audit_report(chain.reports)}
+    tables = {RESULT: audit.audit_report(chain.all_columns)}
     if chain.unreadable_values is not None:
         tables["unreadable_values"] = chain.unreadable_values
     return out.write_all(**tables)[RESULT]
@@ -65,7 +64,7 @@ def write_diagnostics(chain: ChainHistory, out: OutputFolder) -> DataFrame:
 
 def write_baseline_leaderboard(chain: ChainHistory, out: OutputFolder) -> DataFrame:
     """The three simple forecasts, ranked on the holdout."""
-    return out.write(RESULT, simple_leaderboard(chain.sales, CHAIN))
+    return out.write(RESULT, simple_leaderboard(chain.sales, CHAIN, holdout=chain.settings.holdout))
 
 
 def write_sarima_search(chain: ChainHistory, out: OutputFolder) -> DataFrame:
@@ -73,7 +72,7 @@ def write_sarima_search(chain: ChainHistory, out: OutputFolder) -> DataFrame:
     forecasts = chain.sarima_forecasts()
     return out.write_all(
         result=forecasts,
-        best_order=sarima.best_fits(chain.sarima_fits, CHAIN).select("model_order", "aic"),
+        best_order=sarima.best_fits(chain.sarima_fits, CHAIN).select(*sarima.FIT_SUMMARY),
         scores=leaderboard(forecasts, CHAIN, SARIMA_MODELS),
     )[RESULT]
 
@@ -93,7 +92,7 @@ def write_tree_forecasts(chain: ChainHistory, out: OutputFolder) -> DataFrame:
     forecasts = out.write(RESULT, chain.tree_forecasts())
     out.write_all(
         scores=leaderboard(forecasts, CHAIN, TREE_MODELS),
-        feature_importance=forest_importances(chain.forest, CHAIN),
+        feature_importance=chain.forest.importances(out.spark),
     )
     return forecasts
 
@@ -107,7 +106,7 @@ def write_walk_forward(chain: ChainHistory, out: OutputFolder) -> DataFrame:
 
 
 def write_future_forecast(chain: ChainHistory, out: OutputFolder) -> DataFrame:
-    """The next 30 days, each with the features that its forecast was made from."""
+    """The coming days, each with the features that its forecast was made from."""
     return out.write(RESULT, chain.future_forecasts())
 
 

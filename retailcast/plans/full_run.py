@@ -1,5 +1,6 @@
 """Run the whole chain workflow through one entry point, and resume it after a stop."""
 
+import dataclasses
 import itertools
 import logging
 from collections.abc import Callable, Iterable
@@ -8,13 +9,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from retailcast.plans.chain_history import ChainHistory
 from retailcast.plans.chain_stages import STAGES
+from retailcast.settings import ChainSettings
 from retailcast.sources import files
 from retailcast.sources.outputs import RESULT, OutputFolder
-from retailcast.sources.schemas import DAILY_REPORT
 from retailcast.sources.tables import read_raw_reports, reports_path
 
 log = logging.getLogger(__name__)
@@ -24,16 +24,19 @@ class RunStopped(Exception):
     """Raised by a stage check to end the run and leave that stage unfinished."""
 
 
-def _begin_attempt(out: OutputFolder, input_path: str) -> int:
-    """Record a new attempt and return its number, refusing to mix two inputs in one folder."""
+def _begin_attempt(out: OutputFolder, input_path: str, settings: ChainSettings) -> int:
+    """Record a new attempt and return its number, refusing to mix two runs in one folder."""
+    record = {"input_path": input_path, "settings": dataclasses.asdict(settings)}
     for attempt_no in itertools.count(1):
         record_path = out.path(f"_progress/attempt_{attempt_no}.json")
         earlier = files.read_json(out.spark, record_path)
         if earlier is None:
-            files.write_json(out.spark, record_path, {"input_path": input_path})
+            files.write_json(out.spark, record_path, record)
             return attempt_no
         if (other := earlier["input_path"]) != input_path:
             raise FileExistsError(f"{out.root} holds a run on another input: {other}")
+        if (other := earlier.get("settings")) != record["settings"]:
+            raise FileExistsError(f"{out.root} holds a run with other settings: {other}")
 
 
 def run_stages(
@@ -42,8 +45,8 @@ def run_stages(
     output_dir: str,
     stages: Iterable[str] = tuple(STAGES),
     file_format: str | None = None,
-    schema: StructType = DAILY_REPORT,
     check: Callable[[str, DataFrame], None] | None = None,
+    settings: ChainSettings = ChainSettings(),
 ) -> DataFrame:
     """Run ``stages`` in workflow order on the reports at ``input_path``, each into its own folder.
 
@@ -55,9 +58,9 @@ def run_stages(
     wanted = set(stages)
     if not wanted or not wanted <= STAGES.keys():
         raise ValueError(f"Choose stages from {', '.join(STAGES)}; got {sorted(wanted)}")
-    chain = ChainHistory(read_raw_reports(spark, input_path, file_format), schema)
+    chain = ChainHistory(read_raw_reports(spark, input_path, file_format), settings)
     out = OutputFolder(spark, output_dir)
-    attempt_no = _begin_attempt(out, input_path)
+    attempt_no = _begin_attempt(out, input_path, settings)
 
     summaries = []
     for stage_no, (name, stage) in enumerate(STAGES.items(), start=1):

@@ -10,9 +10,9 @@ from retailcast.operators import revisions
 from retailcast.operators.audit import coercion_report
 from retailcast.operators.features import with_history_features
 from retailcast.plans.inputs import daily_reports, store_sales
-from retailcast.runtime import cached, new_scratch_folder
+from retailcast.runtime import broadcast_if_small, cached, new_scratch_folder
 from retailcast.sources import exports
-from retailcast.sources.monthly_table import MonthlyTable
+from retailcast.sources.keyed_table import KeyedTable
 from retailcast.sources.outputs import OutputFolder
 from retailcast.sources.schemas import REPORT_COLUMNS
 from retailcast.sources.tables import read_table
@@ -20,19 +20,24 @@ from retailcast.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def ingest_exports(export_dir: str, out: OutputFolder) -> DataFrame:
+def ingest_exports(export_dir: str, out: OutputFolder, strict_headers: bool = False) -> DataFrame:
     """Load a folder of CSV exports into ``reports``, with ``quarantine`` and ``headers`` beside it.
 
     Returns one row per data line, with its ``line_status`` and, if accepted, its typed values.
+    Fields are read by position. A file without the expected header is therefore suspect: it gives
+    a warning, and with ``strict_headers`` its lines are quarantined as 'bad_header'.
     """
     lines = exports.read_lines(out.spark.read, export_dir)
+    headers = out.write("headers", exports.check_headers(lines))
+    suspect = headers.where(~F.col("header_ok"))
+    n_files = suspect.count()
+    if strict_headers:
+        lines = exports.refuse_files(lines, broadcast_if_small(suspect, n_files))
     with cached(exports.parse_lines(lines)) as parsed:
         stored = out.write_all(
-            reports=exports.accepted_rows(parsed),
-            quarantine=exports.rejected_lines(parsed),
-            headers=exports.check_headers(lines),
+            reports=exports.accepted_rows(parsed), quarantine=exports.rejected_lines(parsed)
         )
-    if n_files := stored["headers"].where(~F.col("header_ok")).count():
+    if n_files:
         log.warning("%d files lack the expected header; see %s", n_files, out.path("headers"))
     accepted = stored["reports"].select(F.lit("ok").alias("line_status"), "*")
     rejected = stored["quarantine"].select("line_status")
@@ -53,9 +58,9 @@ def csv_numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     return coercion_report(lines.where("is_well_shaped").select("fields.*"), measures)
 
 
-def merge_feed(table: MonthlyTable, feed: DataFrame) -> None:
+def merge_feed(table: KeyedTable, feed: DataFrame) -> None:
     """Let the newest message about each store-day replace that day's rows in a report table."""
-    table.merge(revisions.latest_messages(feed), revisions.apply_reports)
+    table.upsert(revisions.with_row_action(table.read(), revisions.latest_messages(feed)))
 
 
 def fact_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,16 +70,16 @@ def fact_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     out, feed = OutputFolder.at(spark, output_dir), read_table(spark, data_dir, "store_daily_feed")
     loaded = daily_reports(spark, data_dir).withColumn("row_action", F.lit("kept"))
-    table = MonthlyTable(spark, out.claim("reports"), loaded.schema)
+    table = KeyedTable(spark, out.claim("reports"), loaded.schema)
     table.overwrite(loaded)
     out.write("quarantine", revisions.unkeyed_messages(feed))
     merge_feed(table, feed)
     return table.read()
 
 
-def refresh_features(table: MonthlyTable, feed: DataFrame) -> None:
+def refresh_features(table: KeyedTable, feed: DataFrame) -> None:
     """Bring a store feature table up to date with ``feed``. A second time, nothing is written."""
-    table.upsert(revisions.refreshed_features(table.read(), feed), STORE_DAY)
+    table.upsert(revisions.refreshed_features(table.read(), feed))
 
 
 def incremental_feature_refresh(
@@ -83,7 +88,7 @@ def incremental_feature_refresh(
     """Store every store's lag and rolling features, then update only what the feed affects."""
     out = OutputFolder.at(spark, output_dir)
     features = with_history_features(store_sales(spark, data_dir), PER_STORE)
-    table = MonthlyTable(spark, out.claim("features"), features.schema)
+    table = KeyedTable(spark, out.claim("features"), features.schema)
     table.overwrite(features)
     refresh_features(table, read_table(spark, data_dir, "store_daily_feed"))
     return table.read()

@@ -17,15 +17,19 @@ from retailcast.functions.missing import all_present
 from retailcast.operators import demand
 from retailcast.operators.baselines import simple_leaderboard
 from retailcast.operators.describe import describe_approximately
-from retailcast.operators.pooled_trees import ModelInputs, fit_pooled
+from retailcast.operators.pooled_trees import ModelInputs, TrainingSet, fit_pooled
 from retailcast.operators.recursive import forecast_origins, recursive_forecast
 from retailcast.operators.scoring import SPARSE_METRICS, score
 from retailcast.plans.comparisons import BOOSTING_MODELS
 from retailcast.runtime import checkpoint
-from retailcast.settings import HOLDOUT, SEASON, Boosting
+from retailcast.settings import HOLDOUT, SEASON, WARM_UP, Boosting
 from retailcast.sources.outputs import RESULT, OutputFolder
 from retailcast.sources.tables import read_table
 
+# Promotions and stockouts are not known for future days.
+_KNOWN_AHEAD = (*HISTORY_FEATURES, *DATE_FIELDS)
+_STEP_COLUMNS = ("step_no", "forecast_date", "forecast", "lag_1", "lag_7", "roll_mean_28")
+
 
 def _trade(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fact_store_product_daily")
@@ -85,11 +89,12 @@ def product_demand_forecast(
     """Forecast each pair's last 90 days one day ahead by one model, and write errors by product."""
     out, trade = OutputFolder.at(spark, output_dir), _trade(spark, data_dir)
     end = demand.series_end(trade)
-    rows = demand.demand_features(trade, PER_PAIR, end)
+    rows = checkpoint(demand.demand_features(trade, PER_PAIR, end))
     is_test = F.col(DATE) > F.date_sub(F.lit(end).cast("date"), HOLDOUT)
 
-    inputs = ModelInputs(demand.DEMAND_FEATURES, UNITS, level=None, non_negative=True)
-    forecasts = fit_pooled(rows.where(~is_test), inputs, boosting).predict(rows.where(is_test))
+    inputs = ModelInputs(demand.DEMAND_FEATURES, UNITS, scaled_by=(), non_negative=True)
+    model = TrainingSet.of(rows.where(~is_test), inputs, merge_equal=True).fit(boosting)
+    forecasts = model.predict(rows.where(is_test))
     actual, baseline = F.col(UNITS).alias("actual"), F.col("lag_7").cast("bigint").alias("baseline")
     result = out.write(RESULT, forecasts.select(*PER_PAIR, DATE, actual, baseline, "forecast"))
     out.write("scores", score(result, PER_PRODUCT, BOOSTING_MODELS, SPARSE_METRICS))
@@ -103,9 +108,21 @@ def product_recursive_forecast(
     trade = _trade(spark, data_dir)
     end = demand.series_end(trade, PER_PRODUCT)
     history = checkpoint(demand.demand_features(trade, PER_PRODUCT, end).drop(*demand.FLAGS))
-    inputs = ModelInputs((*HISTORY_FEATURES, *DATE_FIELDS), UNITS, non_negative=True)
+    inputs = ModelInputs(_KNOWN_AHEAD, UNITS, scaled_by=PER_PRODUCT, non_negative=True)
     model = fit_pooled(history, inputs, boosting)
-    origins = forecast_origins(history, PER_PRODUCT, UNITS, drivers=())
-    return recursive_forecast(origins, PER_PRODUCT, model.expression).select(
-        PRODUCT, "step_no", "forecast_date", "forecast", "lag_1", "lag_7", "roll_mean_28"
-    )
+    origins = model.with_scale(forecast_origins(history, PER_PRODUCT, UNITS, drivers=()))
+    return recursive_forecast(origins, PER_PRODUCT, model.predict).select(PRODUCT, *_STEP_COLUMNS)
+
+
+def store_product_forecast(
+    spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()
+) -> DataFrame:
+    """Forecast the next 30 days of units for every store and product with four weeks of history."""
+    trade = _trade(spark, data_dir)
+    end = demand.series_end(trade)
+    inputs = ModelInputs(_KNOWN_AHEAD, UNITS, scaled_by=(), non_negative=True)
+    history = demand.demand_features(trade, PER_PAIR, end)
+    model = TrainingSet.of(history, inputs, merge_equal=True).fit(boosting)
+    recent = demand.last_days(trade, PER_PAIR, end, WARM_UP)
+    origins = forecast_origins(recent, PER_PAIR, UNITS, drivers=())
+    return recursive_forecast(origins, PER_PAIR, model.predict).select(*PER_PAIR, *_STEP_COLUMNS)

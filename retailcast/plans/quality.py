@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from retailcast.operators import audit
 from retailcast.operators.validation import CLEAN, verdict_totals, with_verdicts
+from retailcast.plans.chain_history import ChainHistory
 from retailcast.plans.inputs import daily_reports
 from retailcast.sources.outputs import OutputFolder
 from retailcast.sources.schemas import DAILY_REPORT, require_schema
-from retailcast.sources.tables import read_raw_reports, read_table, table_path, without_nan
+from retailcast.sources.tables import (
+    read_as_stored,
+    read_raw_reports,
+    read_table,
+    reports_path,
+    table_path,
+    without_nan,
+)
 
 
 def audit_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of reports, and the number and names of their columns."""
-    profile = audit.table_profile(daily_reports(spark, data_dir))
-    return profile.select("row_count", "column_count", "column_names")
+    """The number of reports, and the number and headings of their columns as stored."""
+    stored = read_as_stored(spark, reports_path(spark, data_dir))
+    return stored.agg(*audit.shape_of(stored))
 
 
 def audit_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +31,8 @@ def audit_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing values in each column of the reports."""
-    return audit.null_counts(daily_reports(spark, data_dir))
+    """The missing values in each column of the reports, undeclared ones included."""
+    return audit.null_counts(ChainHistory.load(spark, data_dir).all_columns)
 
 
 def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

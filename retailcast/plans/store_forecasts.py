@@ -24,7 +24,7 @@ from retailcast.plans.comparisons import BOOSTING_MODELS
 from retailcast.plans.inputs import daily_reports, store_features
 from retailcast.runtime import checkpoint
 from retailcast.settings import HORIZON, Boosting
-from retailcast.sources.monthly_table import MonthlyTable
+from retailcast.sources.keyed_table import KeyedTable
 from retailcast.sources.outputs import RESULT, OutputFolder
 from retailcast.sources.tables import read_table
 
@@ -32,10 +32,9 @@ _STEP = (STORE, "step_no", "forecast_date")
 
 
 def _publish(forecasts: DataFrame, out: OutputFolder, date: str) -> DataFrame:
-    """Upsert ``forecasts`` into the table ``forecasts``, by store and date, and read it back."""
-    table = MonthlyTable(out.spark, out.claim("forecasts"), forecasts.schema, date)
-    table.upsert(forecasts, [STORE, date])
-    return table.read()
+    """Upsert into the table ``forecasts``, by store and date, and return this run's rows alone."""
+    table = KeyedTable(out.spark, out.claim("forecasts"), forecasts.schema, (STORE, date), date)
+    return table.upsert(forecasts)
 
 
 def store_recursive_forecast(
@@ -47,8 +46,8 @@ def store_recursive_forecast(
     """Forecast every store's next 30 days, and publish them to a table keyed by store and date."""
     history = checkpoint(store_features(spark, data_dir))
     model = fit_pooled(history, settings=boosting)
-    origins = forecast_origins(history, PER_STORE)
-    forecasts = recursive_forecast(origins, PER_STORE, model.expression)
+    origins = model.with_scale(forecast_origins(history, PER_STORE))
+    forecasts = recursive_forecast(origins, PER_STORE, model.predict)
     published = forecasts.select(*_STEP, "forecast", *HISTORY_FEATURES)
     return _publish(published, OutputFolder.at(spark, output_dir), "forecast_date")
 
@@ -62,7 +61,8 @@ def store_planned_forecast(
     history = checkpoint(store_features(spark, data_dir))
     assumed = forecast_origins(history, PER_STORE)
     origins = revise_outlook(assumed, PER_STORE, lambda days: apply_plans(days, plans, holidays))
-    return recursive_forecast(origins, PER_STORE, fit_pooled(history, settings=boosting).expression)
+    model = fit_pooled(history, settings=boosting)
+    return recursive_forecast(model.with_scale(origins), PER_STORE, model.predict)
 
 
 def recursive_forecast_backtest(
@@ -82,7 +82,7 @@ def recursive_forecast_backtest(
 
     model = fit_pooled(history, settings=boosting)
     origins = forecast_origins(history, PER_STORE).where(F.col("last_date") == origin)
-    forecasts = recursive_forecast(origins, PER_STORE, model.expression)
+    forecasts = recursive_forecast(model.with_scale(origins), PER_STORE, model.predict)
     baselines = recursive_baselines(history, PER_STORE)
     actuals = daily_sales(reports.where(F.col(DATE) > origin), PER_STORE).withColumnsRenamed(
         {DATE: "forecast_date", SALES: "actual"}

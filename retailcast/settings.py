@@ -19,21 +19,42 @@ WARM_UP = max(*LAGS, *MEAN_SPANS, STD_SPAN)
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted regression trees under squared error."""
+    """Gradient-boosted regression trees under squared error.
+
+    MLlib chooses a feature's splits among the edges of ``max_bins`` quantiles.
+    """
 
     n_rounds: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
     seed: int = 42
+    max_bins: int = 256
 
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest in which every feature is eligible at every split.
 
-    Without ``max_depth``, trees grow until no split lowers the error.
+    Its cost doubles with each level, and grows in step with ``max_bins``.
     """
 
     n_trees: int = 300
-    max_depth: int | None = None
+    max_depth: int = 8
     seed: int = 42
+    max_bins: int = 256
+
+
+@dataclass(frozen=True)
+class ChainSettings:
+    """The periods, in days, and the tree models of the chain workflow."""
+
+    holdout: int = HOLDOUT
+    horizon: int = HORIZON
+    n_folds: int = N_FOLDS
+    fold_size: int = FOLD_SIZE
+    boosting: Boosting = Boosting()
+    forest: Forest = Forest()
+
+    def __post_init__(self):
+        if min(self.holdout, self.horizon, self.n_folds, self.fold_size) < 1:
+            raise ValueError("Periods and the number of windows must be at least 1")

@@ -15,6 +15,7 @@ from retailcast.sources.schemas import DAILY_REPORT, EXPORT_HEADINGS, REPORT_COL
 
 EXPECTED_HEADER = ",".join(EXPORT_HEADINGS.values())
 
+_REFUSED = "is_refused"
 _TEXT_FIELDS = ", ".join(f"{name} string" for name in EXPORT_HEADINGS)
 _CSV_OPTIONS = {
     "escape": '"',
@@ -69,6 +70,12 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def refuse_files(lines: DataFrame, refused: DataFrame) -> DataFrame:
+    """Mark the lines of each ``source_file`` in ``refused``, for ``parse_lines`` to reject."""
+    marks = refused.select("source_file", F.lit(True).alias(_REFUSED))
+    return lines.join(marks, "source_file", "left")
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
     """Drop headers and empty lines. Add ``is_well_shaped`` and such lines' text ``fields``."""
     text = F.col("line_text")
@@ -86,20 +93,22 @@ def _is_accepted() -> Column:
     return F.col("line_status") == "ok"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line's typed report columns and ``line_status``: ``bad_shape``, ``bad_key`` or ``ok``.
+def parse_lines(lines: DataFrame, allow_overflow: bool = False) -> DataFrame:
+    """Each line's typed columns and ``line_status``: bad_header, bad_shape, bad_key or ok.
 
-    Only the store and the date can reject a line; an unreadable measure becomes null. The file
+    Of the values, only the store and the date can reject a line; an unreadable measure becomes
+    null. So does one too large for a double, unless ``allow_overflow`` makes it infinite. The file
     and the text are kept for rejected lines alone.
     """
     typed = split_fields(lines).withColumns(
         {
-            field.name: parse_as(F.col(f"fields.{field.name}"), field.dataType)
+            field.name: parse_as(F.col(f"fields.{field.name}"), field.dataType, allow_overflow)
             for field in DAILY_REPORT
         }
     )
     status = (
-        F.when(~F.col("is_well_shaped"), "bad_shape")
+        F.when(F.col(_REFUSED) if _REFUSED in lines.columns else F.lit(False), "bad_header")
+        .when(~F.col("is_well_shaped"), "bad_shape")
         .when(~all_present(STORE_DAY), "bad_key")
         .otherwise("ok")
     )

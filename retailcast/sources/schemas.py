@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from retailcast.columns import CALENDAR_FIELDS, DRIVERS
+from retailcast.columns import CALENDAR_FIELDS, DRIVERS, STORE
 
 
 class SchemaError(ValueError):
@@ -27,6 +27,12 @@ def _fields(**types: DataType) -> list[StructField]:
     return [StructField(name, data_type) for name, data_type in types.items()]
 
 
+def with_store_codes(schema: StructType) -> StructType:
+    """The schema for a chain whose stores have codes, such as S001, rather than numbers."""
+    code = StructField(STORE, StringType())
+    return StructType([code if field.name == STORE else field for field in schema])
+
+
 DAILY_REPORT = StructType(
     _fields(
         store_id=LongType(),
@@ -38,8 +44,7 @@ DAILY_REPORT = StructType(
     )
 )
 REPORT_COLUMNS = tuple(DAILY_REPORT.names)
-# For chains whose stores have codes, such as S001, rather than numbers.
-DAILY_REPORT_WITH_STORE_CODES = StructType(_fields(store_id=StringType()) + DAILY_REPORT.fields[1:])
+DAILY_REPORT_WITH_STORE_CODES = with_store_codes(DAILY_REPORT)
 
 # The heading that each column of the daily report has in a CSV export.
 EXPORT_HEADINGS = {

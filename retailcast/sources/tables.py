@@ -6,17 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField, StructType
 
+from retailcast.columns import STORE
 from retailcast.functions.missing import nan_to_null
 from retailcast.functions.parsing import is_blank, parse_as
 from retailcast.sources import files
 from retailcast.sources.schemas import (
     DAILY_REPORT,
+    DAILY_REPORT_WITH_STORE_CODES,
     EXPORT_HEADINGS,
     REPORT_COLUMNS,
     TABLES,
     require_columns,
+    with_store_codes,
 )
 
+STORE_CODES_SETTING = "spark.retailcast.storeCodes"
+
 # Endings that spreadsheet and data frame tools add without changing a value: 12.0 for the
 # integer 12, and a time of day after a date.
 _ZERO_FRACTION = r"\.0* *\z"
@@ -35,9 +40,14 @@ def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{file_format}"
 
 
+def _has_store_codes(spark: SparkSession) -> bool:
+    return spark.conf.get(STORE_CODES_SETTING, "false").lower() == "true"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the Parquet tables of a data folder with its declared schema."""
-    return without_nan(spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)))
+    schema = with_store_codes(TABLES[name]) if _has_store_codes(spark) else TABLES[name]
+    return without_nan(spark.read.schema(schema).parquet(table_path(data_dir, name)))
 
 
 def reports_path(spark: SparkSession, data_dir: str) -> str:
@@ -49,26 +59,34 @@ def reports_path(spark: SparkSession, data_dir: str) -> str:
     raise FileNotFoundError(f"Found neither {' nor '.join(candidates)}")
 
 
-def read_raw_reports(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
-    """Pick the 14 report columns out of CSV or Parquet by name, leaving their values as stored.
+def read_as_stored(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """Read CSV or Parquet with all its columns, under their own headings.
 
-    A column may go by its table name or its export heading, in any case and any order; further
-    columns are ignored. Without ``file_format``, a path ending in ``.csv`` (compressed or not)
-    is read as CSV and any other as Parquet. Raises ``SchemaError`` if a column is absent.
+    Without ``file_format``, a path ending in ``.csv`` (compressed or not) is read as CSV and any
+    other as Parquet.
     """
     if file_format is None:
         file_format = "csv" if re.search(r"\.csv(\.\w+)?/?$", path, re.IGNORECASE) else "parquet"
     if file_format == "csv":
-        stored = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    else:
-        stored = spark.read.format(file_format).load(path)
-    table_names = {heading.lower(): name for name, heading in EXPORT_HEADINGS.items()}
-    headings = [heading.strip().lower() for heading in stored.columns]
-    names = [table_names.get(heading, heading) for heading in headings]
+        return spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    return spark.read.format(file_format).load(path)
+
+
+def read_raw_reports(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """Read reports as stored, giving the 14 report columns their table names.
+
+    Such a column may go by its table name or its export heading, in any case and any order; further
+    columns keep their headings. Raises ``SchemaError`` if a report column is absent.
+    """
+    stored = read_as_stored(spark, path, file_format)
+    table_names = {
+        spelling.lower(): name
+        for name in REPORT_COLUMNS
+        for spelling in (name, EXPORT_HEADINGS[name])
+    }
+    names = [table_names.get(heading.strip().lower(), heading) for heading in stored.columns]
     require_columns(names, REPORT_COLUMNS, path)
-    if tuple(stored.columns) == REPORT_COLUMNS:
-        return stored
-    return stored.toDF(*names).select(*REPORT_COLUMNS)
+    return stored if names == stored.columns else stored.toDF(*names)
 
 
 def _converted(field: StructField, stored_type: DataType) -> Column:
@@ -91,13 +109,28 @@ def _conversions(raw: DataFrame, schema: StructType) -> dict[str, Column]:
     }
 
 
-def typed_reports(raw: DataFrame, schema: StructType = DAILY_REPORT) -> DataFrame:
-    """Give raw reports their declared types. A value that cannot be converted becomes null."""
+def report_schema(raw: DataFrame) -> StructType:
+    """The types of the report columns: with store codes if the session says so or no id is a number.
+
+    The search stops at the first numeric id, so it is short whenever stores are numbered.
+    """
+    as_number = _conversions(raw, DAILY_REPORT).get(STORE)
+    has_codes = _has_store_codes(raw.sparkSession) or (
+        as_number is not None and raw.where(as_number.isNotNull()).isEmpty() and not raw.isEmpty()
+    )
+    return DAILY_REPORT_WITH_STORE_CODES if has_codes else DAILY_REPORT
+
+
+def typed_reports(raw: DataFrame, schema: StructType) -> DataFrame:
+    """Give the report columns their declared types, with null for what cannot be converted.
+
+    Further columns stay as they are.
+    """
     conversions = _conversions(raw, schema)
     return without_nan(raw.withColumns(conversions) if conversions else raw)
 
 
-def unreadable_values(raw: DataFrame, schema: StructType = DAILY_REPORT) -> DataFrame | None:
+def unreadable_values(raw: DataFrame, schema: StructType) -> DataFrame | None:
     """Count per column the values that ``typed_reports`` cannot convert.
 
     Returns None, without reading anything, if every column already has its declared type.
@@ -114,4 +147,5 @@ def unreadable_values(raw: DataFrame, schema: StructType = DAILY_REPORT) -> Data
 
 def read_reports(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """Load daily store reports from CSV or Parquet, by column name, with declared types."""
-    return typed_reports(read_raw_reports(spark, path, file_format))
+    raw = read_raw_reports(spark, path, file_format).select(*REPORT_COLUMNS)
+    return typed_reports(raw, report_schema(raw))

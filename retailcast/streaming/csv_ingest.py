@@ -26,8 +26,9 @@ class ExportLoader:
         self.totals = BatchLog(out, "totals", _TOTAL_FIELDS)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of ``exports.read_lines``."""
-        return start_batches(exports.parse_lines(lines), self.out, self.handle_batch, interval)
+        """Follow a stream of ``exports.read_lines``. Overflowing sales show in their day's total."""
+        parsed = exports.parse_lines(lines, allow_overflow=True)
+        return start_batches(parsed, self.out, self.handle_batch, interval)
 
     def handle_batch(self, parsed: DataFrame, batch_id: int) -> None:
         """Store one batch of parsed lines."""

@@ -1,10 +1,12 @@
 """Keep each store-day's current report, and the totals and scores that depend on it.
 
 The reports live in a table rather than in streaming state. With corrections accepted at any
-age, state would have to hold every store-day for ever; the table is read only for the months
+age, state would have to hold every store-day for ever; the table is read only for the dates
 that a batch touches.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from retailcast.columns import CHAIN, DATE, DRIVERS, REPORTED_SALES, SALES, STORE_DAY, UNITS
 from retailcast.operators.issued import standing_forecasts
-from retailcast.operators.revisions import keep_newest, latest_messages, unkeyed_messages
+from retailcast.operators.revisions import latest_messages, newer_messages, unkeyed_messages
 from retailcast.operators.rollup import roll_up
 from retailcast.operators.scoring import error_metrics
-from retailcast.sources.monthly_table import MonthlyTable
+from retailcast.runtime import side_by_side
+from retailcast.sources.keyed_table import KeyedTable
 from retailcast.sources.outputs import OutputFolder
 from retailcast.sources.schemas import FEED_MESSAGE, REPORT_COLUMNS
 from retailcast.streaming.sinks import BatchLog, start_batches
@@ -27,7 +30,7 @@ class CurrentReports:
     def __init__(self, out: OutputFolder):
         self.out = out
         stored = StructType([field for field in FEED_MESSAGE if field.name != "remark"])
-        self.reports = MonthlyTable(out.spark, out.claim("reports"), stored)
+        self.reports = KeyedTable(out.spark, out.claim("reports"), stored)
         self.quarantine = BatchLog(out, "quarantine", FEED_MESSAGE)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -36,12 +39,18 @@ class CurrentReports:
 
     def handle_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Apply one batch. Stored rows compete with it, so an older message never wins."""
-        self.quarantine.append(unkeyed_messages(messages), batch_id)
-        if months := self.reports.merge(latest_messages(messages), keep_newest):
-            self.refresh(months)
+        latest = latest_messages(messages)
+        _, dates = side_by_side(
+            self.out.spark,
+            lambda: self.quarantine.append(unkeyed_messages(messages), batch_id),
+            lambda: latest.agg(F.collect_set(DATE)).first()[0],
+        )
+        if dates:
+            self.reports.upsert(newer_messages(self.reports.read(dates), latest))
+            self.refresh(dates)
 
-    def refresh(self, months: list[int]) -> None:
-        """Update whatever is derived from the reports of these months."""
+    def refresh(self, dates: list[datetime.date]) -> None:
+        """Update whatever is derived from the reports of these dates."""
 
     def result(self) -> DataFrame:
         """Each store-day's current report, and the ``message_id`` that it came in."""
@@ -54,15 +63,15 @@ class ChainTotals(CurrentReports):
 
     def __init__(self, out: OutputFolder):
         super().__init__(out)
-        self.totals = MonthlyTable(out.spark, out.claim("totals"), self._totals_of([]).schema)
+        self.totals = KeyedTable(out.spark, out.claim("totals"), self._totals_of([]).schema, [DATE])
 
-    def _totals_of(self, months: list[int]) -> DataFrame:
+    def _totals_of(self, dates: list[datetime.date]) -> DataFrame:
         measures = ["n_stores", SALES, UNITS, *DRIVERS, "is_holiday"]
-        return roll_up(self.reports.read(months), CHAIN, measures)
+        return roll_up(self.reports.read(dates), CHAIN, measures)
 
-    def refresh(self, months: list[int]) -> None:
-        """Total these months afresh, so that a correction replaces what it corrects."""
-        self.totals.replace_months(self._totals_of(months))
+    def refresh(self, dates: list[datetime.date]) -> None:
+        """Total these dates afresh, so that a correction replaces what it corrects."""
+        self.totals.upsert(self._totals_of(dates))
 
     def result(self) -> DataFrame:
         """The chain's current totals per date."""
@@ -75,20 +84,24 @@ class ForecastErrorMonitor(CurrentReports):
     def __init__(self, out: OutputFolder, issued: DataFrame):
         super().__init__(out)
         self.standing = standing_forecasts(issued)
-        self.forecasts = MonthlyTable(out.spark, out.claim("forecasts"), self.standing.schema)
-        self.scores = MonthlyTable(out.spark, out.claim("scores"), self._scores_of([]).schema)
+        self.forecasts = KeyedTable(
+            out.spark, out.claim("forecasts"), self.standing.schema, ("forecaster", *STORE_DAY)
+        )
+        self.scores = KeyedTable(
+            out.spark, out.claim("scores"), self._scores_of([]).schema, ("forecaster", DATE)
+        )
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Store the standing forecasts once, by month, and then follow the feed."""
         self.forecasts.overwrite(self.standing)
         return super().start(feed, interval)
 
-    def _scores_of(self, months: list[int]) -> DataFrame:
-        actuals = self.reports.read(months).withColumnRenamed(REPORTED_SALES, "actual")
+    def _scores_of(self, dates: list[datetime.date]) -> DataFrame:
+        actuals = self.reports.read(dates).withColumnRenamed(REPORTED_SALES, "actual")
         # Reports without sales stay in, so that withdrawing a day's last actual still replaces
         # the score that it had.
         return (
-            self.forecasts.read(months)
+            self.forecasts.read(dates)
             .join(actuals, list(STORE_DAY))
             .groupBy("forecaster", DATE)
             .agg(
@@ -97,9 +110,9 @@ class ForecastErrorMonitor(CurrentReports):
             )
         )
 
-    def refresh(self, months: list[int]) -> None:
-        """Score these months afresh."""
-        self.scores.replace_months(self._scores_of(months))
+    def refresh(self, dates: list[datetime.date]) -> None:
+        """Score these dates afresh."""
+        self.scores.upsert(self._scores_of(dates))
 
     def result(self) -> DataFrame:
         """The current errors per forecaster and date."""

@@ -14,8 +14,9 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 
 def feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The messages in the Parquet files that land in ``folder``."""
-    return without_nan(_reader(spark, files_per_batch).schema(FEED_MESSAGE).parquet(folder))
+    """The messages in the Parquet files that land in ``folder`` or its subfolders."""
+    reader = _reader(spark, files_per_batch).schema(FEED_MESSAGE)
+    return without_nan(reader.parquet(folder, recursiveFileLookup=True))
 
 
 def export_stream(

@@ -1,92 +1,77 @@
-"""Keep each store's next-day features current, from four weeks of streaming state per store."""
+"""Keep each store's next-day features current, from its last four weeks held as one array."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from retailcast.columns import DATE, HISTORY_FEATURES, PER_STORE, REPORTED_SALES, STORE, STORE_DAY
-from retailcast.functions.history import next_day_features
-from retailcast.functions.missing import all_present
-from retailcast.operators.revisions import latest_revisions
+from retailcast.columns import DATE, HISTORY_FEATURES, PER_STORE, REPORTED_SALES, SALES, STORE
+from retailcast.functions.history import collect_in_date_order, evaluate_once, next_day_features
+from retailcast.operators.revisions import MESSAGE_ORDER, latest_messages, latest_revisions
 from retailcast.settings import WARM_UP
+from retailcast.sources.keyed_table import KeyedTable
 from retailcast.sources.outputs import OutputFolder
 from retailcast.streaming.sinks import BATCH, BatchLog, start_batches
 
-# What the state holds about each day: its number, its message's place in time, and its sales.
-_DAY_TYPES = {"day": "int", "received": "bigint", "message_id": "bigint", "sales": "double"}
-_STATE_FIELDS = ", ".join(f"{name} array<{kind}>" for name, kind in _DAY_TYPES.items())
-_TAIL_FIELDS = f"{STORE} bigint, last_day int, sales array<double>"
+_DAY = f"struct<{DATE}: date, received_at: timestamp_ntz, message_id: bigint, {SALES}: double>"
+_TAIL_FIELDS = f"{STORE} bigint, next_date date, days array<{_DAY}>, changed_in int"
 _FEATURE_FIELDS = f"{STORE} bigint, next_date date, " + ", ".join(
     f"{name} double" for name in HISTORY_FEATURES
 )
 
 
-def _thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep, of each chunk, the newest message for each of a store's last days."""
-    for chunk in chunks:
-        ordered = chunk.sort_values(["day", "received", "message_id"])
-        yield ordered.drop_duplicates([STORE, "day"], keep="last").groupby(STORE).tail(WARM_UP)
+def _last_weeks(days: Column) -> Column:
+    """The newest message of each of the last days. A day that drops out can never matter again."""
 
+    def one_per_day(ordered: Column) -> Column:
+        return F.filter(ordered, lambda day, at: ~day[DATE].eqNullSafe(F.get(ordered, at - 1)[DATE]))
 
-def _update_store(
-    key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Merge messages into a store's last days. A day that drops out can never matter again."""
-    kept = list(zip(*state.get)) if state.exists else []
-    before = {day: sales for day, *_, sales in kept}
-    for chunk in chunks:
-        arrived = zip(*(chunk[name].tolist() for name in _DAY_TYPES))
-        newest = {entry[0]: entry for entry in sorted([*kept, *arrived])}
-        kept = list(newest.values())[-WARM_UP:]
-    state.update(tuple(map(list, zip(*kept))))
-    after = {day: sales for day, *_, sales in kept}
-    if after != before:
-        yield pd.DataFrame({STORE: key, "last_day": [max(after)], "sales": [list(after.values())]})
+    newest_first = evaluate_once(F.sort_array(days, asc=False), one_per_day)
+    return F.reverse(F.slice(newest_first, 1, WARM_UP))
 
 
-def feature_updates(feed: DataFrame) -> DataFrame:
-    """A stream with a store's ``next_date`` and features, whenever its recent sales change."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    days = feed.where(all_present(STORE_DAY)).select(
-        STORE,
-        F.unix_date(DATE).alias("day"),
-        F.timestamp_diff("MICROSECOND", epoch, "received_at").alias("received"),
-        "message_id",
-        F.zeroifnull(REPORTED_SALES).alias("sales"),
-    )
-    # Thinning before the shuffle keeps a store that floods the feed from flooding its task.
-    tails = (
-        days.mapInPandas(_thin_out, days.schema)
+def revised_tails(tails: DataFrame, messages: DataFrame, batch_id: int) -> DataFrame:
+    """The tails that ``messages`` alter. ``changed_in`` is the last batch to alter their sales."""
+    arrived = (
+        latest_messages(messages)
+        .withColumn(SALES, F.zeroifnull(REPORTED_SALES))
         .groupBy(STORE)
-        .applyInPandasWithState(
-            _update_store, _TAIL_FIELDS, _STATE_FIELDS, "update", GroupStateTimeout.NoTimeout
-        )
+        .agg(collect_in_date_order(*MESSAGE_ORDER, SALES).alias("arrived"))
     )
-    return tails.select(
-        STORE,
-        F.date_from_unix_date(F.col("last_day") + 1).alias("next_date"),
-        *(feature.alias(name) for name, feature in next_day_features(F.col("sales")).items()),
+    before, days = F.coalesce("before", F.array()), F.col("days")
+    same_sales = (days[DATE] == before[DATE]) & (days[SALES] == before[SALES])
+    return (
+        arrived.join(tails.withColumnRenamed("days", "before"), STORE, "left")
+        .withColumn("days", _last_weeks(F.concat(before, "arrived")))
+        .where(days != before)
+        .select(
+            STORE,
+            F.date_add(F.element_at(days, -1)[DATE], 1).alias("next_date"),
+            days,
+            F.when(same_sales, F.col("changed_in")).otherwise(batch_id).alias("changed_in"),
+        )
     )
 
 
 class NextDayFeatures:
-    """Appends every change in a store's next-day features to ``updates``."""
+    """Keeps each store's last days in ``tails``, and appends changed features to ``updates``."""
 
     def __init__(self, out: OutputFolder):
         self.out = out
+        schema = StructType.fromDDL(_TAIL_FIELDS)
+        self.tails = KeyedTable(out.spark, out.claim("tails"), schema, PER_STORE, "next_date")
         self.updates = BatchLog(out, "updates", _FEATURE_FIELDS)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of feed messages."""
-        return start_batches(feature_updates(feed), self.out, self.handle_batch, interval)
-
-    def handle_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Store the features that one batch changed."""
-        self.updates.append(updates, batch_id)
+        return start_batches(feed, self.out, self.handle_batch, interval)
+
+    def handle_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Apply one batch. The tails remember it, so a repeated batch emits the same features."""
+        self.tails.upsert(revised_tails(self.tails.read(), messages, batch_id))
+        changed = self.tails.read().where(F.col("changed_in") == batch_id)
+        sales = changed.withColumn("sales", F.col("days")[SALES])
+        self.updates.append(sales.withColumns(next_day_features(F.col("sales"))), batch_id)
 
     def result(self) -> DataFrame:
         """Each store's current features."""

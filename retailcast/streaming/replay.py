@@ -1,15 +1,14 @@
 """Build the streaming jobs' tables from archived input, by delivering it again as files.
 
-The files arrive in two deliveries. The job works off the first and stops, then resumes from its
-recorded progress for the second, as it would under a scheduler.
+Spark writes each delivery straight into a landing folder. The job works it off and stops, then
+resumes from its recorded progress for the next, as it would under a scheduler.
 """
 
-import math
 from collections.abc import Callable
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailcast.runtime import new_scratch_folder
@@ -39,35 +38,29 @@ class StreamingJob(Protocol):
 
 def _deliver(
     job: StreamingJob,
-    outbox: str,
-    extension: str,
-    open_stream: Callable[[SparkSession, str, int], DataFrame],
+    archive: DataFrame,
+    dealt_by: str,
+    land: Callable[[DataFrame, str], None],
+    open_stream: Callable[[SparkSession, str], DataFrame],
 ) -> DataFrame:
     spark, landing = job.out.spark, new_scratch_folder(job.out.spark, "landing")
     if files.exists(spark, job.out.path("progress")):
         raise FileExistsError(f"{job.out.root} already holds a stream; replay into a new folder")
-    files.make_folder(spark, landing)
-    waiting = list(enumerate(sorted(spark.read.text(outbox).inputFiles())))
-    per_batch = max(1, math.ceil(len(waiting) / N_BATCHES))
-    for delivery in (waiting[:per_batch], waiting[per_batch:]):
-        for number, uri in delivery:
-            files.rename(spark, unquote(uri), f"{landing}/{number:08d}.{extension}")
-        job.start(open_stream(spark, landing, per_batch)).awaitTermination()
+    for number in range(N_BATCHES):
+        delivery = archive.where(F.pmod(F.zeroifnull(dealt_by), F.lit(N_BATCHES)) == number)
+        land(delivery, f"{landing}/delivery-{number}")
+        job.start(open_stream(spark, landing)).awaitTermination()
     return job.result()
 
 
 def replay_feed(job: StreamingJob, feed: DataFrame) -> DataFrame:
-    """Run ``job`` over archived messages, in the order stored, and return its result."""
-    outbox = new_scratch_folder(feed.sparkSession, "outbox")
-    feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / N_BATCHES)).parquet(outbox)
-    return _deliver(job, outbox, "parquet", feed_stream)
+    """Run ``job`` over archived messages, and return its result."""
+    return _deliver(job, feed, "message_id", lambda rows, to: rows.write.parquet(to), feed_stream)
 
 
 def replay_exports(job: StreamingJob, archive: DataFrame) -> DataFrame:
     """Run ``job`` over archived CSV lines, file by file, and return its result."""
-    outbox = new_scratch_folder(archive.sparkSession, "outbox")
-    exports.restore_files(archive, outbox)
-    return _deliver(job, outbox, "csv", export_stream)
+    return _deliver(job, archive, "file_id", exports.restore_files, export_stream)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

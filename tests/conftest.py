@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from retailcast import catalog
+from retailcast.sources.tables import STORE_CODES_SETTING
 from tests import awkward_tables
 from tests.support import table
 
@@ -32,6 +33,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def restores_store_codes(spark):
+    """Lets a test declare store codes without affecting the tests after it."""
+    yield
+    spark.conf.unset(STORE_CODES_SETTING)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Three years of trade in 20 stores."""

@@ -1,5 +1,6 @@
 """The chain workflow: its models' forecasts, the reports that it writes, and restarts."""
 
+import dataclasses
 from pathlib import Path
 
 import numpy as np
@@ -7,16 +8,21 @@ import pandas as pd
 import pytest
 
 from retailcast.columns import CALENDAR_FIELDS, DRIVERS, FEATURES
-from retailcast.estimators.trees import boosted_trees, forest_trees
+from retailcast.operators.pooled_trees import PooledModel, TrainingSet
 from retailcast.plans import chain_jobs, chain_models, chain_series
+from retailcast.plans.chain_history import CHAIN_INPUTS, CHAIN_PARTITIONS
 from retailcast.plans.chain_stages import STAGES
 from retailcast.plans.full_run import full_run_with_restart, run_stages
-from retailcast.settings import Boosting, Forest
+from retailcast.runtime import in_parallel, side_by_side
+from retailcast.settings import Boosting, ChainSettings, Forest
 from retailcast.sources.schemas import SchemaError
 from tests import awkward_tables, brute_force
 from tests.awkward_tables import N_DAYS
 from tests.support import assert_features_follow, assert_same_rows, day, mean_error, table
 
+# For tests that are only about which rows go where.
+BRIEF = ChainSettings(boosting=Boosting(n_rounds=3), forest=Forest(n_trees=4, max_depth=4))
+
 
 @pytest.fixture(scope="module")
 def run_dir(tmp_path_factory) -> Path:
@@ -45,13 +51,27 @@ def features(spark, sample_dir) -> pd.DataFrame:
     return table(chain_series.chain_feature_matrix(spark, sample_dir), "sale_date")
 
 
-def model_inputs(rows: pd.DataFrame, names=FEATURES) -> np.ndarray:
-    return np.ascontiguousarray(rows[list(names)].to_numpy(np.float32).T, dtype=float)
+@pytest.fixture(scope="module")
+def models(spark, features) -> dict[tuple, PooledModel]:
+    """By their settings and a number of last days, models trained without those days."""
+    wanted = [(Forest(), 90), *((Boosting(), n_unseen) for n_unseen in range(0, 181, 30))]
+
+    def train(settings, n_unseen):
+        rows = spark.createDataFrame(features[: len(features) - n_unseen])
+        return TrainingSet.of(rows, CHAIN_INPUTS, n_partitions=CHAIN_PARTITIONS).fit(settings)
+
+    return dict(zip(wanted, in_parallel(spark, lambda pair: train(*pair), wanted)))
+
 
+@pytest.fixture(scope="module")
+def predicted(spark, models):
+    """Gives what one of ``models`` predicts for some rows."""
+
+    def predict(rows: pd.DataFrame, n_unseen: int, settings=Boosting()) -> np.ndarray:
+        inputs = spark.createDataFrame(rows[list(FEATURES)])
+        return table(models[settings, n_unseen].predict(inputs)).forecast.to_numpy()
 
-def boosted(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
-    trees = boosted_trees(model_inputs(train), model_inputs(train, ["net_sales"])[0], Boosting())
-    return sum(tree.predict(model_inputs(test)) for tree in trees)
+    return predict
 
 
 def test_restart_redoes_only_unfinished_stages(summary):
@@ -82,10 +102,10 @@ def test_run_fails_before_writing_if_a_column_is_absent(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("folder", ["sample_dir"])
 @pytest.mark.parametrize("name", STAGES)
-def test_stage_of_a_restarted_run_equals_the_job_alone(spark, sample_dir, written, name):
-    alone = table(getattr(chain_jobs, name)(spark, sample_dir))
-    assert_same_rows(written(f"{name}/result"), alone)
+def test_stage_of_a_restarted_run_equals_the_job_alone(written, name, result):
+    assert_same_rows(written(f"{name}/result"), result)
 
 
 def test_overview_and_diagnostics_write_their_reports(written, sales):
@@ -126,7 +146,8 @@ def test_arima_forecasts_track_the_holdout(written, sales, stage):
 def test_search_reports_the_lowest_aic_of_the_grid(spark, sample_dir, written):
     grid = table(chain_models.sarima_grid(spark, sample_dir), "aic")
     assert grid.aic.count() == 144
-    assert_same_rows(written("sarima_search_job/best_order"), grid[["model_order", "aic"]][:1])
+    best = grid[["model_order", "aic"]][:1].assign(converged=True)
+    assert_same_rows(written("sarima_search_job/best_order"), best)
 
 
 def test_sarimax_reports_sensible_signs(spark, sample_dir, written):
@@ -137,21 +158,19 @@ def test_sarimax_reports_sensible_signs(spark, sample_dir, written):
     assert_same_rows(table(chain_models.sarimax_top_coefficients(spark, sample_dir)), top)
 
 
-def test_tree_forecasts_come_from_the_rows_before_the_holdout(written, features):
+def test_tree_forecasts_come_from_the_rows_before_the_holdout(written, features, predicted):
     rows = written("tree_models_job/result", "sale_date")
-    train, test = features[:-90], features[-90:]
+    test = features[-90:]
     assert list(rows.sale_date) == list(test.sale_date)
     assert list(rows.baseline) == pytest.approx(list(features.net_sales[-97:-7]))
-    assert rows.boosting_forecast.to_numpy() == pytest.approx(boosted(train, test))
-    target = model_inputs(train, ["net_sales"])[0]
-    forest = forest_trees(model_inputs(train), target, Forest(), range(300))
-    averaged = np.mean([tree.predict(model_inputs(test)) for tree in forest], axis=0)
-    assert rows.forest_forecast.to_numpy() == pytest.approx(averaged)
+    assert rows.boosting_forecast.to_numpy() == pytest.approx(predicted(test, 90))
+    assert rows.forest_forecast.to_numpy() == pytest.approx(predicted(test, 90, Forest()))
     assert written("tree_models_job/scores", "mae_rank").model_name[2] == "seasonal_naive_7"
 
 
-def test_forest_relies_on_the_weekly_cycle(spark, sample_dir, written):
-    top = table(chain_models.forest_feature_importance(spark, sample_dir), "importance_rank")
+@pytest.mark.parametrize("folder, name", [("sample_dir", "forest_feature_importance")])
+def test_forest_relies_on_the_weekly_cycle(written, result):
+    top = result.sort_values("importance_rank")
     assert list(top.importance_rank) == list(range(1, 16))
     assert top.importance.is_monotonic_decreasing and 15 / 17 <= top.importance.sum() <= 1
     weekly = top[top.feature_name.isin(["lag_7", "lag_14", "lag_28", "day_of_week"])]
@@ -159,13 +178,13 @@ def test_forest_relies_on_the_weekly_cycle(spark, sample_dir, written):
     assert_same_rows(written("tree_models_job/feature_importance"), top)
 
 
-def test_each_window_is_forecast_from_everything_before_it(written, features):
+def test_each_window_is_forecast_from_everything_before_it(written, features, predicted):
     rows = written("walk_forward_job/result", "sale_date")
     for fold_no, days in rows.groupby("fold_no"):
         start = len(features) - 30 * (7 - fold_no)
         test = features[start : start + 30]
         assert list(days.sale_date) == list(test.sale_date)
-        assert days.forecast.to_numpy() == pytest.approx(boosted(features[:start], test))
+        assert days.forecast.to_numpy() == pytest.approx(predicted(test, len(features) - start))
     windows = written("walk_forward_job/window_scores", "fold_no")
     assert list(windows.window_name) == [f"Window_{number}" for number in range(1, 7)]
     (average,) = written("walk_forward_job/average_scores").itertuples()
@@ -174,44 +193,57 @@ def test_each_window_is_forecast_from_everything_before_it(written, features):
     assert average.avg_model_mae < average.avg_baseline_mae
 
 
-def test_future_forecast_feeds_its_predictions_back(spark, sample_dir, written, features):
+def test_future_forecast_feeds_its_predictions_back(spark, sample_dir, written, features, predicted):
     rows = written("future_forecast_job/result", "step_no")
     assert_features_follow(rows, features.net_sales)
     assumed = ["step_no", "forecast_date", *DRIVERS, *CALENDAR_FIELDS]
     assert_same_rows(rows[assumed], table(chain_series.future_drivers(spark, sample_dir)))
-    assert rows.forecast.to_numpy() == pytest.approx(boosted(features, rows))
+    assert rows.forecast.to_numpy() == pytest.approx(predicted(rows, 0))
     assert rows.forecast.mean() == pytest.approx(rows.roll_mean_28[0], rel=0.25)
 
 
-def test_known_holidays_enter_the_future_forecast(spark, sample_dir, written, features):
-    rows = table(chain_models.chain_holiday_forecast(spark, sample_dir), "step_no")
+@pytest.mark.parametrize("folder, name", [("sample_dir", "chain_holiday_forecast")])
+def test_known_holidays_enter_the_future_forecast(sample_dir, written, features, predicted, result):
+    rows = result.sort_values("step_no", ignore_index=True)
     listed = pd.read_parquet(f"{sample_dir}/holiday_calendar.parquet").holiday_date
     assert list(rows.is_holiday) == list(rows.forecast_date.isin(listed))
     assert_features_follow(rows, features.net_sales)
-    assert rows.forecast.to_numpy() == pytest.approx(boosted(features, rows))
+    assert rows.forecast.to_numpy() == pytest.approx(predicted(rows, 0))
     unaware = written("future_forecast_job/result", "step_no")
     first_holiday = rows.is_holiday.argmax()
     assert_same_rows(rows[:first_holiday], unaware[:first_holiday])
     assert rows.forecast[first_holiday] > unaware.forecast[first_holiday]
 
 
+@pytest.mark.parametrize("folder", ["sample_dir"])
 @pytest.mark.parametrize(
-    "query, report",
+    "name, report",
     [
-        (chain_models.sarima_vs_baseline, "sarima_search_job/scores"),
-        (chain_models.sarimax_vs_baseline, "sarimax_drivers_job/scores"),
-        (chain_models.ml_vs_baseline, "tree_models_job/scores"),
-        (chain_models.walk_forward_backtest, "walk_forward_job/window_scores"),
-        (chain_models.walk_forward_average, "walk_forward_job/average_scores"),
+        ("sarima_vs_baseline", "sarima_search_job/scores"),
+        ("sarimax_vs_baseline", "sarimax_drivers_job/scores"),
+        ("ml_vs_baseline", "tree_models_job/scores"),
+        ("walk_forward_backtest", "walk_forward_job/window_scores"),
+        ("walk_forward_average", "walk_forward_job/average_scores"),
     ],
 )
-def test_comparison_equals_the_report_of_its_job(spark, sample_dir, written, query, report):
-    assert_same_rows(table(query(spark, sample_dir)), written(report))
+def test_comparison_equals_the_report_of_its_job(written, result, report):
+    assert_same_rows(result, written(report))
+
+
+def test_periods_reach_every_stage_that_uses_them(spark, awkward_dir, tmp_path):
+    settings = dataclasses.replace(BRIEF, holdout=21, horizon=8, n_folds=2, fold_size=10)
+    reports, stages = f"{awkward_dir}/fact_store_daily.parquet", list(STAGES)[4:]
+    summary = run_stages(spark, reports, str(tmp_path), stages, settings=settings)
+    assert list(table(summary, "stage_no").rows_written) == [21, 21, 21, 20, 8]
 
 
 def test_leaderboard_scores_all_models_on_the_same_days(spark, awkward_dir):
-    board = table(chain_models.all_model_leaderboard(spark, awkward_dir), "mae_rank")
-    trees = table(chain_jobs.tree_models_job(spark, awkward_dir))
+    full_boosting = ChainSettings(forest=BRIEF.forest)
+    board, trees = side_by_side(
+        spark,
+        lambda: table(chain_models.all_model_leaderboard(spark, awkward_dir), "mae_rank"),
+        lambda: table(chain_jobs.tree_models_job(spark, awkward_dir, settings=full_boosting)),
+    )
     arima = table(chain_jobs.sarima_search_job(spark, awkward_dir))
     shared = arima.merge(trees[["sale_date", "boosting_forecast"]], on="sale_date")
     assert list(board.n_scored) == [len(shared)] * 7 and len(shared) == 89
@@ -236,7 +268,8 @@ def test_no_forecast_sees_the_sales_that_it_predicts(spark, awkward_dir, tmp_pat
     reports = awkward_tables.with_sales_changed(since=day(N_DAYS - n_changed))
     changed_dir = awkward_tables.write(tmp_path, reports)
     before, after = (
-        table(job(spark, folder), "sale_date") for folder in (awkward_dir, changed_dir)
+        table(job(spark, folder, settings=BRIEF), "sale_date")
+        for folder in (awkward_dir, changed_dir)
     )
     assert before.actual.iloc[-1] != after.actual.iloc[-1]
     assert_same_rows(*(rows.drop(columns=["actual", "baseline"]) for rows in (before, after)))

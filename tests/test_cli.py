@@ -2,6 +2,8 @@
 
 import shutil
 
+import pytest
+
 from retailcast import catalog
 from retailcast.cli import main
 from retailcast.sources.exports import EXPECTED_HEADER
@@ -22,6 +24,16 @@ def test_chosen_stages_are_run_and_can_be_shown(spark, awkward_dir, tmp_path, ca
     assert "seasonal_naive_7" in capsys.readouterr().out
 
 
+def test_periods_are_options_that_a_resumed_run_must_keep(spark, awkward_dir, tmp_path, capsys):
+    run = ["run", "--input", f"{awkward_dir}/fact_store_daily.parquet", "--output", str(tmp_path)]
+    assert main([*run, "--stages", "baseline_leaderboard_job", "--holdout", "21"]) == 0
+    ranked = spark.read.parquet(str(tmp_path / "baseline_leaderboard_job" / "result"))
+    assert {row.n_scored for row in ranked.collect()} == {21}
+    assert main([*run, "--holdout", "21", "--horizon", "7", "--windows", "2"]) == 1
+    assert "other settings" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("restores_store_codes")
 def test_run_accepts_a_csv_file_with_store_codes(spark, tmp_path):
     lines = [f"{key},10" + "," * 12 for key in ("S1,2024-01-01", "S1,2024-01-02", "S2,2024-01-02")]
     (tmp_path / "reports.csv").write_text("\n".join([EXPECTED_HEADER, *lines]))

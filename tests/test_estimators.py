@@ -7,13 +7,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from retailcast.estimators import arima
 from retailcast.estimators.arima import Order, fit_arima
 from retailcast.estimators.lag_filters import Recursion, is_invertible
 from retailcast.estimators.least_squares import dickey_fuller, linear_fit
 from retailcast.estimators.smoothing import holt_winters
-from retailcast.estimators.trees import boosted_trees, forest_trees
+from retailcast.estimators.trees import boosted_trees
 from retailcast.operators.sarima import SARIMAX_ORDER, ORDER_GRID
-from retailcast.settings import Boosting, Forest
+from retailcast.settings import Boosting
 from tests import brute_force
 
 ONE_WEEK = [1.0, 2, 3, 4, 5, 6, 9]
@@ -166,18 +167,13 @@ def test_boosting_matches_exhaustive_split_search(depth):
 def test_trees_predict_the_only_value_that_they_saw(target):
     features, target = np.arange(float(len(target)))[None], np.array(target)
     boosted = sum(tree.predict(features) for tree in boosted_trees(features, target, Boosting()))
-    (tree,) = forest_trees(features, target, Forest(), [0])
     assert boosted == pytest.approx(target)
-    assert tree.predict(features) == pytest.approx(target)
-    assert not tree.gain.any()
-
-
-def test_forest_trees_grow_out_fully_and_depend_only_on_their_number():
-    rng = np.random.default_rng(0)
-    features, target = rng.normal(size=(3, 600)), rng.normal(size=600)
-    first, second = forest_trees(features, target, Forest(), [0, 1])
-    (again,) = forest_trees(features, target, Forest(), [1])
-    assert np.array_equal(second.predict(features), again.predict(features))
-    assert not np.array_equal(first.predict(features), second.predict(features))
-    # A bootstrap sample holds about 63% of the rows, and a full tree reproduces each of them.
-    assert np.isclose(first.predict(features), target).mean() == pytest.approx(0.632, abs=0.05)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    def fit():
+        return fit_arima(weekly_sales(400), np.empty((0, 407)), [SARIMAX_ORDER], 17)[0]
+
+    assert fit().converged
+    monkeypatch.setattr(arima, "_MAX_ITERATIONS", 2)
+    assert not fit().converged

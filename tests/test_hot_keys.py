@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailcast.columns import STORE_DAY
-from retailcast.operators.revisions import apply_reports
+from retailcast.operators.revisions import with_row_action
 from retailcast.operators.validation import with_verdicts
+from retailcast.runtime import MAX_BROADCAST_ROWS
+from retailcast.sources.keyed_table import replace_rows
 from tests.support import table
 
 N_ROWS = 120_000
@@ -47,7 +49,9 @@ def reports(spark):
 
 def upsert_some(reports):
     changes = reports.where("store_net_sales > 2e9").dropDuplicates(STORE_DAY).checkpoint()
-    return apply_reports(reports.withColumn("row_action", F.lit("kept")), changes)
+    stored = reports.withColumn("row_action", F.lit("kept"))
+    applied = with_row_action(stored, changes).checkpoint()
+    return replace_rows(stored, applied, STORE_DAY, MAX_BROADCAST_ROWS + 1)
 
 
 @pytest.mark.parametrize("operator", [with_verdicts, upsert_some])

@@ -13,6 +13,7 @@ from retailcast.operators.describe import describe
 from retailcast.operators.ranking import with_equal_bands, with_overall_rank
 from retailcast.operators.scoring import score
 from retailcast.operators.validation import with_verdicts
+from retailcast.operators.scoring import leaderboard
 from retailcast.plans import products
 from retailcast.plans.inputs import daily_reports
 from tests import awkward_tables
@@ -136,7 +137,9 @@ def test_projected_drivers_average_their_own_projections(spark):
 
 def test_predicting_lag_7_repeats_the_last_week(spark):
     origins = recursive.forecast_origins(store_series(spark, {1: RAMP}), PER_STORE, drivers=())
-    steps = recursive.recursive_forecast(origins, PER_STORE, lambda inputs: inputs["lag_7"])
+    steps = recursive.recursive_forecast(
+        origins, PER_STORE, lambda rows: rows.withColumn("forecast", rows.lag_7)
+    )
     assert column(steps, "forecast", "step_no") == list(np.resize(RAMP[-7:], 30))
 
 
@@ -170,3 +173,14 @@ def test_sketched_counts_are_close_and_ignore_repeats(spark, tmp_path):
     assert once[:4] == (day(0), 90_000, 2250, 997)
     assert once[4:] == pytest.approx((90_000, 2250 * 31), rel=0.03)
     assert repeated[2:] == once[2:]
+
+
+def test_models_are_scored_on_the_rows_that_all_of_them_forecast(spark):
+    rows = [(1, 10.0, 9.0, 7.0), (1, 10.0, 50.0, None), (2, 10.0, None, 6.0), (2, None, 1.0, 1.0)]
+    forecasts = spark.createDataFrame(rows, "fold_no int, actual double, a double, b double")
+    ranked = leaderboard(forecasts, ["fold_no"], {"a": "a", "b": "b"}, ["mae"])
+    assert sorted(ranked.collect()) == [
+        (1, "a", 1, 1, 1), (1, "b", 1, 3, 2), (2, "a", 0, None, 2), (2, "b", 1, 4, 1)
+    ]
+    folds = backtest.fold_scores(forecasts, (), {"a_": "a", "b_": "b"})
+    assert sorted(folds.select("fold_no", "a_mae", "b_mae").collect()) == [(1, 1, 3), (2, None, 4)]

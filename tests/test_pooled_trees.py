@@ -1,16 +1,20 @@
 """Models that many series share: training, saving, recursion, and the jobs built on them."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from retailcast.columns import PER_STORE
-from retailcast.operators.pooled_trees import ModelInputs, PooledModel, fit_pooled
+from retailcast.operators.pooled_trees import ModelInputs, PooledModel, TrainingSet, fit_pooled
 from retailcast.operators.recursive import projected_drivers
 from retailcast.plans import products, store_forecasts, store_trees
 from retailcast.plans.inputs import store_features, store_sales
 from retailcast.settings import Boosting, Forest
+from retailcast.sources.keyed_table import KeyedTable
 from retailcast.sources.outputs import OutputFolder
 from tests import awkward_tables
 from tests.awkward_tables import N_DAYS, NEW_STORE
@@ -21,6 +25,7 @@ from tests.support import assert_features_follow, assert_same_rows, day, mean_er
 BRIEF = Boosting(n_rounds=3)
 SMALL_FOREST = Forest(n_trees=4, max_depth=4)
 GRAIN = ("store_id", "sale_date")
+UNSCALED = ModelInputs(("a", "b"), "y", scaled_by=())
 
 
 @pytest.fixture(scope="module")
@@ -51,12 +56,14 @@ def forecast_from(history, usable, n_later_dates: int, settings=BRIEF) -> pd.Dat
     return usable.assign(forecast=table(trained.predict(history), *GRAIN).forecast)
 
 
-def test_boosting_moves_by_its_learning_rate_and_counts_repeated_rows(spark):
+@pytest.mark.parametrize("merge_equal", [False, True])
+def test_boosting_moves_by_its_learning_rate_and_counts_repeated_rows(spark, merge_equal):
     rows = [
         (a, b, 100.0 * a + 10 * b + noise) for a in (0, 1) for b in (0, 1) for noise in (-2, 1, 1)
     ]
     train = spark.createDataFrame(rows, "a int, b int, y double")
-    fitted = fit_pooled(train, ModelInputs(("a", "b"), "y", level=None), Boosting(2, max_depth=1))
+    training = TrainingSet.of(train, UNSCALED, merge_equal=merge_equal)
+    fitted = training.fit(Boosting(2, max_depth=1))
     forecasts = table(fitted.predict(train.select("a", "b").distinct()), "a", "b").forecast
     assert list(forecasts) == pytest.approx([4.5, 5.5, 104.5, 105.5])
 
@@ -67,14 +74,30 @@ def test_model_does_not_depend_on_partitioning(history, settings):
     assert_same_rows(table(one.predict(history)), table(other.predict(history)))
 
 
-def test_expression_and_reloaded_model_predict_like_the_model(spark, history, model, tmp_path):
+def test_model_on_many_rows_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    forecasts = []
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = spark.range(0, 150_000, numPartitions=cores).selectExpr(
+            "id", "hash(id) AS a", "hash(id, 1) AS b", "sin(a / 1e9) + b / 1e9 AS y"
+        )
+        forecasts.append(table(fit_pooled(rows, UNSCALED, BRIEF).predict(rows), "id").forecast)
+    assert forecasts[0].equals(forecasts[1])
+
+
+def test_each_store_has_one_scale_and_every_row_the_same_weight(history, usable):
+    training = TrainingSet.of(history)
+    sizes = usable.net_sales.abs().groupby(usable.store_id).mean().clip(lower=1)
+    assert dict(training.scales.collect()) == pytest.approx(sizes.to_dict())
+    assert training.examples.groupBy("weight").count().collect() == [(1, len(usable))]
+
+
+def test_reloaded_model_predicts_like_the_model(spark, history, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     reloaded = PooledModel.load(spark, str(tmp_path / "model"))
-    assert reloaded.inputs == model.inputs
-    rows = reloaded.predict(model.predict(history), "reloaded")
-    rows = table(rows.withColumn("inline", reloaded.expression(model.inputs.columns())))
+    assert (reloaded.inputs, reloaded.n_partitions) == (model.inputs, model.n_partitions)
+    rows = table(reloaded.predict(model.predict(history), "reloaded"))
     assert list(rows.reloaded) == list(rows.forecast)
-    assert list(rows.inline) == pytest.approx(list(rows.forecast))
 
 
 def test_holdout_covers_the_last_dates_of_all_stores(spark, awkward_dir, history, usable, tmp_path):
@@ -102,7 +125,7 @@ def test_only_stores_with_enough_history_get_their_own_model(spark, awkward_dir,
     )
 
 
-def test_infinite_reports_spoil_no_other_store(spark, tmp_path):
+def test_infinite_reports_are_counted_and_spoil_no_other_store(spark, tmp_path, caplog):
     tables = awkward_tables.build()
     tables["fact_store_daily"] += [
         {"store_id": 2, "sale_date": day(100), "store_net_sales": np.inf},
@@ -112,11 +135,16 @@ def test_infinite_reports_spoil_no_other_store(spark, tmp_path):
     rows = table(store_trees.global_vs_per_store_models(spark, data_dir, boosting=BRIEF))
     others = rows[rows.store_id == 1]
     assert np.isfinite(others[["global_forecast", "local_forecast"]]).all(axis=None)
+    own, shared = re.findall(r"(\d+) rows with an infinite value", caplog.text)
+    assert int(own) == int(shared) > 0
 
 
 def test_each_fold_trains_on_all_earlier_dates(spark, awkward_dir, history, usable, tmp_path):
     found = store_trees.store_walk_forward_backtest(spark, awkward_dir, str(tmp_path), BRIEF)
-    expected = forecast_from(history, usable, 120)
+    first, third = (usable[usable.dates_after == n].sale_date.iloc[0] for n in (179, 119))
+    in_a_fold = (F.col("sale_date") >= first).cast("int")
+    trained = TrainingSet.of(history.where(F.col("sale_date") < third), period=in_a_fold).fit(BRIEF, 2)
+    expected = usable.assign(forecast=table(trained.predict(history), *GRAIN).forecast)
     expected["fold_no"] = (6 - expected.dates_after // 30).astype("int32")
     expected = expected[expected.fold_no > 0][found.columns]
     assert_same_rows(table(found.drop("forecast")), expected.drop(columns="forecast"))
@@ -182,6 +210,22 @@ def test_recursive_forecast_applies_the_model_and_publishes_once(
     assert list(checked.forecast) == pytest.approx(list(checked.expected))
 
 
+def test_a_later_run_returns_its_own_forecasts_and_keeps_the_table_unique(spark, tmp_path):
+    reports = [row for row in awkward_tables.build()["fact_store_daily"] if row["store_id"] == 1]
+    runs = []
+    for n_days in (N_DAYS - 7, N_DAYS):
+        known = [row for row in reports if row["sale_date"] and row["sale_date"] < day(n_days)]
+        data_dir = awkward_tables.write(tmp_path / str(n_days), {"fact_store_daily": known})
+        runs.append(store_forecasts.store_recursive_forecast(spark, data_dir, str(tmp_path), BRIEF))
+    first, second = map(table, runs)
+    assert sorted(second.step_no) == list(range(1, 31))
+    keys = ["store_id", "forecast_date"]
+    stored = KeyedTable(spark, str(tmp_path / "forecasts"), runs[0].schema, keys, "forecast_date")
+    expected = pd.concat([first, second], ignore_index=True).drop_duplicates(keys, keep="last")
+    assert 30 < len(expected) < 60
+    assert_same_rows(table(stored.read()), expected)
+
+
 def test_planned_forecast_prefers_the_plan_to_projections(
     spark, awkward_dir, history, usable, model
 ):
@@ -284,3 +328,34 @@ def test_product_forecast_continues_chain_wide_units(spark, awkward_dir):
         units = trade[trade.product_id == product].groupby("sale_date").units.sum()
         assert_features_follow(steps, units.reindex([day(t) for t in range(200)], fill_value=0))
         assert steps.forecast_date.iloc[0] == day(200)
+
+
+def test_pair_forecast_continues_each_stores_own_units(spark, awkward_dir):
+    rows = table(products.store_product_forecast(spark, awkward_dir, BRIEF), "step_no")
+    trade = awkward_tables.build()["fact_store_product_daily"]
+    keyed = [row for row in trade if None not in map(row.get, ("product_id", *GRAIN))]
+    pairs = pd.DataFrame(keyed).groupby(["store_id", "product_id"])
+    old_enough = pairs.sale_date.min() <= day(200 - 28)
+    forecasts = rows.groupby(["store_id", "product_id"])
+    assert set(forecasts.groups) == set(old_enough[old_enough].index) and rows.forecast.ge(0).all()
+    for pair, steps in forecasts:
+        units = pairs.get_group(pair).groupby("sale_date").units.sum()
+        assert_features_follow(steps, units.reindex([day(t) for t in range(200)], fill_value=0))
+
+
+@pytest.mark.parametrize("job", [products.product_demand_forecast, products.store_product_forecast])
+def test_product_training_rows_come_from_code_that_the_jvm_compiles(
+    spark, awkward_dir, monkeypatch, job
+):
+    frame, method_sizes = type(spark.range(0)), []
+    debugging, compute = spark._jvm.org.apache.spark.sql.execution.debug.package, frame.checkpoint
+
+    def compute_and_measure(rows):
+        computed = compute(rows)
+        listing = debugging.codegenString(rows._jdf.queryExecution().executedPlan())
+        method_sizes.extend(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", listing)))
+        return computed
+
+    monkeypatch.setattr(frame, "checkpoint", compute_and_measure)
+    job(spark, awkward_dir, boosting=Boosting(n_rounds=1))
+    assert 0 < min(method_sizes) and max(method_sizes) < 8000

@@ -6,12 +6,12 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from retailcast.plans import chain_jobs, loading, quality
-from retailcast.plans.inputs import daily_reports
+from retailcast.plans import chain_jobs, loading, patterns, quality
+from retailcast.plans.inputs import daily_reports, store_sales
 from retailcast.sources.exports import EXPECTED_HEADER
 from retailcast.sources.outputs import OutputFolder
 from retailcast.sources.schemas import EXPORT_HEADINGS, SchemaError
-from retailcast.sources.tables import read_reports
+from retailcast.sources.tables import STORE_CODES_SETTING, read_reports
 from tests.support import assert_same_rows, table
 
 GOOD_LINE = "7,2024-01-01,10.5,3,0.1,0.2,0.3,400,5,0,60,0,0,1,"
@@ -47,6 +47,33 @@ def test_audit_reports_unreadable_values_and_goes_on(spark, tmp_path):
     assert dict(unreadable.collect()) == {"sale_date": 1, "store_net_sales": 1}
 
 
+def test_audit_covers_every_column_of_the_file(spark, tmp_path):
+    header = EXPECTED_HEADER.replace("Remark", "Mgr. `note`")
+    (tmp_path / "fact_store_daily.csv").write_text(f"{header}\n{GOOD_LINE}\n{GOOD_LINE}fine")
+    assert quality.audit_shape(spark, str(tmp_path)).collect() == [(2, 15, header)]
+    nulls = dict(quality.audit_null_counts(spark, str(tmp_path)).collect())
+    assert len(nulls) == 15 and nulls["Mgr. `note`"] == sum(nulls.values()) == 1
+    report = {row[:2]: row[2] for row in chain_jobs.data_audit_job(spark, str(tmp_path)).collect()}
+    assert (report["column_count", "all"], report["missing_values", "Mgr. `note`"]) == (15, 1)
+
+
+def test_store_codes_are_recognised(spark, tmp_path):
+    lines = [EXPECTED_HEADER, "S00" + GOOD_LINE, "S01" + GOOD_LINE, "S00" + GOOD_LINE]
+    (tmp_path / "fact_store_daily.csv").write_text("\n".join(lines))
+    sales = store_sales(spark, str(tmp_path)).select("store_id", "net_sales")
+    assert dict(sales.collect()) == {"S007": 21, "S017": 10.5}
+
+
+@pytest.mark.usefixtures("restores_store_codes")
+def test_store_codes_can_be_declared_for_all_tables(spark, tmp_path):
+    spark.conf.set(STORE_CODES_SETTING, "true")
+    (tmp_path / "fact_store_daily.csv").write_text(f"{EXPECTED_HEADER}\nS{GOOD_LINE}\n0{GOOD_LINE}")
+    stores = pd.DataFrame({"store_id": ["S7", "07"], "region_name": ["north", "south"]})
+    stores.to_parquet(tmp_path / "dim_store.parquet")
+    regions = patterns.region_daily_drivers(spark, str(tmp_path)).select("region_name", "n_stores")
+    assert dict(regions.collect()) == {"north": 1, "south": 1}
+
+
 def test_absent_reports_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="fact_store_daily.parquet"):
         daily_reports(spark, str(tmp_path))
@@ -78,6 +105,11 @@ def test_ingest_quarantines_bad_lines_checks_headers_and_can_be_rerun(spark, tmp
     assert headers == {"windows.csv": True, "renamed.csv": False, "headless.csv": False}
     assert "2 files lack the expected header" in caplog.text
 
+    loading.ingest_exports(str(tmp_path / "in"), out, strict_headers=True)
+    refused = out.read("quarantine").where("line_status = 'bad_header'").collect()
+    assert sorted(Path(row.source_file).name for row in refused) == ["headless.csv", "renamed.csv"]
+    assert out.read("reports").count() == 1
+
 
 def test_restored_exports_keep_their_headers(spark, awkward_dir, tmp_path):
     loading.csv_ingest_job(spark, awkward_dir, str(tmp_path))

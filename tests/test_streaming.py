@@ -1,5 +1,6 @@
 """Streaming jobs under late, repeated and out-of-order delivery, and under failure."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from retailcast.streaming.csv_ingest import ExportLoader
 from retailcast.streaming.current_reports import ChainTotals, CurrentReports, ForecastErrorMonitor
 from retailcast.streaming.feed_audit import FeedAudit
 from retailcast.streaming.landing import export_stream, feed_stream
-from retailcast.streaming.next_day import NextDayFeatures
+from retailcast.streaming.next_day import NextDayFeatures, revised_tails
 from tests.support import column, day, message
 
 
@@ -113,3 +114,16 @@ def test_replay_runs_several_batches_and_needs_a_new_folder(spark, awkward_dir,
     assert out.read("counts").select("batch_id").distinct().count() == replay.N_BATCHES
     with pytest.raises(FileExistsError):
         replay.stream_feed_audit(spark, awkward_dir, out.root)
+
+
+def test_next_day_features_need_no_python(spark, out):
+    messages = spark.createDataFrame([message(1, 1, 0, 1.0)], FEED_MESSAGE)
+    revised = revised_tails(NextDayFeatures(out).tails.read(), messages, 0)
+    assert not re.search("Python|Pandas|Arrow", revised._jdf.queryExecution().simpleString())
+
+
+def test_overflowing_sales_show_in_the_control_totals(spark, out, landing):
+    (landing / "1.csv").write_text("1,2024-01-01,1e999" + "," * 12)
+    job = ExportLoader(out)
+    job.start(export_stream(spark, str(landing))).awaitTermination()
+    assert job.result().collect() == [(day(0), 1, 0, float("inf"))]

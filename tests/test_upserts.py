@@ -1,63 +1,95 @@
 """Merges into stored tables: they touch little, repeat safely and survive a stop."""
 
+import dataclasses
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from retailcast.columns import PER_STORE, STORE_DAY
+from retailcast.columns import PER_STORE
 from retailcast.operators.features import with_history_features
 from retailcast.operators.revisions import refreshed_features
 from retailcast.plans import loading
 from retailcast.sources import files
-from retailcast.sources.monthly_table import MonthlyTable
+from retailcast.sources.keyed_table import KeyedTable
 from retailcast.sources.schemas import FEED_MESSAGE
 from retailcast.sources.tables import read_table
 from tests.support import assert_same_rows, column, day, message, store_series, table
 
 
 @pytest.fixture
-def quarter(spark, tmp_path) -> MonthlyTable:
+def quarter(spark, tmp_path) -> KeyedTable:
     """January to March for one store, with sales of 1 a day."""
     rows = store_series(spark, {1: [1] * 91})
-    stored = MonthlyTable(spark, str(tmp_path), rows.schema)
+    stored = KeyedTable(spark, str(tmp_path), rows.schema)
     stored.overwrite(rows)
     return stored
 
 
-def data_files(folder: Path, pattern: str = "*") -> set[Path]:
-    return set(folder.glob(f"**/data/year_month={pattern}/*.parquet"))
+def data_files(folder: Path) -> dict[Path, int]:
+    """Every data file under ``folder``, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.glob("**/data/**/*.parquet")}
 
 
-def test_upsert_rewrites_only_the_months_that_it_touches(spark, quarter, tmp_path):
-    untouched = data_files(tmp_path, "20240[23]")
-    assert quarter.upsert(store_series(spark, {1: [5], 2: [7]}), STORE_DAY) == [202401]
-    assert untouched and data_files(tmp_path, "20240[23]") == untouched
-    assert sorted(table(quarter.read()).net_sales) == [1] * 90 + [5, 7]
+def rows_in(paths) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in paths)
+
+
+def test_correcting_one_store_in_every_month_writes_only_those_rows(spark, tmp_path):
+    rows = store_series(spark, dict.fromkeys((1, 2, 3), [1] * 366))
+    stored = KeyedTable(spark, str(tmp_path), rows.schema)
+    stored.overwrite(rows)
+    before = data_files(tmp_path)
+    stored.upsert(store_series(spark, {2: [5] * 366}).where("day(sale_date) = 9"))
+    after = data_files(tmp_path)
+    assert before.items() <= after.items() and rows_in(after.keys() - before) == 12
+    assert sorted(table(stored.read()).net_sales) == [1] * (3 * 366 - 12) + [5] * 12
+
+
+def test_reading_some_dates_opens_only_their_months(spark, quarter):
+    quarter.upsert(store_series(spark, {1: [5, 6], 2: [7]}))
+    some = quarter.read([day(0), day(70)])
+    assert column(some, "net_sales", "sale_date", "store_id") == [5, 7, 1]
+    assert not any("=202402" in path for path in some.inputFiles())
+
+
+def test_batches_are_merged_and_in_the_end_folded_into_the_base(spark, quarter):
+    stored, base = dataclasses.replace(quarter, max_batches=1), set(quarter.read().inputFiles())
+    for sales in ([2, 2], [3]):
+        stored.upsert(store_series(spark, {1: sales}))
+    assert len(set(stored.read().inputFiles()) ^ base) == 1
+    assert column(stored.read(), "net_sales") == [3, 2] + [1] * 89
+    stored.upsert(store_series(spark, {2: [4] * 30}))
+    assert all("year_month" in path and path not in base for path in stored.read().inputFiles())
+    assert column(stored.read(), "net_sales", "store_id", "sale_date")[:3] == [3, 2, 1]
+    assert stored.read().count() == 121
 
 
 @pytest.mark.parametrize(
-    "owner, step, damaged, visible_sales",
-    [
-        (files, "write_json", "staged/*.parquet", 91),
-        (MonthlyTable, "_store", "data/*01/*.parquet", 95),
-    ],
-    ids=["while staging", "while publishing"],
+    "step, n_passed, visible_sales",
+    [("write_json", 0, 91), ("rename", 0, 91), ("rename", 1, 251)],
+    ids=["while writing rows", "while recording them", "while compacting"],
 )
 def test_merge_that_stops_midway_loses_and_doubles_nothing(
-    spark, quarter, tmp_path, monkeypatch, owner, step, damaged, visible_sales
+    spark, quarter, tmp_path, monkeypatch, step, n_passed, visible_sales
 ):
-    def lose_a_file_and_stop(*_):
-        next(tmp_path.glob(damaged)).unlink()
+    passes = [getattr(files, step)] * n_passed
+
+    def lose_a_file_and_stop(*arguments):
+        if passes:
+            return passes.pop()(*arguments)
+        written = data_files(tmp_path)
+        max(written, key=written.get).unlink()
         raise OSError("stopped")
 
-    changes = store_series(spark, {1: [5]})
+    stored, changes = dataclasses.replace(quarter, max_batches=0), store_series(spark, {1: [5] * 40})
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(owner, step, lose_a_file_and_stop)
-        quarter.upsert(changes, STORE_DAY)
-    assert table(quarter.read()).net_sales.sum() == visible_sales
-    quarter.upsert(changes, STORE_DAY)
-    assert column(quarter.read(), "net_sales") == [5] + [1] * 90
+        patch.setattr(files, step, lose_a_file_and_stop)
+        stored.upsert(changes)
+    assert table(stored.read()).net_sales.sum() == visible_sales
+    stored.upsert(changes)
+    assert column(stored.read(), "net_sales") == [5] * 40 + [1] * 51
 
 
 def test_merging_the_feed_again_changes_no_report(spark, awkward_dir, tmp_path):
@@ -65,7 +97,7 @@ def test_merging_the_feed_again_changes_no_report(spark, awkward_dir, tmp_path):
     first, feed = table(merged.drop("row_action")), read_table(
         spark, awkward_dir, "store_daily_feed"
     )
-    reports = MonthlyTable(spark, str(tmp_path / "reports"), merged.schema)
+    reports = KeyedTable(spark, str(tmp_path / "reports"), merged.schema)
     loading.merge_feed(reports, feed)
     assert_same_rows(table(reports.read().drop("row_action")), first)
     unkeyed = feed.where("store_id IS NULL OR sale_date IS NULL")
@@ -75,7 +107,7 @@ def test_merging_the_feed_again_changes_no_report(spark, awkward_dir, tmp_path):
 def test_refreshing_features_again_writes_nothing(spark, awkward_dir, tmp_path):
     refreshed = loading.incremental_feature_refresh(spark, awkward_dir, str(tmp_path))
     before = data_files(tmp_path)
-    features = MonthlyTable(spark, str(tmp_path / "features"), refreshed.schema)
+    features = KeyedTable(spark, str(tmp_path / "features"), refreshed.schema)
     loading.refresh_features(features, read_table(spark, awkward_dir, "store_daily_feed"))
     assert before and data_files(tmp_path) == before
 
