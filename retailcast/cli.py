@@ -10,10 +10,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from retailcast import catalog
+from retailcast.operators.export_audit import audit_files
 from retailcast.plans.chain_stages import STAGES
 from retailcast.plans.full_run import run_stages
 from retailcast.plans.loading import ingest_exports
+from retailcast.plans.store_run import run_store_exports
 from retailcast.settings import ChainSettings
+from retailcast.sources.exports import read_placed_lines
 from retailcast.sources.outputs import RESULT, OutputFolder
 from retailcast.sources.schemas import SchemaError
 from retailcast.sources.tables import STORE_CODES_SETTING, read_table
@@ -56,6 +59,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_stages(spark, args.input, args.output, args.stages, args.format, settings=settings)
 
 
+def _run_stores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    out = OutputFolder(spark, args.output)
+    result = run_store_exports(args.input, out, args.holdout, args.horizon, args.n_folds)
+    return result.groupBy("stage_name").count().orderBy("stage_name")
+
+
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return audit_files(read_placed_lines(spark.read, args.input)).orderBy("source_file", "column_no")
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     lines = ingest_exports(args.input, OutputFolder(spark, args.output), args.strict_headers)
     return lines.groupBy("line_status").count()
@@ -90,6 +103,14 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.orderBy(*ranks, *rows.columns).show(args.rows, truncate=False)
 
 
+def _add_periods(command: argparse.ArgumentParser, *fields: str) -> None:
+    for field in fields:
+        (option, meaning), default = _PERIOD_OPTIONS[field], getattr(ChainSettings, field)
+        command.add_argument(
+            option, dest=field, type=_positive, default=default, help=f"{meaning} ({default})"
+        )
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--rows", type=int, default=30, help="rows of the result to print")
@@ -105,13 +126,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder for the stages' tables")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, metavar="STAGE")
     run.add_argument("--format", choices=("csv", "parquet"), help="default: by file extension")
-    for field, (option, meaning) in _PERIOD_OPTIONS.items():
-        default = getattr(ChainSettings, field)
-        run.add_argument(
-            option, dest=field, type=_positive, default=default, help=f"{meaning} ({default})"
-        )
+    _add_periods(run, *_PERIOD_OPTIONS)
     run.set_defaults(action=_run)
 
+    stores = commands.add_parser("run-stores", parents=[shared], help="test and forecast each store")
+    stores.add_argument("--input", required=True, help="folder of CSV exports")
+    stores.add_argument("--output", required=True, help="folder for the forecasts and scores")
+    _add_periods(stores, "holdout", "horizon", "n_folds")
+    stores.set_defaults(action=_run_stores)
+
+    audit = commands.add_parser("inspect", parents=[shared], help="audit CSV files as they are")
+    audit.add_argument("--input", required=True, help="a CSV file, or a folder of them")
+    audit.set_defaults(action=_inspect)
+
     show = commands.add_parser("show", parents=[shared], help="print the tables of one stage")
     show.add_argument("folder", help="a stage's folder, such as out/tree_models_job")
     show.set_defaults(action=_show)

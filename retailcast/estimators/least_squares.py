@@ -50,7 +50,8 @@ def linear_fit(regressors: np.ndarray, target: np.ndarray) -> LinearFit:
     for column, slope in zip(used, slopes):
         coefficients[column + 1] = slope
     residuals = centred - design @ weights
-    return LinearFit(coefficients, 1 - (residuals @ residuals) / (centred @ centred))
+    r_squared = 1 - (residuals @ residuals) / (centred @ centred) if varies(target) else None
+    return LinearFit(coefficients, r_squared)
 
 
 def _adf_triangle(levels: np.ndarray, n_lags: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Strict conversion of text to numbers and dates. Whatever does not conform becomes null.
+"""Strict conversion of text to fields, numbers and dates. What does not conform becomes null.
 
 Spark's casts alone are too forgiving for hand-edited exports: they read ``1d`` as 1.0, accept
 ``NaN`` and take ``2021`` for a date. Each cast is therefore guarded by a pattern.
@@ -13,6 +13,20 @@ from pyspark.sql.types import DataType, DateType, IntegralType
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# A CSV field in quotes, with inner quotes doubled. The quantifiers are possessive, so matching stays
+# linear on very long lines.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+
+
+def csv_fields(line: Column) -> Column:
+    """All fields of a CSV line, however many, without enclosing quotes or surrounding spaces."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.trim(F.when(field.rlike(rf"\A{QUOTED_FIELD}\z"), inner).otherwise(field))
+
+    pattern = F.lit(rf", *+({QUOTED_FIELD}(?= *+(?:,|\z))|[^,]*+)")
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), pattern), unquoted)
 
 
 def _matching(text: Column, pattern: str) -> Column:

@@ -8,64 +8,62 @@ from retailcast.functions.calendar import day_name
 from retailcast.functions.metrics import RANK_DECIMALS
 from retailcast.operators.ranking import with_overall_rank, with_rank_in_series
 
+DIMENSIONS = ("weekday_num", "month_num", "is_holiday", STORE)
+_MEAN_SALES = ("n_values", "avg_store_sales")
 
-def _mean_sales() -> list[Column]:
-    return [
+
+def sales_groups(reports: DataFrame, *dimensions: str) -> DataFrame:
+    """Sales statistics by each of some ``DIMENSIONS`` separately, in one pass over the reports.
+
+    The profiles below each pick their own rows from this.
+    """
+    dated = reports.withColumn("weekday_num", F.weekday(DATE))
+    return dated.groupingSets([[name] for name in dimensions], *dimensions).agg(
+        F.count("*").alias("n_rows"),
         F.count(REPORTED_SALES).alias("n_values"),
         F.avg(REPORTED_SALES).alias("avg_store_sales"),
-    ]
+        F.stddev_samp(REPORTED_SALES).alias("std_store_sales"),
+        F.avg(REPORTED_UNITS).alias("avg_store_units"),
+    )
+
 
+def _profile(groups: DataFrame, dimension: str, *measures: str) -> DataFrame:
+    return groups.where(F.isnotnull(dimension)).select(dimension, *measures)
 
-def by_weekday(reports: DataFrame) -> DataFrame:
+
+def by_weekday(groups: DataFrame) -> DataFrame:
     """Mean store sales per weekday of the date, Monday first."""
-    return (
-        reports.where(F.isnotnull(DATE))
-        .groupBy(F.weekday(DATE).alias("weekday_num"))
-        .agg(*_mean_sales())
-        .select(day_name(F.col("weekday_num")).alias("day_name"), "*")
-        .orderBy("weekday_num")
-    )
+    profile = _profile(groups, "weekday_num", *_MEAN_SALES).orderBy("weekday_num")
+    return profile.select(day_name(F.col("weekday_num")).alias("day_name"), "*")
 
 
-def by_month(reports: DataFrame) -> DataFrame:
+def by_month(groups: DataFrame) -> DataFrame:
     """Mean store sales per reported month, with years pooled."""
-    return reports.where(F.isnotnull("month_num")).groupBy("month_num").agg(*_mean_sales())
+    return _profile(groups, "month_num", *_MEAN_SALES)
 
 
-def by_holiday(reports: DataFrame) -> DataFrame:
+def by_holiday(groups: DataFrame) -> DataFrame:
     """Mean store sales and units on reported holidays and on other days."""
-    return (
-        reports.where(F.isnotnull("is_holiday"))
-        .groupBy("is_holiday")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.avg(REPORTED_SALES).alias("avg_store_sales"),
-            F.avg(REPORTED_UNITS).alias("avg_store_units"),
-        )
-    )
+    return _profile(groups, "is_holiday", "n_rows", "avg_store_sales", "avg_store_units")
 
 
-def by_store(reports: DataFrame) -> DataFrame:
+def by_store(groups: DataFrame) -> DataFrame:
     """The mean and sample standard deviation of each store's sales."""
-    return (
-        reports.where(F.isnotnull(STORE))
-        .groupBy(STORE)
-        .agg(*_mean_sales(), F.stddev_samp(REPORTED_SALES).alias("std_store_sales"))
-    )
+    return _profile(groups, STORE, *_MEAN_SALES, "std_store_sales")
 
 
 def _store_size() -> Column:
     return F.round("avg_store_sales", RANK_DECIMALS)
 
 
-def rank_stores(reports: DataFrame) -> DataFrame:
+def rank_stores(groups: DataFrame) -> DataFrame:
     """``by_store`` with a ``sales_rank``, highest mean first."""
-    return with_overall_rank(by_store(reports), [_store_size().desc(), F.asc(STORE)], "sales_rank")
+    return with_overall_rank(by_store(groups), [_store_size().desc(), F.asc(STORE)], "sales_rank")
 
 
-def top_and_bottom_stores(reports: DataFrame, n: int = 5) -> DataFrame:
+def top_and_bottom_stores(groups: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` stores with the highest and with the lowest mean sales, each listed high to low."""
-    stores = by_store(reports).where(F.col("n_values") > 0)
+    stores = by_store(groups).where(F.col("n_values") > 0)
     high_to_low = [_store_size().desc(), F.asc(STORE)]
     low_to_high = [_store_size().asc(), F.desc(STORE)]
     top = stores.orderBy(*high_to_low).limit(n).withColumn("list_name", F.lit("top"))

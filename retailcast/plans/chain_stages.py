@@ -19,7 +19,7 @@ from retailcast.operators.rollup import daily_summary
 from retailcast.operators.scoring import leaderboard
 from retailcast.plans.chain_history import ChainHistory
 from retailcast.plans.comparisons import SARIMA_MODELS, SARIMAX_MODELS, TREE_MODELS
-from retailcast.runtime import checkpoint
+from retailcast.runtime import checkpoint, side_by_side
 from retailcast.sources.outputs import RESULT, OutputFolder
 
 DESCRIBED_MEASURES = (SALES, UNITS, "avg_discount_pct")
@@ -37,16 +37,20 @@ def write_audit(chain: ChainHistory, out: OutputFolder) -> DataFrame:
 
 def write_overview(chain: ChainHistory, out: OutputFolder) -> DataFrame:
     """The smoothed daily summary, its statistics, and the seasonal and store profiles."""
-    summary = checkpoint(daily_summary(chain.reports, CHAIN))
+    summary, groups = side_by_side(
+        out.spark,
+        lambda: checkpoint(daily_summary(chain.reports, CHAIN)),
+        lambda: checkpoint(profiles.sales_groups(chain.reports, *profiles.DIMENSIONS)),
+    )
     return out.write_all(
         result=with_moving_averages(summary, CHAIN),
         statistics=describe_measures(summary, CHAIN, DESCRIBED_MEASURES),
         date_count=audit.table_profile(summary).select("distinct_dates", "first_date", "last_date"),
         null_counts=audit.null_counts(summary),
-        weekday_profile=profiles.by_weekday(chain.reports),
-        monthly_profile=profiles.by_month(chain.reports),
-        holiday_impact=profiles.by_holiday(chain.reports),
-        top_bottom_stores=profiles.top_and_bottom_stores(chain.reports),
+        weekday_profile=profiles.by_weekday(groups),
+        monthly_profile=profiles.by_month(groups),
+        holiday_impact=profiles.by_holiday(groups),
+        top_bottom_stores=profiles.top_and_bottom_stores(groups),
     )[RESULT]
 
 

@@ -6,6 +6,7 @@ BOOSTING = "gradient_boosting"
 
 SARIMA_MODELS = {"sarima": "forecast", SEASONAL_NAIVE: "baseline"}
 SARIMAX_MODELS = {"sarimax": "forecast", SEASONAL_NAIVE: "baseline"}
+CALENDAR_MODELS = {"calendar_regression": "forecast", SEASONAL_NAIVE: "baseline"}
 BOOSTING_MODELS = {BOOSTING: "forecast", SEASONAL_NAIVE: "baseline"}
 TREE_MODELS = {
     "random_forest": "forest_forecast",

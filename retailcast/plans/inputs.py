@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from retailcast.columns import PER_STORE
 from retailcast.operators.features import feature_matrix
 from retailcast.operators.rollup import daily_drivers, daily_sales
-from retailcast.sources.tables import read_reports, reports_path
+from retailcast.runtime import new_scratch_folder
+from retailcast.sources.exports import restore_files
+from retailcast.sources.tables import read_reports, read_table, reports_path
 
 
 def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +15,13 @@ def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reports(spark, reports_path(spark, data_dir))
 
 
+def restored_exports(spark: SparkSession, data_dir: str) -> str:
+    """Lay a data folder's archived exports out as CSV files, and return their folder."""
+    export_dir = new_scratch_folder(spark, "exports")
+    restore_files(read_table(spark, data_dir, "store_daily_csv"), export_dir)
+    return export_dir
+
+
 def store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's series of daily sales."""
     return daily_sales(daily_reports(spark, data_dir), PER_STORE)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from retailcast.columns import PER_STORE, STORE_DAY
 from retailcast.operators import revisions
 from retailcast.operators.audit import coercion_report
+from retailcast.operators.export_audit import audit_files
 from retailcast.operators.features import with_history_features
-from retailcast.plans.inputs import daily_reports, store_sales
-from retailcast.runtime import broadcast_if_small, cached, new_scratch_folder
+from retailcast.plans.inputs import daily_reports, restored_exports, store_sales
+from retailcast.runtime import broadcast_if_small, cached
 from retailcast.sources import exports
 from retailcast.sources.keyed_table import KeyedTable
-from retailcast.sources.outputs import OutputFolder
+from retailcast.sources.outputs import RESULT, OutputFolder
 from retailcast.sources.schemas import REPORT_COLUMNS
 from retailcast.sources.tables import read_table
 
@@ -46,9 +47,17 @@ def ingest_exports(export_dir: str, out: OutputFolder, strict_headers: bool = Fa
 
 def csv_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived CSV exports into a typed table, setting unusable lines aside."""
-    export_dir = new_scratch_folder(spark, "exports")
-    exports.restore_files(read_table(spark, data_dir, "store_daily_csv"), export_dir)
-    return ingest_exports(export_dir, OutputFolder.at(spark, output_dir))
+    return ingest_exports(restored_exports(spark, data_dir), OutputFolder.at(spark, output_dir))
+
+
+def raw_export_audit_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Audit each archived export by its own header: width, rows, missing and distinct values."""
+    report = audit_files(exports.read_placed_lines(spark.read, restored_exports(spark, data_dir)))
+    file_id = F.substring_index("source_file", "file_id=", -1).cast("bigint").alias("file_id")
+    out = OutputFolder.at(spark, output_dir)
+    return out.write(RESULT, report.select(file_id, "*").drop("source_file"))
 
 
 def csv_numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:

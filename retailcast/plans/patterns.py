@@ -11,29 +11,33 @@ from retailcast.plans.inputs import daily_reports
 from retailcast.sources.tables import read_table
 
 
+def _sales_by(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
+    return profiles.sales_groups(daily_reports(spark, data_dir), dimension)
+
+
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean store sales on each day of the week."""
-    return profiles.by_weekday(daily_reports(spark, data_dir))
+    return profiles.by_weekday(_sales_by(spark, data_dir, "weekday_num"))
 
 
 def monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean store sales in each month of the year."""
-    return profiles.by_month(daily_reports(spark, data_dir))
+    return profiles.by_month(_sales_by(spark, data_dir, "month_num"))
 
 
 def holiday_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean store sales and units on holidays against other days."""
-    return profiles.by_holiday(daily_reports(spark, data_dir))
+    return profiles.by_holiday(_sales_by(spark, data_dir, "is_holiday"))
 
 
 def store_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stores ranked by mean daily sales, with each one's volatility."""
-    return profiles.rank_stores(daily_reports(spark, data_dir))
+    return profiles.rank_stores(_sales_by(spark, data_dir, STORE))
 
 
 def top_bottom_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five strongest and the five weakest stores by mean daily sales."""
-    return profiles.top_and_bottom_stores(daily_reports(spark, data_dir))
+    return profiles.top_and_bottom_stores(_sales_by(spark, data_dir, STORE))
 
 
 def sales_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

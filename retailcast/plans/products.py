@@ -17,18 +17,18 @@ from retailcast.functions.missing import all_present
 from retailcast.operators import demand
 from retailcast.operators.baselines import simple_leaderboard
 from retailcast.operators.describe import describe_approximately
+from retailcast.operators.features import drop_incomplete
 from retailcast.operators.pooled_trees import ModelInputs, TrainingSet, fit_pooled
 from retailcast.operators.recursive import forecast_origins, recursive_forecast
 from retailcast.operators.scoring import SPARSE_METRICS, score
 from retailcast.plans.comparisons import BOOSTING_MODELS
 from retailcast.runtime import checkpoint
 from retailcast.settings import HOLDOUT, SEASON, WARM_UP, Boosting
+from retailcast.sources.keyed_table import publish
 from retailcast.sources.outputs import RESULT, OutputFolder
 from retailcast.sources.tables import read_table
 
-# Promotions and stockouts are not known for future days.
-_KNOWN_AHEAD = (*HISTORY_FEATURES, *DATE_FIELDS)
-_STEP_COLUMNS = ("step_no", "forecast_date", "forecast", "lag_1", "lag_7", "roll_mean_28")
+_PAIR_INPUTS = ModelInputs(demand.DEMAND_FEATURES, UNITS, scaled_by=(), non_negative=True)
 
 
 def _trade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,7 @@ def product_demand_forecast(
     rows = checkpoint(demand.demand_features(trade, PER_PAIR, end))
     is_test = F.col(DATE) > F.date_sub(F.lit(end).cast("date"), HOLDOUT)
 
-    inputs = ModelInputs(demand.DEMAND_FEATURES, UNITS, scaled_by=(), non_negative=True)
-    model = TrainingSet.of(rows.where(~is_test), inputs, merge_equal=True).fit(boosting)
+    model = TrainingSet.of(rows.where(~is_test), _PAIR_INPUTS, merge_equal=True).fit(boosting)
     forecasts = model.predict(rows.where(is_test))
     actual, baseline = F.col(UNITS).alias("actual"), F.col("lag_7").cast("bigint").alias("baseline")
     result = out.write(RESULT, forecasts.select(*PER_PAIR, DATE, actual, baseline, "forecast"))
@@ -108,21 +107,33 @@ def product_recursive_forecast(
     trade = _trade(spark, data_dir)
     end = demand.series_end(trade, PER_PRODUCT)
     history = checkpoint(demand.demand_features(trade, PER_PRODUCT, end).drop(*demand.FLAGS))
-    inputs = ModelInputs(_KNOWN_AHEAD, UNITS, scaled_by=PER_PRODUCT, non_negative=True)
+    features = (*HISTORY_FEATURES, *DATE_FIELDS)
+    inputs = ModelInputs(features, UNITS, scaled_by=PER_PRODUCT, non_negative=True)
     model = fit_pooled(history, inputs, boosting)
     origins = model.with_scale(forecast_origins(history, PER_PRODUCT, UNITS, drivers=()))
-    return recursive_forecast(origins, PER_PRODUCT, model.predict).select(PRODUCT, *_STEP_COLUMNS)
+    return recursive_forecast(origins, PER_PRODUCT, model.predict).select(
+        PRODUCT, "step_no", "forecast_date", "forecast", "lag_1", "lag_7", "roll_mean_28"
+    )
 
 
-def store_product_forecast(
-    spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()
+def store_product_forecast_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
-    """Forecast the next 30 days of units for every store and product with four weeks of history."""
+    """Forecast and publish each store's next 30 days of units for every product.
+
+    A pair needs eight weeks of history. No future day is taken to have a promotion or a stockout.
+    """
     trade = _trade(spark, data_dir)
     end = demand.series_end(trade)
-    inputs = ModelInputs(_KNOWN_AHEAD, UNITS, scaled_by=(), non_negative=True)
     history = demand.demand_features(trade, PER_PAIR, end)
-    model = TrainingSet.of(history, inputs, merge_equal=True).fit(boosting)
-    recent = demand.last_days(trade, PER_PAIR, end, WARM_UP)
+    model = TrainingSet.of(history, _PAIR_INPUTS, merge_equal=True).fit(boosting)
+    recent = drop_incomplete(demand.last_days(trade, PER_PAIR, end, 2 * WARM_UP), PER_PAIR, ())
     origins = forecast_origins(recent, PER_PAIR, UNITS, drivers=())
-    return recursive_forecast(origins, PER_PAIR, model.predict).select(*PER_PAIR, *_STEP_COLUMNS)
+    undisturbed = origins.withColumns(dict.fromkeys(demand.FLAGS, F.lit(0)))
+    forecasts = recursive_forecast(undisturbed, PER_PAIR, model.predict).select(
+        *PER_PAIR, "step_no", "forecast_date", "forecast", *HISTORY_FEATURES
+    )
+    return publish(forecasts, OutputFolder.at(spark, output_dir), PER_PAIR, "forecast_date")

@@ -24,19 +24,13 @@ from retailcast.plans.comparisons import BOOSTING_MODELS
 from retailcast.plans.inputs import daily_reports, store_features
 from retailcast.runtime import checkpoint
 from retailcast.settings import HORIZON, Boosting
-from retailcast.sources.keyed_table import KeyedTable
+from retailcast.sources.keyed_table import publish
 from retailcast.sources.outputs import RESULT, OutputFolder
 from retailcast.sources.tables import read_table
 
 _STEP = (STORE, "step_no", "forecast_date")
 
 
-def _publish(forecasts: DataFrame, out: OutputFolder, date: str) -> DataFrame:
-    """Upsert into the table ``forecasts``, by store and date, and return this run's rows alone."""
-    table = KeyedTable(out.spark, out.claim("forecasts"), forecasts.schema, (STORE, date), date)
-    return table.upsert(forecasts)
-
-
 def store_recursive_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -49,7 +43,7 @@ def store_recursive_forecast(
     origins = model.with_scale(forecast_origins(history, PER_STORE))
     forecasts = recursive_forecast(origins, PER_STORE, model.predict)
     published = forecasts.select(*_STEP, "forecast", *HISTORY_FEATURES)
-    return _publish(published, OutputFolder.at(spark, output_dir), "forecast_date")
+    return publish(published, OutputFolder.at(spark, output_dir), PER_STORE, "forecast_date")
 
 
 def store_planned_forecast(
@@ -126,4 +120,4 @@ def saved_model_scoring_job(
     model_path = out.path(f"models/{uuid.uuid4().hex}")
     train_and_save(reports, model_path, boosting)
     feed = read_table(spark, data_dir, "store_daily_feed")
-    return _publish(score_new_days(reports, feed, model_path), out, DATE)
+    return publish(score_new_days(reports, feed, model_path), out, PER_STORE, DATE)

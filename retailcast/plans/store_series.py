@@ -8,10 +8,12 @@ from retailcast.functions.history import next_day_features
 from retailcast.operators.backtest import fold_layout
 from retailcast.operators.calendar import unbroken_store_series
 from retailcast.operators.features import with_differences, with_moving_averages
+from retailcast.operators.imputation import impute_drivers
 from retailcast.operators.planning import planned_drivers
 from retailcast.operators.recursive import projected_drivers, series_tails
 from retailcast.operators.splits import with_holdout
 from retailcast.plans.inputs import daily_reports, store_features, store_sales
+from retailcast.sources.outputs import RESULT, OutputFolder
 from retailcast.sources.tables import read_table
 
 
@@ -20,6 +22,14 @@ def store_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_features(spark, data_dir)
 
 
+def driver_imputation_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill each store-day's missing drivers from its region, the chain or its own past."""
+    filled = impute_drivers(daily_reports(spark, data_dir), read_table(spark, data_dir, "dim_store"))
+    return OutputFolder.at(spark, output_dir).write(RESULT, filled)
+
+
 def store_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's sales, smoothed over one and over four weeks."""
     return with_moving_averages(store_sales(spark, data_dir), PER_STORE)

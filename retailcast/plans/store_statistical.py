@@ -5,19 +5,22 @@ A store takes part if at least 60 of its days precede the 90-day holdout.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailcast.columns import PER_STORE, REGRESSORS
+from retailcast.columns import DATE, PER_STORE, REGRESSORS, STORE_DAY
 from retailcast.operators import sarima
 from retailcast.operators.baselines import holdout_rows
+from retailcast.operators.calendar import with_holidays
+from retailcast.operators.calendar_regression import calendar_forecasts
 from retailcast.operators.features import regressor_matrix
 from retailcast.operators.holt_winters import SMOOTHING_WEIGHTS, fit_holt_winters
 from retailcast.operators.per_series import spread
 from retailcast.operators.scoring import attach_paths, leaderboard
 from retailcast.operators.splits import with_holdout
-from retailcast.plans.comparisons import SARIMA_MODELS, SARIMAX_MODELS
+from retailcast.plans.comparisons import CALENDAR_MODELS, SARIMA_MODELS, SARIMAX_MODELS
 from retailcast.plans.inputs import store_drivers, store_sales
 from retailcast.runtime import checkpoint
 from retailcast.settings import MIN_TRAIN
 from retailcast.sources.outputs import RESULT, OutputFolder
+from retailcast.sources.tables import read_table
 
 
 def _split(series: DataFrame) -> DataFrame:
@@ -37,6 +40,19 @@ def store_holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return attach_paths(holdout_rows(split, PER_STORE), fits, PER_STORE, SMOOTHING_WEIGHTS)
 
 
+def store_yearly_seasonal_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast every store's holdout from trend, weekday, time of year and holidays alone."""
+    out, split = OutputFolder.at(spark, output_dir), _split(store_sales(spark, data_dir))
+    holidays = read_table(spark, data_dir, "holiday_calendar")
+    fitted = calendar_forecasts(with_holidays(split, holidays, DATE), PER_STORE)
+    holdout = holdout_rows(split, PER_STORE).drop("step_no")
+    forecasts = out.write(RESULT, holdout.join(fitted, list(STORE_DAY), "left"))
+    out.write("scores", leaderboard(forecasts, PER_STORE, CALENDAR_MODELS))
+    return forecasts
+
+
 def store_sarima_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likelihood and AIC of all 144 seasonal ARIMA orders for every store, best one marked."""
     fits = sarima.fit_orders(_split(store_sales(spark, data_dir)), PER_STORE)

@@ -1,16 +1,16 @@
 """Raw CSV exports of the daily report, read line by line so that no bad line gets lost.
 
 An export has a header and 15 fields per line: the report's columns in order, then a remark.
-Everything here but ``restore_files`` and ``check_headers`` works on batches and streams alike.
+Reading and parsing lines works on batches and streams alike.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from retailcast.columns import STORE_DAY
+from retailcast.columns import STORE, STORE_DAY
 from retailcast.functions.missing import all_present
-from retailcast.functions.parsing import parse_as
+from retailcast.functions.parsing import QUOTED_FIELD, csv_fields, parse_as
 from retailcast.sources.schemas import DAILY_REPORT, EXPORT_HEADINGS, REPORT_COLUMNS
 
 EXPECTED_HEADER = ",".join(EXPORT_HEADINGS.values())
@@ -22,9 +22,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
 }
-# A field is quoted, with inner quotes doubled, or runs to the next comma. The quantifiers are
-# possessive, so matching stays linear on very long lines.
-_FIELD = r' *+(?:"[^"]*+(?:""[^"]*+)*+" *+|(?!")[^,]*+)'
+_FIELD = rf' *+(?:{QUOTED_FIELD} *+|(?!")[^,]*+)'
 _WELL_SHAPED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EXPORT_HEADINGS) - 1}}}\z"
 
 
@@ -38,18 +36,29 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     lines.write.partitionBy("file_id").text(folder)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Read every file under ``folder`` as ``source_file`` and ``line_text``.
-
-    The ``part-*`` files of one subfolder count as one source file.
-    """
+def _read(reader: DataFrameReader | DataStreamReader, folder: str, *extra: Column) -> DataFrame:
     text = reader.schema("value string").text(folder, lineSep="\n", recursiveFileLookup=True)
     return text.select(
         F.regexp_replace("_metadata.file_path", r"/part-[^/]*\z", "").alias("source_file"),
         F.rtrim("value", F.lit("\r")).alias("line_text"),
+        *extra,
     )
 
 
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Read every file under ``folder`` as ``source_file`` and ``line_text``.
+
+    The ``part-*`` files of one subfolder count as one source file.
+    """
+    return _read(reader, folder)
+
+
+def read_placed_lines(reader: DataFrameReader, folder: str) -> DataFrame:
+    """Like ``read_lines``, with a ``place`` that sorts the lines of a source file in their order."""
+    split = ("_metadata.file_path", "_metadata.file_block_start")
+    return _read(reader, folder, F.struct(*split, F.monotonically_increasing_id()).alias("place"))
+
+
 def _is_header() -> Column:
     return F.col("line_text").startswith(f"{EXPORT_HEADINGS['store_id']},")
 
@@ -93,12 +102,14 @@ def _is_accepted() -> Column:
     return F.col("line_status") == "ok"
 
 
-def parse_lines(lines: DataFrame, allow_overflow: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, allow_overflow: bool = False, store_codes: bool = False
+) -> DataFrame:
     """Each line's typed columns and ``line_status``: bad_header, bad_shape, bad_key or ok.
 
     Of the values, only the store and the date can reject a line; an unreadable measure becomes
     null. So does one too large for a double, unless ``allow_overflow`` makes it infinite. The file
-    and the text are kept for rejected lines alone.
+    and the text are kept for rejected lines alone. With ``store_codes``, a store id is any text.
     """
     typed = split_fields(lines).withColumns(
         {
@@ -106,6 +117,8 @@ def parse_lines(lines: DataFrame, allow_overflow: bool = False) -> DataFrame:
             for field in DAILY_REPORT
         }
     )
+    if store_codes:
+        typed = typed.withColumn(STORE, F.nullif(csv_fields(F.col("line_text"))[0], F.lit("")))
     status = (
         F.when(F.col(_REFUSED) if _REFUSED in lines.columns else F.lit(False), "bad_header")
         .when(~F.col("is_well_shaped"), "bad_shape")

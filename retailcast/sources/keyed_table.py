@@ -14,6 +14,7 @@ from retailcast.columns import DATE, STORE_DAY, Keys
 from retailcast.operators.revisions import latest_revisions
 from retailcast.runtime import broadcast_if_small, checkpoint
 from retailcast.sources import files
+from retailcast.sources.outputs import OutputFolder
 
 MONTH = "year_month"
 # Changes are folded into the base once they amount to this share of its rows.
@@ -134,3 +135,9 @@ class KeyedTable:
         number = self._latest()["number"] + 1
         record_path = f"{self.path}/versions/{number:010d}.json"
         files.write_json(self.spark, record_path, version | {"number": number})
+
+
+def publish(forecasts: DataFrame, out: OutputFolder, keys: Keys, date: str) -> DataFrame:
+    """Upsert into a job's table ``forecasts`` by series and date, and return this run's rows."""
+    table = KeyedTable(out.spark, out.claim("forecasts"), forecasts.schema, (*keys, date), date)
+    return table.upsert(forecasts)

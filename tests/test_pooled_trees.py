@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from retailcast.columns import PER_STORE
 from retailcast.operators.pooled_trees import ModelInputs, PooledModel, TrainingSet, fit_pooled
 from retailcast.operators.recursive import projected_drivers
-from retailcast.plans import products, store_forecasts, store_trees
+from retailcast.plans import products, store_forecasts, store_run, store_trees
 from retailcast.plans.inputs import store_features, store_sales
 from retailcast.settings import Boosting, Forest
+from retailcast.sources.exports import EXPECTED_HEADER
 from retailcast.sources.keyed_table import KeyedTable
 from retailcast.sources.outputs import OutputFolder
 from tests import awkward_tables
@@ -330,12 +331,15 @@ def test_product_forecast_continues_chain_wide_units(spark, awkward_dir):
         assert steps.forecast_date.iloc[0] == day(200)
 
 
-def test_pair_forecast_continues_each_stores_own_units(spark, awkward_dir):
-    rows = table(products.store_product_forecast(spark, awkward_dir, BRIEF), "step_no")
+def test_pair_forecast_continues_each_stores_own_units(spark, awkward_dir, tmp_path):
+    found = products.store_product_forecast_job(spark, awkward_dir, str(tmp_path), BRIEF)
+    rows, keys = table(found, "step_no"), ("store_id", "product_id", "forecast_date")
+    stored = KeyedTable(spark, str(tmp_path / "forecasts"), found.schema, keys, "forecast_date")
+    assert_same_rows(table(stored.read()), rows)
     trade = awkward_tables.build()["fact_store_product_daily"]
     keyed = [row for row in trade if None not in map(row.get, ("product_id", *GRAIN))]
     pairs = pd.DataFrame(keyed).groupby(["store_id", "product_id"])
-    old_enough = pairs.sale_date.min() <= day(200 - 28)
+    old_enough = pairs.sale_date.min() <= day(200 - 56)
     forecasts = rows.groupby(["store_id", "product_id"])
     assert set(forecasts.groups) == set(old_enough[old_enough].index) and rows.forecast.ge(0).all()
     for pair, steps in forecasts:
@@ -343,7 +347,9 @@ def test_pair_forecast_continues_each_stores_own_units(spark, awkward_dir):
         assert_features_follow(steps, units.reindex([day(t) for t in range(200)], fill_value=0))
 
 
-@pytest.mark.parametrize("job", [products.product_demand_forecast, products.store_product_forecast])
+@pytest.mark.parametrize(
+    "job", [products.product_demand_forecast, products.store_product_forecast_job]
+)
 def test_product_training_rows_come_from_code_that_the_jvm_compiles(
     spark, awkward_dir, monkeypatch, job
 ):
@@ -359,3 +365,30 @@ def test_product_training_rows_come_from_code_that_the_jvm_compiles(
     monkeypatch.setattr(frame, "checkpoint", compute_and_measure)
     job(spark, awkward_dir, boosting=Boosting(n_rounds=1))
     assert 0 < min(method_sizes) and max(method_sizes) < 8000
+
+
+def test_exports_with_store_codes_go_through_every_stage(spark, tmp_path):
+    lengths = {"7": 70, "007": 56, ' "S,7" ': 55, "": 70}
+    lines = [
+        f"{code},{day(t)},{100 + t},1,0,0,0,0,0,0,0,0,{t % 7},1,"
+        for code, n_days in lengths.items()
+        for t in range(70 - n_days, 70)
+    ]
+    (tmp_path / "all.csv").write_text("\n".join([EXPECTED_HEADER, *lines]))
+    out = OutputFolder(spark, str(tmp_path / "out"))
+    rows = table(store_run.run_store_exports(str(tmp_path / "all.csv"), out, 12, 4, 2, BRIEF))
+    spans = rows.groupby("stage_name").agg({"sale_date": ["min", "max", "size"], "store_code": set})
+    assert {stage: tuple(values) for stage, *values in spans.itertuples()} == {
+        "holdout": (day(58), day(69), 36, {"7", "007", "S,7"}),
+        "Window_1": (day(62), day(65), 12, {"7", "007", "S,7"}),
+        "Window_2": (day(66), day(69), 12, {"7", "007", "S,7"}),
+        "future": (day(70), day(73), 8, {"7", "007"}),
+        "too_short": (day(69), day(69), 1, {"S,7"}),
+    }
+    scored = rows.dropna()
+    assert len(scored) == 60 and set(scored.actual - scored.baseline) == {7}
+    # Trees cannot exceed the sales that they were trained on, which shows where training ended.
+    highest = rows[rows.store_code == "7"].groupby("stage_name").forecast.max()
+    assert list(highest.sort_values().index) == ["holdout", "Window_1", "Window_2", "future"]
+    assert highest.holdout <= 157.001 and highest.Window_2 <= 165.001
+    assert (out.read("scores").count(), out.read("future_forecasts").count()) == (18, 8)

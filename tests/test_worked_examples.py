@@ -1,6 +1,6 @@
 """Queries on a few made-up rows, against results worked out by hand."""
 
-from math import nan, sqrt
+from math import nan, pi, sin, sqrt
 
 import pytest
 
@@ -18,7 +18,7 @@ def check(spark, tmp_path):
     def compare(name: str, columns: str, expected: list[tuple], where="true", **tables):
         result = QUERIES[name](spark, awkward_tables.write(tmp_path, tables)).where(where)
         found = result.select(*columns.split()).orderBy(*columns.split()).collect()
-        assert list(map(tuple, found)) == [pytest.approx(row) for row in expected]
+        assert list(map(tuple, found)) == [pytest.approx(row, abs=1e-6) for row in expected]
 
     return compare
 
@@ -303,3 +303,63 @@ def test_simple_forecasts_of_a_sparse_series(check):
         ],
         fact_store_product_daily=[trade(0, 7), trade(8, 3), trade(5, 1, product=2)],
     )
+
+
+def test_each_export_is_audited_by_its_own_header(check):
+    first = ["", 'id, " a,""b"" " ,id', "7,NA,id", "007, x ,", '7,"x",id', "cut off", "1,2,3,4"]
+    lines = [(1, text) for text in first] + [(-2, "null")]
+    check(
+        "raw_export_audit_job",
+        "file_id column_no column_name n_columns n_rows n_malformed n_missing n_distinct",
+        [
+            (-2, 1, "null", 1, 0, 0, 0, 0),
+            (1, 1, "id", 3, 3, 2, 0, 2),
+            (1, 2, 'a,"b"', 3, 3, 2, 1, 1),
+            (1, 3, "id", 3, 3, 2, 1, 1),
+        ],
+        store_daily_csv=[
+            {"file_id": file_id, "line_no": line_no, "line_text": text}
+            for line_no, (file_id, text) in reversed(list(enumerate(lines)))
+        ],
+    )
+
+
+def test_a_missing_driver_comes_from_region_chain_past_or_zero(check):
+    observed = [report(2, 1, temp_c=2), report(2, 1, temp_c=4), report(3, 1, temp_c=9)]
+    check(
+        "driver_imputation_job",
+        "store_id sale_date temp_c n_from_region n_from_chain n_from_past n_zeroed",
+        [
+            (1, day(0), 0, 0, 0, 0, 7),
+            (1, day(1), 3, 1, 0, 0, 6),
+            (1, day(5), 3, 0, 0, 1, 6),
+            (3, day(1), 9, 0, 0, 0, 6),
+            (4, day(1), 6, 0, 1, 0, 6),
+        ],
+        where="store_id != 2",
+        fact_store_daily=[*observed, report(4, 1), *(report(1, at, temp_c=nan) for at in (0, 1, 5))],
+        dim_store=[{"store_id": n, "region_name": "north" if n < 3 else None} for n in range(1, 5)],
+    )
+
+
+def test_calendar_regression_recovers_planted_parts(check):
+    def yearly(at: int) -> float:
+        return 30 * sin(4 * pi * at / 365.25)
+
+    def sales(at: int) -> float:
+        return 500 + at / 10 + 20 * (at % 7 == 5) + yearly(at) + 70 * (at in (100, 838))
+
+    weekdays_only = [report(2, at, 9) for at in range(600, 838) if at % 7 < 5] + [report(2, 838, 1)]
+    check(
+        "store_yearly_seasonal_forecast",
+        "store_id sale_date forecast yearly_effect holiday_effect",
+        [
+            (1, day(837), sales(837), yearly(837), 0),
+            (1, day(838), sales(838), yearly(838), 70),
+            (2, day(837), 9, 0, 0),
+            (2, day(838), None, 0, 0),
+        ],
+        where=f"sale_date >= '{day(837)}'",
+        fact_store_daily=series(1, map(sales, range(839))) + weekdays_only,
+        holiday_calendar=holidays(100, 838),
+    )
