@@ -24,8 +24,10 @@ FEATURES = (*(kind.name for kind in KINDS), *(labeler.name for labeler in LABELE
 # The chance that a candidate on which no labeler votes is personal data.
 _UNVOTED_CHANCE = 0.1
 # By vote. A labeler that votes against has recognised a particular harmless thing, which is surer
-# than a general likeness to personal data.
+# than a general likeness to personal data. It is seldom seconded, and would otherwise lose every
+# dispute to a labeler that often is.
 _PRESUMED_ACCURACY = {1: 0.8, -1: 0.95}
+_LOWEST_ACCURACY = {1: 0.5, -1: 0.9}
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,8 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
     directions = np.array([labeler.vote for labeler in LABELERS])
     votes = features[:, voters] * directions
     presumed = np.array([_PRESUMED_ACCURACY[vote] for vote in directions])
-    accuracies = estimate_accuracies(votes, counts, presumed)
+    lowest = np.array([_LOWEST_ACCURACY[vote] for vote in directions])
+    accuracies = estimate_accuracies(votes, counts, presumed, lowest)
     chances = np.where(votes.any(axis=1), sigmoid(votes @ logit(accuracies)), _UNVOTED_CHANCE)
 
     # Where the corpus offers no examples, the classifier follows a lone vote as the labels would.
@@ -121,7 +124,9 @@ def personal_spans(text: Column, model: SpanModel, min_probability: float = 0.6)
             let(_evidence(span), lambda bits: _probability(bits, model)).alias("probability"),
         ),
     )
-    accepted = F.filter(judged, lambda span: span.is_certain | (span.probability >= min_probability))
+    accepted = F.filter(
+        judged, lambda span: span.is_certain | (span.probability >= min_probability)
+    )
     uncovered = with_reach(
         F.sort_array(accepted),
         lambda spans, reach: F.filter(
@@ -131,15 +136,17 @@ def personal_spans(text: Column, model: SpanModel, min_probability: float = 0.6)
     return F.transform(uncovered, lambda span: span.dropFields("kind_no"))
 
 
-def find_personal_data(docs: DataFrame, model: SpanModel, min_probability: float = 0.6) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, model: SpanModel, min_probability: float = 0.6
+) -> DataFrame:
     """Add the ``spans`` that ``personal_spans`` finds in each ``text``, and the ``redacted_text``.
 
     A null or empty text has no spans and stays as it is. Texts of any length are searched whole.
     No other column matters, so repeated rows get equal results.
     """
-    text = F.col("text")
+    text, spans = F.col("text"), F.col("spans")
     # Exploding a one-element array keeps Spark from copying the search into every later filter.
     work = set_aside(docs, text=text).withColumn(
         "spans", F.explode_outer(F.array(personal_spans(text, model, min_probability)))
     )
-    return with_results(work, docs, spans=F.col("spans"), redacted_text=redact(text, F.col("spans")))
+    return with_results(work, docs, spans=spans, redacted_text=redact(text, spans))

@@ -19,7 +19,8 @@ DIGIT = "[0-9]"
 class Kind:
     """Spans that match ``pattern`` are candidates of this kind. A text with one matches ``hint``.
 
-    A candidate whose value passes ``is_certain`` is always reported; the classifier judges the rest.
+    A candidate whose value passes ``is_certain`` is always reported. Without such a test, the
+    classifier decides.
     """
 
     name: str
@@ -43,6 +44,8 @@ def _digits(value: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
+    """Whether the digits pass the Luhn check; null unless they are as many as a card has."""
+
     def passes_luhn(digits: Column) -> Column:
         def term(place: Column) -> Column:
             weighted = (F.ascii(F.substring(digits, -place, 1)) - ord("0")) * (2 - place % 2)
@@ -50,7 +53,7 @@ def _is_card(value: Column) -> Column:
 
         places = F.sequence(F.lit(1), F.length(digits))
         total = F.aggregate(places, F.lit(0), lambda so_far, place: so_far + term(place))
-        return F.when(F.length(digits).between(12, 19), total % 10 == 0).otherwise(False)
+        return F.when(F.length(digits).between(12, 19), total % 10 == 0)
 
     return let(_digits(value), passes_luhn)
 
@@ -87,7 +90,8 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", DIGIT, _is_phone),
     Kind(
         "number",
-        r"(?<![\w.+-])(?:[0-9]{7,19}+|\(?[0-9]{2,5}\)?(?:[\x20./-][0-9]{2,8}){1,4})(?![\w@]|\.[0-9])",
+        r"(?<![\w.+-])(?:[0-9]{7,19}+|\(?[0-9]{2,5}\)?(?:[\x20./-][0-9]{2,8}){1,4})"
+        r"(?![\w@]|\.[0-9])",
         DIGIT,
     ),
     Kind("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[0-9]{1,3})?\b", DIGIT),
@@ -128,7 +132,7 @@ def _value(pattern: str) -> Callable[[Column], Column]:
 
 
 def _listed(words: list[str]) -> Callable[[Column], Column]:
-    return lambda span: F.arrays_overlap(F.split(span.value, " "), F.split(F.lit(" ".join(words)), " "))
+    return _value(f"(?:^| )(?:{'|'.join(words)})(?: |$)")
 
 
 def _after(cues: str) -> Callable[[Column], Column]:
@@ -137,15 +141,17 @@ def _after(cues: str) -> Callable[[Column], Column]:
 
 
 _CONTACTS = ("email", "phone", "number")
+_TITLE = r"\b(?:(?:Dr|Mme|Mr|Mrs|Ms|Prof|Sr|Sra)\.|name is|[Nn]ame:) \z"
 _NUMERIC = ("ip", "card", "phone", "number")
 
 REGEX_LABELERS = (
     Labeler("well_formed", 1, ("email", "ip", "card", "phone"), lambda span: span.is_certain),
     Labeler("card_shape", 1, ("card", "number"), _value(r"^[0-9]{4}(?:[ -]?[0-9]{4}){3}$")),
-    Labeler("phone_shape", 1, ("phone", "number"), _value(r"[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}$")),
+    Labeler("phone_shape", 1, ("phone", "number"), _value(r"\d{3}\)?[ .-]\d{3}[.-]\d{4}$")),
     Labeler("national_id_shape", 1, ("number",), _value("^[0-9]{3}-[0-9]{2}-[0-9]{4}$")),
     Labeler("iban_checksum", 1, ("iban",), lambda span: _is_iban(span.value)),
     Labeler("random_key", 1, ("secret",), _value("^(?:[^0-9]*+[0-9]++(?=[A-Za-z])){4}")),
+    Labeler("failed_checksum", -1, ("number",), lambda span: ~_is_card(span.value)),
     Labeler("few_digits", -1, ("number",), lambda span: F.length(_digits(span.value)) < 7),
     Labeler("round_number", -1, ("number",), _value("000[ .]?000$")),
     Labeler("years", -1, ("number",), _value("^(?:19|20)[0-9]{2}[ /-](?:19|20)[0-9]{2}$")),
@@ -164,12 +170,7 @@ CONTEXT_LABELERS = (
     Labeler("identity_cue", 1, ("number",), _after("birth|born|dob|passport|social security|ssn")),
     Labeler("secret_cue", 1, ("secret",), _after("api_?key|bearer|key|password|secret|token")),
     Labeler("home_cue", 1, ("address",), _after("address|deliver|lives|living|resides")),
-    Labeler(
-        "title_cue",
-        1,
-        ("name",),
-        lambda span: span.before.rlike(r"\b(?:(?:Dr|Mme|Mr|Mrs|Ms|Prof|Sr|Sra)\.|name is|[Nn]ame:) \z"),
-    ),
+    Labeler("title_cue", 1, ("name",), lambda span: span.before.rlike(_TITLE)),
     Labeler("catalogue_cue", -1, _NUMERIC, _after("doi|invoice|isbn|order|serial|sku|version")),
     Labeler("digest_cue", -1, ("secret",), _after("checksum|commit|digest|hash|md5|sha-?[0-9]+")),
 )

@@ -8,7 +8,7 @@ import numpy as np
 
 # A labeler's presumed accuracy weighs as much as this many observed votes.
 _PRIOR_VOTES = 20
-_ACCURACY_RANGE = (0.5, 0.995)
+_HIGHEST_ACCURACY = 0.995
 _RIDGE = 1.0
 _TOLERANCE = 1e-7
 
@@ -23,12 +23,15 @@ def logit(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, presumed: np.ndarray) -> np.ndarray:
+def estimate_accuracies(
+    votes: np.ndarray, counts: np.ndarray, presumed: np.ndarray, lowest: np.ndarray | float = 0.5
+) -> np.ndarray:
     """Estimate, by expectation-maximisation, how often each labeler is right when it votes.
 
     ``votes`` has a column of 1, -1 and 0 (no vote) per labeler. Labelers are taken to err
     independently, with both answers equally likely beforehand. A lone vote then says nothing about
-    its labeler, so only rows with several are used.
+    its labeler, so only rows with several are used. Estimates start from ``presumed``, and do not
+    fall below ``lowest``.
     """
     contested = np.count_nonzero(votes, axis=1) > 1
     votes, counts = votes[contested], counts[contested]
@@ -37,7 +40,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, presumed: np.ndar
         chance_of_yes = sigmoid(votes @ logit(accuracies))[:, None]
         n_right = counts @ ((votes > 0) * chance_of_yes + (votes < 0) * (1 - chance_of_yes))
         updated = (n_right + presumed * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
-        updated = np.clip(updated, *_ACCURACY_RANGE)
+        updated = np.clip(updated, lowest, _HIGHEST_ACCURACY)
         if np.abs(updated - accuracies).max() < _TOLERANCE:
             return updated
         accuracies = updated

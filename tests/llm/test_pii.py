@@ -18,7 +18,7 @@ PRIVATE = {
     "é\U0001f600 from 192.0.2.44, card 4111 1111 1111 1111": "é\U0001f600 from [IP], card [CARD]",
     "Ring +1 (202) 555-0143 or (202) 555-0188.": "Ring [PHONE] or [NUMBER].",
     "Her SSN is 000-12-3456, born on 12/03/1980": "Her SSN is [NUMBER], born on [NUMBER]",
-    "Pay with 4111111111111112 soon": "Pay with [NUMBER] soon",
+    "Charge account no. 20481234 soon": "Charge account no. [NUMBER] soon",
     "Send it to GB82 WEST 1234 5698 7654 32 now": "Send it to [IBAN] now",
     'token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"': 'token = "[SECRET]"',
     "We met Mary Johnson and Dr. Ilse Varga there.": "We met [NAME] and Dr. [NAME] there.",
@@ -29,6 +29,7 @@ HARMLESS = [
     "From 1990-1995 it sold 12000000 units at 999.1.1.1 each, see order 48213377.",
     "The commit 0a1b2c3d4e5f60718293a4b5c6d7e8f9 is in docs/user-guide/chapter-12/index.",
     "She left Saint Louis University for Blue Harbour on 12/03/2020.",
+    "Parcel 4111111111111112 is on its way.",
     prose(0, 300).title(),
 ]
 
@@ -89,7 +90,8 @@ def test_personal_data_is_redacted_and_look_alikes_are_not(spark):
 
 
 def test_a_labeler_that_others_contradict_loses_its_say(spark):
-    outvoted, alone = "invoice 1234-5678-9000-0000, invoice 1234567890000000", "see 1234567812345678"
+    outvoted = "invoice 202-555-0143"
+    alone = "see 202-555-0188"
     assert search(spark, [alone] * 100)[0].redacted_text == "see [NUMBER]"
     assert search(spark, [alone, outvoted] * 100)[0].redacted_text == alone
 
