@@ -9,14 +9,14 @@ word moves between classes on its own. A rare one has too few contexts for that,
 with the other rare words of the same ending, which also gives a class to words never seen.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.llm.batches import (
@@ -156,10 +156,11 @@ def fit_class_model(
 
     classes, transitions = cluster_units(texts, to_units, unit_tokens, n_classes, n_sweeps, seed)
     class_types = np.bincount(classes, unit_types, n_classes)
-    return ClassModel(vocabulary, frequent, listed["n"].to_numpy(), classes, transitions, class_types)
+    frequent_counts = listed["n"].to_numpy()
+    return ClassModel(vocabulary, frequent, frequent_counts, classes, transitions, class_types)
 
 
-def _partial_scores(model: ClassModel):
+def _partial_scores(model: ClassModel) -> Callable[[str], Column]:
     """A column function that scores all of a text but for the counts of its rare words."""
     frequent, classes, step_scores = model.frequent, model.classes, model.step_scores()
     log_counts = np.concatenate([np.zeros(_FIRST_WORD_UNIT), np.log10(model.frequent_counts + 1)])
@@ -201,12 +202,8 @@ def score_texts(docs: DataFrame, model: ClassModel, keep: Sequence[str] = ("doc_
     or repeated.
     """
     kept = docs.select(*keep)
-    work = set_aside(docs, parts=_partial_scores(model)("text"), row=F.monotonically_increasing_id())
-    carried = [work.columns[docs.columns.index(name)] for name in keep]
-    work = stored(
-        work.select(*carried, "parts", "row").toDF(*set_aside(kept).columns, "parts", "row"),
-        "partial-scores",
-    )
+    scored = docs.select(*keep, _partial_scores(model)("text"), F.monotonically_increasing_id())
+    work = stored(scored.toDF(*set_aside(kept).columns, "parts", "row"), "partial-scores")
     rare_tokens = work.select("row", F.explode("parts.rare").alias("word"))
     rare = (
         lookup(rare_tokens, model.vocabulary, ["word"], "inner")

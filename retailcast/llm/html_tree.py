@@ -65,13 +65,13 @@ class Element:
 
 
 def _decode(text: str) -> str:
-    return html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _new_element(tag: str, source: str, parent: Element) -> Element:
     found = reversed(_ATTRIBUTE.findall(source)) if source else ()
     attributes = {name.lower(): "".join(values) for name, *values in found}
-    style = dict(_HIDING_STYLE.findall(attributes["style"].lower())) if "style" in attributes else {}
+    style = dict(_HIDING_STYLE.findall(attributes.get("style", "").lower()))
     removed = (
         tag in _NEVER_SHOWN
         or "hidden" in attributes
@@ -158,7 +158,7 @@ class _TreeBuilder:
 
 def parse(page: str) -> tuple[str | None, Element]:
     """Return the page's title, if it has one, and the tree of everything that it displays."""
-    page = page.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")
+    page = page.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
     builder, title, position = _TreeBuilder(), None, 0
     while markup := _MARKUP.search(page, position):
         builder.text(_decode(page[position : markup.start()]))

@@ -220,7 +220,8 @@ def _probe_at_shards(work: DataFrame, index: LineIndex, min_documents: int) -> D
         .agg(F.collect_set("line_no").alias("dropped"))
     )
     drop = _by_slice(lambda texts, gone: _drop_lines(texts, [{*(n or ())} for n in gone.tolist()]))
-    return lookup(work, dropped, ["doc_id", "version"]).withColumn("result", drop("text", "dropped"))
+    marked = lookup(work, dropped, ["doc_id", "version"])
+    return marked.withColumn("result", drop("text", "dropped"))
 
 
 def _by_slice(step: Callable[[list[list[bytes]], pa.Array], pa.Array]) -> Callable:

@@ -78,9 +78,8 @@ def _place(
     # consists of bins too full to share a sequence.
     if merged < 2:
         return level
-    residue = underfull.select(
-        F.floor(F.col("group") / merged).alias("group"), "item", "row", F.col("fill").alias("length")
-    )
+    parent = F.floor(F.col("group") / merged).alias("group")
+    residue = underfull.select(parent, "item", "row", F.col("fill").alias("length"))
     above = _place(residue, math.ceil(n_groups / merged), capacity, full_at, group_size, fan_in)
     moves = above.select("item", "bin", "offset").toDF("bin", "final_bin", "shift")
     return level.join(moves, "bin", "left").select(

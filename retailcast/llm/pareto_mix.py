@@ -1,9 +1,9 @@
 """Mix sources to target weights by Pareto order sampling (Rosén, 1997).
 
 A source whose target is 2.3 times its size gives two certain copies of every document, and a sample
-of documents that holds the other 0.3. Each document has its own probability of being in that sample.
-Documents are ranked by random odds divided by those inclusion odds, and a fixed number of the
-lowest is taken.
+of documents that holds the other 0.3. Each document has its own probability of being in that
+sample. Documents are ranked by random odds divided by those inclusion odds, and a fixed number of
+the lowest is taken.
 
 A sample is drawn per source and band of similar lengths, so that fixing the number of documents
 also fixes the number of words closely. Texts are never shuffled unless the sources are too many to
@@ -60,9 +60,10 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
     words_per_weight, n_full = 0.0, None
     while True:
         is_full = weight * words_per_weight >= limit
+        left = F.sum("source_size") * share - F.sum(F.when(is_full, limit).otherwise(0))
         totals = sources.agg(
             F.count_if(is_full).alias("n_full"),
-            (F.sum("source_size") * share - F.sum(F.when(is_full, limit).otherwise(0))).alias("left"),
+            left.alias("left"),
             F.sum(F.when(~is_full, weight.cast("decimal(30, 12)"))).cast("double").alias("weight"),
         ).first()
         if totals.n_full == n_full or not totals.weight:
@@ -202,7 +203,7 @@ def mix_sources(
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """Turn the result of ``mix_sources`` into the mix: each row ``n_copies`` times, by ``copy_no``."""
+    """Repeat each row of ``mix_sources`` its ``n_copies`` times, numbered by ``copy_no``."""
     return mixed.withColumn(
         "copy_no", F.explode(F.when(F.col("n_copies") > 0, F.sequence(F.lit(1), "n_copies")))
     )

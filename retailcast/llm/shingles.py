@@ -17,7 +17,7 @@ _WORD_WEIGHT = np.uint64(0x9E3779B97F4A7C15)
 def shingle_sets(batch: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text, the sorted, distinct 64-bit hashes of all its runs of ``width`` words.
 
-    A text with fewer words has its whole sequence as one shingle, and a text without words has none.
+    A text with fewer words has its whole sequence as one shingle, and one without words has none.
     """
     for texts in slices(batch):
         words = split_words(texts)

@@ -4,6 +4,7 @@ A span is a struct of ``start`` and ``end`` (code points from 0, the end exclude
 """
 
 import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def matches(text: Column, pattern: str, worth_searching: Column) -> Column:
     return F.coalesce(F.when(worth_searching, found), F.array())
 
 
-def with_reach(spans: Column, body) -> Column:
+def with_reach(spans: Column, body: Callable[[Column, Column], Column]) -> Column:
     """Call ``body(spans, reach)``, where ``reach[i]`` is the greatest end before span ``i``.
 
     ``reach`` has one more element than ``spans``: the greatest end of all.

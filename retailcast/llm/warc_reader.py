@@ -183,5 +183,6 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -> Da
         .where(size > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(split_bytes))))
         .withColumn("stop", F.least(start + split_bytes, size))
+        .repartition(task_count(spark))
     )
-    return ranges.repartition(task_count(spark)).mapInArrow(_read_ranges, from_arrow_schema(RECORDS))
+    return ranges.mapInArrow(_read_ranges, from_arrow_schema(RECORDS))

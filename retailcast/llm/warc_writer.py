@@ -138,4 +138,5 @@ def write_warc(
         )
 
     records = _with_originals(pages, min_revisit_bytes)
-    return stored(records.mapInArrow(write, "path string, n_records long, n_bytes long"), "archives")
+    archives = records.mapInArrow(write, "path string, n_records long, n_bytes long")
+    return stored(archives, "archives")

@@ -12,7 +12,7 @@ ODD_ROWS = [
     (2, "", "a"),
     (3, " \t\r\n\x0b\x0c\n", None),
     (4, "One", None),
-    (5, "ÉTÉ été Été \U0001f600 İı x\n\n  tail <#> \n", "b"),
+    (5, "ÉTÉ été\u00a0Été \U0001f600 İı\u2003x\n\n  tail <#> \n", "b"),
     (6, "the same row twice over", "b"),
     (6, "the same row twice over", "b"),
     (7, "one id with a first text", "a"),
@@ -29,7 +29,8 @@ def documents(spark, rows) -> DataFrame:
     filled = [(*row, "web")[:3] for row in rows]
     table = spark.createDataFrame(filled, "doc_id long, text string, source string")
     n_chars = F.length("text").cast("long").alias("n_chars")
-    return table.select("doc_id", "text", F.lit(None).cast("string").alias("lang"), "source", n_chars)
+    lang = F.lit(None).cast("string").alias("lang")
+    return table.select("doc_id", "text", lang, "source", n_chars)
 
 
 def with_clutter(rows: DataFrame, *names: str) -> DataFrame:

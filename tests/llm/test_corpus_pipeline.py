@@ -35,7 +35,13 @@ def test_each_stages_decisions_reach_the_next(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "name, n_rows",
-    {"quality_rules": 1, "line_dedup": 14, "near_dedup": 13, "source_mix": 40, "packing": 14}.items(),
+    {
+        "quality_rules": 1,
+        "line_dedup": 14,
+        "near_dedup": 13,
+        "source_mix": 40,
+        "packing": 14,
+    }.items(),
 )
 def test_stage_copes_with_odd_rows_and_extra_columns(spark, name, n_rows):
     docs = with_clutter(documents(spark, [*ODD_ROWS, (8, prose(0, 50_000), "long")]), *CLASHING)

@@ -17,7 +17,7 @@ SPACING = {
     "<blockquote>a<p>b</blockquote>c": "  a\n\n  b\n\nc",
 }
 IMPLIED_TAGS = {
-    "<head><title>T</title><meta charset=utf-8>text<p>one<p>two<div>x</div>": "text\n\none\n\ntwo\n\nx",
+    "<head><title>T</title><meta charset=utf-8>a<p>b<p>c<div>d</div>": "a\n\nb\n\nc\n\nd",
     "<ul><li>a<li>b<ul><li>c<li>d</ul><li>e<br>f</ul>": "* a\n* b\n  * c\n  * d\n* e\n  f",
     "<ol start=9><li>a<li>b<br>c<li hidden>x<li value=3>d<li>e": "9. a\n10. b\n    c\n3. d\n4. e",
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n  meaning\nnext",
@@ -40,7 +40,7 @@ TABLES = {
         "wide cell  c\na  b       d\n   e       f"
     ),
     "<table><td>日本<td>x<tr><td>abc<br>de<td>y": "日本  x\nabc   y\nde",
-    "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>": "a  b   c  f\n   dd  e",
+    "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f": "a  b   c  f\n   dd  e",
     "a <table> stray <tr><td>b<td hidden>x<td>c</table>": "a stray\n\nb  c",
 }
 SHOWN_TAGS = "p div b a ul ol li dl dd table tbody tr td caption pre h1 br select option".split()
@@ -59,7 +59,9 @@ def test_any_order_of_tags_shows_every_word_once(tags):
     assert all(text.count(f"w{n}w") == 1 for n in range(len(tags)))
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<ul><li>x", "<table><td>x", "<b>x<p>", "<td>x", "x</i>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<ul><li>x", "<table><td>x", "<b>x<p>", "<td>x", "x</i>"]
+)
 def test_very_deep_and_very_long_pages_keep_their_text(unit):
     assert render(unit * 5000 + "<script>x</script>")["text"].count("x") == 5000
 
@@ -71,9 +73,9 @@ def test_markup_that_never_ends_takes_the_rest_of_the_page(tail):
 
 def test_every_row_is_rendered_and_keeps_its_columns(spark):
     titled = (3, "<title> A &amp;\nB </title>&#" + "9" * 5000)
-    pages = spark.createDataFrame([(1, None), (None, ""), titled, titled], "page_id int, html string")
+    pages = spark.createDataFrame([(1, None), (None, ""), titled, titled], ["page_id", "html"])
     found = extract_text(with_clutter(pages, "page", "text")).select("page", "title", "text")
-    assert found.collect() == [("mine", None, "")] * 2 + [("mine", "A & B", "�")] * 2
+    assert found.collect() == [("mine", None, "")] * 2 + [("mine", "A & B", "\ufffd")] * 2
 
 
 def test_sample_pages_lose_their_markup_and_keep_their_parts(spark, sample_dir):

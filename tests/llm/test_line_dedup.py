@@ -39,7 +39,7 @@ def key_of(line: str) -> str:
 @pytest.fixture(scope="module")
 def rows():
     generator = random.Random(0)
-    pool = [*prose(0, 1600, 4).split("\n"), "é" * 19, "é" * 20, "É" * 20, " " + "x" * 20, ""]
+    pool = [*prose(0, 1600, 4).split("\n"), "é" * 19, "é" * 20, "É" * 20, "\u00a0" + "x" * 20, ""]
 
     def line() -> str:
         chosen = generator.choice(pool if generator.random() < 0.8 else pool[-6:])

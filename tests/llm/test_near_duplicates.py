@@ -91,9 +91,8 @@ def test_no_link_is_lost_in_a_crowd_of_nearly_similar_texts(spark):
 
 def test_search_depth_adapts_to_the_density_of_a_region(spark):
     paths = {1: 0b000, 2: 0b001, 3: 0b010, 4: 1 << 53, 5: 1 << 59}
-    entries = spark.createDataFrame(
-        [(node, 0, path, 5) for node, path in paths.items()], ["node", "region", "path", "region_size"]
-    )
+    rows = [(node, 0, path, 5) for node, path in paths.items()]
+    entries = spark.createDataFrame(rows, ["node", "region", "path", "region_size"])
     found = {(row.node, row.other): row.depth for row in prefix_neighbours(entries, 2).collect()}
     assert len(found) == 10 and found[3, 1] == found[3, 2] == 9
     assert (found[4, 3], found[5, 4]) == (1, 0)

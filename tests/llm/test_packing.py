@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, table
 
 # Whatever could make a tokenizer split differently inside a text than at its ends.
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0  　.,'!-1٣²aZéſ×日́\U0001f600\0",
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000.,'!-1٣²aZéſ×日\u0301\U0001f600\0",
     *["  ", " ", " ", "'s", "'ll", "word", " the", "...", "<|endoftext|>"],
 ]
 
