@@ -66,7 +66,8 @@ def _run_stores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return audit_files(read_placed_lines(spark.read, args.input)).orderBy("source_file", "column_no")
+    report = audit_files(read_placed_lines(spark.read, args.input))
+    return report.orderBy("source_file", "column_no")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -129,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_periods(run, *_PERIOD_OPTIONS)
     run.set_defaults(action=_run)
 
-    stores = commands.add_parser("run-stores", parents=[shared], help="test and forecast each store")
+    stores = commands.add_parser("run-stores", parents=[shared], help="test and forecast stores")
     stores.add_argument("--input", required=True, help="folder of CSV exports")
     stores.add_argument("--output", required=True, help="folder for the forecasts and scores")
     _add_periods(stores, "holdout", "horizon", "n_folds")

@@ -13,8 +13,8 @@ from pyspark.sql.types import DataType, DateType, IntegralType
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-# A CSV field in quotes, with inner quotes doubled. The quantifiers are possessive, so matching stays
-# linear on very long lines.
+# A CSV field in quotes, with inner quotes doubled. The quantifiers are possessive, so matching
+# stays linear on very long lines.
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 

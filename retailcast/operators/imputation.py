@@ -38,8 +38,8 @@ def impute_drivers(reports: DataFrame, stores: DataFrame) -> DataFrame:
         lambda: _means(days, ["region_name", DATE], "region"),
         lambda: _means(days, [DATE], "chain"),
     )
-    days = _fill_from(days.join(by_region, ["region_name", DATE], "left"), "region", "n_from_region")
-    days = _fill_from(days.join(by_date, DATE, "left"), "chain", "n_from_chain")
+    days = days.join(by_region, ["region_name", DATE], "left").join(by_date, DATE, "left")
+    days = _fill_from(_fill_from(days, "region", "n_from_region"), "chain", "n_from_chain")
 
     past = (F.last(name, True).over(in_date_order(PER_STORE)).alias(name) for name in DRIVERS)
     days = _fill_from(days.withColumn("past", F.struct(*past)), "past", "n_from_past")

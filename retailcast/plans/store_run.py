@@ -70,7 +70,7 @@ def run_store_exports(
     result = out.write(RESULT, combined)
     out.write_all(
         scores=leaderboard(result.dropna(), ["store_code", "stage_name"], BOOSTING_MODELS),
-        future_forecasts=result.where("stage_name = 'future'").select("store_code", DATE, "forecast"),
+        future_forecasts=result.where("stage_name = 'future'").drop("actual", "baseline"),
     )
     return result
 

@@ -26,7 +26,8 @@ def driver_imputation_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill each store-day's missing drivers from its region, the chain or its own past."""
-    filled = impute_drivers(daily_reports(spark, data_dir), read_table(spark, data_dir, "dim_store"))
+    stores = read_table(spark, data_dir, "dim_store")
+    filled = impute_drivers(daily_reports(spark, data_dir), stores)
     return OutputFolder.at(spark, output_dir).write(RESULT, filled)
 
 

@@ -54,7 +54,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 
 def read_placed_lines(reader: DataFrameReader, folder: str) -> DataFrame:
-    """Like ``read_lines``, with a ``place`` that sorts the lines of a source file in their order."""
+    """Like ``read_lines``, with a ``place`` by which the lines of a source file sort."""
     split = ("_metadata.file_path", "_metadata.file_block_start")
     return _read(reader, folder, F.struct(*split, F.monotonically_increasing_id()).alias("place"))
 

@@ -65,7 +65,7 @@ class KeyedTable:
         self._commit({"base": self._write(rows.withColumn(MONTH, month), MONTH), "batches": []})
 
     def upsert(self, changes: DataFrame) -> DataFrame:
-        """Store ``changes``, one per non-null key, in place of those keys' rows, and return them."""
+        """Store ``changes``, one per non-null key, in place of those keys' rows; return them."""
         changes = checkpoint(changes)
         if not changes.isEmpty():
             version = self._latest()

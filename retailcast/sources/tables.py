@@ -110,7 +110,7 @@ def _conversions(raw: DataFrame, schema: StructType) -> dict[str, Column]:
 
 
 def report_schema(raw: DataFrame) -> StructType:
-    """The types of the report columns: with store codes if the session says so or no id is a number.
+    """The report columns' types, with store codes if the session says so or no id is a number.
 
     The search stops at the first numeric id, so it is short whenever stores are numbered.
     """

@@ -26,7 +26,7 @@ class ExportLoader:
         self.totals = BatchLog(out, "totals", _TOTAL_FIELDS)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of ``exports.read_lines``. Overflowing sales show in their day's total."""
+        """Follow a stream of ``exports.read_lines``. Overflowing sales show in the totals."""
         parsed = exports.parse_lines(lines, allow_overflow=True)
         return start_batches(parsed, self.out, self.handle_batch, interval)
 

@@ -24,7 +24,9 @@ def _last_weeks(days: Column) -> Column:
     """The newest message of each of the last days. A day that drops out can never matter again."""
 
     def one_per_day(ordered: Column) -> Column:
-        return F.filter(ordered, lambda day, at: ~day[DATE].eqNullSafe(F.get(ordered, at - 1)[DATE]))
+        return F.filter(
+            ordered, lambda day, at: ~day[DATE].eqNullSafe(F.get(ordered, at - 1)[DATE])
+        )
 
     newest_first = evaluate_once(F.sort_array(days, asc=False), one_per_day)
     return F.reverse(F.slice(newest_first, 1, WARM_UP))

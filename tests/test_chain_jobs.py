@@ -193,7 +193,7 @@ def test_each_window_is_forecast_from_everything_before_it(written, features, pr
     assert average.avg_model_mae < average.avg_baseline_mae
 
 
-def test_future_forecast_feeds_its_predictions_back(spark, sample_dir, written, features, predicted):
+def test_future_forecast_feeds_predictions_back(spark, sample_dir, written, features, predicted):
     rows = written("future_forecast_job/result", "step_no")
     assert_features_follow(rows, features.net_sales)
     assumed = ["step_no", "forecast_date", *DRIVERS, *CALENDAR_FIELDS]

@@ -144,7 +144,8 @@ def test_each_fold_trains_on_all_earlier_dates(spark, awkward_dir, history, usab
     found = store_trees.store_walk_forward_backtest(spark, awkward_dir, str(tmp_path), BRIEF)
     first, third = (usable[usable.dates_after == n].sale_date.iloc[0] for n in (179, 119))
     in_a_fold = (F.col("sale_date") >= first).cast("int")
-    trained = TrainingSet.of(history.where(F.col("sale_date") < third), period=in_a_fold).fit(BRIEF, 2)
+    known = history.where(F.col("sale_date") < third)
+    trained = TrainingSet.of(known, period=in_a_fold).fit(BRIEF, before=2)
     expected = usable.assign(forecast=table(trained.predict(history), *GRAIN).forecast)
     expected["fold_no"] = (6 - expected.dates_after // 30).astype("int32")
     expected = expected[expected.fold_no > 0][found.columns]

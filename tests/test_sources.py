@@ -88,7 +88,7 @@ def test_ingest_quarantines_bad_lines_checks_headers_and_can_be_rerun(spark, tmp
         "7.0" + GOOD_LINE[1:]: "bad_key",
     }
     contents = {
-        "windows.csv": "﻿" + "\r\n".join([EXPECTED_HEADER, GOOD_LINE, "", *rejected]),
+        "windows.csv": "\ufeff" + "\r\n".join([EXPECTED_HEADER, GOOD_LINE, "", *rejected]),
         "renamed.csv": "\n".join([EXPECTED_HEADER.replace("TempC", "TempF"), GOOD_LINE]),
         "headless.csv": GOOD_LINE + '12" pizza',
     }

@@ -83,7 +83,8 @@ def test_merge_that_stops_midway_loses_and_doubles_nothing(
         max(written, key=written.get).unlink()
         raise OSError("stopped")
 
-    stored, changes = dataclasses.replace(quarter, max_batches=0), store_series(spark, {1: [5] * 40})
+    stored = dataclasses.replace(quarter, max_batches=0)
+    changes = store_series(spark, {1: [5] * 40})
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(files, step, lose_a_file_and_stop)
         stored.upsert(changes)

@@ -144,7 +144,12 @@ def test_added_days_borrow_the_chains_drivers(check):
     check(
         "store_calendar_fill",
         "day_of_week is_added net_sales temp_c is_holiday",
-        [(0, False, 5, 1, None), (1, True, 0, 6, 1), (2, True, 0, None, None), (3, False, 0, 2, None)],
+        [
+            (0, False, 5, 1, None),
+            (1, True, 0, 6, 1),
+            (2, True, 0, None, None),
+            (3, False, 0, 2, None),
+        ],
         where="store_id = 1",
         fact_store_daily=[report(1, 0, 5, temp_c=1), report(1, 3, temp_c=2), *others],
     )
@@ -326,6 +331,7 @@ def test_each_export_is_audited_by_its_own_header(check):
 
 def test_a_missing_driver_comes_from_region_chain_past_or_zero(check):
     observed = [report(2, 1, temp_c=2), report(2, 1, temp_c=4), report(3, 1, temp_c=9)]
+    lacking = [report(4, 1), *(report(1, at, temp_c=nan) for at in (0, 1, 5))]
     check(
         "driver_imputation_job",
         "store_id sale_date temp_c n_from_region n_from_chain n_from_past n_zeroed",
@@ -337,7 +343,7 @@ def test_a_missing_driver_comes_from_region_chain_past_or_zero(check):
             (4, day(1), 6, 0, 1, 0, 6),
         ],
         where="store_id != 2",
-        fact_store_daily=[*observed, report(4, 1), *(report(1, at, temp_c=nan) for at in (0, 1, 5))],
+        fact_store_daily=observed + lacking,
         dim_store=[{"store_id": n, "region_name": "north" if n < 3 else None} for n in range(1, 5)],
     )
 
