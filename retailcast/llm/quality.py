@@ -4,6 +4,7 @@ Everything here is built-in Spark functions. Counting moves only line hashes; te
 once, and not at all if the caller does not select the cleaned text.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,35 +38,49 @@ class QualityRules:
     max_removed_percent: int = 70
 
 
+def _tied(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array whose key equals a neighbour's."""
+
+    def among(items: Column) -> Column:
+        later = F.slice(items, 2, F.size(items))
+        pairs = F.zip_with(items, later, lambda a, b: F.when(key(a) == key(b), F.array(a, b)))
+        return F.flatten(F.array_compact(pairs))
+
+    return let(ordered, among)
+
+
 def _words_in_repeated_windows(all_words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        digest = F.xxhash64(*(all_words[start + step] for step in range(_WINDOW)))
-        return F.struct(digest.alias("digest"), start.alias("start"))
-
-    def covered(windows: Column) -> Column:
-        repeated = F.filter(
-            windows,
-            lambda window, rank: (window.digest == F.get(windows, rank - 1).digest)
-            | (window.digest == F.get(windows, rank + 1).digest),
-        )
-        spans = F.transform(repeated, lambda it: F.sequence(it.start, it.start + _WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    """Sort the windows by a short hash, and then only those that tie there by their words."""
 
-    starts = F.sequence(F.lit(0), F.size(all_words) - _WINDOW)
-    in_digest_order = F.sort_array(F.transform(starts, window_at))
-    return F.when(F.size(all_words) > _WINDOW, let(in_digest_order, covered)).otherwise(0)
+    def window_at(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(_WINDOW)]
+
+    hashed_starts = F.transform(
+        F.sequence(F.lit(0), F.size(all_words) - _WINDOW),
+        lambda start: F.shiftleft(F.hash(*window_at(start)).cast("long"), 32) + start,
+    )
+    suspects = _tied(F.sort_array(hashed_starts), lambda hashed: F.shiftright(hashed, 32))
+    starts = F.transform(suspects, lambda hashed: hashed.bitwiseAND(2**31 - 1).cast("int"))
+    windows = F.transform(
+        F.array_distinct(starts),
+        lambda at: F.struct(F.concat_ws(" ", *window_at(at)).alias("text"), at.alias("at")),
+    )
+    repeated = _tied(F.sort_array(windows), lambda window: window.text).at
+    covered = F.flatten(F.transform(repeated, lambda at: F.sequence(at, at + _WINDOW - 1)))
+    return F.when(F.size(all_words) > _WINDOW, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def text_statistics(text: Column) -> Column:
     """A struct of the counts named in ``STATISTICS``; all are 0 for a null or empty text.
 
     They count words, code points in words, markup symbols, lines with a word that equal an earlier
-    line, and words inside three-word windows that occur more than once.
+    line, and words inside three-word windows that occur more than once. ``line_words`` has the
+    number of words in each line.
     """
     text = or_empty(text)
     worded_lines = F.filter(lines(text), lambda line: line.rlike(WORD))
 
-    def counts(all_words: Column) -> Column:
+    def counts(by_line: Column, all_words: Column) -> Column:
         values = (
             F.size(all_words),
             F.length(F.array_join(all_words, "")),
@@ -73,9 +88,15 @@ def text_statistics(text: Column) -> Column:
             let(worded_lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             _words_in_repeated_windows(all_words),
         )
-        return F.struct(*(n.cast("long").alias(name) for name, n in zip(STATISTICS, values)))
+        return F.struct(
+            *(value.cast("long").alias(name) for name, value in zip(STATISTICS, values)),
+            F.transform(by_line, F.size).alias("line_words"),
+        )
 
-    return let(words(text), counts)
+    return let(
+        F.transform(lines(text), words),
+        lambda by_line: let(F.flatten(by_line), lambda all_words: counts(by_line, all_words)),
+    )
 
 
 def _normalised(line: Column) -> Column:
@@ -85,7 +106,7 @@ def _normalised(line: Column) -> Column:
 
 
 def _boilerplate_positions(work: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``host`` and ``document`` that has any: the ascending numbers of its boilerplate lines."""
+    """Per ``host`` and ``document`` with any: the ascending numbers of its boilerplate lines."""
     hashed = stored(
         work.select(
             "host",
@@ -140,19 +161,14 @@ def apply_quality_rules(
     """
     text = F.col("text")
     work = set_aside(docs, text=text, host=F.col(host), document=F.unhex(F.md5(text)))
-    measured = work.withColumns(
-        {
-            "statistics": text_statistics(text),
-            "line_words": F.transform(lines(text), lambda line: F.size(words(line))),
-        }
-    )
+    measured = work.withColumn("statistics", text_statistics(text))
     statistics, removed = F.col("statistics"), F.col("removed")
     marked = (
         lookup(measured, _boilerplate_positions(work, rules), ["host", "document"])
         .withColumn("removed", F.coalesce(removed, F.array().cast("array<int>")))
         .withColumn(
             "n_removed_words",
-            F.aggregate(removed, F.lit(0).cast("long"), lambda n, at: n + F.col("line_words")[at]),
+            F.aggregate(removed, F.expr("0L"), lambda n, at: n + statistics.line_words[at]),
         )
     )
     base_failed = (statistics.n_words < rules.min_words) | (
