@@ -2,13 +2,30 @@
 
 With all shingles in one order, rarest first, two similar sets must meet early in both (Xiao et al.,
 2008). Shingles that occur in one component only cannot join two, so they are left out at once.
+Sets that do meet are compared by short bitmaps, which bound their overlap (Sandes et al., 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.llm.frames import lookup, stored
 
+_BITMAP_WORDS = 8
+
+
+def _summary() -> Column:
+    """Aggregate shingles into their number ``n``, and ``bits`` of which each has flipped one."""
+    word_no = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    words = (F.bit_xor(F.when(word_no == at, bit).otherwise(0)) for at in range(_BITMAP_WORDS))
+    return F.struct(F.count("*").alias("n"), F.array(*words).alias("bits"))
+
+
+def _most_shared(one: Column, other: Column) -> Column:
+    """Each bit in which two summaries differ stands for a shingle that only one of the sets has."""
+    words = (one.bits[at].bitwiseXOR(other.bits[at]) for at in range(_BITMAP_WORDS))
+    return F.shiftright(one.n + other.n - sum(map(F.bit_count, words)), 1)
+
 
 def _leading_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     """Each set's first shingles, with ``rest``, how many it has from that one on."""
@@ -16,8 +33,9 @@ def _leading_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
         "node",
         "component",
         F.size("shingles").cast("long").alias("size"),
-        F.explode_outer("shingles").alias("shingle"),
-    )
+        F.hash("shingles").alias("version"),
+        "shingles",
+    ).withColumn("shingle", F.explode_outer("shingles"))
     bridging = (
         members.groupBy("shingle")
         .agg(F.count("*").alias("n_sets"), (F.min("component") < F.max("component")).alias("wide"))
@@ -27,13 +45,16 @@ def _leading_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     n_leading = F.size("ordered") - F.ceil(F.col("size") * min_percent / 100).cast("int") + 1
     return (
         lookup(members, bridging, ["shingle"], "inner")
-        .groupBy("node", "component", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("n_sets", "shingle"))).shingle.alias("ordered"))
+        .groupBy("node", "version", "component", "size")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("n_sets", "shingle"))).shingle.alias("ordered"),
+            _summary().alias("summary"),
+        )
         .select(
             "node",
             "component",
             "size",
-            F.size("ordered").alias("n_bridging"),
+            "summary",
             F.posexplode(F.slice("ordered", 1, F.greatest(n_leading, F.lit(0)))),
         )
         .select(
@@ -41,7 +62,8 @@ def _leading_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
             "component",
             "size",
             F.col("col").alias("shingle"),
-            (F.col("n_bridging") - F.col("pos")).cast("long").alias("rest"),
+            (F.col("summary.n") - F.col("pos")).alias("rest"),
+            "summary",
         )
     )
 
@@ -56,11 +78,13 @@ def possible_bridges(sets: DataFrame, min_percent: int) -> DataFrame:
     # The smaller set of a pair must hold even more of the overlap than the larger one.
     as_smaller = leading.where(
         F.col("rest") * (100 + min_percent) >= F.col("size") * (2 * min_percent)
-    ).toDF("other", "other_component", "other_size", "shingle", "other_rest")
-    can_be_similar = (F.col("other_size") <= F.col("size")) & (
-        F.least("rest", "other_rest") * (100 + min_percent)
-        >= (F.col("size") + F.col("other_size")) * min_percent
-    )
+    ).toDF("other", "other_component", "other_size", "shingle", "other_rest", "other_summary")
+
+    def suffices(overlap: Column) -> Column:
+        return overlap * (100 + min_percent) >= (F.col("size") + F.col("other_size")) * min_percent
+
+    is_larger = F.col("size") >= F.col("other_size")
+    can_be_similar = is_larger & suffices(F.least("rest", "other_rest"))
     # Meeting whole components first keeps the members of a large one from meeting each other.
     best_cases = as_smaller.groupBy("shingle", "other_component").agg(
         F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")
@@ -72,6 +96,6 @@ def possible_bridges(sets: DataFrame, min_percent: int) -> DataFrame:
     )
     return (
         lookup(approaches, as_smaller, ["shingle", "other_component"], "inner")
-        .where(can_be_similar)
+        .where(can_be_similar & suffices(_most_shared(F.col("summary"), F.col("other_summary"))))
         .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
     )
