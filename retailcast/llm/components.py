@@ -42,7 +42,10 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _settled(edges: DataFrame) -> DataFrame:
-    return stored(edges.mapInArrow(_contract, "node long, parent long").distinct(), "components")
+    # The more edges a task sees, the more it contracts, so there is just one task for each core.
+    # They are stored first, or that task would also hold the buffers of many joins at once.
+    per_core = stored(edges, "edges").coalesce(edges.sparkSession.sparkContext.defaultParallelism)
+    return stored(per_core.mapInArrow(_contract, "node long, parent long"), "components")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -63,11 +66,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    roles = edges.select("node", F.lit(True).alias("is_child")).union(
-        edges.select("parent", F.lit(False))
-    )
-    unsettled = F.max("is_child") & (F.count("*") > 1)
-    return roles.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").count() == 0
+    """Whether every node has one parent, counting a parent as its own."""
+    parents = edges.union(edges.select("parent", "parent")).groupBy("node")
+    return parents.agg((F.min("parent") < F.max("parent")).alias("torn")).where("torn").count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while not _are_stars(edges):
         edges = _settled(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("parent", "component")
+    return edges.distinct().withColumnRenamed("parent", "component")
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
