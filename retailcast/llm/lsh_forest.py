@@ -182,10 +182,14 @@ def _candidates(entries: DataFrame, nodes: DataFrame, forest: LshForest) -> Data
     )
 
 
+def _node_list(rows: DataFrame) -> DataFrame:
+    """The distinct nodes of ``rows``. If they are few, filtering by them shuffles nothing."""
+    nodes = stored(rows.select("node").distinct(), "node-list")
+    return broadcast_if_small(nodes, nodes.count())
+
+
 def _restricted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``node`` is wanted; with few wanted, the others are never shuffled."""
-    wanted = stored(wanted.select("node").distinct(), "wanted-nodes")
-    return rows.join(broadcast_if_small(wanted, wanted.count()), "node", "left_semi")
+    return rows.join(_node_list(wanted), "node", "left_semi")
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -253,6 +257,17 @@ def _components(texts: DataFrame, signed: DataFrame, forest: LshForest) -> DataF
     return connected_components(draft.toDF("a", "b").union(further_links))
 
 
+def _search(docs: DataFrame, forest: LshForest) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents with working columns, their signatures, and their components."""
+    prefer_small_batches(docs.sparkSession)
+    work = set_aside(
+        docs, node=F.col("doc_id").cast("long"), text=F.col("text"), version=F.xxhash64("text")
+    )
+    signatures = work.withColumn("signature", _signature(F.col("text"), forest))
+    signed = stored(signatures.select("node", "version", "signature.*"), "signatures")
+    return work, signed, _components(work.select("node", "text"), signed, forest)
+
+
 def group_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> DataFrame:
     """Find the groups of documents that are connected by links between similar ``text``.
 
@@ -264,17 +279,7 @@ def group_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> D
     kept with a null component. Rows that share an id are one document, linked through any of their
     texts; each gets its row.
     """
-    prefer_small_batches(docs.sparkSession)
-    work = set_aside(
-        docs, node=F.col("doc_id").cast("long"), text=F.col("text"), version=F.xxhash64("text")
-    )
-    signed = stored(
-        work.select("node", "version", _signature(F.col("text"), forest).alias("signature")).select(
-            "node", "version", "signature.*"
-        ),
-        "signatures",
-    )
-    components = _components(work.select("node", "text"), signed, forest)
+    work, signed, components = _search(docs, forest)
     verdicts = with_component(
         signed.select("node", "version", "n_shingles").distinct(), components, "node", "component"
     )
@@ -285,3 +290,20 @@ def group_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> D
         component_id=F.col("component"),
         kept=F.col("component").eqNullSafe(F.col("node")),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> DataFrame:
+    """Return only the rows that ``group_near_duplicates`` would mark as ``kept``.
+
+    Rows with the same id and text become one. Texts are shuffled only if too many ids go for a
+    broadcast.
+    """
+    work, signed, components = _search(docs, forest)
+    repeated = signed.groupBy("node", "version").count().where(F.col("count") > 1).select("node")
+    repeated = _node_list(repeated.join(components, "node", "left_anti"))
+    excluded = _node_list(components.select("node").union(repeated))
+    kept = lookup(work, excluded, ["node"], "left_anti")
+    if not repeated.isEmpty():
+        once = lookup(work, repeated, ["node"], "left_semi").dropDuplicates(["node", "version"])
+        kept = kept.unionByName(once)
+    return with_results(kept, docs)
