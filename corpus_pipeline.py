@@ -2,14 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns of the table
 ``documents``. Further input columns are left out, whatever their names, and an empty table gives
-an empty one. Texts of any length are processed whole; a null ``lang`` or ``n_chars`` affects nothing.
+an empty one. Texts of any length are read whole; a null ``lang`` or ``n_chars`` affects nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailcast.llm.line_dedup import build_line_index, drop_repeated_lines
-from retailcast.llm.lsh_forest import group_near_duplicates
+from retailcast.llm.lsh_forest import drop_near_duplicates
 from retailcast.llm.pareto_mix import cycling_weights, mix_sources, repeat_copies
 from retailcast.llm.quality import apply_quality_rules
 from retailcast.llm.queries import SOURCE_WEIGHTS, sequence_layout
@@ -42,9 +42,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of texts whose five-word shingles are 80% alike.
 
-    Identical rows become one. Otherwise, rows without an id or without words all stay.
+    Rows with the same id and text become one. Other rows without an id or without words all stay.
     """
-    return group_near_duplicates(docs).where("kept").select(*DOCUMENT_COLUMNS).distinct()
+    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
