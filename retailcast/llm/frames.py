@@ -29,6 +29,14 @@ def with_results(work: DataFrame, original: DataFrame, **results: Column) -> Dat
     return work.select(*(value.alias("_result") for value in values)).toDF(*names)
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Spark copies an ordinary column's expression into every filter on it, but not a generated one's.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where no lost executor affects it.
 

@@ -238,10 +238,12 @@ def _components(texts: DataFrame, signed: DataFrame, forest: LshForest) -> DataF
     entries = stored(_tree_entries(nodes), "forest")
     crowds = entries.where(F.col("region_size") > forest.n_neighbours + 1)
     candidates = stored(_candidates(entries, nodes, forest), "candidates")
-    involved = _ends(candidates).union(crowds.select("node"))
+    first_choices = candidates.where("first_choice")
+    # Outside crowds, neighbours are mutual, so every node with a candidate has a first choice.
+    involved = _ends(first_choices).union(crowds.select("node"))
     texts = stored(_restricted(texts, involved).distinct(), "candidate-texts")
 
-    likely_links = _confirmed(candidates.where("first_choice"), texts, forest)
+    likely_links = _confirmed(first_choices, texts, forest)
     draft = connected_components(copies.union(likely_links))
 
     untried = with_component(candidates.where(~F.col("first_choice")), draft, "a", "a_component")

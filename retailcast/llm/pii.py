@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.llm.expressions import let, or_empty
-from retailcast.llm.frames import set_aside, with_results
+from retailcast.llm.frames import set_aside, with_costly_column, with_results
 from retailcast.llm.pii_rules import DIGIT, KINDS, LABELERS, TRAITS, Kind
 from retailcast.llm.spans import matches, redact, with_reach
 from retailcast.llm.weak_supervision import estimate_accuracies, fit_logistic, logit, sigmoid
@@ -145,8 +145,6 @@ def find_personal_data(
     No other column matters, so repeated rows get equal results.
     """
     text, spans = F.col("text"), F.col("spans")
-    # Exploding a one-element array keeps Spark from copying the search into every later filter.
-    work = set_aside(docs, text=text).withColumn(
-        "spans", F.explode_outer(F.array(personal_spans(text, model, min_probability)))
-    )
+    found = personal_spans(text, model, min_probability)
+    work = with_costly_column(set_aside(docs, text=text), "spans", found)
     return with_results(work, docs, spans=spans, redacted_text=redact(text, spans))

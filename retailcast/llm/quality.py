@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.llm.expressions import WORD, let, lines, or_empty, words
-from retailcast.llm.frames import lookup, set_aside, stored, with_results
+from retailcast.llm.frames import lookup, set_aside, stored, with_costly_column, with_results
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOLS = r"[#*$%&|<>]+"
@@ -161,7 +161,7 @@ def apply_quality_rules(
     """
     text = F.col("text")
     work = set_aside(docs, text=text, host=F.col(host), document=F.unhex(F.md5(text)))
-    measured = work.withColumn("statistics", text_statistics(text))
+    measured = with_costly_column(work, "statistics", text_statistics(text))
     statistics, removed = F.col("statistics"), F.col("removed")
     marked = (
         lookup(measured, _boilerplate_positions(work, rules), ["host", "document"])
