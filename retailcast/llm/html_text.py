@@ -167,7 +167,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Paragraphs and headings are set off by blank lines, list items get bullets or numbers, table
     cells are aligned in columns and preformatted text stays as it is. Left out are scripts, styles,
     templates, media fallbacks, closed dialogs and details, and whatever the attribute ``hidden`` or
-    an inline ``display`` or ``visibility`` style hides. Style sheets are not applied.
+    an inline ``display`` or ``visibility`` style hides. So are the classes and ids that an earlier
+    style sheet in the page removes beyond doubt. Linked sheets are not fetched.
 
     A null or empty page gives an empty text and a null title. Pages are read whole, however long,
     deep or malformed, and each row is rendered on its own, whatever its other columns hold.

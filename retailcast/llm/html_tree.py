@@ -4,6 +4,8 @@ import html
 import re
 from dataclasses import dataclass, field
 
+from retailcast.llm.html_styles import StyleSheets, declared
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 CELLS = frozenset("td th".split())
@@ -49,7 +51,6 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)|'([^']*+)|(\S*+)))?""")
-_HIDING_STYLE = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]+)")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 
 
@@ -68,14 +69,15 @@ def _decode(text: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
-def _new_element(tag: str, source: str, parent: Element) -> Element:
+def _new_element(tag: str, source: str, parent: Element, sheets: StyleSheets) -> Element:
     found = reversed(_ATTRIBUTE.findall(source)) if source else ()
     attributes = {name.lower(): "".join(values) for name, *values in found}
-    style = dict(_HIDING_STYLE.findall(attributes.get("style", "").lower()))
+    style = declared(attributes.get("style", ""))
     removed = (
         tag in _NEVER_SHOWN
         or "hidden" in attributes
         or style.get("display") == "none"
+        or ("display" not in style and sheets.hide(attributes))
         or (tag == "dialog" and "open" not in attributes)
         or (_is_folded(parent) and tag != "summary")
     )
@@ -91,6 +93,7 @@ def _is_folded(element: Element) -> bool:
 class _TreeBuilder:
     def __init__(self):
         self.open = [Element("body")]
+        self.sheets = StyleSheets()
 
     def _find(self, tags, shields) -> int | None:
         """The depth of the innermost open element among ``tags`` that no shield lies within."""
@@ -132,7 +135,7 @@ class _TreeBuilder:
             del self.open[frame + 1 :]
             if tag in CELLS and self.open[-1].tag != "tr":
                 self.start("tr")
-        element = _new_element(tag, source, self.open[-1])
+        element = _new_element(tag, source, self.open[-1], self.sheets)
         if len(self.open) > MAX_DEPTH and self.open[-1].displayed:
             self.open.pop()
         if element.displayed:
@@ -178,6 +181,8 @@ def parse(page: str) -> tuple[str | None, Element]:
             content, position = page[position : closing.start()], closing.start()
             if tag == "title" and title is None and builder.open[-2].displayed:
                 title = " ".join(_decode(content).split())
+            elif tag == "style" and builder.open[-2].displayed:
+                builder.sheets.read(content, builder.open[-1].attributes.get("media", ""))
             builder.text(_decode(content) if tag == "textarea" else content)
     builder.text(_decode(page[position:]))
     return title, builder.open[0]

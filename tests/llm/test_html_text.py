@@ -32,6 +32,17 @@ VISIBILITY = {
     "<details><summary>a</summary>x<p>y</details><details open>b</details><dialog>z": "a\nb",
     "<nav>a</nav><aside class=hidden aria-hidden=true>b</aside><footer>c": "a\nb\nc",
 }
+STYLE_SHEETS = {
+    "<style>.ad, #Pop {DISPLAY: none}</style><p class='big ad'>x<p id=Pop>y<p id=pop>a": "a",
+    "<style>@import 'b';.a{display:none}/*.b{display:none}*/</style><p class=a>x<p class=b>b": "b",
+    "<style>.a{display:none}.on{display:block}</style><p class='a on'>a<p class=a>x": "a",
+    "<style>.a{display:none}@media screen{p.a{display:block}}</style><p class=a>a": "a",
+    "<style>.a{display:none}</style><p class=a style=display:block>a": "a",
+    "<style>@media print{.a{display:none}} nav .b{display:none}</style><p class='a b'>a": "a",
+    "<style media=print>.a{display:none}</style><p class=a>a": "a",
+    "<template><style>.a{display:none}</style></template><p class=a>a": "a",
+    "<style>}} #{display:none} .a{display:none</style><p>a<p class=a>x": "a",
+}
 TABLES = {
     "<table><caption>C<th>Item<th>N<tr><td>Tea<td>12<tr><td>Biscuits<td>3</table>": (
         "C\nItem      N\nTea       12\nBiscuits  3"
@@ -46,7 +57,9 @@ TABLES = {
 SHOWN_TAGS = "p div b a ul ol li dl dd table tbody tr td caption pre h1 br select option".split()
 
 
-@pytest.mark.parametrize("page, text", (SPACING | IMPLIED_TAGS | VISIBILITY | TABLES).items())
+@pytest.mark.parametrize(
+    "page, text", (SPACING | IMPLIED_TAGS | VISIBILITY | STYLE_SHEETS | TABLES).items()
+)
 def test_page_is_laid_out(page, text):
     assert render(page)["text"] == text
 
@@ -71,6 +84,11 @@ def test_markup_that_never_ends_takes_the_rest_of_the_page(tail):
     assert render("text" + tail * 100_000)["text"] == "text"
 
 
+@pytest.mark.parametrize("unit", ["{", "/*", ".a", "; ", ".b{display:none}"])
+def test_very_long_broken_style_sheets_hide_nothing_else(unit):
+    assert render(f"<style>{unit * 100_000}</style><p class=a>text")["text"] == "text"
+
+
 def test_every_row_is_rendered_and_keeps_its_columns(spark):
     titled = (3, "<title> A &amp;\nB </title>&#" + "9" * 5000)
     pages = spark.createDataFrame([(1, None), (None, ""), titled, titled], ["page_id", "html"])
