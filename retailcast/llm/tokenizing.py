@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from retailcast.llm.batches import offsets, prefer_small_batches, slices
 
@@ -71,6 +72,9 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.model, self.splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
         self.by_word = by_word
+        if by_word and isinstance(self.model, BPE):
+            # The model's own cache outlives it, so a worker would keep one for each task it ran.
+            self.model._resize_cache(0)
         self.alphabet = _byte_alphabet()
         self.known: dict[bytes, bytes] = {}
 
@@ -157,6 +161,8 @@ def tokenize_into_pieces(
                 sizes = np.diff(ends, prepend=0) + 1
                 yield _cut(doc_ids, np.insert(ids, ends, end_id), sizes, max_tokens)
                 first_row += len(texts)
+        # The worker lives on, idle, while later stages need the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         to_pieces, "doc_id long, piece int, start long, length long, token_ids binary"
