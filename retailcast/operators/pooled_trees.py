@@ -1,9 +1,14 @@
 """One tree model for any number of series, or for the chain alone, trained by MLlib."""
 
 import dataclasses
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import get_args
 
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 from retailcast.columns import FEATURES, HISTORY_FEATURES, PER_STORE, SALES, Keys
 from retailcast.functions.missing import all_finite, all_present
 from retailcast.operators.features import IS_FINITE, trainable_rows
-from retailcast.runtime import broadcast_if_small, checkpoint
+from retailcast.runtime import broadcast_if_small, checkpoint, in_parallel
 from retailcast.settings import Boosting, Forest
 from retailcast.sources import files
 
@@ -29,8 +34,12 @@ SCALE = "series_scale"
 
 _LEVEL = "roll_mean_28"
 # The memory for the histograms that a task fills in one pass over its rows.
-_HISTOGRAM_MB = 64
-_ENSEMBLES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
+_HISTOGRAM_MB = 32
+# MLlib adds the partition's number to a seed, so the parts of a forest need seeds far apart.
+_SEED_STRIDE = 1_000_003
+
+Ensemble = GBTRegressionModel | RandomForestRegressionModel | PipelineModel
+_ENSEMBLES = {kind.__name__: kind for kind in get_args(Ensemble)}
 
 
 def _at_least_one(level: Column) -> Column:
@@ -87,6 +96,13 @@ class ModelInputs:
         return all_finite([*self.features, self.target]).alias(IS_FINITE)
 
 
+def _importances(ensemble: Ensemble) -> np.ndarray:
+    if not isinstance(ensemble, PipelineModel):
+        return ensemble.featureImportances.toArray()
+    totals = sum(_importances(part) * part.getNumTrees for part in ensemble.stages[:-1])
+    return totals / (totals.sum() or 1.0)
+
+
 @dataclass(frozen=True)
 class PooledModel:
     """A trained ensemble with all that applying or reproducing it takes.
@@ -97,7 +113,7 @@ class PooledModel:
     inputs: ModelInputs
     scales: DataFrame | None
     n_partitions: int
-    ensemble: GBTRegressionModel | RandomForestRegressionModel | None
+    ensemble: Ensemble | None
 
     def with_scale(self, rows: DataFrame) -> DataFrame:
         """Look the series' scales up once, for rows that will be predicted again and again."""
@@ -132,7 +148,7 @@ class PooledModel:
 
     def importances(self, spark: SparkSession, n: int = TOP_FEATURES) -> DataFrame:
         """The ``n`` features with the largest share of error reduction; none if no tree splits."""
-        shares = self.ensemble.featureImportances.toArray().tolist() if self.ensemble else []
+        shares = _importances(self.ensemble).tolist() if self.ensemble else []
         ranked = sorted(zip(self.inputs.features, shares), key=lambda pair: (-pair[1], pair[0]))
         rows = [(rank, *pair) for rank, pair in enumerate(ranked[:n], start=1) if any(shares)]
         return spark.createDataFrame(
@@ -183,6 +199,36 @@ def _estimator(settings: Boosting | Forest) -> GBTRegressor | RandomForestRegres
     )
 
 
+def _laid_out(examples: DataFrame, n_partitions: int) -> DataFrame:
+    """Store the examples in partitions, and in an order, that depend on their values alone."""
+    by_value = ("features", "label")
+    dealt = examples.repartition(n_partitions, *by_value)
+    return checkpoint(dealt.sortWithinPartitions(F.xxhash64(*by_value), *by_value))
+
+
+def _grow_in_parts(examples: DataFrame, forest: Forest, n_partitions: int) -> PipelineModel:
+    """Grow parts of a forest side by side, each on all the rows, and average all their trees.
+
+    Every partition builds and shuffles a histogram for every node. Parts that share the tasks
+    therefore occupy as many cores as the whole forest would, with a fraction of its histograms.
+    """
+    first_trees = range(0, forest.n_trees, forest.trees_per_part)
+    examples = _laid_out(examples, max(2, math.ceil(n_partitions / len(first_trees))))
+
+    def grow(first_tree: int) -> RandomForestRegressionModel:
+        part = dataclasses.replace(
+            forest,
+            n_trees=min(forest.trees_per_part, forest.n_trees - first_tree),
+            seed=forest.seed + first_tree * _SEED_STRIDE,
+        )
+        return _estimator(part).setPredictionCol(f"trees_from_{first_tree}").fit(examples)
+
+    parts = in_parallel(examples.sparkSession, grow, first_trees)
+    total = " + ".join(f"{part.getPredictionCol()} * {part.getNumTrees}" for part in parts)
+    mean = f"SELECT *, ({total}) / {forest.n_trees} AS prediction FROM __THIS__"
+    return PipelineModel([*parts, SQLTransformer(statement=mean)])
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Rows that are encoded and laid out once, for any number of fits."""
@@ -229,16 +275,17 @@ class TrainingSet:
             examples = examples.groupBy("features", "period", IS_FINITE).agg(
                 F.avg("label").cast("float").alias("label"), F.sum("weight").alias("weight")
             )
-        by_value = ("features", "label")
-        laid_out = examples.repartition(n_partitions, *by_value).sortWithinPartitions(
-            F.xxhash64(*by_value), *by_value
-        )
-        return cls(inputs, scales, n_partitions, trainable_rows(checkpoint(laid_out)))
+        return cls(inputs, scales, n_partitions, trainable_rows(_laid_out(examples, n_partitions)))
 
     def fit(self, settings: Boosting | Forest = Boosting(), before: int = 1) -> PooledModel:
         """Train a model on the rows of the periods ``before`` the given one."""
         examples = self.examples.where(F.col("period") < before)
-        ensemble = None if examples.isEmpty() else _estimator(settings).fit(examples)
+        if examples.isEmpty():
+            ensemble = None
+        elif isinstance(settings, Forest) and settings.n_trees > settings.trees_per_part:
+            ensemble = _grow_in_parts(examples, settings, self.n_partitions)
+        else:
+            ensemble = _estimator(settings).fit(examples)
         return PooledModel(self.inputs, self.scales, self.n_partitions, ensemble)
 
 

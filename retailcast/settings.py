@@ -35,13 +35,15 @@ class Boosting:
 class Forest:
     """A random forest in which every feature is eligible at every split.
 
-    Its cost doubles with each level, and grows in step with ``max_bins``.
+    Its cost doubles with each level, and grows in step with ``max_bins``. Trees do not depend on
+    each other, so parts of ``trees_per_part`` are grown at the same time, each with its own seed.
     """
 
     n_trees: int = 300
     max_depth: int = 8
     seed: int = 42
     max_bins: int = 256
+    trees_per_part: int = 75
 
 
 @dataclass(frozen=True)

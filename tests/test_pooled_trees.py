@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from retailcast.columns import PER_STORE
@@ -25,6 +26,7 @@ from tests.support import assert_features_follow, assert_same_rows, day, mean_er
 # settings is tested in test_pooled_accuracy.
 BRIEF = Boosting(n_rounds=3)
 SMALL_FOREST = Forest(n_trees=4, max_depth=4)
+PARTED_FOREST = Forest(n_trees=5, max_depth=4, trees_per_part=2)
 GRAIN = ("store_id", "sale_date")
 UNSCALED = ModelInputs(("a", "b"), "y", scaled_by=())
 
@@ -69,12 +71,32 @@ def test_boosting_moves_by_its_learning_rate_and_counts_repeated_rows(spark, mer
     assert list(forecasts) == pytest.approx([4.5, 5.5, 104.5, 105.5])
 
 
-@pytest.mark.parametrize("settings", [BRIEF, SMALL_FOREST])
+@pytest.mark.parametrize("settings", [BRIEF, SMALL_FOREST, PARTED_FOREST])
 def test_model_does_not_depend_on_partitioning(history, settings):
     one, other = (fit_pooled(history.repartition(n), settings=settings) for n in (1, 5))
     assert_same_rows(table(one.predict(history)), table(other.predict(history)))
 
 
+def test_forest_grown_in_parts_averages_distinct_trees_and_can_be_reloaded(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id", "id % 20 AS a", "id div 20 AS b", "a * a + b AS y")
+    fitted = fit_pooled(rows, UNSCALED, PARTED_FOREST)
+    trees = [tree for part in fitted.ensemble.stages[:-1] for tree in part.trees]
+    some = rows.where("id % 37 = 0")
+    found = table(fitted.predict(some), "id")
+    points = [Vectors.dense(a, b) for a, b in zip(found.a, found.b)]
+    by_tree = {tuple(map(tree.predict, points)) for tree in trees}
+    assert len(by_tree) == PARTED_FOREST.n_trees
+    assert list(found.forecast) == pytest.approx(np.mean(list(by_tree), axis=0))
+
+    shares = np.mean([tree.featureImportances.toArray() for tree in trees], axis=0)
+    importances = table(fitted.importances(spark), "feature_name").importance
+    assert list(importances) == pytest.approx(shares)
+
+    fitted.save(spark, str(tmp_path / "model"))
+    reloaded = PooledModel.load(spark, str(tmp_path / "model"))
+    assert_same_rows(table(reloaded.predict(some), "id"), found)
+
+
 def test_model_on_many_rows_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     forecasts = []
     for cores in (2, 7):
