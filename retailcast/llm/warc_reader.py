@@ -4,6 +4,7 @@ A task scans its range for the gzip magic bytes, and tests each candidate by dec
 record. It owns the records that start in its range, and reads past the end to finish the last.
 """
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -37,6 +38,8 @@ RECORDS = pa.schema(
         "page_id": pa.int64(),
         "refers_to": pa.int64(),
         "refers_to_record": pa.string(),
+        "http_status": pa.int32(),
+        "http_headers": pa.map_(pa.string(), pa.string()),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "payload": pa.binary(),
@@ -46,6 +49,8 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 20
 _INFLATE_BYTES = 8 << 10
 _BATCH_BYTES = 4 << 20
+_TASK_BYTES = 128 << 20
+_STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})")
 # An archive inside a payload shows through where deflate stores it, but never for more than this.
 _MAX_STORED_BLOCK = 65535
 
@@ -110,10 +115,10 @@ def _integer(text: str | None) -> int | None:
 
 
 def _describe(fields: dict[str, str], block: bytes) -> dict:
-    http, payload = {}, block
+    status, http, payload = None, {}, block
     if fields.get("content-type", "").startswith("application/http") and b"\r\n\r\n" in block:
         http, payload_start = split_header(block)
-        payload = block[payload_start:]
+        status, payload = _STATUS_LINE.match(block), block[payload_start:]
     record = {
         "record_type": fields.get("warc-type"),
         "record_id": fields.get("warc-record-id"),
@@ -122,6 +127,8 @@ def _describe(fields: dict[str, str], block: bytes) -> dict:
         "page_id": _integer(fields.get(PAGE_ID.lower())),
         "refers_to": _integer(fields.get(REFERS_TO_PAGE_ID.lower())),
         "refers_to_record": fields.get("warc-refers-to"),
+        "http_status": status and int(status[1]),
+        "http_headers": list(http.items()),
     }
     if record["record_type"] == "revisit":
         digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
@@ -172,17 +179,20 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -> Da
     The result does not depend on ``split_bytes``. ``offset`` and ``length`` locate a record's gzip
     member. ``payload`` excludes any HTTP header, and its size and base32 SHA-1 are computed from
     what was read. A revisit has no payload, and states those of the one that it refers to.
+    ``http_headers`` has its names in lower case. Tasks read 128 MB or less on average, however
+    large the crawl, so that a lost executor costs little.
 
     Bytes that are no record give one row of type ``damaged`` per stretch, and reading resumes after
     them. An empty file or folder gives no rows.
     """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
     size, start = F.col("size"), F.col("start")
+    n_bytes = listed.agg(F.sum("length")).first()[0] or 0
     ranges = (
         listed.select("path", F.col("length").alias("size"))
         .where(size > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(split_bytes))))
         .withColumn("stop", F.least(start + split_bytes, size))
-        .repartition(task_count(spark))
+        .repartition(max(task_count(spark), math.ceil(n_bytes / _TASK_BYTES)))
     )
     return ranges.mapInArrow(_read_ranges, from_arrow_schema(RECORDS))

@@ -2,10 +2,13 @@
 
 import gzip
 import random
+import zlib
 from collections import Counter
 
 import pytest
 
+from retailcast.llm import warc_pages, warc_reader
+from retailcast.llm.warc_pages import decode_page, restore_pages
 from retailcast.llm.warc_reader import read_range, read_warc
 from retailcast.llm.warc_records import base32_sha1, join_record, split_records
 from retailcast.llm.warc_writer import write_warc
@@ -48,8 +51,9 @@ def test_pages_survive_the_round_trip_at_any_split_size(spark, pages, tmp_path):
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in folder.iterdir())
     assert len(split_records(plain)) == len(PAGES)
 
-    records = read_warc(spark, str(folder)).collect()
-    assert Counter(read_warc(spark, str(folder), split_bytes=30_011).collect()) == Counter(records)
+    records = read_warc(spark, str(folder)).sort("path", "offset").collect()
+    finely_split = read_warc(spark, str(folder), split_bytes=30_011)
+    assert finely_split.sort("path", "offset").collect() == records
     responses = {row.record_id: row for row in records if row.record_type == "response"}
     restored = Counter()
     for row in records:
@@ -93,3 +97,43 @@ def test_damage_is_reported_once_and_costs_no_other_record(tmp_path, split_bytes
     rows = read_split(path, split_bytes)
     assert [row.get("payload") for row in rows] == [None, *blocks[:50], None, *blocks[51:-1], None]
     assert sum(row["length"] for row in rows) == path.stat().st_size
+
+
+def chunked(body: bytes) -> bytes:
+    parts = [body[at : at + 7] for at in range(0, len(body), 7)]
+    return b"".join(b"%x;note\r\n%s\r\n" % (len(part), part) for part in [*parts, b""])
+
+
+CHUNKED, GZIPPED = {"transfer-encoding": "Chunked"}, {"content-encoding": "gzip"}
+BODIES = [
+    (None, {}, ""),
+    (b"caf\xc3\xa9 \xff", {}, "café \ufffd"),
+    (chunked(b"1\r\nfirst\r\nsecond"), CHUNKED, "1\r\nfirst\r\nsecond"),
+    (b"<p>already joined", CHUNKED, "<p>already joined"),
+    (b"ffffffffffffffff\r\ncut off", CHUNKED, "cut off"),
+    (chunked(gzip.compress("café".encode())), CHUNKED | GZIPPED, "café"),
+    (zlib.compress(b"bare", wbits=-15), {"content-encoding": "deflate"}, "bare"),
+    (b"\xff damaged", GZIPPED, None),
+    (gzip.compress(b" " * 101), GZIPPED, None),
+    (b"unknown", {"content-encoding": "br"}, None),
+    (b"caf\xe9 \x80", {"content-type": "text/html; Charset=ISO-8859-1"}, "café €"),
+    (b"<meta charset=cp1251>\xe4", {"content-type": "x; charset=hex"}, "<meta charset=cp1251>д"),
+    ("café".encode("utf-16"), {"content-type": "text/html; charset=ascii"}, "café"),
+]
+
+
+@pytest.mark.parametrize("payload, headers, expected", BODIES, ids=range(len(BODIES)))
+def test_bodies_are_decoded_as_they_were_sent(monkeypatch, payload, headers, expected):
+    monkeypatch.setattr(warc_pages, "MAX_INFLATED_BYTES", 100)
+    assert decode_page(payload, headers) == expected
+
+
+def test_pages_are_restored_through_revisits_by_bounded_tasks(spark, pages, tmp_path, monkeypatch):
+    n_bytes = sum(archive.n_bytes for archive in write_warc(pages, str(tmp_path)).collect())
+    monkeypatch.setattr(warc_reader, "_TASK_BYTES", n_bytes // 20)
+    records = with_clutter(read_warc(spark, str(tmp_path)), "html")
+    assert records.rdd.getNumPartitions() >= 20
+    restored = restore_pages(records).select("page_id", "http_status", "html").collect()
+    assert Counter(map(tuple, restored)) == Counter((n, 200, html or "") for n, _, html in PAGES)
+    assert restore_pages(records.where("page_id = 9")).select("html").collect() == [(None,)]
+    assert restore_pages(records.limit(0)).isEmpty()
