@@ -4,9 +4,11 @@ A word's probability is that of its class after the previous word's class, times
 within its class. Tokens are the words between ASCII white space, with A to Z in lower case, and
 then one end token per text.
 
-Every word has its own exact count, in a table that stays distributed. For clustering, a frequent
-word moves between classes on its own. A rare one has too few contexts for that, and moves together
-with the other rare words of the same ending, which also gives a class to words never seen.
+Every word has its own exact count, in a table that stays distributed. For clustering, a word seen
+a fixed number of times moves between classes on its own. Any other has too few contexts for that,
+and moves in a pool with those of the same ending, which also gives a class to words never seen.
+
+Only the frequent words are broadcast. The others, called rare, are looked up by a join.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -30,8 +32,10 @@ from retailcast.llm.batches import (
 from retailcast.llm.exchange import cluster_units
 from retailcast.llm.frames import lookup, set_aside, stored, with_results
 from retailcast.llm.perfect_hash import mix
+from retailcast.operators.ranking import with_overall_rank
 
-# Unit 0 is the end token. The pools of rare words follow, and then the frequent words.
+# Unit 0 is the end token. The pools follow, and then the words that move on their own. Slots are
+# numbered likewise, but of those words only the frequent ones have one.
 _N_POOLS = 4096
 _FIRST_WORD_UNIT = 1 + _N_POOLS
 _ENDING_BYTES = 3
@@ -43,8 +47,9 @@ _END = ""
 class ClassModel:
     """A fitted model. ``vocabulary`` has each training ``word``, the end token too, and its ``n``.
 
-    ``frequent`` holds the frequent words, and ``classes`` the class of each unit. ``transitions``
-    counts the bigrams between classes, and ``class_types`` the distinct words of each.
+    Its ``own_class`` is null unless the word was clustered on its own. ``frequent`` holds the
+    frequent words, and ``classes`` the class of each slot. ``transitions`` counts the bigrams
+    between classes, and ``class_types`` the distinct words of each.
     """
 
     vocabulary: DataFrame
@@ -83,13 +88,14 @@ class ClassModel:
         frequent, classes = self.frequent, self.classes
 
         def classify(words: pa.Array) -> pa.Array:
-            return pa.array(classes[_units(words, frequent.value)], pa.int32())
+            return pa.array(classes[_slots(words, frequent.value)], pa.int32())
 
         words = self.vocabulary.where(F.col("word") != _END)
-        return words.withColumn("word_class", F.arrow_udf(classify, "int")("word"))
+        word_class = F.coalesce("own_class", F.arrow_udf(classify, "int")("word"))
+        return words.select("word", "n", word_class.alias("word_class"))
 
 
-def _units(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+def _slots(words: pa.Array, frequent: pa.Array) -> np.ndarray:
     endings = pc.binary_slice(words.cast(pa.binary()), -_ENDING_BYTES).dictionary_encode()
     codes = np.array([int.from_bytes(end) for end in endings.dictionary.to_pylist()], np.uint64)
     pools = 1 + (mix(codes) % _N_POOLS).astype(np.int32)[endings.indices.to_numpy()]
@@ -97,8 +103,43 @@ def _units(words: pa.Array, frequent: pa.Array) -> np.ndarray:
     return np.where(ranks >= 0, _FIRST_WORD_UNIT + ranks, pools)
 
 
-def _with_ends(units: np.ndarray, words: Words) -> np.ndarray:
-    return np.insert(units, np.cumsum(words.per_text), 0)
+def _draft(words: Words, slots: np.ndarray, labels: np.ndarray) -> dict[str, pa.Array]:
+    """Per text, the packed ``labels`` of its words' slots, and its ``rare`` words in order.
+
+    A rare word gets its pool's label, negated to mark that a lookup may still replace it.
+    """
+    is_rare = slots < _FIRST_WORD_UNIT
+    drafted = labels[slots]
+    drafted[is_rare] *= -1
+    starts = offsets(words.per_text)
+    buffers = [None, *map(pa.py_buffer, ((starts * labels.itemsize).astype(np.int32), drafted))]
+    return {
+        "labels": pa.Array.from_buffers(pa.binary(), len(words.per_text), buffers),
+        "rare": pa.ListArray.from_arrays(
+            offsets(is_rare)[starts].astype(np.int32), words.distinct.take(words.positions[is_rare])
+        ),
+    }
+
+
+def _corrections(label: str) -> Column:
+    """Gather a text's looked-up labels, each packed with its ``place`` among the rare words."""
+    packed = F.shiftleft(F.col("place").cast("long"), 32) + F.col(label)
+    return F.collect_list(packed).alias("corrections")
+
+
+def _corrected(
+    drafts: pa.Array, corrections: pa.Array, dtype: np.dtype
+) -> tuple[np.ndarray, np.ndarray]:
+    """The final labels of all texts' tokens, end tokens included, and how many each text has."""
+    n_words = pc.binary_length(drafts).to_numpy() // dtype.itemsize
+    starts = offsets(n_words)
+    drafted = np.frombuffer(b"".join(drafts.to_pylist()), dtype)
+    labels, rare_at = np.abs(drafted), np.flatnonzero(drafted < 0)
+    n_corrections = pc.list_value_length(corrections).fill_null(0).to_numpy()
+    first_rare = np.repeat(np.searchsorted(rare_at, starts[:-1]), n_corrections)
+    places, found = np.divmod(corrections.flatten().to_numpy(), 1 << 32)
+    labels[rare_at[first_rare + places]] = found
+    return np.insert(labels, starts[1:], 0), n_words + 1
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,20 +149,40 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.positions)})
 
 
-def _unit_totals(vocabulary: DataFrame, frequent: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+def _unit_totals(pooled: DataFrame, single: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The number of tokens and of distinct words in each unit."""
 
-    def to_units(words: pa.Array) -> pa.Array:
-        return pa.array(_units(words, frequent.value), pa.int32())
+    def to_pools(words: pa.Array) -> pa.Array:
+        return pa.array(_slots(words, words[:0]), pa.int32())
 
-    unit = F.when(F.col("word") == _END, 0).otherwise(F.arrow_udf(to_units, "int")("word"))
-    sums = vocabulary.withColumn("unit", unit).groupBy("unit").agg(F.sum("n"), F.count("*"))
+    unit = F.when(F.col("word") == _END, 0).otherwise(F.arrow_udf(to_pools, "int")("word"))
+    sums = pooled.withColumn("unit", unit).groupBy("unit").agg(F.sum("n"), F.count("*"))
+    sums = sums.union(single.select("unit", "n", F.lit(1)))
     units, *found = (column.to_numpy() for column in sums.toArrow().columns)
-    totals = np.zeros((2, _FIRST_WORD_UNIT + len(frequent.value)), np.int64)
+    totals = np.zeros((2, units.max(initial=_N_POOLS) + 1), np.int64)
     totals[:, units] = found
     return totals[0], totals[1]
 
 
+def _texts_as_units(
+    texts: DataFrame, frequent: Broadcast, slot_units: np.ndarray, rare_units: DataFrame
+) -> DataFrame:
+    """Each text's drafted units as ``labels``, with the ``corrections`` from ``rare_units``."""
+
+    def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in map(split_words, slices(batch["text"])):
+                slots = _slots(words.distinct, frequent.value)[words.positions]
+                yield pa.record_batch(_draft(words, slots, slot_units))
+
+    drafts = texts.mapInArrow(draft, "labels binary, rare array<string>")
+    work = stored(drafts.withColumn("row", F.monotonically_increasing_id()), "drafted-units")
+    rare_tokens = work.select("row", F.posexplode("rare").alias("place", "word"))
+    found = lookup(rare_tokens, rare_units, ["word"], "inner")
+    corrections = found.groupBy("row").agg(_corrections("unit"))
+    return work.join(corrections, "row", "left").select("labels", "corrections")
+
+
 def fit_class_model(
     docs: DataFrame,
     n_classes: int = 64,
@@ -132,8 +193,10 @@ def fit_class_model(
 ) -> ClassModel:
     """Learn word counts, classes and class transitions from every whole ``text`` of ``docs``.
 
-    A word is frequent if it occurs ``min_count`` times and makes up ``min_share`` of the tokens.
-    There are thus at most ``1 / min_share`` frequent words, and only they are broadcast.
+    Every word that occurs ``min_count`` times is clustered on its own, whatever the corpus's size.
+    Those that also make up ``min_share`` of the tokens, at most ``1 / min_share`` words, are
+    frequent and get broadcast; this affects the cost, but not the model. While clustering, arrays
+    with a count and a class per clustered word are held in memory, without the words themselves.
 
     A null or empty text is its end token alone, and a repeated row counts each time. Without any
     rows, the model is uniform over the classes.
@@ -145,39 +208,49 @@ def fit_class_model(
     counts = texts.mapInArrow(_count_words, "word string, n long")
     vocabulary = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     n_tokens = vocabulary.agg(F.sum("n")).first()[0] or 0
-    is_frequent = (F.col("n") >= max(min_count, min_share * n_tokens)) & (F.col("word") != _END)
-    listed = vocabulary.where(is_frequent).toArrow().sort_by("word")
+    is_single = (F.col("n") >= min_count) & (F.col("word") != _END)
+    is_frequent = F.col("n") >= min_share * n_tokens
+    pooled = vocabulary.where(~is_single)
+    ranked = with_overall_rank(vocabulary.where(is_single), [F.col("word")], "rank")
+    unit = (F.col("rank") + _N_POOLS).cast("int").alias("unit")
+    single = stored(ranked.select("word", "n", unit), "word-units")
+    listed = single.where(is_frequent).toArrow().sort_by("word")
     frequent = docs.sparkSession.sparkContext.broadcast(listed["word"].combine_chunks())
-    unit_tokens, unit_types = _unit_totals(vocabulary, frequent)
-
-    def to_units(batch: pa.Array) -> Iterator[np.ndarray]:
-        for words in map(split_words, slices(batch)):
-            yield _with_ends(_units(words.distinct, frequent.value)[words.positions], words)
-
-    classes, transitions = cluster_units(texts, to_units, unit_tokens, n_classes, n_sweeps, seed)
-    class_types = np.bincount(classes, unit_types, n_classes)
-    frequent_counts = listed["n"].to_numpy()
-    return ClassModel(vocabulary, frequent, frequent_counts, classes, transitions, class_types)
+    slot_units = np.append(np.arange(_FIRST_WORD_UNIT), listed["unit"].to_numpy()).astype(np.int32)
+    unit_tokens, unit_types = _unit_totals(pooled, single)
+
+    def to_units(batch: pa.RecordBatch) -> np.ndarray:
+        return _corrected(batch["labels"], batch["corrections"], np.dtype(np.int32))[0]
+
+    drafts = _texts_as_units(texts, frequent, slot_units, single.where(~is_frequent))
+    classes, transitions = cluster_units(drafts, to_units, unit_tokens, n_classes, n_sweeps, seed)
+
+    def classify(units: pa.Array) -> pa.Array:
+        return pa.array(classes[units.to_numpy()], pa.int32())
+
+    classified = single.select("word", "n", F.arrow_udf(classify, "int")("unit").alias("own_class"))
+    return ClassModel(
+        stored(classified, "word-classes").unionByName(pooled, allowMissingColumns=True),
+        frequent,
+        listed["n"].to_numpy(),
+        classes[slot_units],
+        transitions,
+        np.bincount(classes, unit_types, n_classes),
+    )
 
 
 def _partial_scores(model: ClassModel) -> Callable[[str], Column]:
-    """A column function that scores all of a text but for the counts of its rare words."""
-    frequent, classes, step_scores = model.frequent, model.classes, model.step_scores()
+    """A column function that finds all that scoring a text needs but for its rare words' part."""
+    frequent, classes = model.frequent, model.classes
     log_counts = np.concatenate([np.zeros(_FIRST_WORD_UNIT), np.log10(model.frequent_counts + 1)])
 
     def score(words: Words) -> pa.Array:
-        units = _units(words.distinct, frequent.value)[words.positions]
-        sequence = classes[_with_ends(units, words)]
-        is_rare = units < _FIRST_WORD_UNIT
-        n_rare = run_sums(is_rare, words.per_text).astype(np.int64)
+        slots = _slots(words.distinct, frequent.value)[words.positions]
         fields = {
             "n_tokens": words.per_text + 1,
-            "n_frequent": words.per_text - n_rare,
-            "steps": run_sums(step_scores[np.roll(sequence, 1), sequence], words.per_text + 1),
-            "log_counts": run_sums(log_counts[units], words.per_text),
-            "rare": pa.ListArray.from_arrays(
-                offsets(n_rare).astype(np.int32), words.distinct.take(words.positions[is_rare])
-            ),
+            "n_frequent": run_sums(slots >= _FIRST_WORD_UNIT, words.per_text).astype(np.int64),
+            "log_counts": run_sums(log_counts[slots], words.per_text),
+            **_draft(words, slots, classes),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -186,11 +259,22 @@ def _partial_scores(model: ClassModel) -> Callable[[str], Column]:
 
     return F.arrow_udf(
         score_all,
-        "struct<n_tokens: long, n_frequent: long, steps: double, log_counts: double,"
+        "struct<n_tokens: long, n_frequent: long, log_counts: double, labels: binary,"
         " rare: array<string>>",
     )
 
 
+def _path_scores(model: ClassModel) -> Callable[[str, str], Column]:
+    """A column function that sums the step scores along a text's drafted and corrected classes."""
+    step_scores, dtype = model.step_scores(), model.classes.dtype
+
+    def score(drafts: pa.Array, corrections: pa.Array) -> pa.Array:
+        sequence, n_tokens = _corrected(drafts, corrections, dtype)
+        return pa.array(run_sums(step_scores[np.roll(sequence, 1), sequence], n_tokens))
+
+    return F.arrow_udf(score, "double")
+
+
 def score_texts(docs: DataFrame, model: ClassModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Score every whole ``text``, and return the columns ``keep`` with the results.
 
@@ -204,23 +288,28 @@ def score_texts(docs: DataFrame, model: ClassModel, keep: Sequence[str] = ("doc_
     kept = docs.select(*keep)
     scored = docs.select(*keep, _partial_scores(model)("text"), F.monotonically_increasing_id())
     work = stored(scored.toDF(*set_aside(kept).columns, "parts", "row"), "partial-scores")
-    rare_tokens = work.select("row", F.explode("parts.rare").alias("word"))
+    rare_tokens = work.select("row", F.posexplode("parts.rare").alias("place", "word"))
     rare = (
         lookup(rare_tokens, model.vocabulary, ["word"], "inner")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"))
+        .agg(
+            F.count("*").alias("n_rare"),
+            F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"),
+            _corrections("own_class"),
+        )
     )
+    steps = _path_scores(model)("parts.labels", "corrections")
     parts = F.col("parts")
     log_counts = parts.log_counts + F.coalesce("rare_log_counts", F.lit(0.0))
     smoothed_total = model.n_tokens + model.class_types.sum() + 1
     return with_results(
-        work.join(rare, "row", "left"),
+        work.join(rare, "row", "left").withColumn("steps", steps),
         kept,
         n_tokens=parts.n_tokens,
         n_known=parts.n_frequent + F.coalesce("n_rare", F.lit(0)) + int(model.n_texts > 0),
         base_score=log_counts
         + float(np.log10(model.n_texts + 1))
         - parts.n_tokens * float(np.log10(smoothed_total)),
-        score=log_counts + parts.steps,
-        perplexity=F.pow(F.lit(10.0), -(log_counts + parts.steps) / parts.n_tokens),
+        score=log_counts + F.col("steps"),
+        perplexity=F.pow(F.lit(10.0), -(log_counts + F.col("steps")) / parts.n_tokens),
     )

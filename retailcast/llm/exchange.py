@@ -8,7 +8,7 @@ Words are numbered *units*. Unit 0 is the boundary between texts, and alone form
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,13 +76,12 @@ class _Layout:
 
     def tiles(self, sequence: np.ndarray) -> pa.RecordBatch:
         """Count the bigrams of a sequence of units, from both sides, as one row per tile."""
-        row, shard = np.divmod(np.arange(self.n_units), self.n_shards)
-        column, lane = np.divmod(np.arange(self.n_units), _LANES)
+        row, shard = np.divmod(sequence, self.n_shards)
+        column, lane = np.divmod(sequence, _LANES)
         as_owner = shard * _LANES * self.tile_size + (2 * row << self.neighbour_bits)
         as_neighbour = lane * self.tile_size + column
-        first, second = sequence[:-1], sequence[1:]
-        after = as_owner[first] + as_neighbour[second]
-        before = as_owner[second] + as_neighbour[first] + (1 << self.neighbour_bits)
+        after = as_owner[:-1] + as_neighbour[1:]
+        before = as_owner[1:] + as_neighbour[:-1] + (1 << self.neighbour_bits)
         keys, counts = np.unique(np.concatenate([after, before]), return_counts=True)
         bounds = np.searchsorted(keys, np.arange(self.n_shards * _LANES + 1) * self.tile_size)
         tiles = np.flatnonzero(np.diff(bounds))
@@ -122,18 +121,17 @@ def _merge_tile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _count_bigrams(
-    texts: DataFrame, to_units: Callable[[pa.Array], Iterable[np.ndarray]], layout: _Layout
+    texts: DataFrame, to_units: Callable[[pa.RecordBatch], np.ndarray], layout: _Layout
 ) -> DataFrame:
     """One row per shard, with the packed counts of all bigrams that its units take part in."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in batches:
-            for units in to_units(batch["text"]):
-                pending.append(units)
-                if sum(map(len, pending)) >= _TOKENS_PER_COUNT:
-                    yield layout.tiles(np.concatenate([[0], *pending]))
-                    pending = []
+            pending.append(to_units(batch))
+            if sum(map(len, pending)) >= _TOKENS_PER_COUNT:
+                yield layout.tiles(np.concatenate([[0], *pending]))
+                pending = []
         if pending:
             yield layout.tiles(np.concatenate([[0], *pending]))
 
@@ -242,7 +240,7 @@ class _Bigrams:
 
 def cluster_units(
     texts: DataFrame,
-    to_units: Callable[[pa.Array], Iterable[np.ndarray]],
+    to_units: Callable[[pa.RecordBatch], np.ndarray],
     unit_counts: np.ndarray,
     n_classes: int,
     n_sweeps: int,
@@ -250,7 +248,7 @@ def cluster_units(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the class of every unit, and how often each class is followed by each class.
 
-    ``to_units`` turns a batch of the column ``text`` into sequences of units, in which every text
+    ``to_units`` turns a batch of rows of ``texts`` into a sequence of units, in which every text
     ends with the boundary. A sweep offers every unit one move. Moves made together can undo each
     other's gain, so if the likelihood falls, only the better half of them is tried again. The
     result does not depend on how ``texts`` is partitioned.

@@ -111,6 +111,32 @@ def test_partitioning_does_not_change_the_classes(spark, model):
     assert (again.classes == model.classes).all()
 
 
+def test_words_with_a_small_share_are_still_clustered_on_their_own(spark):
+    rows = [(0, "the king sees " * 20), (1, "birds like singing today " * 20), (2, "no " * 5000)]
+    model = fit_class_model(documents(spark, rows), 16, min_share=0.01)
+    classes = {row.word: row.word_class for row in model.word_classes().collect()}
+    assert model.frequent.value.to_pylist() == ["no"]
+    assert classes["king"] != classes["singing"]
+
+
+@pytest.mark.parametrize("min_share", [0.07, 1.0])
+def test_which_words_are_broadcast_changes_no_result(spark, model, classes, min_share):
+    other = fit_class_model(documents(spark, TRAINING), N_CLASSES, n_sweeps=6, min_share=min_share)
+    assert len(other.frequent.value) < len(model.frequent.value)
+    assert {row.word: row.word_class for row in other.word_classes().collect()} == classes
+    assert (other.transitions == model.transitions).all()
+    texts = [*(row[1] for row in TRAINING), "unseen cat dog one the fish unseen"]
+    docs = documents(spark, enumerate(texts))
+    found, expected = (table(score_texts(docs, each), "doc_id") for each in (other, model))
+    assert found.to_numpy(float) == pytest.approx(expected.to_numpy(float))
+
+
+def test_without_training_rows_all_classes_are_equally_likely(spark):
+    model = fit_class_model(documents(spark, []), N_CLASSES)
+    (row,) = score_texts(documents(spark, [(0, "two words")]), model).collect()
+    assert (row.n_known, row.perplexity) == (0, pytest.approx(N_CLASSES))
+
+
 def test_held_out_documents_are_likelier_than_under_unigrams(spark, sample_dir):
     scores = table(language_model_scores(spark, sample_dir))
     held_out = scores[scores.held_out]
