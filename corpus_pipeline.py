@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from retailcast.llm.line_dedup import build_line_index, drop_repeated_lines
 from retailcast.llm.lsh_forest import drop_near_duplicates
+from retailcast.llm.packing import pack_pieces
 from retailcast.llm.pareto_mix import cycling_weights, mix_sources, repeat_copies
 from retailcast.llm.quality import apply_quality_rules
-from retailcast.llm.queries import SOURCE_WEIGHTS, sequence_layout
+from retailcast.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, SOURCE_WEIGHTS
 from retailcast.llm.tables import DOCUMENT_COLUMNS, read_documents
+from retailcast.llm.tokenizing import tokenize_into_pieces
 from retailcast.sources.outputs import OutputFolder
 
 
@@ -59,9 +61,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give each piece its place in a sequence of 1,024 tokens.
 
+    Pieces keep their ``token_ids``, so ``assemble_sequences`` can join them without the texts.
     Every row is packed, whether repeated or without an id. A null text is the end token alone.
     """
-    return sequence_layout(docs)
+    pieces = tokenize_into_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [

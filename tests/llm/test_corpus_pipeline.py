@@ -1,11 +1,15 @@
 """The stages from raw documents to packed sequences."""
 
+import zlib
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from retailcast.llm.packing import assemble_sequences
+from retailcast.llm.queries import sequence_layout
 from retailcast.llm.tables import DOCUMENT_COLUMNS
+from retailcast.llm.tokenizing import ID_BYTES
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clutter
 
 CLASHING = ("kept", "clean_text", "kept_text", "n_copies", "copy_no", "size", "length", "piece")
@@ -33,6 +37,16 @@ def test_each_stages_decisions_reach_the_next(spark, tmp_path):
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mix)
 
 
+def test_packed_pieces_hold_the_tokens_of_their_sequences(spark):
+    docs = documents(spark, [(0, prose(0, 600)), (1, "a short text"), (2, None)])
+    packed, layout = STAGES["packing"](spark, docs, ""), sequence_layout(docs)
+    sequences = {row.sequence_id: row.token_ids for row in assemble_sequences(packed).collect()}
+    assert packed.drop("token_ids").columns == layout.columns and len(sequences) > 1
+    for piece in layout.collect():
+        ids = sequences[piece.sequence_id][piece.offset * ID_BYTES :][: piece.length * ID_BYTES]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
 @pytest.mark.parametrize(
     "name, n_rows",
     {
