@@ -1,12 +1,14 @@
 """Fingerprint texts with Merkle trees: equal roots mean equal texts, and branches locate edits.
 
-The leaves are paragraphs, each a line with the blank lines after it. A section is a run of
-paragraphs that ends before a heading, or after a paragraph whose own digest says so. Because
-content and not position decides, an insertion leaves the other sections as they were.
+The leaves are sentences, and a long one is cut further after each word whose checksum says so. A
+paragraph is a line with the blank lines after it. A section is a run of paragraphs that ends before
+a heading, or after a paragraph whose own digest says so. Because content and not position decides,
+an insertion leaves the other sections as they were.
 """
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 from itertools import accumulate, pairwise
@@ -20,13 +22,18 @@ from retailcast.llm.batches import prefer_small_batches, slices
 from retailcast.llm.frames import set_aside, with_results
 
 _MEAN_SECTION_PARAGRAPHS = 4
+_LONG_SENTENCE_CHARS = 200
+_MEAN_LEAF_WORDS = 8
 _DIGEST_BYTES = 16
 _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
+_SENTENCE = re.compile(r"[^.!?。！？]+[.!?。！？]*\s*|[.!?。！？]+\s*")
+_WORD = re.compile(r"\S+\s*")
 _HEADING = re.compile(r"#{1,6} ")
 # A different first byte at each level keeps a text from posing as a list of digests.
-_LEAF, _SECTION, _ROOT = b"\0", b"\1", b"\2"
+_LEAF, _SECTION, _ROOT, _LEAVES = b"\0", b"\1", b"\2", b"\3"
 
-# ``section_ends`` count paragraphs, and ``paragraph_ends`` code points.
+# ``section_ends`` count paragraphs, ``paragraph_ends`` leaves, and ``leaf_ends`` code points.
+# ``leaves`` holds their digests end to end.
 _TREE = pa.struct(
     {
         "root": pa.string(),
@@ -34,6 +41,8 @@ _TREE = pa.struct(
         "section_ends": pa.list_(pa.int32()),
         "paragraphs": pa.list_(pa.binary()),
         "paragraph_ends": pa.list_(pa.int32()),
+        "leaves": pa.binary(),
+        "leaf_ends": pa.list_(pa.int32()),
     }
 )
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -41,27 +50,51 @@ _DIFFERENCE = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _
 _TREES_AT_A_TIME = 500
 
 
+def _leaf_texts(paragraph: str) -> list[str]:
+    parts = []
+    for sentence in _SENTENCE.findall(paragraph):
+        if len(sentence) <= _LONG_SENTENCE_CHARS:
+            parts.append(sentence)
+            continue
+        words = _WORD.finditer(sentence)
+        cuts = {word.end() for word in words if not zlib.crc32(word[0].encode()) % _MEAN_LEAF_WORDS}
+        parts += (sentence[start:end] for start, end in pairwise(sorted({0, *cuts, len(sentence)})))
+    return parts
+
+
+def _digest(level: bytes, content: bytes) -> bytes:
+    return hashlib.sha256(level + content).digest()[:_DIGEST_BYTES]
+
+
 def build_tree(text: str) -> dict:
-    """The tree of one text, level by level."""
-    paragraphs = _PARAGRAPH.findall(text)
-    leaves = [hashlib.sha256(_LEAF + part.encode()).digest()[:_DIGEST_BYTES] for part in paragraphs]
+    """The tree of one text, level by level. A paragraph of one leaf has that leaf's digest."""
+    lines = _PARAGRAPH.findall(text)
+    leaves, lengths, paragraphs, paragraph_ends = [], [], [], []
+    for parts in map(_leaf_texts, lines):
+        own = [_digest(_LEAF, part.encode()) for part in parts]
+        leaves += own
+        lengths += map(len, parts)
+        paragraphs.append(own[0] if len(own) == 1 else _digest(_LEAVES, b"".join(own)))
+        paragraph_ends.append(len(leaves))
     section_ends = [
         end
-        for end, leaf in enumerate(leaves, 1)
-        if end == len(leaves)
-        or leaf[0] % _MEAN_SECTION_PARAGRAPHS == 0
-        or _HEADING.match(paragraphs[end])
+        for end, paragraph in enumerate(paragraphs, 1)
+        if end == len(paragraphs)
+        or paragraph[0] % _MEAN_SECTION_PARAGRAPHS == 0
+        or _HEADING.match(lines[end])
     ]
     sections = [
-        hashlib.sha256(_SECTION + b"".join(leaves[start:end])).digest()[:_DIGEST_BYTES]
+        _digest(_SECTION, b"".join(paragraphs[start:end]))
         for start, end in pairwise([0, *section_ends])
     ]
     return {
         "root": hashlib.sha256(_ROOT + b"".join(sections)).hexdigest(),
         "sections": sections,
         "section_ends": section_ends,
-        "paragraphs": leaves,
-        "paragraph_ends": list(accumulate(map(len, paragraphs))),
+        "paragraphs": paragraphs,
+        "paragraph_ends": paragraph_ends,
+        "leaves": b"".join(leaves),
+        "leaf_ends": list(accumulate(lengths)),
     }
 
 
@@ -84,9 +117,18 @@ def _paragraphs_in_changed_sections(tree: dict, other: dict) -> dict[int, bytes]
     }
 
 
-def _spans(tree: dict, paragraphs: list[int]) -> list[dict[str, int]]:
-    bounds, spans = [0, *tree["paragraph_ends"]], []
-    for position in paragraphs:
+def _leaves_of(tree: dict, paragraphs: list[int]) -> dict[int, bytes]:
+    bounds, leaves = [0, *tree["paragraph_ends"]], tree["leaves"]
+    return {
+        position: leaves[position * _DIGEST_BYTES : (position + 1) * _DIGEST_BYTES]
+        for paragraph in paragraphs
+        for position in range(bounds[paragraph], bounds[paragraph + 1])
+    }
+
+
+def _spans(tree: dict, leaves: list[int]) -> list[dict[str, int]]:
+    bounds, spans = [0, *tree["leaf_ends"]], []
+    for position in leaves:
         if spans and spans[-1]["end"] == bounds[position]:
             spans[-1]["end"] = bounds[position + 1]
         else:
@@ -95,15 +137,17 @@ def _spans(tree: dict, paragraphs: list[int]) -> list[dict[str, int]]:
 
 
 def compare_trees(old: dict, new: dict) -> dict:
-    """Descend from two roots into the sections, and then the paragraphs, that differ."""
+    """Descend from two roots into the sections, the paragraphs and then the leaves that differ."""
     if old["root"] == new["root"]:
         return {"likeness": 1.0, "removed": [], "added": []}
     old_parts = _paragraphs_in_changed_sections(old, new)
     new_parts = _paragraphs_in_changed_sections(new, old)
-    removed = _spans(old, _unmatched(old_parts, new_parts.values()))
-    added = _spans(new, _unmatched(new_parts, old_parts.values()))
+    old_leaves = _leaves_of(old, _unmatched(old_parts, new_parts.values()))
+    new_leaves = _leaves_of(new, _unmatched(new_parts, old_parts.values()))
+    removed = _spans(old, _unmatched(old_leaves, new_leaves.values()))
+    added = _spans(new, _unmatched(new_leaves, old_leaves.values()))
     changed = sum(span["end"] - span["start"] for span in removed + added)
-    total = sum(old["paragraph_ends"][-1:] + new["paragraph_ends"][-1:])
+    total = sum(old["leaf_ends"][-1:] + new["leaf_ends"][-1:])
     return {"likeness": 1 - changed / total, "removed": removed, "added": added}
 
 
@@ -123,8 +167,8 @@ def tree_difference(old: Column | str, new: Column | str) -> Column:
 
     Gives the spans ``removed`` from the old text and ``added`` to the new, in code points with the
     end excluded, and ``likeness``: the share of both texts outside those spans, 1 for two empty
-    ones. A repeated paragraph is matched as often as it occurs, first ones first. Moving a
-    paragraph changes the root, but is no edit.
+    ones. A repeated paragraph or leaf is matched as often as it occurs, first ones first. Moving
+    one changes the root, but is no edit.
     """
 
     def compare_all(olds: pa.Array, news: pa.Array) -> pa.Array:

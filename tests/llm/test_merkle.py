@@ -37,6 +37,21 @@ def test_an_insertion_changes_only_the_sections_around_it():
     assert (difference["removed"], difference["added"]) == ([], [{"start": 210, "end": 213}])
 
 
+@pytest.mark.parametrize("separator", [". ", "。", " "])
+def test_an_edit_is_located_within_a_long_line(separator):
+    line = prose(0, 1000).replace("\n", separator)
+    difference = compare_trees(build_tree(line), build_tree(f"{line[:3000]}é{line[3000:]}"))
+    (removed,) = difference["removed"]
+    assert 2800 < removed["start"] <= 3000 <= removed["end"] < 3200
+    assert difference["likeness"] > 0.95
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([*"a.!。 \t\n", prose(0, 40, 40)]), max_size=12).map("".join))
+def test_leaves_cover_the_whole_text(text):
+    assert [0, *build_tree(text)["leaf_ends"]][-1] == len(text)
+
+
 def test_every_row_gets_the_fingerprint_of_its_text(spark):
     found = with_fingerprints(with_clutter(documents(spark, ODD_ROWS), "tree", "root")).collect()
     assert [row.fingerprint for row in found] == [build_tree(r[1] or "")["root"] for r in ODD_ROWS]
