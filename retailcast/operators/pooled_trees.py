@@ -2,7 +2,9 @@
 
 import dataclasses
 import math
+import threading
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import get_args
 
@@ -28,7 +30,9 @@ from retailcast.sources import files
 
 # MLlib samples its split points and bootstraps per partition, so their number is part of the model.
 PARTITIONS_SETTING = "spark.retailcast.trainingPartitions"
-DEFAULT_PARTITIONS = 4
+MIN_PARTITIONS = 4
+# Boosting caches its rows, and a task reads up to 400 bytes of each at every level of every tree.
+ROWS_PER_PARTITION = 250_000
 TOP_FEATURES = 15
 SCALE = "series_scale"
 
@@ -37,6 +41,7 @@ _LEVEL = "roll_mean_28"
 _HISTOGRAM_MB = 32
 # MLlib adds the partition's number to a seed, so the parts of a forest need seeds far apart.
 _SEED_STRIDE = 1_000_003
+_LARGE_FIT = threading.Lock()
 
 Ensemble = GBTRegressionModel | RandomForestRegressionModel | PipelineModel
 _ENSEMBLES = {kind.__name__: kind for kind in get_args(Ensemble)}
@@ -199,6 +204,11 @@ def _estimator(settings: Boosting | Forest) -> GBTRegressor | RandomForestRegres
     )
 
 
+def _partition_count(spark: SparkSession, n_rows: int) -> int:
+    by_size = max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
+    return int(spark.conf.get(PARTITIONS_SETTING, str(by_size)))
+
+
 def _laid_out(examples: DataFrame, n_partitions: int) -> DataFrame:
     """Store the examples in partitions, and in an order, that depend on their values alone."""
     by_value = ("features", "label")
@@ -236,6 +246,7 @@ class TrainingSet:
     inputs: ModelInputs
     scales: DataFrame | None
     n_partitions: int
+    n_rows: int
     examples: DataFrame
 
     @classmethod
@@ -256,12 +267,10 @@ class TrainingSet:
         number as its weight. Under squared error that is equivalent for boosting, and much cheaper
         on sparse series. It does not suit a forest, which resamples single rows.
 
-        ``n_partitions`` defaults to the session's ``PARTITIONS_SETTING``. Rows are laid out by
-        value, so a model depends on that number, but not on cores or on the input's partitioning.
+        ``n_partitions`` defaults to the session's ``PARTITIONS_SETTING``, or else to one for every
+        ``ROWS_PER_PARTITION`` rows. Rows are laid out by value, so a model depends on that number,
+        but not on cores or on the input's partitioning.
         """
-        n_partitions = n_partitions or int(
-            rows.sparkSession.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS))
-        )
         period = F.lit(0) if period is None else period
         scales = inputs.scales(rows.where(period == 0))
         examples = inputs.with_scale(rows, scales).select(
@@ -272,20 +281,30 @@ class TrainingSet:
             inputs.is_finite(),
         )
         if merge_equal:
-            examples = examples.groupBy("features", "period", IS_FINITE).agg(
+            merged = examples.groupBy("features", "period", IS_FINITE).agg(
                 F.avg("label").cast("float").alias("label"), F.sum("weight").alias("weight")
             )
-        return cls(inputs, scales, n_partitions, trainable_rows(_laid_out(examples, n_partitions)))
+            examples = checkpoint(merged)
+        n_rows = examples.count()
+        n_partitions = n_partitions or _partition_count(rows.sparkSession, n_rows)
+        examples = trainable_rows(_laid_out(examples, n_partitions))
+        return cls(inputs, scales, n_partitions, n_rows, examples)
 
     def fit(self, settings: Boosting | Forest = Boosting(), before: int = 1) -> PooledModel:
-        """Train a model on the rows of the periods ``before`` the given one."""
+        """Train a model on the rows of the periods ``before`` the given one.
+
+        Fits that are large enough to occupy every core take turns. MLlib caches a copy of the rows
+        for each, so side by side they would gain nothing and push one another's rows out to disk.
+        """
         examples = self.examples.where(F.col("period") < before)
-        if examples.isEmpty():
-            ensemble = None
-        elif isinstance(settings, Forest) and settings.n_trees > settings.trees_per_part:
-            ensemble = _grow_in_parts(examples, settings, self.n_partitions)
-        else:
-            ensemble = _estimator(settings).fit(examples)
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        with _LARGE_FIT if self.n_rows > cores * ROWS_PER_PARTITION else nullcontext():
+            if examples.isEmpty():
+                ensemble = None
+            elif isinstance(settings, Forest) and settings.n_trees > settings.trees_per_part:
+                ensemble = _grow_in_parts(examples, settings, self.n_partitions)
+            else:
+                ensemble = _estimator(settings).fit(examples)
         return PooledModel(self.inputs, self.scales, self.n_partitions, ensemble)
 
 
