@@ -67,6 +67,7 @@ def test_a_configured_number_of_partitions_is_kept(spark):
     "job, n_fits",
     [
         (store_trees.boosting_tuning, 3),
+        (store_trees.feature_variant_comparison, 3),
     ],
 )
 def test_large_fits_take_turns(spark, awkward_dir, fits, job, n_fits):
