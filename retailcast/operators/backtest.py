@@ -43,7 +43,7 @@ def walk_forward(
 ) -> DataFrame:
     """Forecast the rows of each ``fold_no`` by trees boosted afresh on the periods before it.
 
-    The folds share one encoded copy of the rows, and are fitted side by side.
+    The folds share one encoded copy of the rows, and are fitted side by side unless they are large.
     """
 
     def forecast_fold(fold_no: int) -> DataFrame:

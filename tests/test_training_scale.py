@@ -68,6 +68,7 @@ def test_a_configured_number_of_partitions_is_kept(spark):
     [
         (store_trees.boosting_tuning, 3),
         (store_trees.feature_variant_comparison, 3),
+        (store_trees.store_walk_forward_backtest, 6),
     ],
 )
 def test_large_fits_take_turns(spark, awkward_dir, fits, job, n_fits):
