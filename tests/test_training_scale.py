@@ -13,6 +13,7 @@ from pyspark.ml import Estimator
 from retailcast.operators import pooled_trees
 from retailcast.operators.pooled_trees import PARTITIONS_SETTING, ModelInputs, TrainingSet
 from retailcast.plans import store_trees
+from retailcast.settings import Forest
 
 PARTITION_ROWS = 20
 UNSCALED = ModelInputs(("a", "b"), "y", scaled_by=())
@@ -75,3 +76,9 @@ def test_large_fits_take_turns(spark, awkward_dir, fits, job, n_fits):
     with pytest.raises(FitReached):
         job(spark, awkward_dir)
     assert [fit.at_once for fit in fits] == [1] * n_fits
+
+
+def test_parts_of_a_large_forest_take_turns_on_all_rows(spark, fits):
+    with pytest.raises(FitReached):
+        TrainingSet.of(grid(spark, 400), UNSCALED).fit(Forest())
+    assert [(fit.n_rows, fit.n_partitions, fit.at_once) for fit in fits] == [(400, 5, 1)] * 4
