@@ -86,11 +86,15 @@ class ModelInputs:
         """What the target of a row from ``with_scale`` is divided by."""
         return F.coalesce(SCALE, _at_least_one(F.col(_LEVEL))) if self.scaled_by else F.lit(1.0)
 
-    def vector(self) -> Column:
+    def values(self) -> list[Column]:
         """The features of such a row as the model sees them, with 0 for a missing one."""
         divisor = self.divisor
         values = (F.col(n) / divisor if n in self.relative else F.col(n) for n in self.features)
-        return array_to_vector(F.array(*map(F.zeroifnull, values)).cast("array<float>"))
+        return [F.zeroifnull(value).cast("float") for value in values]
+
+    def vector(self) -> Column:
+        """Those values in the form that MLlib takes."""
+        return array_to_vector(F.array(*self.values()))
 
     def label(self) -> Column:
         """The target of such a row as the model sees it."""
@@ -276,21 +280,24 @@ class TrainingSet:
         """
         period = F.lit(0) if period is None else period
         scales = inputs.scales(rows.where(period == 0))
+        # Plain numbers are smaller and quicker to group than vectors, so those are made last.
+        names = [f"feature_{index}" for index in range(len(inputs.features))]
         examples = inputs.with_scale(rows, scales).select(
-            inputs.vector().alias("features"),
+            *(value.alias(name) for name, value in zip(names, inputs.values())),
             inputs.label().alias("label"),
             F.lit(1.0).alias("weight"),
             period.alias("period"),
             inputs.is_finite(),
         )
         if merge_equal:
-            merged = examples.groupBy("features", "period", IS_FINITE).agg(
+            merged = examples.groupBy(*names, "period", IS_FINITE).agg(
                 F.avg("label").cast("float").alias("label"), F.sum("weight").alias("weight")
             )
             examples = checkpoint(merged)
         n_rows = examples.count()
         n_partitions = n_partitions or _partition_count(rows.sparkSession, n_rows)
-        examples = trainable_rows(_laid_out(examples, n_partitions))
+        vectors = examples.withColumn("features", array_to_vector(F.array(*names))).drop(*names)
+        examples = trainable_rows(_laid_out(vectors, n_partitions))
         return cls(inputs, scales, n_partitions, n_rows, examples)
 
     def fit(self, settings: Boosting | Forest = Boosting(), before: int = 1) -> PooledModel:

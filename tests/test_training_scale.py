@@ -3,6 +3,7 @@
 Partitions are scaled down, so that some hundred rows behave as millions would.
 """
 
+import math
 import time
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from pyspark.ml import Estimator
 
 from retailcast.operators import pooled_trees
 from retailcast.operators.pooled_trees import PARTITIONS_SETTING, ModelInputs, TrainingSet
-from retailcast.plans import store_trees
+from retailcast.plans import products, store_trees
 from retailcast.settings import Forest
 
 PARTITION_ROWS = 20
@@ -82,3 +83,22 @@ def test_parts_of_a_large_forest_take_turns_on_all_rows(spark, fits):
     with pytest.raises(FitReached):
         TrainingSet.of(grid(spark, 400), UNSCALED).fit(Forest())
     assert [(fit.n_rows, fit.n_partitions, fit.at_once) for fit in fits] == [(400, 5, 1)] * 4
+
+
+def test_merged_rows_count_once_towards_the_partitions(spark):
+    training = TrainingSet.of(grid(spark, 200).union(grid(spark, 200)), UNSCALED, merge_equal=True)
+    assert training.n_partitions == 10
+    assert training.examples.groupBy("weight").count().collect() == [(2, 200)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        products.product_demand_forecast,
+    ],
+)
+def test_jobs_train_on_partitions_of_bounded_size(spark, awkward_dir, fits, job):
+    with pytest.raises(FitReached):
+        job(spark, awkward_dir)
+    (fit,) = fits
+    assert fit.n_partitions == math.ceil(fit.n_rows / PARTITION_ROWS) > 4
