@@ -95,6 +95,7 @@ def test_merged_rows_count_once_towards_the_partitions(spark):
     "job",
     [
         products.product_demand_forecast,
+        products.store_product_forecast_job,
     ],
 )
 def test_jobs_train_on_partitions_of_bounded_size(spark, awkward_dir, fits, job):
