@@ -98,6 +98,7 @@ def test_merged_rows_count_once_towards_the_partitions(spark):
         products.store_product_forecast_job,
         store_forecasts.saved_model_scoring_job,
         store_forecasts.store_planned_forecast,
+        store_forecasts.store_recursive_forecast,
     ],
 )
 def test_jobs_train_on_partitions_of_bounded_size(spark, awkward_dir, fits, job):
