@@ -101,6 +101,7 @@ def test_merged_rows_count_once_towards_the_partitions(spark):
         store_forecasts.store_recursive_forecast,
         store_forecasts.recursive_forecast_backtest,
         store_trees.global_vs_per_store_models,
+        store_trees.store_champion_model,
     ],
 )
 def test_jobs_train_on_partitions_of_bounded_size(spark, awkward_dir, fits, job):
