@@ -6,6 +6,7 @@ Absent days are generated only where lags need them; elsewhere they are counted
 """
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,12 +35,24 @@ DEMAND_FEATURES = (*HISTORY_FEATURES, *FLAGS, *DATE_FIELDS)
 USUAL_DEMAND_DAYS = 28
 # Sketches of 2 ** 14 hashes count that many values exactly, and more within about 1%.
 _SKETCH_BITS = 14
+_N_SLICES = 4
 
 
 def _keyed(trade: DataFrame, keys: Keys) -> DataFrame:
     return trade.where(all_present([*keys, DATE]))
 
 
+def _in_slices(trade: DataFrame, keys: Keys) -> DataFrame:
+    """The keyed rows, with each input partition shared among several tasks by series and day.
+
+    A task that sums rows before the shuffle holds an entry for every series and day that it meets,
+    some twenty times what the row takes in a file. Scanning once per slice divides that memory,
+    and repeats of one day still collapse before they are shuffled.
+    """
+    rows, slice_no = _keyed(trade, keys), F.pmod(F.xxhash64(*keys, DATE), _N_SLICES)
+    return reduce(DataFrame.unionByName, (rows.where(slice_no == n) for n in range(_N_SLICES)))
+
+
 def _any_flags() -> list[Column]:
     return [F.max(F.col(flag).eqNullSafe(1).cast("int")).alias(flag) for flag in FLAGS]
 
@@ -55,7 +68,8 @@ def series_end(trade: DataFrame, keys: Keys = PER_PAIR) -> datetime.date | None:
 
 def active_days(trade: DataFrame, keys: Keys = PER_PAIR) -> DataFrame:
     """One row per series and day with any trade: summed units, and each flag if any row has it."""
-    return _keyed(trade, keys).groupBy(*keys, DATE).agg(total(UNITS).alias(UNITS), *_any_flags())
+    days = _in_slices(trade, keys).groupBy(*keys, DATE)
+    return days.agg(total(UNITS).alias(UNITS), *_any_flags())
 
 
 def last_days(trade: DataFrame, keys: Keys, end: datetime.date | None, n_days: int) -> DataFrame:
@@ -101,7 +115,7 @@ def demand_features(trade: DataFrame, keys: Keys, end: datetime.date | None) ->
 def store_days(trade: DataFrame) -> DataFrame:
     """The measures of a store's daily report, derived from its product rows."""
     per_product = (
-        _keyed(trade, PER_PAIR)
+        _in_slices(_keyed(trade, PER_PAIR), [STORE])
         .groupBy(*STORE_DAY, PRODUCT)
         .agg(
             F.sum(SALES).alias(SALES),

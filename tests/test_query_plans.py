@@ -5,7 +5,7 @@ import re
 import pytest
 
 from retailcast import catalog
-from retailcast.plans import chain_series, store_baselines, store_diagnostics
+from retailcast.plans import chain_series, products, store_baselines, store_diagnostics
 
 QUERIES = catalog.queries()
 
@@ -65,3 +65,18 @@ def test_scans_read_only_the_columns_needed(spark, sample_dir, query, columns):
 def test_chain_windows_see_only_rolled_up_rows(spark, sample_dir):
     plan = plan_of(chain_series.chain_feature_matrix(spark, sample_dir))
     assert shuffles(plan) == ["SinglePartition", "hashpartitioning"]
+
+
+@pytest.mark.parametrize(
+    "query", [products.product_feature_matrix, products.product_store_day_rollup]
+)
+def test_several_tasks_share_the_summing_of_one_product_file(spark, sample_dir, query):
+    context, group = spark.sparkContext, f"summing-{query.__name__}"
+    rows, tracker = query(spark, sample_dir), context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows.write.format("noop").mode("overwrite").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    (scan,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup(group))).stageIds
+    assert (len(rows.inputFiles()), tracker.getStageInfo(scan).numTasks) == (1, 4)
