@@ -6,18 +6,31 @@ the sum of squared ``e`` is lowest. Stationarity is not imposed. The moving aver
 invertible form, which every such model has and without which ``e`` would not be its innovations.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from retailcast.estimators.lag_filters import Recursion, is_invertible, lag_matrix, multiply
+from retailcast.estimators.lag_filters import (
+    BLOCK,
+    Recursion,
+    RunningRecursion,
+    apply_factor,
+    is_invertible,
+    lag_matrix,
+)
 from retailcast.estimators.least_squares import TOLERANCE, varies
 
 _MAX_ITERATIONS = 200
 # A fit has converged once a step gains less than this much log-likelihood.
 _MIN_GAIN = 1e-5
+# Errors and slopes are worked out about this many values at a time, to stay in the CPU's cache.
+_CHUNK_VALUES = 200_000
+# From this many series on, stepping through the days together beats solving each in blocks.
+_MANY_SERIES = 64
+_STRETCH_DAYS = 56
 
 
 class Order(NamedTuple):
@@ -76,103 +89,6 @@ class ArimaFit(NamedTuple):
     converged: bool
 
 
-class _SquaredErrors:
-    """The errors of a differenced series as a function of parameters, one row per candidate.
-
-    A parameter row holds ``widths`` coefficients for ar, sar, ma and sma, then the regressors'.
-    """
-
-    def __init__(
-        self, target: np.ndarray, regressors: np.ndarray, widths: np.ndarray, period: int, skip: int
-    ):
-        n_ar_terms = 1 + widths[0] + widths[1] * period
-        self.lagged_target = lag_matrix(target, n_ar_terms)[..., skip:]
-        self.lagged_regressors = lag_matrix(regressors, n_ar_terms)[..., skip:]
-        self.slices = [slice(end - width, end) for width, end in zip(widths, np.cumsum(widths))]
-        # For each factor, the polynomial that each of its coefficients multiplies.
-        self.terms = [
-            sign * np.eye(width * spacing + 1)[spacing::spacing]
-            for width, spacing, sign in zip(widths, (1, period) * 2, (-1, -1, 1, 1))
-        ]
-
-    def polynomials(self, parameters: np.ndarray) -> list[np.ndarray]:
-        """The AR and the MA polynomial, each followed by its derivative per coefficient."""
-        factors = [parameters[:, own] @ terms for own, terms in zip(self.slices, self.terms)]
-        for factor in factors:
-            factor[:, 0] = 1
-        stacks = []
-        for plain, seasonal in ((0, 1), (2, 3)):
-            product = multiply(factors[plain][:, None], factors[seasonal])
-            by_plain = multiply(self.terms[plain], factors[seasonal])
-            by_seasonal = multiply(self.terms[seasonal], factors[plain])
-            stacks.append(np.concatenate([product, by_plain, by_seasonal], axis=1))
-        return stacks
-
-    def errors_and_slopes(self, parameters: np.ndarray) -> np.ndarray:
-        """Per candidate: the errors, followed by their derivative per parameter."""
-        ar, ma = self.polynomials(parameters)
-        filtered = ar @ self.lagged_target
-        if len(self.lagged_regressors):
-            effects = parameters[:, self.slices[-1].stop :]
-            filtered -= ar @ np.tensordot(effects, self.lagged_regressors, 1)
-            by_effect = -(ar[:, None, :1] @ self.lagged_regressors)[:, :, 0]
-            filtered = np.concatenate([filtered, by_effect], axis=1)
-        recursion = Recursion(ma[:, 0])
-        solved = recursion.solve(filtered)
-        twice = recursion.solve(solved[:, :1])[:, 0]
-        by_ma = -ma[:, 1:] @ lag_matrix(twice, ma.shape[-1])
-        return np.concatenate([solved[:, : ar.shape[1]], by_ma, solved[:, ar.shape[1] :]], axis=1)
-
-    def minimise(self, start: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Marquardt's (1963) method on the ``free`` parameters.
-
-        Returns, per candidate, the parameters, their squared errors and whether they converged.
-        """
-
-        def products(parameters: np.ndarray) -> np.ndarray:
-            rows = self.errors_and_slopes(parameters)
-            return rows @ rows.mT
-
-        best, gram = start.copy(), products(start)
-        damping = np.full(len(start), 1e-2)
-        identity = np.eye(start.shape[1])
-        min_drop = 2 * _MIN_GAIN / self.lagged_target.shape[-1]
-        active = np.flatnonzero(free.any(axis=1))
-        for _ in range(_MAX_ITERATIONS):
-            if not len(active):
-                break
-            mask = free[active]
-            curvature = gram[active, 1:, 1:] * mask[:, :, None] * mask[:, None, :]
-            curvature += identity * (damping[active, None, None] * curvature + TOLERANCE)
-            gradient = gram[active, 1:, :1] * mask[:, :, None]
-            trial = best[active] - np.linalg.solve(curvature, gradient)[..., 0]
-            trial_gram = products(trial)
-            drop = 1 - trial_gram[:, 0, 0] / gram[active, 0, 0]
-            better = (drop >= 0) & np.isfinite(trial_gram).all(axis=(1, 2))
-            for moving_average in self.slices[2:]:
-                better &= is_invertible(trial[:, moving_average])
-            best[active[better]], gram[active[better]] = trial[better], trial_gram[better]
-            damping[active] = np.maximum(damping[active] * np.where(better, 0.2, 10), 1e-9)
-            active = active[np.where(better, drop > min_drop, damping[active] < 1e6)]
-        return best, gram[:, 0, 0], ~np.isin(np.arange(len(start)), active)
-
-
-def _minimise_nested(model: _SquaredErrors, free: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Fit every candidate from zero, and restart any that is beaten by a model nested in it.
-
-    A candidate then never fits worse than one that it contains, so their AICs can be compared.
-    """
-    parameters, squares, converged = model.minimise(np.zeros(free.shape), free)
-    contains, sizes = (free[:, None] >= free[None, :]).all(axis=2), free.sum(axis=1)
-    for size in np.unique(sizes):
-        best_nested = np.where(contains, squares, np.inf).argmin(axis=1)
-        beaten = (sizes == size) & (squares[best_nested] < squares)
-        if beaten.any():
-            refitted = model.minimise(parameters[best_nested[beaten]], free[beaten])
-            parameters[beaten], squares[beaten], converged[beaten] = refitted
-    return parameters, squares, converged
-
-
 def _independent_rows(rows: np.ndarray, floors: np.ndarray) -> list[int]:
     """The rows that rise above their noise ``floors`` and are no mix of earlier ones."""
     kept, basis = [], np.empty((0, rows.shape[1]))
@@ -197,51 +113,286 @@ def _run_on(
     return Recursion(ar[:, 0]).solve(spill(ma, shocks) - spill(ar, past))[:, 0]
 
 
+class _Differenced(NamedTuple):
+    """A series and its regressors under one differencing.
+
+    ``columns`` holds their changes, scaled to about 1 to keep the search well conditioned. Those
+    of a regressor that is not ``used`` are 0.
+    """
+
+    values: np.ndarray
+    regressors: np.ndarray
+    differencing: np.ndarray
+    columns: np.ndarray
+    scales: np.ndarray
+    used: list[int]
+
+    @classmethod
+    def of(
+        cls, values: np.ndarray, regressors: np.ndarray, differencing: np.ndarray, lead_in: int
+    ) -> "_Differenced":
+        levels, lost = np.vstack([values, regressors[:, : len(values)]]), len(differencing) - 1
+        changes = differencing @ lag_matrix(levels, lost + 1)
+        noise_floors = TOLERANCE * np.linalg.norm(levels[1:], axis=1)
+        used = _independent_rows(changes[1:, lead_in:], noise_floors)
+        kept = [0, *(index + 1 for index in used)]
+        columns, scales = np.zeros(changes.shape), np.ones(len(changes))
+        scales[kept] = values.std(), *np.abs(changes[kept[1:], lost:]).max(axis=1)
+        columns[kept, lost:] = changes[kept, lost:] / scales[kept, None]
+        return cls(values, regressors, differencing, columns, scales, used)
+
+
+def _padded(n_rows: int) -> int:
+    """Whole blocks spare ``Recursion`` a copy."""
+    return n_rows + -n_rows % BLOCK
+
+
+def _add_products(gram: np.ndarray, rows: Sequence[np.ndarray], n_left: np.ndarray) -> None:
+    """Add a stretch's inner products to the upper triangle, over each series' ``n_left`` days."""
+    stacked = np.concatenate([row.transpose(1, 2, 0) for row in rows])
+    days = np.arange(stacked.shape[1])[:, None]
+    n_ending = np.searchsorted(n_left, len(days))
+    np.copyto(stacked[..., :n_ending], 0.0, where=days >= n_left[:n_ending])
+    for k, row in enumerate(stacked):
+        gram[k, k:] += np.einsum("ts,rts->rs", row, stacked[k:])
+
+
+class _SquaredErrors(NamedTuple):
+    """The errors of many differenced series as a function of each one's own parameters.
+
+    A parameter row holds ``counts`` coefficients for ar, sar, ma and sma, then the regressors'.
+    ``columns`` stacks the series, shortest first, and ``by_day`` is their values transposed. Their
+    errors are the ``n_used`` rows from ``lead_in``. Methods take the ascending positions of the
+    ``series`` to work on, and one parameter row for each.
+    """
+
+    columns: np.ndarray
+    by_day: np.ndarray
+    n_used: np.ndarray
+    lead_in: int
+    counts: tuple[int, int, int, int]
+    period: int
+
+    def split(self, parameters: np.ndarray) -> list[np.ndarray]:
+        """The coefficients of ar, sar, ma, sma and the regressors."""
+        ends = [0, *accumulate(self.counts), None]
+        return [parameters[:, start:end] for start, end in pairwise(ends)]
+
+    def filtered(self, plain: np.ndarray, seasonal: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """``values`` under a plain and a seasonal factor."""
+        return apply_factor(plain, 1, apply_factor(seasonal, self.period, values))
+
+    def polynomial(self, plain: np.ndarray, seasonal: np.ndarray) -> np.ndarray:
+        """The product of a plain and a seasonal factor."""
+        one = np.zeros((len(plain), 1, 1 + plain.shape[1] + seasonal.shape[1] * self.period))
+        one[..., 0] = 1
+        return self.filtered(plain, seasonal, one)
+
+    def by_coefficient(
+        self, plain: np.ndarray, seasonal: np.ndarray, values: np.ndarray, start: int
+    ) -> Iterator[np.ndarray]:
+        """The derivatives of ``filtered``, from row ``start``."""
+        factors = (plain, 1), (seasonal, self.period)
+        for (own, spacing), other in zip(factors, reversed(factors)):
+            if own.size:
+                rest = apply_factor(*other, values)
+                for lag in range(spacing, spacing * own.shape[1] + 1, spacing):
+                    yield rest[..., start - lag : -lag]
+
+    def errors(self, series: np.ndarray, parameters: np.ndarray, slopes: bool) -> np.ndarray:
+        """Per series: the errors, and with ``slopes`` how fast they fall with each parameter."""
+        ar, sar, ma, sma, effects = self.split(parameters)
+        n_used, start = self.n_used[series], self.lead_in
+        shortest, length = n_used.min(), _padded(n_used.max())
+        columns = self.columns[series, :, : start + length]
+        if effects.size:
+            columns[:, :1] -= effects[:, None] @ columns[:, 1:]
+        rows = self.filtered(-ar, -sar, columns)[..., start:]
+        by_ar = self.by_coefficient(-ar, -sar, columns[:, :1], start)
+        rows = np.hstack([rows[:, :1], *by_ar, rows[:, 1:]]) if slopes else rows[:, :1]
+        if ma.size or sma.size:
+            recursion = Recursion(self.polynomial(ma, sma)[:, 0])
+            rows = recursion.solve(rows)
+            if slopes:
+                twice = np.zeros((len(series), 1, recursion.degree + length))
+                twice[..., recursion.degree :] = recursion.solve(rows[:, :1])
+                by_ma = self.by_coefficient(ma, sma, twice, recursion.degree)
+                n_before = 1 + sum(self.counts[:2])
+                rows = np.hstack([rows[:, :n_before], *by_ma, rows[:, n_before:]])
+        is_padding = np.arange(shortest, length) >= n_used[:, None, None]
+        np.copyto(rows[..., shortest:], 0.0, where=is_padding)
+        return rows
+
+    def products(self, series: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+        """Per series: the inner products of its errors and slopes."""
+        if len(series) >= _MANY_SERIES and self.columns.shape[1] == 1:
+            return self.running_products(series, parameters)
+        n_rows = 1 + parameters.shape[1]
+        gram = np.empty((len(series), n_rows, n_rows))
+        size = max(1, _CHUNK_VALUES // (n_rows * self.columns.shape[-1]))
+        for first in range(0, len(series), size):
+            chunk = slice(first, first + size)
+            rows = self.errors(series[chunk], parameters[chunk], slopes=True)
+            for k in range(n_rows):
+                gram[chunk, k, k:] = gram[chunk, k:, k] = np.vecdot(rows[:, k, None], rows[:, k:])
+        return gram
+
+    def running_products(self, series: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+        """``products`` for many series without regressors, added up a stretch of days at a time."""
+        ar, sar, ma, sma, _ = self.split(np.asfortranarray(parameters))
+        n_series, n_rows, n_used = len(series), 1 + parameters.shape[1], self.n_used[series]
+        n_days = _STRETCH_DAYS + -_STRETCH_DAYS % self.period
+        reach, n_solved = ar.shape[1] + sar.shape[1] * self.period, 1 + sum(self.counts[:2])
+        plain, seasonal, by_ma, by_sma = (
+            RunningRecursion(*factor, (n_series, width, n_days))
+            for width in (n_solved, 1)
+            for factor in ((ma, 1), (sma, self.period))
+        )
+        gram = np.zeros((n_rows, n_rows, n_series))
+        values = np.zeros((reach + n_days, 1, n_series)).T
+        for first in range(0, n_used.max(), n_days):
+            start = self.lead_in + first
+            stretch = self.by_day[start - reach : start + n_days]
+            stretch.take(series, axis=1, out=values.T[: len(stretch), 0], mode="clip")
+            by_ar = self.by_coefficient(-ar, -sar, values, reach)
+            inputs = [self.filtered(-ar, -sar, values)[..., reach:], *by_ar]
+            rows = plain.solve(seasonal.solve(inputs))
+            rows += by_ma.solve_lagged(rows[0]) + by_sma.solve_lagged(rows[0])
+            _add_products(gram, rows, n_used - first)
+        return np.tril(gram.T) + np.tril(gram.T, -1).mT
+
+    def minimise(self, series: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Marquardt's (1963) method, in which each series takes its own steps.
+
+        Returns, per series, the parameters, their squared errors and whether they converged.
+        """
+        best, gram = start.copy(), self.products(series, start)
+        damping = np.full(len(start), 1e-2)
+        identity = np.eye(start.shape[1])
+        min_drop = 2 * _MIN_GAIN / self.n_used[series]
+        active = np.arange(len(start) if start.size else 0)
+        for _ in range(_MAX_ITERATIONS):
+            if not len(active):
+                break
+            curvature = gram[active, 1:, 1:]
+            curvature += identity * (damping[active, None, None] * curvature + TOLERANCE)
+            trial = best[active] + np.linalg.solve(curvature, gram[active, 1:, :1])[..., 0]
+            allowed = np.logical_and(*map(is_invertible, self.split(trial)[2:4]))
+            trial_gram = np.full((len(active), *gram.shape[1:]), np.nan)
+            trial_gram[allowed] = self.products(series[active[allowed]], trial[allowed])
+            drop = 1 - trial_gram[:, 0, 0] / gram[active, 0, 0]
+            better = (drop >= 0) & np.isfinite(trial_gram).all(axis=(1, 2))
+            best[active[better]], gram[active[better]] = trial[better], trial_gram[better]
+            damping[active] = np.maximum(damping[active] * np.where(better, 0.2, 10), 1e-9)
+            active = active[np.where(better, drop > min_drop[active], damping[active] < 1e6)]
+        return best, gram[:, 0, 0], ~np.isin(np.arange(len(start)), active)
+
+
+def _minimise_nested(models: Sequence[_SquaredErrors]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Fit each model from zero, and restart it on the series where a model nested in it is better.
+
+    A model then never fits worse than one that it contains, so their AICs can be compared. Every
+    model must come after those that it contains.
+    """
+    counts = np.array([model.counts for model in models])
+    n_series, n_columns, _ = models[0].columns.shape
+    # The models share one parameter layout, in which each leaves the terms that it lacks at 0.
+    has_term = [np.arange(width) < counts[:, [k]] for k, width in enumerate(counts.max(axis=0))]
+    free = np.pad(np.hstack(has_term), [(0, 0), (0, n_columns - 1)], constant_values=True)
+    found = np.zeros((len(models), n_series, free.shape[1]))
+    scores, series = np.full((len(models), n_series), np.inf), np.arange(n_series)
+    for k, model in enumerate(models):
+        parameters, squares, converged = model.minimise(series, found[k][:, free[k]])
+        nested = np.flatnonzero((free[k] >= free).all(axis=1))
+        best_nested = nested[scores[nested].argmin(axis=0)]
+        beaten = np.flatnonzero(scores[best_nested, series] < squares)
+        refitted = model.minimise(beaten, found[best_nested[beaten], beaten][:, free[k]])
+        parameters[beaten], squares[beaten], converged[beaten] = refitted
+        found[k][:, free[k]], scores[k] = parameters, squares
+        yield parameters, squares, converged
+
+
+def _results(
+    model: _SquaredErrors,
+    items: Sequence[_Differenced],
+    parameters: np.ndarray,
+    squares: np.ndarray,
+    converged: np.ndarray,
+) -> Iterator[ArimaFit | None]:
+    """Each series' fit in its own units, with its forecast; None where the fit has failed."""
+    ar, sar, ma, sma, effects = model.split(parameters)
+    scales = np.array([item.scales for item in items])
+    effects = effects * scales[:, :1] / scales[:, 1:]
+    errors = model.errors(np.arange(len(items)), parameters, slopes=False)[:, 0]
+    moving_average = model.polynomial(ma, sma)
+    differencing, past = np.zeros((2, len(items), model.lead_in + 1))
+    shocks = np.zeros(moving_average[:, 0].shape)
+    explained = []
+    for k, item in enumerate(items):
+        level = effects[k] @ item.regressors[:, model.n_used[k] - 1 :]
+        recent = errors[k, : model.n_used[k]][-shocks.shape[1] :]
+        differencing[k, : len(item.differencing)] = item.differencing
+        past[k] = item.values[-past.shape[1] :] - level[: past.shape[1]]
+        shocks[k, -len(recent) :] = recent
+        explained.append(level[past.shape[1] :])
+    autoregression = model.filtered(-ar, -sar, differencing[:, None])
+    horizon = max(map(len, explained))
+    paths = _run_on(past, shocks * scales[:, :1], autoregression, moving_average, horizon)
+
+    terms, variances = parameters[:, : sum(model.counts)].tolist(), squares / model.n_used
+    for k, (item, n_used) in enumerate(zip(items, model.n_used.tolist())):
+        path = explained[k] + paths[k, : len(explained[k])]
+        is_sound = n_used > len(terms[k]) + len(item.used) + 1 and np.isfinite(path).all()
+        if is_sound and TOLERANCE**2 < variances[k] < np.inf:
+            own = [effect if i in item.used else None for i, effect in enumerate(effects[k])]
+            sigma2 = variances[k] * item.scales[0] ** 2
+            yield ArimaFit(n_used, sigma2, terms[k] + own, path, bool(converged[k]))
+        else:
+            yield None
+
+
+def fit_arimas(
+    series: Sequence[tuple[np.ndarray, np.ndarray]], orders: Sequence[Order], lead_in: int
+) -> list[list[ArimaFit | None]]:
+    """``fit_arima`` for many pairs of values and regressors, which may differ in length.
+
+    The series share array operations, which is far cheaper than fitting them in turn. They share
+    no values or steps, so each gets the fit that it would get alone, up to rounding.
+    """
+    differencings = {(order.d, order.seasonal_d): order.differencing for order in orders}
+    shortest_first = sorted(enumerate(series), key=lambda pair: len(pair[1][0]))
+    items = {
+        (index, *differences): _Differenced.of(values, regressors, differencing, lead_in)
+        for index, (values, regressors) in shortest_first
+        if len(values) >= lead_in + 2 and varies(values) and np.isfinite(regressors).all()
+        for differences, differencing in differencings.items()
+    }
+    fits = {counts: {} for counts in sorted({order.term_counts for order in orders})}
+    if differenced := list(items.values()):
+        n_used = np.array([len(item.values) - lead_in for item in differenced])
+        # Padding never counts. Zeros would let the filters decay into slow subnormal numbers.
+        columns = np.ones((len(items), len(differenced[0].columns), lead_in + _padded(n_used[-1])))
+        for padded, item in zip(columns, differenced):
+            padded[:, : len(item.values)] = item.columns
+        shared = columns, columns[:, 0].T.copy(), n_used, lead_in
+        models = [_SquaredErrors(*shared, counts, orders[0].period) for counts in fits]
+        with np.errstate(all="ignore"):
+            for model, minimum in zip(models, _minimise_nested(models)):
+                fits[model.counts] = dict(zip(items, _results(model, differenced, *minimum)))
+    return [
+        [fits[order.term_counts].get((index, order.d, order.seasonal_d)) for order in orders]
+        for index in range(len(series))
+    ]
+
+
 def fit_arima(
     values: np.ndarray, regressors: np.ndarray, orders: Sequence[Order], lead_in: int
 ) -> list[ArimaFit | None]:
-    """Fit ``orders``, which must share their differencing and period; None marks a failed fit.
+    """Fit ``orders``, which must share their period; None marks a failed fit.
 
     ``regressors`` has one row per regressor, possibly none. Its columns cover ``values`` and then
-    the steps to forecast. Errors are summed from row ``lead_in``. A regressor that differencing
-    erases, or that the others already explain, gets a coefficient of None.
+    the steps to forecast. Errors are summed from row ``lead_in``, at least every order's own. A
+    regressor that differencing erases, or that the others already explain, gets a coefficient of
+    None.
     """
-    n, n_used, differencing = len(values), len(values) - lead_in, orders[0].differencing
-    if n_used < 2 or not varies(values) or not np.isfinite(regressors).all():
-        return [None] * len(orders)
-
-    # Difference everything and scale it to about 1, which keeps the search well conditioned.
-    lost = len(differencing) - 1
-    changes = differencing @ lag_matrix(regressors[:, :n], lost + 1)
-    noise_floors = TOLERANCE * np.linalg.norm(regressors[:, :n], axis=1)
-    used = _independent_rows(changes[:, lead_in:], noise_floors)
-    scale, units = values.std(), np.abs(changes[used, lost:]).max(axis=1, keepdims=True)
-    target = np.convolve(values, differencing, "valid") / scale
-    inputs = changes[used, lost:] / units
-
-    # All orders share one parameter layout, in which each leaves the terms that it lacks at 0.
-    counts = np.array([order.term_counts for order in orders])
-    widths = counts.max(axis=0)
-    has_term = np.hstack([np.arange(width) < counts[:, [k]] for k, width in enumerate(widths)])
-    free = np.pad(has_term, [(0, 0), (0, len(used))], constant_values=True)
-    model = _SquaredErrors(target, inputs, widths, orders[0].period, lead_in - lost)
-    with np.errstate(all="ignore"):
-        parameters, squares, converged = _minimise_nested(model, free)
-    terms, effects = parameters[:, : widths.sum()], parameters[:, widths.sum() :] * scale / units.T
-
-    explained = effects @ regressors[used]
-    shocks = model.errors_and_slopes(parameters)[:, 0] * scale
-    ar, ma = (stack[:, :1] for stack in model.polynomials(parameters))
-    paths = explained[:, n:] + _run_on(
-        values - explained[:, :n], shocks, multiply(ar, differencing), ma, regressors.shape[1] - n
-    )
-
-    def result(k: int) -> ArimaFit | None:
-        variance, by_regressor = squares[k] / n_used, dict(zip(used, effects[k]))
-        is_degenerate = n_used <= free[k].sum() + 1 or not TOLERANCE**2 < variance < np.inf
-        if is_degenerate or not np.isfinite(paths[k]).all():
-            return None
-        coefficients = [*terms[k, has_term[k]], *map(by_regressor.get, range(len(regressors)))]
-        return ArimaFit(n_used, variance * scale**2, coefficients, paths[k], bool(converged[k]))
-
-    return [result(k) for k in range(len(orders))]
+    return fit_arimas([(values, regressors)], orders, lead_in)[0]

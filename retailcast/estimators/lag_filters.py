@@ -5,7 +5,7 @@ A polynomial is a row of coefficients from lag 0, and time runs along the last a
 
 import numpy as np
 
-_BLOCK = 16
+BLOCK = 16
 
 
 def lag_matrix(values: np.ndarray, n_terms: int, n_extra: int = 0) -> np.ndarray:
@@ -22,10 +22,12 @@ def lag_matrix(values: np.ndarray, n_terms: int, n_extra: int = 0) -> np.ndarray
     return shifted.reshape(*batch, n_terms, width)[..., : length + n_extra]
 
 
-def multiply(polynomials: np.ndarray, factor: np.ndarray) -> np.ndarray:
-    """Multiply each of a model's ``polynomials`` by that model's ``factor``."""
-    n_terms = polynomials.shape[-1]
-    return polynomials @ lag_matrix(factor, n_terms, n_terms - 1)
+def apply_factor(coefficients: np.ndarray, spacing: int, values: np.ndarray) -> np.ndarray:
+    """Filter each model's ``values`` by 1 plus its ``coefficients`` at every ``spacing``-th lag."""
+    filtered = values.copy(order="K") if coefficients.size else values
+    for k, coefficient in enumerate(coefficients.T, start=1):
+        filtered[..., k * spacing :] += coefficient[:, None, None] * values[..., : -k * spacing]
+    return filtered
 
 
 def is_invertible(coefficients: np.ndarray) -> np.ndarray:
@@ -38,6 +40,29 @@ def is_invertible(coefficients: np.ndarray) -> np.ndarray:
     return passed
 
 
+def _times(blocks: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+    """Multiply the blocks of all of a model's series by its matrix, in one product."""
+    n_models, n_series, n_blocks, width = blocks.shape
+    product = blocks.reshape(n_models, n_series * n_blocks, width) @ matrices
+    return product.reshape(n_models, n_series, n_blocks, matrices.shape[-1])
+
+
+def _entering(tails: np.ndarray, carry: np.ndarray) -> np.ndarray:
+    """The outputs just before each block, from the ``tails`` that blocks have on their own.
+
+    Neighbours are joined in pairs, which halves the problem (Blelloch, 1990).
+    """
+    n_blocks = tails.shape[2]
+    if n_blocks < 2:
+        return np.zeros(tails.shape)
+    if n_blocks % 2:
+        tails = np.concatenate([tails, tails[:, :, -1:]], axis=2)
+    first, second, entering = tails[:, :, 0::2], tails[:, :, 1::2], np.empty(tails.shape)
+    entering[:, :, 0::2] = before_pair = _entering(_times(first, carry) + second, carry @ carry)
+    np.add(_times(before_pair, carry), first, out=entering[:, :, 1::2])
+    return entering[:, :, :n_blocks]
+
+
 class Recursion:
     """Solves ``polynomial(B) output = input`` from a zero start, for polynomials that begin with 1.
 
@@ -47,7 +72,7 @@ class Recursion:
 
     def __init__(self, polynomials: np.ndarray):
         n_models, n_terms = polynomials.shape
-        self.degree, self.block = n_terms - 1, max(_BLOCK, n_terms)
+        self.degree, self.block = n_terms - 1, max(BLOCK, n_terms)
         response = np.zeros((n_models, self.degree + self.block))
         response[:, self.degree] = 1
         feedback = -polynomials[:, :0:-1]
@@ -59,16 +84,50 @@ class Recursion:
 
     def solve(self, inputs: np.ndarray) -> np.ndarray:
         """Filter ``inputs`` of shape (models, any number of series, time)."""
+        if not self.degree:
+            return inputs
         n_models, n_series, n_steps = inputs.shape
-        n_blocks = -(-n_steps // self.block)
-        padded = np.zeros((n_models, n_series, n_blocks * self.block))
-        padded[..., :n_steps] = inputs
-        blocks = padded.reshape(n_models, n_series, n_blocks, self.block) @ self.within[:, None]
-
+        if n_missing := -n_steps % self.block:
+            inputs = np.concatenate([inputs, np.zeros((n_models, n_series, n_missing))], axis=2)
+        n_blocks = inputs.shape[-1] // self.block
+        blocks = _times(inputs.reshape(n_models, n_series, n_blocks, self.block), self.within)
         tail = slice(self.block - self.degree, None)
-        tails, carry, distance = blocks[..., tail].copy(), self.carried[:, None, :, tail], 1
-        while distance < n_blocks:
-            tails[:, :, distance:] += tails[:, :, :-distance] @ carry
-            carry, distance = carry @ carry, 2 * distance
-        blocks[:, :, 1:] += tails[:, :, :-1] @ self.carried[:, None]
-        return blocks.reshape(padded.shape)[..., :n_steps]
+        blocks += _times(_entering(blocks[..., tail], self.carried[..., tail]), self.carried)
+        return blocks.reshape(inputs.shape)[..., :n_steps]
+
+
+class RunningRecursion:
+    """Undoes ``apply_factor`` step by step, for inputs that arrive in stretches of one ``shape``.
+
+    This takes far less arithmetic than ``Recursion``, but a Python step per day, so it pays only
+    for many models. ``shape`` is (models, series, time), and its time a multiple of ``spacing``.
+    """
+
+    def __init__(self, coefficients: np.ndarray, spacing: int, shape: tuple[int, int, int]):
+        n_models, n_series, n_steps = shape
+        self.spacing, self.degree = spacing, coefficients.shape[1] * spacing
+        by_day = np.zeros((self.degree + n_steps, n_series, n_models))
+        steps = list(by_day.reshape(-1, spacing * n_series * n_models))
+        weights = [np.tile(column, spacing * n_series) for column in coefficients.T]
+        self.outputs, self.scratch = by_day.T, np.empty_like(steps[0])
+        self.updates = [
+            (steps[t], weight, steps[t - lag])
+            for t in range(len(weights), len(steps))
+            for lag, weight in enumerate(weights, start=1)
+        ]
+
+    def solve(self, inputs: list[np.ndarray]) -> list[np.ndarray]:
+        """Filter the next stretch of each series. The results hold until the next call."""
+        if not self.degree:
+            return inputs
+        self.outputs[..., : self.degree] = self.outputs[..., -self.degree :]
+        np.concatenate(inputs, axis=1, out=self.outputs[..., self.degree :])
+        for now, weight, earlier in self.updates:
+            now -= np.multiply(weight, earlier, self.scratch)
+        return [self.outputs[:, k, None, self.degree :] for k in range(len(inputs))]
+
+    def solve_lagged(self, series: np.ndarray) -> list[np.ndarray]:
+        """Filter the next stretch of one series, and delay it by the lag of each coefficient."""
+        self.solve([series])
+        lags = range(self.spacing, self.degree + 1, self.spacing)
+        return [self.outputs[..., self.degree - lag : -lag] for lag in lags]

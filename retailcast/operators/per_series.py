@@ -1,10 +1,11 @@
 """Fit one small model per series, with Spark sharing the series out among tasks.
 
-A task holds one series at a time, and a series has at most one row per calendar day, so memory
-use does not grow with the number of stores or of raw reports.
+A task holds one series, or one bounded batch of them, at a time. A series has at most one row per
+calendar day, so memory use does not grow with the number of stores or of raw reports.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -15,7 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from retailcast.columns import DATE, Keys
-from retailcast.runtime import task_count
+from retailcast.functions.history import collect_in_date_order
+from retailcast.runtime import checkpoint, task_count
+
+SERIES_PER_BATCH = 512
 
 SeriesArrays = Mapping[str, np.ndarray]
 Record = dict[str, Any]
@@ -58,3 +62,46 @@ def fit_each(
 
     needed = rows.select(*dict.fromkeys([*keys, DATE, *inputs]))
     return spread(needed, keys).groupBy(*keys).applyInArrow(fit_group, schema)
+
+
+def _one_batch_per_task(series: DataFrame, batch_size: int) -> DataFrame:
+    """Deal rows out evenly, to the fewest tasks that give every core as many batches."""
+    series, cores = checkpoint(series), series.sparkSession.sparkContext.defaultParallelism
+    n_waves = max(1, math.ceil(series.count() / (cores * batch_size)))
+    return series.repartition(cores * n_waves)
+
+
+def fit_in_batches(
+    rows: DataFrame,
+    keys: Keys,
+    inputs: Sequence[str],
+    fit: Callable[[Sequence[SeriesArrays]], Iterable[Iterable[Record]]],
+    returns: str,
+    batch_size: int = SERIES_PER_BATCH,
+) -> DataFrame:
+    """Like ``fit_each``, for a ``fit`` that is cheaper per series when it gets many at once.
+
+    It gets the ``inputs`` of up to ``batch_size`` series, and returns the records of each.
+    """
+    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(returns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        series = [
+            {name: days.values.field(name).to_numpy(zero_copy_only=False) for name in inputs}
+            for days in batch["_days"]
+        ]
+        for index, records in enumerate(fit(series)):
+            identity = {key: batch[key][index].as_py() for key in keys}
+            yield pa.RecordBatch.from_pylist([identity | row for row in records], arrow_schema)
+
+    def fit_partition(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for series in filter(len, arriving):
+            n_batches = math.ceil(len(series) / batch_size)
+            for positions in np.array_split(np.arange(len(series)), n_batches):
+                yield from fit_batch(series.take(positions))
+
+    needed = spread(rows.select(*dict.fromkeys([*keys, DATE, *inputs])), keys)
+    series = needed.groupBy(*keys).agg(collect_in_date_order(*inputs).alias("_days"))
+    series = _one_batch_per_task(series, batch_size) if keys else series.where(F.size("_days") > 0)
+    return series.mapInArrow(fit_partition, schema)

@@ -2,7 +2,6 @@
 
 import itertools
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -10,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailcast.columns import SALES, Keys
-from retailcast.estimators.arima import Order, fit_arima
-from retailcast.operators.per_series import Record, SeriesArrays, fit_each, withhold
+from retailcast.estimators.arima import ArimaFit, Order, fit_arimas
+from retailcast.operators.per_series import Record, SeriesArrays, fit_in_batches, withhold
 from retailcast.operators.ranking import with_rank_in_series
 from retailcast.settings import SEASON
 
@@ -45,29 +44,28 @@ def fit_orders(
     orders are scored on the same rows.
     """
     lead_in = max(order.lead_in for order in orders)
-    by_differencing = defaultdict(list)
-    for order in orders:
-        by_differencing[order.d, order.seasonal_d, order.period].append(order)
-    families = list(by_differencing.values())
+    described = [(order.label, [*order.term_names, *regressors]) for order in orders]
 
-    def fit_family(arrays: SeriesArrays) -> Iterator[Record]:
-        family, is_test = families[arrays["family"][0]], arrays["is_test"]
+    def values_and_regressors(arrays: SeriesArrays) -> tuple[np.ndarray, np.ndarray]:
+        is_test = arrays["is_test"]
         known = np.array([arrays[name] for name in regressors]).reshape(-1, len(is_test))
-        for order, fit in zip(family, fit_arima(arrays[value][~is_test], known, family, lead_in)):
-            names = [*order.term_names, *regressors]
-            record = {"model_order": order.label, "n_params": len(names) + 1}
+        return arrays[value][~is_test], known
+
+    def records(fits: Sequence[ArimaFit | None]) -> Iterator[Record]:
+        for (label, names), fit in zip(described, fits):
+            record = {"model_order": label, "n_params": len(names) + 1}
             if fit:
                 record["n_params"] -= fit.coefficients.count(None)
                 record |= fit._asdict() | {"parameters": list(zip(names, fit.coefficients))}
             yield record
 
-    # Orders with the same differencing share most of their work, so each such family of a series
-    # is one group. A single family can stay in the partition that its series is already in.
-    rows = withhold(split, value).withColumn("family", F.explode(F.lit([*range(len(families))])))
-    group = [*keys, "family"] if len(families) > 1 else keys
-    fits = fit_each(rows, group, ["family", value, "is_test", *regressors], fit_family, _FIT_FIELDS)
+    def fit_batch(batch: Sequence[SeriesArrays]) -> Iterator[Iterator[Record]]:
+        return map(records, fit_arimas([*map(values_and_regressors, batch)], orders, lead_in))
+
+    inputs = [value, "is_test", *regressors]
+    fits = fit_in_batches(withhold(split, value), keys, inputs, fit_batch, _FIT_FIELDS)
     log_likelihood = -F.col("n_used") * (F.log(2 * math.pi * F.col("sigma2")) + 1) / 2
-    return fits.drop("family").withColumns(
+    return fits.withColumns(
         {"log_likelihood": log_likelihood, "aic": 2 * F.col("n_params") - 2 * log_likelihood}
     )
 
