@@ -8,8 +8,10 @@ from retailcast.columns import PER_STORE
 from retailcast.estimators import arima
 from retailcast.operators import per_series, sarima
 from retailcast.operators.sarima import ORDER_GRID, SARIMAX_ORDER
+from retailcast.plans import store_statistical
+from retailcast.settings import HOLDOUT
 from tests import brute_force
-from tests.support import day
+from tests.support import day, table
 from tests.test_estimators import no_regressors, weekly_sales
 
 LEAD_IN = 17
@@ -102,3 +104,15 @@ def test_every_store_gets_its_own_fit_of_every_order(spark, monkeypatch):
     for store, fits in enumerate(arima.fit_arimas(series, ORDER_GRID, LEAD_IN)):
         for order, fit in zip(ORDER_GRID, fits, strict=True):
             assert_same_fit(by_key[store, order.label], fit)
+
+
+def test_store_forecasts_come_from_one_search_over_a_batch(spark, awkward_dir, monkeypatch):
+    def forecast_the_number_of_fits(series, orders, lead_in):
+        fit = arima.ArimaFit(1, 1.0, [], np.full(HOLDOUT, len(series) * len(orders), float), True)
+        return [[fit] * len(orders)] * len(series)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(sarima, "fit_arimas", forecast_the_number_of_fits)
+    found = table(store_statistical.store_sarima_forecast(spark, awkward_dir))
+    assert found.store_id.nunique() > 1
+    assert set(found.forecast) == {found.store_id.nunique() * len(ORDER_GRID)}
