@@ -1,4 +1,4 @@
-"""One tree model for any number of series, or for the chain alone, trained by MLlib."""
+"""One tree model for any number of series, or for the chain alone, trained across the cluster."""
 
 import dataclasses
 import math
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from retailcast.columns import FEATURES, HISTORY_FEATURES, PER_STORE, SALES, Keys
 from retailcast.functions.missing import all_finite, all_present
+from retailcast.operators.block_boosting import BlockBoosting, BoostedTrees
 from retailcast.operators.features import IS_FINITE, trainable_rows
 from retailcast.runtime import broadcast_if_small, checkpoint, in_parallel
 from retailcast.settings import Boosting, Forest
@@ -33,6 +34,8 @@ PARTITIONS_SETTING = "spark.retailcast.trainingPartitions"
 MIN_PARTITIONS = 4
 # Boosting caches its rows, and a task reads up to 400 bytes of each at every level of every tree.
 ROWS_PER_PARTITION = 250_000
+# Above this many rows, summing blocks saves far more than starting Python tasks for it costs.
+BLOCK_BOOSTING_ROWS = 1_000_000
 TOP_FEATURES = 15
 SCALE = "series_scale"
 
@@ -43,7 +46,7 @@ _HISTOGRAM_MB = 32
 _SEED_STRIDE = 1_000_003
 _LARGE_FIT = threading.Lock()
 
-Ensemble = GBTRegressionModel | RandomForestRegressionModel | PipelineModel
+Ensemble = GBTRegressionModel | BoostedTrees | RandomForestRegressionModel | PipelineModel
 _ENSEMBLES = {kind.__name__: kind for kind in get_args(Ensemble)}
 
 
@@ -303,7 +306,7 @@ class TrainingSet:
     def fit(self, settings: Boosting | Forest = Boosting(), before: int = 1) -> PooledModel:
         """Train a model on the rows of the periods ``before`` the given one.
 
-        Fits that are large enough to occupy every core take turns. MLlib caches a copy of the rows
+        Fits that are large enough to occupy every core take turns. Spark caches a copy of the rows
         for each, so side by side they would gain nothing and push one another's rows out to disk.
         """
         examples = self.examples.where(F.col("period") < before)
@@ -313,6 +316,8 @@ class TrainingSet:
                 ensemble = None
             elif isinstance(settings, Forest) and settings.n_trees > settings.trees_per_part:
                 ensemble = _grow_in_parts(examples, settings, self.n_partitions)
+            elif isinstance(settings, Boosting) and self.n_rows > BLOCK_BOOSTING_ROWS:
+                ensemble = BlockBoosting(settings).fit(examples)
             else:
                 ensemble = _estimator(settings).fit(examples)
         return PooledModel(self.inputs, self.scales, self.n_partitions, ensemble)
