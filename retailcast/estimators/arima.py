@@ -15,8 +15,11 @@ import numpy as np
 
 from retailcast.estimators.lag_filters import (
     BLOCK,
+    LINE,
     Recursion,
+    RunningDelay,
     RunningRecursion,
+    aligned_zeros,
     apply_factor,
     is_invertible,
     lag_matrix,
@@ -30,7 +33,10 @@ _MIN_GAIN = 1e-5
 _CHUNK_VALUES = 200_000
 # From this many series on, stepping through the days together beats solving each in blocks.
 _MANY_SERIES = 64
-_STRETCH_DAYS = 56
+# A stretch of days holds about this many errors and slopes, so the more series, the shorter it is.
+_STRETCH_VALUES = 100_000
+# NumPy copies the rows of a strided array into a buffer first, unless they are longer than it.
+_BUFFER_VALUES = 64
 
 
 class Order(NamedTuple):
@@ -147,14 +153,28 @@ def _padded(n_rows: int) -> int:
     return n_rows + -n_rows % BLOCK
 
 
-def _add_products(gram: np.ndarray, rows: Sequence[np.ndarray], n_left: np.ndarray) -> None:
+def _unexplained(
+    coefficients: np.ndarray, spacing: int, by_day: np.ndarray, out: np.ndarray, scratch: np.ndarray
+) -> None:
+    """Fill ``out`` with what an autoregressive factor leaves of as many last days."""
+    n_days = len(out)
+    rest, explained = by_day[-n_days:], scratch[:n_days]
+    for k, coefficient in enumerate(coefficients.T, start=1):
+        np.multiply(coefficient, by_day[: -k * spacing][-n_days:], out=explained)
+        rest = np.subtract(rest, explained, out=out)
+    if not coefficients.size:
+        out[:] = rest
+
+
+def _add_products(gram: np.ndarray, rows: np.ndarray, n_left: np.ndarray) -> None:
     """Add a stretch's inner products to the upper triangle, over each series' ``n_left`` days."""
-    stacked = np.concatenate([row.transpose(1, 2, 0) for row in rows])
-    days = np.arange(stacked.shape[1])[:, None]
-    n_ending = np.searchsorted(n_left, len(days))
-    np.copyto(stacked[..., :n_ending], 0.0, where=days >= n_left[:n_ending])
-    for k, row in enumerate(stacked):
-        gram[k, k:] += np.einsum("ts,rts->rs", row, stacked[k:])
+    n_ended, n_ending = n_left.searchsorted([1, len(rows)])
+    if n_ended < n_ending:
+        is_past_end = np.arange(len(rows))[:, None, None] >= n_left[n_ended:n_ending]
+        np.copyto(rows[..., n_ended:n_ending], 0.0, where=is_past_end)
+    rows, gram = rows[..., n_ended:], gram[..., n_ended:]
+    for k in range(len(gram)):
+        gram[k, k:] += np.einsum("ts,trs->rs", rows[:, k], rows[:, k:])
 
 
 class _SquaredErrors(NamedTuple):
@@ -239,27 +259,46 @@ class _SquaredErrors(NamedTuple):
 
     def running_products(self, series: np.ndarray, parameters: np.ndarray) -> np.ndarray:
         """``products`` for many series without regressors, added up a stretch of days at a time."""
-        ar, sar, ma, sma, _ = self.split(np.asfortranarray(parameters))
+        n_wanted = len(series)
+        # Repeating the last series fills whole cache lines.
+        filled = np.minimum(np.arange(n_wanted + -n_wanted % LINE), n_wanted - 1)
+        series, parameters = series[filled], np.asfortranarray(parameters[filled])
+        ar, sar, ma, sma, _ = self.split(parameters)
         n_series, n_rows, n_used = len(series), 1 + parameters.shape[1], self.n_used[series]
-        n_days = _STRETCH_DAYS + -_STRETCH_DAYS % self.period
-        reach, n_solved = ar.shape[1] + sar.shape[1] * self.period, 1 + sum(self.counts[:2])
-        plain, seasonal, by_ma, by_sma = (
-            RunningRecursion(*factor, (n_series, width, n_days))
-            for width in (n_solved, 1)
-            for factor in ((ma, 1), (sma, self.period))
-        )
-        gram = np.zeros((n_rows, n_rows, n_series))
-        values = np.zeros((reach + n_days, 1, n_series)).T
-        for first in range(0, n_used.max(), n_days):
+        period, reach = self.period, ar.shape[1] + sar.shape[1] * self.period
+        n_days = min(_STRETCH_VALUES // ((n_rows + 1) * n_series), n_used[-1] // 8)
+        n_days = max(n_days, 1, ma.shape[1], sma.shape[1] * period)
+        n_days += -n_days % period
+        rows, n_filled = aligned_zeros(n_days, n_rows, n_series), 1 + sum(self.counts[:2])
+        factors = [(own, spacing) for own, spacing in ((ma, 1), (sma, period)) if own.size]
+        filters = [RunningRecursion(*factor, rows[:, :n_filled]) for factor in reversed(factors)]
+        # The slopes of a moving-average factor are lags of the errors with it undone once more.
+        for own, spacing in factors:
+            slopes = [rows[:, n_filled + k, None] for k in range(own.shape[1])]
+            filters.append(RunningDelay(rows[:, :1], spacing, slopes[0]))
+            filters.append(RunningRecursion(own, spacing, slopes[0]))
+            filters += [RunningDelay(one, spacing, other) for one, other in pairwise(slopes)]
+            n_filled += len(slopes)
+
+        gram = aligned_zeros(n_rows, n_rows, n_series)
+        values, spare, scratch = aligned_zeros(3, reach + n_days, n_series)
+        adjusted = spare[: ar.shape[1] + n_days] if sar.size else values
+        for first in range(0, n_used[-1], n_days):
             start = self.lead_in + first
             stretch = self.by_day[start - reach : start + n_days]
-            stretch.take(series, axis=1, out=values.T[: len(stretch), 0], mode="clip")
-            by_ar = self.by_coefficient(-ar, -sar, values, reach)
-            inputs = [self.filtered(-ar, -sar, values)[..., reach:], *by_ar]
-            rows = plain.solve(seasonal.solve(inputs))
-            rows += by_ma.solve_lagged(rows[0]) + by_sma.solve_lagged(rows[0])
+            stretch.take(series, axis=1, out=values[: len(stretch)], mode="clip")
+            if sar.size:
+                _unexplained(sar, period, values, adjusted, scratch)
+            _unexplained(ar, 1, adjusted, rows[:, 0], scratch)
+            for k in range(1, ar.shape[1] + 1):
+                rows[:, k] = adjusted[:-k][-n_days:]
+            for k in range(1, sar.shape[1] + 1):
+                _unexplained(ar, 1, values[: -k * period], rows[:, ar.shape[1] + k], scratch)
+            for running in filters:
+                running.advance()
             _add_products(gram, rows, n_used - first)
-        return np.tril(gram.T) + np.tril(gram.T, -1).mT
+        lower = gram.T[:n_wanted]
+        return lower + np.tril(lower, -1).mT
 
     def minimise(self, series: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
         """Marquardt's (1963) method, in which each series takes its own steps.
@@ -377,6 +416,7 @@ def fit_arimas(
         shared = columns, columns[:, 0].T.copy(), n_used, lead_in
         models = [_SquaredErrors(*shared, counts, orders[0].period) for counts in fits]
         with np.errstate(all="ignore"):
+            np.setbufsize(_BUFFER_VALUES)
             for model, minimum in zip(models, _minimise_nested(models)):
                 fits[model.counts] = dict(zip(items, _results(model, differenced, *minimum)))
     return [

@@ -3,9 +3,20 @@
 A polynomial is a row of coefficients from lag 0, and time runs along the last axis.
 """
 
+import math
+
 import numpy as np
 
 BLOCK = 16
+# The number of values in a line of the CPU's cache.
+LINE = 8
+
+
+def aligned_zeros(*shape: int) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction has to touch two lines."""
+    size = math.prod(shape)
+    spare = np.zeros(size + LINE)
+    return spare[-(spare.ctypes.data // spare.itemsize) % LINE :][:size].reshape(shape)
 
 
 def lag_matrix(values: np.ndarray, n_terms: int, n_extra: int = 0) -> np.ndarray:
@@ -97,37 +108,42 @@ class Recursion:
 
 
 class RunningRecursion:
-    """Undoes ``apply_factor`` step by step, for inputs that arrive in stretches of one ``shape``.
+    """Undoes ``apply_factor`` in place, on each stretch of time that is put into ``by_day``.
 
     This takes far less arithmetic than ``Recursion``, but a Python step per day, so it pays only
-    for many models. ``shape`` is (models, series, time), and its time a multiple of ``spacing``.
+    for many models. ``by_day`` is (time, series, models), and its time a multiple of ``spacing``.
     """
 
-    def __init__(self, coefficients: np.ndarray, spacing: int, shape: tuple[int, int, int]):
-        n_models, n_series, n_steps = shape
-        self.spacing, self.degree = spacing, coefficients.shape[1] * spacing
-        by_day = np.zeros((self.degree + n_steps, n_series, n_models))
-        steps = list(by_day.reshape(-1, spacing * n_series * n_models))
-        weights = [np.tile(column, spacing * n_series) for column in coefficients.T]
-        self.outputs, self.scratch = by_day.T, np.empty_like(steps[0])
+    def __init__(self, coefficients: np.ndarray, spacing: int, by_day: np.ndarray):
+        flat = by_day.reshape(len(by_day), -1)
+        stretch = flat if spacing == 1 else flat.reshape(-1, spacing, flat.shape[1])
+        n_terms, shape = coefficients.shape[1], stretch.shape[1:]
+        self.before, weights = aligned_zeros(2, n_terms, *shape)
+        weights.reshape(n_terms, -1, len(coefficients))[:] = coefficients.T[:, None]
+        self.last, self.scratch = stretch[-n_terms:], aligned_zeros(*shape)
+        steps, by_lag = [*self.before, *stretch], list(enumerate(weights, start=1))
         self.updates = [
             (steps[t], weight, steps[t - lag])
-            for t in range(len(weights), len(steps))
-            for lag, weight in enumerate(weights, start=1)
+            for t in range(n_terms, len(steps))
+            for lag, weight in by_lag
         ]
 
-    def solve(self, inputs: list[np.ndarray]) -> list[np.ndarray]:
-        """Filter the next stretch of each series. The results hold until the next call."""
-        if not self.degree:
-            return inputs
-        self.outputs[..., : self.degree] = self.outputs[..., -self.degree :]
-        np.concatenate(inputs, axis=1, out=self.outputs[..., self.degree :])
+    def advance(self) -> None:
+        """Filter the next stretch."""
+        multiply, subtract, scratch = np.multiply, np.subtract, self.scratch
         for now, weight, earlier in self.updates:
-            now -= np.multiply(weight, earlier, self.scratch)
-        return [self.outputs[:, k, None, self.degree :] for k in range(len(inputs))]
-
-    def solve_lagged(self, series: np.ndarray) -> list[np.ndarray]:
-        """Filter the next stretch of one series, and delay it by the lag of each coefficient."""
-        self.solve([series])
-        lags = range(self.spacing, self.degree + 1, self.spacing)
-        return [self.outputs[..., self.degree - lag : -lag] for lag in lags]
+            subtract(now, multiply(weight, earlier, scratch), now)
+        self.before[:] = self.last
+
+
+class RunningDelay:
+    """Copies each stretch of ``source`` to ``target``, ``lag`` later. Time is the first axis."""
+
+    def __init__(self, source: np.ndarray, lag: int, target: np.ndarray):
+        held = np.zeros(source[:lag].shape)
+        self.copies = (target[:lag], held), (target[lag:], source[:-lag]), (held, source[-lag:])
+
+    def advance(self) -> None:
+        """Copy the next stretch."""
+        for target, source in self.copies:
+            target[:] = source

@@ -1,5 +1,7 @@
 """Series that are fitted together share their array operations, and nothing else."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -79,6 +81,37 @@ def test_a_batch_takes_only_as_many_steps_as_its_slowest_series(monkeypatch):
     assert count_steps(series) == max(count_steps([pair]) for pair in series)
 
 
+def random_errors(n_series: int, counts: tuple[int, int, int, int], period: int = 7):
+    """A model over series of many lengths, all their positions, and parameters for each."""
+    random = np.random.default_rng(3)
+    columns = random.normal(size=(n_series, 1, LEAD_IN + 400))
+    n_used = np.sort(random.integers(2, 400, n_series))
+    model = arima._SquaredErrors(columns, columns[:, 0].T.copy(), n_used, LEAD_IN, counts, period)
+    return model, np.arange(n_series), random.uniform(-0.3, 0.3, (n_series, sum(counts)))
+
+
+@pytest.mark.parametrize("stretch_values", [1, 100_000])
+@pytest.mark.parametrize("period", [1, 7])
+def test_stretches_of_any_length_add_up_to_the_whole_series(monkeypatch, stretch_values, period):
+    monkeypatch.setattr(arima, "_STRETCH_VALUES", stretch_values, raising=False)
+    for counts in {order.term_counts for order in ORDER_GRID} | {(3, 2, 3, 2)}:
+        model, series, parameters = random_errors(67, counts, period)
+        rows = model.errors(series, parameters, slopes=True)
+        found = model.running_products(series, parameters)
+        np.testing.assert_allclose(found, rows @ rows.mT, rtol=1e-10, atol=1e-10)
+
+
+def test_a_full_batch_is_filtered_in_a_few_megabytes():
+    model, series, parameters = random_errors(4 * per_series.SERIES_PER_BATCH, (2, 1, 2, 1))
+    tracemalloc.start()
+    try:
+        model.products(series, parameters)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10_000_000
+
+
 def test_tasks_get_bounded_batches_that_cover_every_series(spark, monkeypatch):
     monkeypatch.setattr(per_series, "task_count", lambda spark: 1)
     monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
