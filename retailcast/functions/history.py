@@ -36,14 +36,18 @@ def mean_of_last(history: Column, n: int) -> Column:
     return F.when(F.size(history) >= n, array_total(F.slice(history, -n, n)) / n)
 
 
-def history_features(value_back: Callable[[int], Column]) -> dict[str, Column]:
+def history_features(
+    value_back: Callable[[int], Column], oldest_first: bool = False
+) -> dict[str, Column]:
     """A day's lag and rolling features, given its series' value ``n`` rows back, or null.
 
     The sums are spelled out term by term, which lets Spark compile them into straight-line code.
+    Added ``oldest_first``, they round exactly as those of ``next_day_features`` do.
     """
-    earlier = [value_back(n) for n in range(1, WARM_UP + 1)]
-    means = {n: reduce(add, earlier[:n]) / n for n in {*MEAN_SPANS, STD_SPAN}}
-    squares = reduce(add, ((value - means[STD_SPAN]) ** 2 for value in earlier[:STD_SPAN]))
+    earlier, order = [value_back(n) for n in range(1, WARM_UP + 1)], -1 if oldest_first else 1
+    spans = {n: earlier[:n][::order] for n in {*MEAN_SPANS, STD_SPAN}}
+    means = {n: reduce(add, values) / n for n, values in spans.items()}
+    squares = reduce(add, ((value - means[STD_SPAN]) ** 2 for value in spans[STD_SPAN]))
     return {
         **{f"lag_{n}": earlier[n - 1] for n in LAGS},
         **{f"roll_mean_{n}": means[n] for n in MEAN_SPANS},

@@ -2,12 +2,12 @@
 
 Spark caches the rows as blocks of bin numbers, and sums their residuals by bin once per level of
 each tree. The driver sees only those sums. Given the same bins, the trees are those that MLlib
-grows, but MLlib caches and visits several objects per row where a block holds some thirty bytes.
+grows, but MLlib caches and visits several objects per row where a block holds some twenty bytes.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from operator import add
 from typing import NamedTuple
 
@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -24,10 +23,12 @@ from pyspark.sql import functions as F
 
 from retailcast.settings import Boosting
 
-# Features share one code, and are summed in one go, up to this many combinations of their bins.
+# Features, or trees, share one code and are handled in one go up to this many combinations.
 _MAX_CODES = 2**16
 # The cached residuals are renewed after this many trees. Until then, each pass subtracts them.
 _TREES_PER_REFRESH = 6
+# A block is closed at this many rows, which bounds the memory of the task that sums it.
+BLOCK_ROWS = 200_000
 
 
 class Split(NamedTuple):
@@ -51,17 +52,17 @@ def _leaves(splits: Sequence[Split], n_rows: int, exceeds: Callable) -> np.ndarr
     leaves = np.zeros(n_rows, np.min_scalar_type(len(splits)))
     for new_leaf, (leaf, feature, threshold, _) in enumerate(splits, start=1):
         moves = (leaves == leaf) & exceeds(feature, threshold)
-        leaves += moves * leaves.dtype.type(new_leaf - leaf)
+        leaves += moves.view(np.uint8) * leaves.dtype.type(new_leaf - leaf)
     return leaves
 
 
-def _as_arrays(examples: DataFrame) -> DataFrame:
+def _example_columns(examples: DataFrame) -> DataFrame:
     numbers = (F.col(name).cast("double") for name in ("label", "weight"))
-    return examples.select(vector_to_array("features").alias("features"), *numbers)
+    return examples.select("features", *numbers)
 
 
 def _by_feature(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(len(features), -1).T.copy()
+    return features.flatten().to_numpy().reshape(len(features), -1).T.astype(float, order="C")
 
 
 def _predictions(trees: Sequence[Tree], features: pa.Array) -> Iterator[np.ndarray]:
@@ -72,7 +73,7 @@ def _predictions(trees: Sequence[Tree], features: pa.Array) -> Iterator[np.ndarr
 
 
 class BoostedTrees(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """A sum of trees, with the columns and methods of MLlib's boosted model."""
+    """A sum of trees with the methods of MLlib's boosted model, for ``features`` in an array."""
 
     trees = Param(Params._dummy(), "trees", "the splits and leaf values of each tree")
     n_features = Param(Params._dummy(), "n_features", "the length of a feature vector")
@@ -86,7 +87,7 @@ class BoostedTrees(Model, DefaultParamsReadable, DefaultParamsWritable):
 
         # Otherwise Spark copies the call into every feature that is derived from a prediction.
         once_per_row = predict.asNondeterministic()
-        return dataset.withColumn("prediction", once_per_row(vector_to_array("features")))
+        return dataset.withColumn("prediction", once_per_row("features"))
 
     def evaluateEachIteration(self, dataset: DataFrame, loss: str) -> list[float]:
         """The weighted mean ``absolute`` or ``squared`` error after each tree."""
@@ -103,7 +104,8 @@ class BoostedTrees(Model, DefaultParamsReadable, DefaultParamsWritable):
                     sums.append({"tree": tree, "error": error, "weight": weight})
                 yield pa.RecordBatch.from_pylist(sums)
 
-        sums = _as_arrays(dataset).mapInArrow(add_up, "tree long, error double, weight double")
+        examples = _example_columns(dataset)
+        sums = examples.mapInArrow(add_up, "tree long, error double, weight double")
         means = sums.groupBy("tree").agg(F.sum("error") / F.sum("weight"))
         return [mean for _, mean in sorted(means.collect())]
 
@@ -131,72 +133,90 @@ def _quantile_edges(values: np.ndarray, weights: np.ndarray, max_bins: int) -> n
     return edges[chosen[chosen < len(edges)]]
 
 
-class _Block(NamedTuple):
-    """A partition's rows, with a row of ``codes`` for each group of features."""
+def _joint_codes(
+    digits: Sequence[np.ndarray], sizes: Sequence[int]
+) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Groups of the ``digits``, each with a code that numbers every row's combination of them.
 
-    codes: np.ndarray
-    residuals: np.ndarray
-    weights: np.ndarray
-
-    def take(self, rows: np.ndarray) -> "_Block":
-        return _Block(*(field.take(rows, axis=-1, mode="clip") for field in self))
+    A digit is below its size. Few rows get small groups, as a table of all codes would cost more.
+    """
+    groups = []
+    for index, digit in enumerate(digits):
+        room = min(_MAX_CODES, len(digit)) // sizes[index]
+        with_room = (group for group in groups if math.prod(sizes[k] for k in group) <= room)
+        if (group := next(with_room, None)) is None:
+            groups.append(group := [])
+        group.append(index)
+    for group in groups:
+        code = digits[group[0]].astype(np.min_scalar_type(max(_MAX_CODES - 1, *sizes)))
+        for index in group[1:]:
+            code *= sizes[index]
+            code += digits[index]
+        yield group, code.astype(np.intp)
+
+
+# Some rows' bins by feature, their residuals and their weights. A class of its own would be
+# pickled by value with every block, and rebuilt in every pass.
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+_PACKED_FIELDS = ("bins", "labels", "weights")
 
 
 class _Bins:
-    """The ``edges`` between each feature's bins, and the ``groups`` of features sharing a code."""
+    """The ``edges`` between each feature's bins, and the ``sizes`` that count those bins."""
 
     def __init__(self, edges: list[np.ndarray]):
-        self.edges, self.sizes = edges, np.array([len(points) + 1 for points in edges])
-        self.dtype = np.min_scalar_type(max(_MAX_CODES, self.sizes.max()) - 1)
-        self.groups = [[0]]
-        for feature in range(1, len(edges)):
-            if self.sizes[[*self.groups[-1], feature]].prod() > _MAX_CODES:
-                self.groups.append([])
-            self.groups[-1].append(feature)
+        self.edges, self.sizes = edges, [len(points) + 1 for points in edges]
+        self.dtype = np.min_scalar_type(max(self.sizes) - 1)
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Reduce each batch of examples to one row, with the bytes of a block's fields."""
         for batch in filter(len, batches):
-            bins = np.array([*map(np.searchsorted, self.edges, _by_feature(batch["features"]))])
-            codes = [np.ravel_multi_index(bins[group], self.sizes[group]) for group in self.groups]
-            fields = np.array(codes, self.dtype), batch["label"], batch["weight"]
-            yield pa.record_batch([[np.asarray(f).tobytes()] for f in fields], list(_Block._fields))
+            bins = [*map(np.searchsorted, self.edges, _by_feature(batch["features"]))]
+            fields = np.array(bins, self.dtype), batch["label"], batch["weight"]
+            yield pa.record_batch([[np.asarray(f).tobytes()] for f in fields], list(_PACKED_FIELDS))
 
-    def gather(self, packed: Iterator[Row]) -> Iterator[_Block]:
-        """Join a partition's rows from ``pack`` into one block."""
-        if fields := list(zip(*packed)):
-            codes = [np.frombuffer(p, self.dtype).reshape(len(self.groups), -1) for p in fields[0]]
-            labels, weights = (np.frombuffer(b"".join(parts)) for parts in fields[1:])
-            counts = weights.astype(np.min_scalar_type(int(weights.max())))
-            yield _Block(np.hstack(codes), labels, counts if (counts == weights).all() else weights)
+    def _joined(self, packed: Sequence[Row]) -> _Block:
+        parts, *numbers = zip(*packed)
+        bins = [np.frombuffer(part, self.dtype).reshape(len(self.sizes), -1) for part in parts]
+        labels, weights = (np.frombuffer(b"".join(field)) for field in numbers)
+        counts = weights.astype(np.min_scalar_type(int(weights.max())))
+        return np.hstack(bins), labels, counts if (counts == weights).all() else weights
 
-    def leaves(self, splits: Sequence[Split], block: _Block) -> np.ndarray:
-        """The leaf that ``splits`` send each row of ``block`` to."""
+    def gather(self, packed: Iterator[Row]) -> Iterator[_Block]:
+        """Join a partition's rows from ``pack`` into blocks of about ``BLOCK_ROWS`` examples."""
+        waiting, n_rows = [], 0
+        for row in packed:
+            waiting.append(row)
+            n_rows += np.frombuffer(row.labels).size
+            if n_rows >= BLOCK_ROWS:
+                yield self._joined(waiting)
+                waiting, n_rows = [], 0
+        if waiting:
+            yield self._joined(waiting)
+
+    def leaves(self, splits: Sequence[Split], bins: np.ndarray) -> np.ndarray:
+        """The leaf that ``splits`` send each row of a block to."""
 
         def exceeds(feature: int, threshold: float) -> np.ndarray:
-            index = next(k for k, group in enumerate(self.groups) if feature in group)
-            group, codes = self.groups[index], block.codes[index]
-            stride = int(self.sizes[feature + 1 : group[-1] + 1].prod())
-            if (span := stride * int(self.sizes[feature])) < self.sizes[group].prod():
-                codes = codes - codes // span * span
-            return codes >= stride * int(self.edges[feature].searchsorted(threshold, "right"))
+            return bins[feature] > int(self.edges[feature].searchsorted(threshold))
 
-        return _leaves(splits, len(block.weights), exceeds)
+        return _leaves(splits, bins.shape[1], exceeds)
 
     def after(self, trees: Sequence[Tree], block: _Block) -> _Block:
         """The block with the residuals that ``trees`` leave."""
-        residuals = block.residuals.copy()
-        for splits, values in trees:
-            residuals -= np.take(values, self.leaves(splits, block), mode="clip")
-        return block._replace(residuals=residuals)
-
-    def totals(self, codes: np.ndarray, amounts: Sequence[np.ndarray]) -> np.ndarray:
+        bins, residuals, weights = block
+        leaves = [self.leaves(tree.splits, bins) for tree in trees]
+        for group, code in _joint_codes(leaves, [len(tree.values) for tree in trees]):
+            steps = np.ravel(reduce(np.add.outer, (trees[k].values for k in group)))[code]
+            residuals = np.subtract(residuals, steps, out=steps)
+        return bins, residuals, weights
+
+    def totals(self, bins: np.ndarray, amounts: Sequence[np.ndarray]) -> np.ndarray:
         """Each of the ``amounts`` summed by feature and bin."""
-        totals = np.zeros((len(amounts), len(self.sizes), self.sizes.max()))
-        for group, code in zip(self.groups, codes):
-            code = code.astype(np.intp)
+        totals = np.zeros((len(amounts), len(self.sizes), max(self.sizes)))
+        for group, code in _joint_codes(bins, self.sizes):
             for total, amount in zip(totals, amounts):
-                joint = np.bincount(code, amount, self.sizes[group].prod())
+                joint = np.bincount(code, amount, math.prod(self.sizes[k] for k in group))
                 for feature in group:
                     joint = joint.reshape(self.sizes[feature], -1)
                     total[feature, : len(joint)] = joint.sum(axis=1)
@@ -216,16 +236,18 @@ def _histograms(
     """Per ``wanted`` leaf, by feature and bin: weighted residuals in whole units, then weights."""
 
     def of_rows(block: _Block) -> np.ndarray:
-        codes, units, weights = bins.after(pending, block)
-        units *= weights
+        binned, residuals, weights = bins.after(pending, block)
+        units = residuals * weights
         np.rint(np.multiply(units, 1 / unit, out=units), out=units)
-        return bins.totals(codes, [units, weights.astype(float)] if with_weights else [units])
+        return bins.totals(binned, [units, weights.astype(float)] if with_weights else [units])
 
     def of_block(block: _Block) -> np.ndarray:
         if not splits:
             return of_rows(block)[None]
-        leaves = bins.leaves(splits, block)
-        return np.array([of_rows(block.take(np.flatnonzero(leaves == leaf))) for leaf in wanted])
+        leaves = bins.leaves(splits, block[0])
+        members = (np.flatnonzero(leaves == leaf) for leaf in wanted)
+        parts = (tuple(field.take(rows, -1, mode="clip") for field in block) for rows in members)
+        return np.array([of_rows(part) for part in parts])
 
     return blocks.map(of_block).reduce(add)
 
@@ -268,21 +290,31 @@ def _grow(
     return splits, np.divide(*np.transpose(totals))
 
 
+def _cached(blocks: RDD) -> RDD:
+    """Blocks reach Spark as bytes, which it would otherwise decompress and copy in every pass."""
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
 class BlockBoosting(Estimator):
     """Fits ``BoostedTrees`` to all rows of finite ``features`` and ``label``, with a ``weight``.
 
-    A task holds one partition at a time. As in MLlib, the bins' edges are the quantiles of about
+    A task holds one block at a time. As in MLlib, the bins' edges are the quantiles of about
     ``max_bins ** 2`` seeded random rows, and the first tree is not shrunk by the learning rate.
+    Only that draw depends on the rows' partitions and order, which ``arrange`` may fix for it.
     """
 
-    def __init__(self, settings: Boosting = Boosting()):
+    def __init__(
+        self,
+        settings: Boosting = Boosting(),
+        arrange: Callable[[DataFrame], DataFrame] = lambda examples: examples,
+    ):
         super().__init__()
-        self.settings = settings
+        self.settings, self.arrange = settings, arrange
 
     def _bins(self, examples: DataFrame, n_rows: int) -> _Bins:
         max_bins = self.settings.max_bins
         share = min(1.0, max(max_bins**2, 10_000) / n_rows)
-        drawn = _as_arrays(examples.sample(share, self.settings.seed)).toArrow()
+        drawn = _example_columns(self.arrange(examples).sample(share, self.settings.seed)).toArrow()
         columns, weights = _by_feature(drawn["features"].combine_chunks()), drawn["weight"]
         return _Bins([_quantile_edges(values, weights.to_numpy(), max_bins) for values in columns])
 
@@ -294,16 +326,17 @@ class BlockBoosting(Estimator):
         # multiples of this unit they add up exactly, however the blocks are shared among tasks.
         unit = 2.0 ** (math.frexp(bound)[1] - 52)
         bins = self._bins(dataset, n_rows)
-        fields = ", ".join(f"{name} binary" for name in _Block._fields)
-        packed = _as_arrays(dataset).mapInArrow(bins.pack, fields).rdd.mapPartitions(bins.gather)
+        fields = ", ".join(f"{name} binary" for name in _PACKED_FIELDS)
+        # Every pass waits for its slowest task, so each core is dealt an equal share of the rows.
+        packed = _example_columns(dataset).mapInArrow(bins.pack, fields).repartition(cores)
 
-        caches = [packed.coalesce(cores).persist(StorageLevel.MEMORY_AND_DISK)]
+        caches = [_cached(packed.rdd.mapPartitions(bins.gather))]
         try:
             trees, pending, (root,) = [], [], _histograms(caches[0], bins, unit, [])
             for _ in range(settings.n_rounds):
                 if len(pending) == _TREES_PER_REFRESH:
                     renewed, pending = caches[0].map(partial(bins.after, pending)), []
-                    caches.append(renewed.persist(StorageLevel.MEMORY_AND_DISK))
+                    caches.append(_cached(renewed))
                 histograms_of = partial(_histograms, caches[-1], bins, unit, pending)
                 if trees:
                     root[0] = histograms_of(with_weights=False)[0, 0]

@@ -28,6 +28,7 @@ from retailcast.functions.history import collect_in_date_order, history_features
 from retailcast.functions.missing import all_present, total
 from retailcast.functions.windows import in_date_order, position
 from retailcast.operators.calendar import fill_calendar, latest_date
+from retailcast.runtime import task_count
 from retailcast.settings import WARM_UP
 
 FLAGS = ("is_promo", "is_stockout")
@@ -87,20 +88,22 @@ def demand_features(trade: DataFrame, keys: Keys, end: datetime.date | None) ->
     """Units with lag, rolling, flag and calendar features, from each series' fifth week to ``end``.
 
     Only active days are shuffled and sorted. The idle ones, which are most, appear when a series'
-    array is unpacked, and read their features straight from it.
+    array is unpacked, and read their features straight from it. The number of tasks is stated,
+    since Spark would size them by the few shuffled bytes, not by the many rows that these become.
     """
     idle = F.struct(*(F.lit(0).alias(name) for name in (UNITS, *FLAGS)))
 
     def with_idle_days_after(day: Column, index: Column) -> Column:
         next_date = F.coalesce(F.get("active", index + 1)[DATE], F.date_add(_date(end), 1))
         n_idle = F.datediff(next_date, day[DATE]) - 1
-        return F.concat(F.array(day.dropFields(DATE)), F.array_repeat(idle, n_idle))
+        return F.array(F.array(day.dropFields(DATE)), F.array_repeat(idle, n_idle))
 
     series = (
         active_days(trade, keys)
+        .repartition(task_count(trade.sparkSession), *keys)
         .groupBy(*keys)
         .agg(F.min(DATE).alias("first_date"), collect_in_date_order(UNITS, *FLAGS).alias("active"))
-        .withColumn("days", F.flatten(F.transform("active", with_idle_days_after)))
+        .withColumn("days", F.flatten(F.flatten(F.transform("active", with_idle_days_after))))
         .withColumn("history", F.col(f"days.{UNITS}").cast("array<double>"))
     )
     days = (

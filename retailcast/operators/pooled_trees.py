@@ -6,6 +6,7 @@ import threading
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 from typing import get_args
 
 import numpy as np
@@ -25,7 +26,7 @@ from retailcast.columns import FEATURES, HISTORY_FEATURES, PER_STORE, SALES, Key
 from retailcast.functions.missing import all_finite, all_present
 from retailcast.operators.block_boosting import BlockBoosting, BoostedTrees
 from retailcast.operators.features import IS_FINITE, trainable_rows
-from retailcast.runtime import broadcast_if_small, checkpoint, in_parallel
+from retailcast.runtime import broadcast_if_small, checkpoint, in_parallel, scratch_table
 from retailcast.settings import Boosting, Forest
 from retailcast.sources import files
 
@@ -131,11 +132,15 @@ class PooledModel:
         """Look the series' scales up once, for rows that will be predicted again and again."""
         return self.inputs.with_scale(rows, self.scales)
 
+    def _features(self) -> Column:
+        takes_arrays = isinstance(self.ensemble, BoostedTrees)
+        return F.array(*self.inputs.values()) if takes_arrays else self.inputs.vector()
+
     def predict(self, rows: DataFrame, name: str = "forecast") -> DataFrame:
         """Add the forecast as column ``name``. It is null where a feature is missing."""
         if self.ensemble is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        vectors = self.with_scale(rows).withColumn("features", self.inputs.vector())
+        vectors = self.with_scale(rows).withColumn("features", self._features())
         forecast = F.col("prediction") * self.inputs.divisor
         if self.inputs.non_negative:
             forecast = F.greatest(forecast, F.lit(0.0))
@@ -146,7 +151,7 @@ class PooledModel:
     def learning_curve(self, rows: DataFrame) -> list[float] | None:
         """A boosted model's mean absolute error on ``rows`` after each of its trees."""
         examples = self.with_scale(rows).select(
-            self.inputs.vector().alias("features"),
+            self._features().alias("features"),
             self.inputs.label().alias("label"),
             self.inputs.divisor.alias("weight"),
             self.inputs.is_finite(),
@@ -216,24 +221,30 @@ def _partition_count(spark: SparkSession, n_rows: int) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING, str(by_size)))
 
 
-def _laid_out(examples: DataFrame, n_partitions: int) -> DataFrame:
-    """Store the examples in partitions, and in an order, that depend on their values alone."""
-    by_value = ("features", "label")
-    dealt = examples.repartition(n_partitions, *by_value)
-    return checkpoint(dealt.sortWithinPartitions(F.xxhash64(*by_value), *by_value))
+def _arranged(numbers: DataFrame, n_partitions: int) -> DataFrame:
+    """The examples in partitions, and in an order, that depend on their values alone."""
+    # A dense vector is hashed as a 1 and its doubles, so a row has one place in either form.
+    by_value = (F.lit(1), F.col("features").cast("array<double>"), "label")
+    dealt = numbers.repartition(n_partitions, *by_value)
+    return dealt.sortWithinPartitions(F.xxhash64(*by_value), "features", "label")
+
+
+def _laid_out(numbers: DataFrame, n_partitions: int) -> DataFrame:
+    """The arranged examples, with their features in the form that MLlib takes."""
+    return _arranged(numbers, n_partitions).withColumn("features", array_to_vector("features"))
 
 
-def _grow_in_parts(examples: DataFrame, forest: Forest, n_partitions: int) -> PipelineModel:
+def _grow_in_parts(numbers: DataFrame, forest: Forest, n_partitions: int) -> PipelineModel:
     """Grow parts of a forest side by side, each on all the rows, and average all their trees.
 
     Every partition builds and shuffles a histogram for every node. Parts that share the tasks
     therefore occupy as many cores as the whole forest would, with a fraction of its histograms.
     Each part caches its own copy of the rows, so only as many as the cores serve grow at once.
     """
-    spark, first_trees = examples.sparkSession, range(0, forest.n_trees, forest.trees_per_part)
+    spark, first_trees = numbers.sparkSession, range(0, forest.n_trees, forest.trees_per_part)
     n_tasks = math.ceil(n_partitions / len(first_trees))
     at_once = max(1, round(spark.sparkContext.defaultParallelism / n_tasks))
-    examples = _laid_out(examples, max(2, n_tasks))
+    examples = checkpoint(_laid_out(numbers, max(2, n_tasks)))
 
     def grow(first_tree: int) -> RandomForestRegressionModel:
         part = dataclasses.replace(
@@ -251,12 +262,17 @@ def _grow_in_parts(examples: DataFrame, forest: Forest, n_partitions: int) -> Pi
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows that are encoded and laid out once, for any number of fits."""
+    """Rows that are encoded and stored once, for any number of fits.
+
+    ``numbers`` has their features in arrays. ``examples`` has the same rows laid out for MLlib,
+    and is stored only if they are too few to be boosted on blocks.
+    """
 
     inputs: ModelInputs
     scales: DataFrame | None
     n_partitions: int
     n_rows: int
+    numbers: DataFrame
     examples: DataFrame
 
     @classmethod
@@ -293,15 +309,17 @@ class TrainingSet:
             inputs.is_finite(),
         )
         if merge_equal:
-            merged = examples.groupBy(*names, "period", IS_FINITE).agg(
+            examples = examples.groupBy(*names, "period", IS_FINITE).agg(
                 F.avg("label").cast("float").alias("label"), F.sum("weight").alias("weight")
             )
-            examples = checkpoint(merged)
-        n_rows = examples.count()
+        stored = scratch_table(examples, "training")
+        n_rows = stored.count()
         n_partitions = n_partitions or _partition_count(rows.sparkSession, n_rows)
-        vectors = examples.withColumn("features", array_to_vector(F.array(*names))).drop(*names)
-        examples = trainable_rows(_laid_out(vectors, n_partitions))
-        return cls(inputs, scales, n_partitions, n_rows, examples)
+        numbers = trainable_rows(stored).withColumn("features", F.array(*names)).drop(*names)
+        examples = _laid_out(numbers, n_partitions)
+        if n_rows <= BLOCK_BOOSTING_ROWS:
+            examples = checkpoint(examples)
+        return cls(inputs, scales, n_partitions, n_rows, numbers, examples)
 
     def fit(self, settings: Boosting | Forest = Boosting(), before: int = 1) -> PooledModel:
         """Train a model on the rows of the periods ``before`` the given one.
@@ -309,17 +327,19 @@ class TrainingSet:
         Fits that are large enough to occupy every core take turns. Spark caches a copy of the rows
         for each, so side by side they would gain nothing and push one another's rows out to disk.
         """
-        examples = self.examples.where(F.col("period") < before)
-        cores = examples.sparkSession.sparkContext.defaultParallelism
+        is_known = F.col("period") < before
+        numbers = self.numbers.where(is_known)
+        cores = numbers.sparkSession.sparkContext.defaultParallelism
         with _LARGE_FIT if self.n_rows > cores * ROWS_PER_PARTITION else nullcontext():
-            if examples.isEmpty():
+            if numbers.isEmpty():
                 ensemble = None
             elif isinstance(settings, Forest) and settings.n_trees > settings.trees_per_part:
-                ensemble = _grow_in_parts(examples, settings, self.n_partitions)
+                ensemble = _grow_in_parts(numbers, settings, self.n_partitions)
             elif isinstance(settings, Boosting) and self.n_rows > BLOCK_BOOSTING_ROWS:
-                ensemble = BlockBoosting(settings).fit(examples)
+                arrange = partial(_arranged, n_partitions=self.n_partitions)
+                ensemble = BlockBoosting(settings, arrange).fit(numbers)
             else:
-                ensemble = _estimator(settings).fit(examples)
+                ensemble = _estimator(settings).fit(self.examples.where(is_known))
         return PooledModel(self.inputs, self.scales, self.n_partitions, ensemble)
 
 

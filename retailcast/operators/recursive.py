@@ -15,6 +15,7 @@ from retailcast.functions.history import (
     collect_in_date_order,
     extend,
     from_end,
+    history_features,
     mean_of_last,
     next_day_features,
 )
@@ -143,9 +144,8 @@ def revise_outlook(
 def recursive_forecast(origins: DataFrame, keys: Keys, predict: Predictor) -> DataFrame:
     """One row per day of each origin's outlook, with its ``forecast`` and the inputs behind it."""
     known = _outlook_fields(origins)
-    features = next_day_features(F.col("history"))
     day = F.get("outlook", F.size("history") - WARM_UP)
-    inputs = features | {name: day[name] for name in known}
+    inputs = next_day_features(F.col("history")) | {name: day[name] for name in known}
     extended = F.concat("history", F.array("forecast")).alias("history")
     unchanged = origins.drop("history").columns
 
@@ -160,7 +160,10 @@ def recursive_forecast(origins: DataFrame, keys: Keys, predict: Predictor) -> Da
         "step_no",
         "forecast_date",
         f"element_at(history, {WARM_UP} + step_no) AS forecast",
-        f"slice(history, step_no, {WARM_UP}) AS history",
+        "history",
         *known,
     )
+    features = history_features(
+        lambda n: F.expr(f"get(history, step_no + {WARM_UP - 1 - n})"), oldest_first=True
+    )
     return days.withColumns(features).drop("history")

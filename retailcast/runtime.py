@@ -51,6 +51,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, safe from lost executors.
+
+    It forgets their partitioning, but is far smaller than a checkpoint and quicker to read again.
+    """
+    spark = rows.sparkSession
+    path = new_scratch_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block."""
